@@ -37,6 +37,10 @@ FOLD_TO = "ييكهه"
 NUMBER_SHAPE = r"^-?[0-9]*\.?[0-9]*$"
 
 
+def _empty() -> Column:
+    return F.array().cast("array<string>")
+
+
 def ascii_digits(col: Column) -> Column:
     """Map Persian and Arabic-Indic digits to ASCII digits."""
     return F.translate(F.translate(col, PERSIAN_DIGITS, ASCII_DIGITS), ARABIC_DIGITS, ASCII_DIGITS)
@@ -83,13 +87,13 @@ def word_tokens(col: Column) -> Column:
 
     Tokens that fold to nothing (a lone hamza mark) are dropped.
     """
-    raw = F.regexp_extract_all(col, F.lit(WORD_PATTERN), 0)
+    raw = F.coalesce(F.regexp_extract_all(col, F.lit(WORD_PATTERN), 0), _empty())
     return F.filter(F.transform(raw, fold), lambda t: F.length(t) > 0)
 
 
 def prefix_terms(col: Column, max_len: int = 15) -> Column:
     """Edge prefixes (length 1..max_len) of every letter-or-digit run, folded."""
-    runs = F.filter(F.transform(F.regexp_extract_all(col, F.lit(RUN_PATTERN), 0), fold),
+    runs = F.filter(F.transform(F.coalesce(F.regexp_extract_all(col, F.lit(RUN_PATTERN), 0), _empty()), fold),
                     lambda t: F.length(t) > 0)
     return F.flatten(F.transform(
         runs,

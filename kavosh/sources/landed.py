@@ -14,10 +14,13 @@ from kavosh import schemas
 _JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT}
 
 
-def _is_json_object(body, parsed) -> "F.Column":
-    """The body is one well-formed JSON object."""
-    return (body.isNotNull() & body.rlike(r"^\s*\{")
-            & parsed.isNotNull() & parsed[schemas.CORRUPT].isNull())
+def _object_keys(body) -> "F.Column":
+    """Member names of a body that is one well-formed JSON object, else null.
+
+    A nested value of an unexpected type still decodes partially (and sets
+    the corrupt-record field), so validity is judged on the text itself.
+    """
+    return F.json_object_keys(body)
 
 
 def decode_feed(pages: DataFrame) -> DataFrame:
@@ -29,7 +32,7 @@ def decode_feed(pages: DataFrame) -> DataFrame:
     """
     parsed = F.from_json("body", schemas.FEED_BODY, _JSON_OPTS)
     df = pages.withColumn("feed", parsed)
-    is_obj = _is_json_object(F.col("body"), F.col("feed"))
+    is_obj = _object_keys(F.col("body")).isNotNull()
     widgets = F.col("feed.list_widgets")
     return (df.withColumn("status", F.when(~is_obj, "malformed")
                           .when(widgets.isNull(), "no_widgets").otherwise("ok"))
@@ -58,8 +61,7 @@ def decode_details(payloads: DataFrame) -> DataFrame:
     parsed = F.from_json("body", schemas.DETAIL_BODY, _JSON_OPTS)
     df = payloads.withColumn("_p", parsed)
     good = (F.coalesce(F.col("status") == 200, F.lit(False))
-            & _is_json_object(F.col("body"), F.col("_p"))
-            & ~F.col("body").rlike(r"^\s*\{\s*\}\s*$"))
+            & F.coalesce(F.size(_object_keys(F.col("body"))) > 0, F.lit(False)))
     return (df.withColumn("has_payload", good)
               .withColumn("payload", F.when(good, F.col("_p")))
               .drop("_p"))
