@@ -38,6 +38,34 @@ def page_after(spark: SparkSession, root: str, cursor_ts=None, cursor_token=None
     return feed.page_after(read_table(spark, root, "post_index"), cursor_ts, cursor_token, n)
 
 
+# Posts of the post index inside the default crawl scope (standard SQL).
+SCOPED_POSTS_SQL = """
+SELECT token, city_id, category, lat, lon, sort_ts
+FROM post_index
+WHERE city_id = '1' AND category = 'residential-sell'
+  AND lat BETWEEN 35.56 AND 35.84 AND lon BETWEEN 51.1 AND 51.61
+"""
+
+# Tokens first appearing in the post index per day, in scope and overall, and bumps.
+NEW_POSTS_PER_DAY_SQL = """
+WITH marked AS (
+  SELECT token, sort_ts,
+         coalesce(city_id = '1' AND category = 'residential-sell'
+                  AND lat BETWEEN 35.56 AND 35.84 AND lon BETWEEN 51.1 AND 51.61, false) AS in_scope
+  FROM post_index),
+firsts AS (SELECT token, min(sort_ts) AS first_ts FROM marked GROUP BY token),
+per_token AS (
+  SELECT f.token, CAST(f.first_ts AS DATE) AS day, bool_or(m.in_scope) AS in_scope
+  FROM firsts f JOIN marked m ON m.token = f.token AND m.sort_ts = f.first_ts
+  GROUP BY f.token, f.first_ts),
+new AS (SELECT day, count(*) AS new_posts, sum(CAST(in_scope AS BIGINT)) AS new_in_scope
+        FROM per_token GROUP BY day),
+rows_per_day AS (SELECT CAST(sort_ts AS DATE) AS day, count(*) AS n FROM post_index GROUP BY 1)
+SELECT new.day, new.new_posts, new.new_in_scope, r.n - new.new_posts AS bumps
+FROM new JOIN rows_per_day r ON r.day = new.day
+"""
+
+
 def scope_listings(spark: SparkSession, root: str) -> DataFrame:
     return feed.scope_listings(read_table(spark, root, "post_index"))
 

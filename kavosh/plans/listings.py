@@ -21,6 +21,13 @@ def _stored(spark, root):
     return read_table(spark, root, "stored_listings")
 
 
+# Successful, non-empty landed pages.
+KEPT_PAGES_SQL = """
+SELECT token, html, fetched_at FROM html_pages
+WHERE coalesce(success, false) AND html IS NOT NULL AND length(html) > 0
+"""
+
+
 def read_pages(spark: SparkSession, root: str) -> DataFrame:
     from kavosh.sources.landed import read_pages as rp
     return rp(_pages(spark, root))

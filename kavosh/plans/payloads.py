@@ -45,6 +45,36 @@ def fill_values(spark: SparkSession, root: str) -> DataFrame:
     return attributes.fill_values(_payloads(spark, root))
 
 
+# A fetch holds a payload: status 200 and a JSON object body with a member.
+_GOOD_FETCH = ("(coalesce(status = 200, false) AND CASE WHEN coalesce(json_valid(body), false) "
+               "THEN json_type(body) = 'OBJECT' AND len(json_keys(body)) > 0 ELSE false END)")
+
+# Newest good fetch per token (ties: greatest body) with fetch counts.
+LATEST_GOOD_FETCH_SQL = f"""
+WITH marked AS (SELECT token, fetched_at, body, {_GOOD_FETCH} AS good FROM detail_payloads),
+counts AS (SELECT token, count(*) AS fetches, sum(CAST(good AS BIGINT)) AS good_fetches
+           FROM marked GROUP BY token),
+ranked AS (SELECT token, fetched_at, body,
+                  row_number() OVER (PARTITION BY token ORDER BY fetched_at DESC, body DESC) AS rn
+           FROM marked WHERE good)
+SELECT r.token, r.fetched_at, r.body, c.fetches, c.good_fetches
+FROM ranked r JOIN counts c USING (token) WHERE r.rn = 1
+"""
+
+# Daily fetch health: payloads, rate limits, not found, other failures, tokens.
+DAILY_FETCH_HEALTH_SQL = f"""
+WITH marked AS (SELECT token, status, CAST(fetched_at AS DATE) AS day, {_GOOD_FETCH} AS good
+                FROM detail_payloads)
+SELECT day, count(*) AS fetches, sum(CAST(good AS BIGINT)) AS ok,
+       sum(CAST(coalesce(status = 429, false) AS BIGINT)) AS rate_limited,
+       sum(CAST(coalesce(status = 404, false) AS BIGINT)) AS not_found,
+       count(*) - sum(CAST(good AS BIGINT)) - sum(CAST(coalesce(status = 429, false) AS BIGINT))
+         - sum(CAST(coalesce(status = 404, false) AS BIGINT)) AS other_failed,
+       count(DISTINCT token) AS distinct_tokens
+FROM marked GROUP BY day
+"""
+
+
 def latest_fetch_per_token(spark: SparkSession, root: str) -> DataFrame:
     return fetches.latest_fetch_per_token(_payloads(spark, root))
 

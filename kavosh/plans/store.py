@@ -22,6 +22,51 @@ def _as_of(spark: SparkSession, root: str):
     return _stored(spark, root).agg(F.max("updated_at")).first()[0]
 
 
+def _has(word: str) -> str:
+    return (f"(strpos(lower(coalesce(title, '')), '{word}') > 0 "
+            f"OR strpos(lower(coalesce(description, '')), '{word}') > 0)")
+
+
+# Keyword type label of each stored listing; a null field counts as empty.
+TYPE_LABELS_SQL = f"""
+SELECT id, external_id,
+  CASE WHEN {_has('ویلا')} THEN 'ویلا'
+       WHEN {_has('آپارتمان')} OR {_has('اپارتمان')} OR {_has('برج')} OR {_has('مجتمع مسکونی')}
+            OR ({_has('واحد')} AND NOT {_has('ویلا')} AND NOT {_has('زمین')}) THEN 'آپارتمان'
+       WHEN {_has('زمین')} OR {_has('قطعه')}
+            OR ({_has('باغ')} AND NOT {_has('ویلا')} AND NOT {_has('آپارتمان')} AND NOT {_has('اپارتمان')})
+            THEN 'زمین'
+  END AS label
+FROM stored_listings
+"""
+
+
+def _like(word: str) -> str:
+    return f"(title ILIKE '%{word}%' OR description ILIKE '%{word}%')"
+
+
+_STORE_CASE = f"""CASE WHEN {_like('ویلا')} THEN 'vila'
+       WHEN {_like('آپارتمان')} OR {_like('اپارتمان')} OR {_like('برج')} OR {_like('مجتمع مسکونی')}
+            OR ({_like('واحد')} AND NOT {_like('ویلا')} AND NOT {_like('زمین')}) THEN 'apartment'
+       WHEN {_like('زمین')} OR {_like('قطعه')}
+            OR ({_like('باغ')} AND NOT {_like('ویلا')} AND NOT {_like('آپارتمان')} AND NOT {_like('اپارتمان')})
+            THEN 'land'
+  END"""
+
+# Null stored types filled by the store's classifier, with SQL null logic.
+STORE_TYPE_BACKFILL_SQL = f"""
+SELECT id, external_id, coalesce(type, {_STORE_CASE}) AS type FROM stored_listings
+"""
+
+# Listings per backfilled type with share, mean price and parking count.
+TYPE_MIX_SQL = f"""
+WITH filled AS (SELECT coalesce(type, {_STORE_CASE}) AS type, price, has_parking FROM stored_listings)
+SELECT type, count(*) AS listings, count(*) / (SELECT count(*) FROM stored_listings) AS share,
+       avg(price) AS avg_price, sum(CAST(coalesce(has_parking, false) AS BIGINT)) AS with_parking
+FROM filled GROUP BY type
+"""
+
+
 def classify_listings(spark: SparkSession, root: str) -> DataFrame:
     return store.classify_listings(_stored(spark, root))
 
