@@ -66,6 +66,88 @@ FROM new JOIN rows_per_day r ON r.day = new.day
 """
 
 
+# Status of a landed feed body: 'malformed' unless it is a JSON object,
+# 'no_widgets' unless list_widgets is an array, else 'ok' (DuckDB JSON).
+_FEED_STATUS = """CASE WHEN NOT coalesce(json_valid(body), false) THEN 'malformed'
+            WHEN json_type(body) <> 'OBJECT' THEN 'malformed'
+            WHEN coalesce(json_type(body, '$.list_widgets'), '') <> 'ARRAY' THEN 'no_widgets'
+            ELSE 'ok' END"""
+
+# Feed rows with their status; the body is kept only on 'ok' pages.
+_FEED_CHECKED = f"""
+checked AS (
+  SELECT run_id, page_num, fetched_at, status, CASE WHEN status = 'ok' THEN body END AS ok_body
+  FROM (SELECT run_id, page_num, fetched_at, body, {_FEED_STATUS} AS status FROM feed_pages))"""
+
+# Post widgets of 'ok' pages that carry a non-empty token.
+_FEED_POSTS = f"""{_FEED_CHECKED},
+widgets AS (
+  SELECT c.run_id, c.page_num, c.fetched_at, CAST(w.key AS INTEGER) AS pos, w.value AS w
+  FROM checked c, json_each(c.ok_body, '$.list_widgets') AS w),
+posts AS (
+  SELECT run_id, page_num, fetched_at, pos,
+         json_extract_string(w, '$.data.action.payload.token') AS token,
+         json_extract_string(w, '$.data.action.payload.web_info.title') AS title,
+         json_extract_string(w, '$.action_log.server_side_info.info.sort_date') AS sort_date
+  FROM widgets
+  WHERE json_extract_string(w, '$.widget_type') = 'POST_ROW'
+    AND coalesce(json_extract_string(w, '$.data.action.payload.token'), '') <> '')"""
+
+# Every landed feed response with its status, widget and post counts.
+FEED_STATUS_SQL = f"""
+WITH {_FEED_CHECKED}
+SELECT run_id, page_num, fetched_at, status,
+       CAST(json_array_length(ok_body, '$.list_widgets') AS INTEGER) AS n_widgets,
+       CAST(len(list_filter(json_extract_string(ok_body, '$.list_widgets[*].widget_type'),
+                            lambda t: t = 'POST_ROW')) AS INTEGER) AS n_posts
+FROM checked
+"""
+
+# Every post widget with its slug: title or 'property-<token>', spaces to
+# '-', percent-encoded with '/' kept.
+FEED_POSTS_SQL = f"""
+WITH {_FEED_POSTS}
+SELECT run_id, page_num, pos, token, title, sort_date,
+       replace(url_encode(replace(coalesce(title, 'property-' || token), ' ', '-')), '%2F', '/') AS slug
+FROM posts
+"""
+
+# First sighting of each post token that the seen set does not hold.
+UNSEEN_TOKENS_SQL = f"""
+WITH {_FEED_POSTS},
+fresh AS (SELECT * FROM posts p WHERE NOT EXISTS (SELECT 1 FROM seen_tokens s WHERE s.token = p.token)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY token ORDER BY fetched_at, run_id, page_num, pos,
+                                                  title NULLS FIRST, sort_date NULLS FIRST) AS rn
+  FROM fresh)
+SELECT token, run_id, page_num, pos, title, sort_date FROM ranked WHERE rn = 1
+"""
+
+# The seen set plus this batch's new tokens, stamped with the newest fetch.
+SEEN_SET_SQL = f"""
+WITH {_FEED_POSTS}
+SELECT token, seen_at FROM seen_tokens
+UNION ALL
+SELECT DISTINCT p.token, (SELECT max(fetched_at) FROM feed_pages) AS seen_at
+FROM posts p WHERE NOT EXISTS (SELECT 1 FROM seen_tokens s WHERE s.token = p.token)
+"""
+
+# Per crawl run: pages, bad pages, widgets, posts, distinct tokens, last page.
+RUN_SUMMARY_SQL = f"""
+WITH {_FEED_POSTS},
+per_run AS (
+  SELECT run_id, count(*) AS pages, sum(CAST(status <> 'ok' AS BIGINT)) AS bad_pages,
+         coalesce(sum(json_array_length(ok_body, '$.list_widgets')), 0) AS widgets,
+         max(page_num) AS last_page
+  FROM checked GROUP BY run_id),
+post_counts AS (SELECT run_id, count(*) AS posts, count(DISTINCT token) AS distinct_tokens
+                FROM posts GROUP BY run_id)
+SELECT r.run_id, r.pages, r.bad_pages, CAST(r.widgets AS BIGINT) AS widgets,
+       coalesce(c.posts, 0) AS posts, coalesce(c.distinct_tokens, 0) AS distinct_tokens, r.last_page
+FROM per_run r LEFT JOIN post_counts c USING (run_id)
+"""
+
+
 def scope_listings(spark: SparkSession, root: str) -> DataFrame:
     return feed.scope_listings(read_table(spark, root, "post_index"))
 

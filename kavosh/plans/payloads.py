@@ -49,6 +49,20 @@ def fill_values(spark: SparkSession, root: str) -> DataFrame:
 _GOOD_FETCH = ("(coalesce(status = 200, false) AND CASE WHEN coalesce(json_valid(body), false) "
                "THEN json_type(body) = 'OBJECT' AND len(json_keys(body)) > 0 ELSE false END)")
 
+# Each payload fetch: whether it holds a payload, its section and widget counts.
+PAYLOAD_SHAPE_SQL = f"""
+WITH checked AS (SELECT token, fetched_at, CASE WHEN {_GOOD_FETCH} THEN body END AS ok_body
+                 FROM detail_payloads)
+SELECT token, fetched_at, ok_body IS NOT NULL AS has_payload,
+       CASE WHEN json_type(ok_body, '$.sections') = 'ARRAY'
+            THEN CAST(json_array_length(ok_body, '$.sections') AS INTEGER) END AS n_sections,
+       CASE WHEN ok_body IS NOT NULL THEN CAST(coalesce(list_sum(list_transform(
+            json_extract(ok_body, '$.sections[*].widgets'),
+            lambda w: CASE WHEN json_type(w) = 'ARRAY' THEN json_array_length(w) ELSE 0 END)), 0) AS INTEGER)
+       END AS n_widgets
+FROM checked
+"""
+
 # Newest good fetch per token (ties: greatest body) with fetch counts.
 LATEST_GOOD_FETCH_SQL = f"""
 WITH marked AS (SELECT token, fetched_at, body, {_GOOD_FETCH} AS good FROM detail_payloads),

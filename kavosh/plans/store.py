@@ -27,19 +27,132 @@ def _has(word: str) -> str:
             f"OR strpos(lower(coalesce(description, '')), '{word}') > 0)")
 
 
-# Keyword type label of each stored listing; a null field counts as empty.
-TYPE_LABELS_SQL = f"""
-SELECT id, external_id,
-  CASE WHEN {_has('ویلا')} THEN 'ویلا'
+_TYPE_LABEL = f"""CASE WHEN {_has('ویلا')} THEN 'ویلا'
        WHEN {_has('آپارتمان')} OR {_has('اپارتمان')} OR {_has('برج')} OR {_has('مجتمع مسکونی')}
             OR ({_has('واحد')} AND NOT {_has('ویلا')} AND NOT {_has('زمین')}) THEN 'آپارتمان'
        WHEN {_has('زمین')} OR {_has('قطعه')}
             OR ({_has('باغ')} AND NOT {_has('ویلا')} AND NOT {_has('آپارتمان')} AND NOT {_has('اپارتمان')})
             THEN 'زمین'
-  END AS label
+  END"""
+
+# Keyword type label of each stored listing; a null field counts as empty.
+TYPE_LABELS_SQL = f"""
+SELECT id, external_id, {_TYPE_LABEL} AS label
 FROM stored_listings
 """
 
+# Python's str.strip() white space as a DuckDB (RE2) character class.
+_WS = r"[\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]"
+
+
+def _strip(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+# Raw location JSON of each stored listing read as neighbourhood, district and
+# city: object members that are strings; a string starting with '{' read as
+# such an object (city only if it is not one); another string with a comma
+# split into neighbourhood and district with the default city; else the
+# default city only.
+_LOCATION_PARTS = f"""
+kinds AS (
+  SELECT s.*, CASE WHEN coalesce(json_valid(location), false) THEN json_type(location) END AS kind
+  FROM stored_listings s),
+texts AS (SELECT *, CASE WHEN kind = 'VARCHAR' THEN json_extract_string(location, '$') END AS str FROM kinds),
+objs AS (
+  SELECT *, CASE WHEN kind = 'OBJECT' THEN location
+                 WHEN coalesce(starts_with(str, '{{'), false)
+                      AND coalesce(json_valid(str), false) AND json_type(str) = 'OBJECT' THEN str END AS obj
+  FROM texts),
+located AS (
+  SELECT *,
+    CASE WHEN obj IS NOT NULL THEN
+           CASE WHEN json_type(obj, '$.neighborhood') = 'VARCHAR' THEN json_extract_string(obj, '$.neighborhood') END
+         WHEN NOT starts_with(str, '{{') AND contains(str, ',') THEN {_strip("split_part(str, ',', 1)")}
+    END AS neighborhood,
+    CASE WHEN obj IS NOT NULL THEN
+           CASE WHEN json_type(obj, '$.district') = 'VARCHAR' THEN json_extract_string(obj, '$.district') END
+         WHEN NOT starts_with(str, '{{') AND contains(str, ',') THEN {_strip("split_part(str, ',', 2)")}
+    END AS district,
+    CASE WHEN obj IS NOT NULL THEN
+           CASE WHEN json_type(obj, '$.city') = 'VARCHAR' THEN json_extract_string(obj, '$.city') END
+         ELSE 'تهران' END AS city
+  FROM objs)"""
+
+# Neighbourhood, district and city of every stored listing.
+STRUCTURED_LOCATION_SQL = f"""
+WITH {_LOCATION_PARTS}
+SELECT id, neighborhood, district, city FROM located
+"""
+
+# The search corpus: stored listings with location parts and keyword type.
+_DOCUMENTS = f"""{_LOCATION_PARTS},
+docs AS (
+  SELECT external_id, title, description, {_TYPE_LABEL} AS property_type, neighborhood, district, city,
+         TRY_CAST(trunc(price) AS BIGINT) AS price_long, bedrooms, has_parking, has_storage, has_balcony
+  FROM located),
+typed AS (SELECT * FROM docs WHERE coalesce(city, '') <> '' AND coalesce(property_type, '') <> '')"""
+
+SEARCH_DOCUMENTS_SQL = f"""
+WITH {_DOCUMENTS}
+SELECT * FROM docs
+"""
+
+# Location suggestions: documents with a city and a neighbourhood.
+LOCATION_SUGGESTIONS_SQL = f"""
+WITH {_DOCUMENTS}
+SELECT external_id AS source_id, neighborhood || ', ' || city AS suggestion_text,
+       'location' AS suggestion_type, 'initial' AS context, 100 AS priority, city, district, neighborhood
+FROM docs WHERE coalesce(city, '') <> '' AND coalesce(neighborhood, '') <> ''
+"""
+
+# City-and-type suggestions of typed documents.
+TYPE_SUGGESTIONS_SQL = f"""
+WITH {_DOCUMENTS}
+SELECT external_id AS source_id, city || ' ' || property_type AS suggestion_text,
+       'property_type' AS suggestion_type, city AS context, 90 AS priority,
+       [property_type] AS property_types
+FROM typed
+"""
+
+# Bedroom-count suggestions: '<n>+' below five, '<n>' with a maximum from five.
+BEDROOM_SUGGESTIONS_SQL = f"""
+WITH {_DOCUMENTS}
+SELECT external_id AS source_id,
+       city || ' ' || property_type || ' با ' || CAST(bedrooms AS VARCHAR)
+         || CASE WHEN bedrooms < 5 THEN '+' ELSE '' END || ' اتاق' AS suggestion_text,
+       'bedroom_filter' AS suggestion_type, city || ' ' || property_type AS context, 80 AS priority,
+       bedrooms AS min_bedrooms, CASE WHEN bedrooms >= 5 THEN bedrooms END AS max_bedrooms,
+       [property_type] AS property_types
+FROM typed WHERE bedrooms IS NOT NULL AND bedrooms <> 0
+"""
+
+# Price-ceiling suggestions labelled from m = price / 1e6.
+PRICE_SUGGESTIONS_SQL = f"""
+WITH {_DOCUMENTS}
+SELECT external_id AS source_id,
+       city || ' ' || property_type || ' زیر '
+         || CASE WHEN price_long / 1000000.0 < 1
+                 THEN CAST(CAST(trunc(price_long / 1000000.0 * 1000) AS BIGINT) AS VARCHAR) || ' میلیون'
+                 ELSE printf('%.1f', price_long / 1000000.0) || ' میلیارد' END AS suggestion_text,
+       'price_filter' AS suggestion_type, city || ' ' || property_type AS context, 70 AS priority,
+       CAST(NULL AS BIGINT) AS min_price, price_long AS max_price, [property_type] AS property_types
+FROM typed WHERE price_long IS NOT NULL AND price_long <> 0
+"""
+
+# One amenity suggestion per true flag of a typed document.
+FEATURE_SUGGESTIONS_SQL = f"""
+WITH {_DOCUMENTS},
+flags AS (
+  SELECT *, 'پارکینگ' AS feature FROM typed WHERE has_parking
+  UNION ALL SELECT *, 'انباری' FROM typed WHERE has_storage
+  UNION ALL SELECT *, 'بالکن' FROM typed WHERE has_balcony)
+SELECT external_id AS source_id, feature, city || ' ' || property_type || ' با ' || feature AS suggestion_text,
+       'feature_filter' AS suggestion_type, city || ' ' || property_type AS context, 60 AS priority,
+       [feature] AS features, [property_type] AS property_types
+FROM flags
+"""
+
 
 def _like(word: str) -> str:
     return f"(title ILIKE '%{word}%' OR description ILIKE '%{word}%')"

@@ -9,6 +9,19 @@ import pytest
 from kavosh.plans import feeds, listings, payloads, store
 
 CASES = [
+    ("read_feed", feeds.read_feed, feeds.FEED_STATUS_SQL),
+    ("explode_posts", feeds.explode_posts, feeds.FEED_POSTS_SQL),
+    ("unseen_tokens", feeds.unseen_tokens, feeds.UNSEEN_TOKENS_SQL),
+    ("update_seen_tokens", feeds.update_seen_tokens, feeds.SEEN_SET_SQL),
+    ("run_summary", feeds.run_summary, feeds.RUN_SUMMARY_SQL),
+    ("read_details", payloads.read_details, payloads.PAYLOAD_SHAPE_SQL),
+    ("structure_location", store.structure_location, store.STRUCTURED_LOCATION_SQL),
+    ("search_documents", store.search_documents, store.SEARCH_DOCUMENTS_SQL),
+    ("location_suggestions", store.location_suggestions, store.LOCATION_SUGGESTIONS_SQL),
+    ("type_suggestions", store.type_suggestions, store.TYPE_SUGGESTIONS_SQL),
+    ("bedroom_suggestions", store.bedroom_suggestions, store.BEDROOM_SUGGESTIONS_SQL),
+    ("price_suggestions", store.price_suggestions, store.PRICE_SUGGESTIONS_SQL),
+    ("feature_suggestions", store.feature_suggestions, store.FEATURE_SUGGESTIONS_SQL),
     ("scope_listings", feeds.scope_listings, feeds.SCOPED_POSTS_SQL),
     ("new_posts_per_day", feeds.new_posts_per_day, feeds.NEW_POSTS_PER_DAY_SQL),
     ("latest_fetch_per_token", payloads.latest_fetch_per_token, payloads.LATEST_GOOD_FETCH_SQL),
@@ -18,7 +31,8 @@ CASES = [
     ("store_type_mix", store.store_type_mix, store.TYPE_MIX_SQL),
     ("read_pages", listings.read_pages, listings.KEPT_PAGES_SQL),
 ]
-TABLES = ["post_index", "detail_payloads", "stored_listings", "html_pages"]
+TABLES = ["feed_pages", "seen_tokens", "post_index", "detail_payloads", "stored_listings", "html_pages",
+          "search_queries", "typeahead_queries"]
 
 
 def norm(v):
@@ -26,6 +40,8 @@ def norm(v):
         return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
     return v
 
 
