@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kavosh.functions.text import FOLD_FROM, FOLD_TO, RUN_PATTERN, WORD_PATTERN
 from kavosh.operators import search, store, suggest
 from kavosh.sources.tables import read_table
 
@@ -115,26 +116,31 @@ SELECT external_id AS source_id, city || ' ' || property_type AS suggestion_text
 FROM typed
 """
 
+_BEDROOM_TEXT = """city || ' ' || property_type || ' با ' || CAST(bedrooms AS VARCHAR)
+         || CASE WHEN bedrooms < 5 THEN '+' ELSE '' END || ' اتاق'"""
+
+_PRICE_TEXT = """city || ' ' || property_type || ' زیر '
+         || CASE WHEN price_long / 1000000.0 < 1
+                 THEN CAST(CAST(trunc(price_long / 1000000.0 * 1000) AS BIGINT) AS VARCHAR) || ' میلیون'
+                 ELSE printf('%.1f', price_long / 1000000.0) || ' میلیارد' END"""
+
 # Bedroom-count suggestions: '<n>+' below five, '<n>' with a maximum from five.
 BEDROOM_SUGGESTIONS_SQL = f"""
 WITH {_DOCUMENTS}
 SELECT external_id AS source_id,
-       city || ' ' || property_type || ' با ' || CAST(bedrooms AS VARCHAR)
-         || CASE WHEN bedrooms < 5 THEN '+' ELSE '' END || ' اتاق' AS suggestion_text,
+       {_BEDROOM_TEXT} AS suggestion_text,
        'bedroom_filter' AS suggestion_type, city || ' ' || property_type AS context, 80 AS priority,
        bedrooms AS min_bedrooms, CASE WHEN bedrooms >= 5 THEN bedrooms END AS max_bedrooms,
        [property_type] AS property_types
 FROM typed WHERE bedrooms IS NOT NULL AND bedrooms <> 0
 """
 
-# Price-ceiling suggestions labelled from m = price / 1e6.
+# Price-ceiling suggestions labelled from m = price / 1e6 (the million label
+# below 1, else m with one decimal and the billion label).
 PRICE_SUGGESTIONS_SQL = f"""
 WITH {_DOCUMENTS}
 SELECT external_id AS source_id,
-       city || ' ' || property_type || ' زیر '
-         || CASE WHEN price_long / 1000000.0 < 1
-                 THEN CAST(CAST(trunc(price_long / 1000000.0 * 1000) AS BIGINT) AS VARCHAR) || ' میلیون'
-                 ELSE printf('%.1f', price_long / 1000000.0) || ' میلیارد' END AS suggestion_text,
+       {_PRICE_TEXT} AS suggestion_text,
        'price_filter' AS suggestion_type, city || ' ' || property_type AS context, 70 AS priority,
        CAST(NULL AS BIGINT) AS min_price, price_long AS max_price, [property_type] AS property_types
 FROM typed WHERE price_long IS NOT NULL AND price_long <> 0
@@ -154,6 +160,183 @@ FROM flags
 """
 
 
+
+# Every suggestion of every document, unioned with the columns a part lacks
+# set to null.
+_SUGGESTIONS = f"""{_DOCUMENTS},
+amenities AS (
+  SELECT *, 'پارکینگ' AS feature FROM typed WHERE has_parking
+  UNION ALL SELECT *, 'انباری' FROM typed WHERE has_storage
+  UNION ALL SELECT *, 'بالکن' FROM typed WHERE has_balcony),
+suggestions AS (
+  SELECT external_id AS source_id, neighborhood || ', ' || city AS suggestion_text,
+         'location' AS suggestion_type, 'initial' AS context, 100 AS priority, city, district, neighborhood,
+         CAST(NULL AS BIGINT) AS min_price, CAST(NULL AS BIGINT) AS max_price,
+         CAST(NULL AS INTEGER) AS min_bedrooms, CAST(NULL AS INTEGER) AS max_bedrooms,
+         CAST(NULL AS VARCHAR[]) AS property_types, CAST(NULL AS VARCHAR[]) AS features
+  FROM docs WHERE coalesce(city, '') <> '' AND coalesce(neighborhood, '') <> ''
+  UNION ALL
+  SELECT external_id, city || ' ' || property_type, 'property_type', city, 90, city, NULL, NULL,
+         NULL, NULL, NULL, NULL, [property_type], NULL
+  FROM typed
+  UNION ALL
+  SELECT external_id, {_BEDROOM_TEXT}, 'bedroom_filter', city || ' ' || property_type, 80, city, NULL, NULL,
+         NULL, NULL, bedrooms, CASE WHEN bedrooms >= 5 THEN bedrooms END, [property_type], NULL
+  FROM typed WHERE bedrooms IS NOT NULL AND bedrooms <> 0
+  UNION ALL
+  SELECT external_id, {_PRICE_TEXT}, 'price_filter', city || ' ' || property_type, 70, city, NULL, NULL,
+         NULL, price_long, NULL, NULL, [property_type], NULL
+  FROM typed WHERE price_long IS NOT NULL AND price_long <> 0
+  UNION ALL
+  SELECT external_id, city || ' ' || property_type || ' با ' || feature, 'feature_filter',
+         city || ' ' || property_type, 60, city, NULL, NULL, NULL, NULL, NULL, NULL, [property_type], [feature]
+  FROM amenities)"""
+
+# All suggestions stamped with the store's newest update time.
+ALL_SUGGESTIONS_SQL = f"""
+WITH {_SUGGESTIONS}
+SELECT *, (SELECT max(updated_at) FROM stored_listings) AS created_at FROM suggestions
+"""
+
+
+def _sql_words(expr: str) -> str:
+    """Analysed tokens of a text in DuckDB: word runs, lower-cased and folded."""
+    pattern = WORD_PATTERN.replace("'", "''")
+    return (f"list_filter(list_transform(regexp_extract_all(coalesce({expr}, ''), '{pattern}'), "
+            f"lambda t: translate(lower(t), '{FOLD_FROM}', '{FOLD_TO}')), lambda t: length(t) > 0)")
+
+
+def _sql_prefixes(expr: str) -> str:
+    """Edge prefixes (1..15) of the folded letter-or-digit runs of a text in DuckDB."""
+    runs = (f"list_filter(list_transform(regexp_extract_all(coalesce({expr}, ''), '{RUN_PATTERN}'), "
+            f"lambda t: translate(lower(t), '{FOLD_FROM}', '{FOLD_TO}')), lambda t: length(t) > 0)")
+    return (f"flatten(list_transform({runs}, lambda r: list_transform(range(1, least(length(r), 15) + 1), "
+            f"lambda n: substring(r, 1, n))))")
+
+
+# Postings of the analysed, keyword and prefix fields, and the corpus
+# statistics over them.
+_POSTINGS = f"""{_DOCUMENTS},
+analysed AS (
+  SELECT external_id, 'title' AS field, {_sql_words('title')} AS toks FROM docs
+  UNION ALL SELECT external_id, 'description', {_sql_words('description')} FROM docs
+  UNION ALL SELECT external_id, 'property_type', {_sql_words('property_type')} FROM docs),
+word_rows AS (
+  SELECT field, unnest(toks) AS term, external_id, len(toks) AS dl FROM analysed WHERE len(toks) > 0
+  UNION ALL SELECT 'neighborhood', neighborhood, external_id, 1 FROM docs WHERE neighborhood IS NOT NULL
+  UNION ALL SELECT 'district', district, external_id, 1 FROM docs WHERE district IS NOT NULL),
+word_post AS (
+  SELECT field, term, external_id, CAST(count(*) AS INTEGER) AS tf, CAST(dl AS INTEGER) AS dl
+  FROM word_rows GROUP BY field, term, external_id, dl),
+prefixed AS (SELECT external_id, {_sql_prefixes('property_type')} AS p FROM docs),
+prefix_post AS (
+  SELECT 'property_type.ngram' AS field, term, external_id, CAST(count(*) AS INTEGER) AS tf,
+         CAST(dl AS INTEGER) AS dl
+  FROM (SELECT external_id, unnest(p) AS term, len(p) AS dl FROM prefixed WHERE len(p) > 0)
+  GROUP BY term, external_id, dl),
+post AS (SELECT * FROM word_post UNION ALL SELECT * FROM prefix_post),
+field_stats AS (
+  SELECT field, count(*) AS n_docs, avg(dl) AS avg_dl
+  FROM (SELECT field, external_id, max(dl) AS dl FROM post GROUP BY field, external_id) GROUP BY field),
+stats AS (
+  SELECT p.field, p.term, count(*) AS df, f.n_docs, f.avg_dl
+  FROM post p JOIN field_stats f USING (field) GROUP BY p.field, p.term, f.n_docs, f.avg_dl)"""
+
+WORD_POSTINGS_SQL = f"""
+WITH {_POSTINGS}
+SELECT * FROM word_post
+"""
+
+PREFIX_POSTINGS_SQL = f"""
+WITH {_POSTINGS}
+SELECT * FROM prefix_post
+"""
+
+CORPUS_STATS_SQL = f"""
+WITH {_POSTINGS}
+SELECT * FROM stats
+"""
+
+# BM25 (k1 1.2, b 0.75) best-field scores of each non-blank search query,
+# with boosts title 2, property_type 1.5 and 1 elsewhere.
+_SCORES = f"""{_POSTINGS},
+texted AS (SELECT query_id, query FROM search_queries WHERE length({_strip("coalesce(query, '')")}) > 0),
+qterms AS (
+  SELECT query_id, f.field, unnest({_sql_words('query')}) AS term
+  FROM texted, (VALUES ('title'), ('description'), ('property_type')) AS f(field)
+  UNION ALL SELECT query_id, 'neighborhood', {_strip('query')} FROM texted
+  UNION ALL SELECT query_id, 'district', {_strip('query')} FROM texted
+  UNION ALL SELECT query_id, 'property_type.ngram', unnest({_sql_prefixes('query')}) FROM texted),
+field_scores AS (
+  SELECT q.query_id, p.external_id, q.field,
+         sum(CASE q.field WHEN 'title' THEN 2.0 WHEN 'property_type' THEN 1.5 ELSE 1.0 END
+             * ln(1 + (st.n_docs - st.df + 0.5) / (st.df + 0.5))
+             * p.tf * 2.2 / (p.tf + 1.2 * (0.25 + 0.75 * p.dl / st.avg_dl))) AS s
+  FROM qterms q JOIN stats st USING (field, term) JOIN post p USING (field, term)
+  GROUP BY q.query_id, p.external_id, q.field),
+scores AS (SELECT query_id, external_id, round(max(s), 6) AS score FROM field_scores
+           GROUP BY query_id, external_id)"""
+
+SCORES_SQL = f"""
+WITH {_SCORES}
+SELECT * FROM scores
+"""
+
+# Query filters: each non-null filter must hold; a null document field fails.
+_FILTERED = f"""
+filtered AS (
+  SELECT q.query_id, d.external_id
+  FROM search_queries q, docs d
+  WHERE (q.price_min IS NULL OR coalesce(d.price_long >= q.price_min, false))
+    AND (q.price_max IS NULL OR coalesce(d.price_long <= q.price_max, false))
+    AND (q.bedrooms_min IS NULL OR coalesce(d.bedrooms >= q.bedrooms_min, false))
+    AND (q.has_parking IS NULL OR coalesce(d.has_parking = q.has_parking, false))
+    AND (q.has_storage IS NULL OR coalesce(d.has_storage = q.has_storage, false))
+    AND (q.has_balcony IS NULL OR coalesce(d.has_balcony = q.has_balcony, false))
+    AND (q.property_type IS NULL OR coalesce(
+          translate(lower({_strip('d.property_type')}), '{FOLD_FROM}', '{FOLD_TO}')
+          = translate(lower({_strip('q.property_type')}), '{FOLD_FROM}', '{FOLD_TO}'), false)))"""
+
+FILTERED_DOCUMENTS_SQL = f"""
+WITH {_DOCUMENTS},{_FILTERED}
+SELECT * FROM filtered
+"""
+
+# Top 20 filtered documents per query by score (0 without text), then id.
+TOP_LISTINGS_SQL = f"""
+WITH {_SCORES},{_FILTERED},
+cand AS (
+  SELECT f.query_id, f.external_id, coalesce(s.score, 0.0) AS score
+  FROM filtered f JOIN search_queries q USING (query_id)
+  LEFT JOIN scores s USING (query_id, external_id)
+  WHERE s.score IS NOT NULL OR length({_strip("coalesce(q.query, '')")}) = 0),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, external_id) AS rank
+           FROM cand)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, external_id, score FROM ranked WHERE rank <= 20
+"""
+
+
+# Typeahead: suggestions in the query's context where a query token but the
+# last equals a suggestion token or the last is a prefix of one; the first
+# max_results (default 10) by priority, text and source.
+TYPEAHEAD_SQL = f"""
+WITH {_SUGGESTIONS},
+tokened AS (SELECT *, {_sql_words('suggestion_text')} AS toks FROM suggestions),
+asked AS (SELECT query_id, context, coalesce(max_results, 10) AS lim, {_sql_words('query')} AS qt
+          FROM typeahead_queries),
+split AS (SELECT query_id, context, lim, qt[1:len(qt) - 1] AS init, qt[len(qt)] AS last
+          FROM asked WHERE len(qt) > 0),
+matched AS (
+  SELECT a.query_id, a.lim, t.suggestion_text, t.suggestion_type, t.priority, t.source_id
+  FROM split a JOIN tokened t ON t.context = a.context
+  WHERE len(list_intersect(a.init, t.toks)) > 0 OR list_bool_or(list_transform(t.toks, lambda x: starts_with(x, a.last)))),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY query_id
+                                         ORDER BY priority DESC, suggestion_text, source_id) AS rank
+           FROM matched)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, suggestion_text, suggestion_type, priority, source_id
+FROM ranked WHERE rank <= lim
+"""
+
 def _like(word: str) -> str:
     return f"(title ILIKE '%{word}%' OR description ILIKE '%{word}%')"
 

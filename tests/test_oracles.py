@@ -26,6 +26,14 @@ CASES = [
     ("new_posts_per_day", feeds.new_posts_per_day, feeds.NEW_POSTS_PER_DAY_SQL),
     ("latest_fetch_per_token", payloads.latest_fetch_per_token, payloads.LATEST_GOOD_FETCH_SQL),
     ("fetch_health_daily", payloads.fetch_health_daily, payloads.DAILY_FETCH_HEALTH_SQL),
+    ("word_postings", store.word_postings, store.WORD_POSTINGS_SQL),
+    ("prefix_postings", store.prefix_postings, store.PREFIX_POSTINGS_SQL),
+    ("corpus_stats", store.corpus_stats, store.CORPUS_STATS_SQL),
+    ("score_documents", store.score_documents, store.SCORES_SQL),
+    ("filter_documents", store.filter_documents, store.FILTERED_DOCUMENTS_SQL),
+    ("search_listings", store.search_listings, store.TOP_LISTINGS_SQL),
+    ("build_suggestions", store.build_suggestions, store.ALL_SUGGESTIONS_SQL),
+    ("typeahead", store.typeahead, store.TYPEAHEAD_SQL),
     ("classify_listings", store.classify_listings, store.TYPE_LABELS_SQL),
     ("backfill_stored_type", store.backfill_stored_type, store.STORE_TYPE_BACKFILL_SQL),
     ("store_type_mix", store.store_type_mix, store.TYPE_MIX_SQL),
@@ -39,7 +47,7 @@ def norm(v):
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
         return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else round(v, 6)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
