@@ -123,6 +123,16 @@ ranked AS (
 SELECT token, run_id, page_num, pos, title, sort_date FROM ranked WHERE rn = 1
 """
 
+# First sighting of every post token, the result of deduplicating the feed.
+FIRST_SIGHTINGS_SQL = f"""
+WITH {_FEED_POSTS},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY token ORDER BY fetched_at, run_id, page_num, pos,
+                                                  title NULLS FIRST, sort_date NULLS FIRST) AS rn
+  FROM posts)
+SELECT token, run_id, page_num, pos, sort_date FROM ranked WHERE rn = 1
+"""
+
 # The seen set plus this batch's new tokens, stamped with the newest fetch.
 SEEN_SET_SQL = f"""
 WITH {_FEED_POSTS}

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kavosh import vocabulary as V
+from kavosh.functions.text import ARABIC_DIGITS, ASCII_DIGITS, PERSIAN_DIGITS
 from kavosh.operators import attributes, fetches
 from kavosh.sources import landed
 from kavosh.sources.tables import read_table
@@ -89,6 +91,224 @@ FROM marked GROUP BY day
 """
 
 
+# Python's str.strip() white space as a DuckDB (RE2) character class.
+_WS = r"[\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]"
+
+
+def _strip(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _number(expr: str) -> str:
+    """A localised value read as a double in DuckDB (null when it is not one)."""
+    digits = (f"translate(translate({expr}, '{PERSIAN_DIGITS}', '{ASCII_DIGITS}'), "
+              f"'{ARABIC_DIGITS}', '{ASCII_DIGITS}')")
+    kept = f"regexp_replace({digits}, '[^0-9.\\-]', '', 'g')"
+    return (f"CASE WHEN regexp_full_match({kept}, '-?[0-9]*\\.?[0-9]*') AND regexp_matches({kept}, '[0-9]') "
+            f"THEN TRY_CAST({kept} AS DOUBLE) END")
+
+
+def _text(doc: str, path: str) -> str:
+    return f"coalesce(json_extract_string({doc}, '{path}'), '')"
+
+
+def _truthy(doc: str) -> str:
+    """JSON truthiness of a feature's 'available' member."""
+    kind = f"json_type({doc}, '$.available')"
+    return (f"CASE WHEN {kind} = 'BOOLEAN' THEN json_extract_string({doc}, '$.available') = 'true' "
+            f"WHEN {kind} IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') "
+            f"THEN TRY_CAST(json_extract_string({doc}, '$.available') AS DOUBLE) <> 0 "
+            f"WHEN {kind} = 'VARCHAR' THEN lower(json_extract_string({doc}, '$.available')) "
+            f"IN ('true', '1', 'yes', '{V.YES}') ELSE false END")
+
+
+def _items(doc: str, path: str) -> str:
+    """Elements of an array member (nothing when the member is not an array)."""
+    return f"json_each(CASE WHEN json_type({doc}, '{path}') = 'ARRAY' THEN {doc} END, '{path}')"
+
+
+# Each fetch with a payload, numbered, and its attributes in payload order:
+# GROUP_INFO_ROW items ('info'), UNEXPANDABLE_ROW ('row'), GROUP_FEATURE_ROW
+# items ('feature') followed by the widget's modal rows and features.
+_FLAT = f"""
+fetches AS (
+  SELECT row_number() OVER () AS rid, token, fetched_at, body FROM detail_payloads WHERE {_GOOD_FETCH}),
+sections AS (SELECT rid, CAST(s.key AS INTEGER) AS si, s.value AS sec FROM fetches, {_items('body', '$.sections')} AS s),
+widgets AS (
+  SELECT rid, si, CAST(w.key AS INTEGER) AS wi, w.value AS w, json_extract_string(w.value, '$.widget_type') AS kind
+  FROM sections, {_items('sec', '$.widgets')} AS w),
+attrs AS (
+  SELECT rid, si, wi, 0 AS part, CAST(i.key AS INTEGER) AS ii, 'info' AS origin,
+         {_text('i.value', '$.title')} AS title, {_text('i.value', '$.value')} AS value,
+         CAST(NULL AS BOOLEAN) AS available, CAST(NULL AS VARCHAR) AS icon
+  FROM widgets, {_items('w', '$.data.items')} AS i WHERE kind = 'GROUP_INFO_ROW'
+  UNION ALL
+  SELECT rid, si, wi, 0, 0, 'row', {_text('w', '$.data.title')}, {_text('w', '$.data.value')}, NULL, NULL
+  FROM widgets WHERE kind = 'UNEXPANDABLE_ROW'
+  UNION ALL
+  SELECT rid, si, wi, 0, CAST(i.key AS INTEGER), 'feature', {_strip(_text('i.value', '$.title'))}, NULL,
+         {_truthy('i.value')}, {_text('i.value', '$.icon.icon_name')}
+  FROM widgets, {_items('w', '$.data.items')} AS i WHERE kind = 'GROUP_FEATURE_ROW'
+  UNION ALL
+  SELECT rid, si, wi, 1, CAST(m.key AS INTEGER),
+         CASE json_extract_string(m.value, '$.widget_type') WHEN 'UNEXPANDABLE_ROW' THEN 'modal_row'
+              ELSE 'modal_feature' END,
+         CASE json_extract_string(m.value, '$.widget_type') WHEN 'UNEXPANDABLE_ROW'
+              THEN {_text('m.value', '$.data.title')} ELSE {_strip(_text('m.value', '$.data.title'))} END,
+         CASE json_extract_string(m.value, '$.widget_type') WHEN 'UNEXPANDABLE_ROW'
+              THEN {_text('m.value', '$.data.value')} END,
+         CASE json_extract_string(m.value, '$.widget_type') WHEN 'UNEXPANDABLE_ROW' THEN NULL ELSE true END,
+         CASE json_extract_string(m.value, '$.widget_type') WHEN 'UNEXPANDABLE_ROW'
+              THEN NULL ELSE {_text('m.value', '$.data.icon.icon_name')} END
+  FROM widgets, {_items('w', '$.data.action.payload.modal_page.widget_list')} AS m
+  WHERE kind = 'GROUP_FEATURE_ROW' AND json_extract_string(w, '$.data.action.type') = 'LOAD_MODAL_PAGE'
+    AND json_extract_string(m.value, '$.widget_type') IN ('UNEXPANDABLE_ROW', 'FEATURE_ROW')),
+flat AS (
+  SELECT rid, CAST(row_number() OVER (PARTITION BY rid ORDER BY si, wi, part, ii) - 1 AS INTEGER) AS pos,
+         origin, title, value, available, icon
+  FROM attrs)"""
+
+# The ordered attribute list of every fetch with a payload.
+FLAT_ATTRIBUTES_SQL = f"""
+WITH {_FLAT}
+SELECT f.token, f.fetched_at, a.pos, a.origin, a.title, a.value, a.available, a.icon
+FROM flat a JOIN fetches f USING (rid)
+"""
+
+# Every distinct value text of info, row and modal-row attributes as a number.
+VALUE_NUMBERS_SQL = f"""
+WITH {_FLAT}
+SELECT value, {_number('value')} AS number
+FROM (SELECT DISTINCT value FROM flat WHERE origin IN ('info', 'row', 'modal_row'))
+"""
+
+
+def _last(origin: str, title: str) -> str:
+    return f"arg_max(value, pos) FILTER (WHERE origin = '{origin}' AND title = '{title}')"
+
+
+# Core fields per fetch: the last matching info or row attribute.
+_CORE = f"""{_FLAT},
+core AS (
+  SELECT f.rid, f.token, f.fetched_at, f.body,
+         {_number(_last('info', V.AREA))} AS area,
+         {_number(_last('info', V.LAND_AREA))} AS land_area,
+         {_number(_last('info', V.BUILT))} AS year_built,
+         {_number(_last('info', V.ROOMS))} AS bedrooms,
+         {_last('info', V.TYPE)} AS property_type,
+         {_number(_last('row', V.PRICE))} AS price,
+         {_number(_last('row', V.UNIT_PRICE))} AS price_per_meter,
+         {_last('row', V.FLOOR)} AS floor_info,
+         {_number(f"arg_min(value, pos) FILTER (WHERE title = '{V.ROOMS}')")} AS first_rooms,
+         {_number(f"arg_min(value, pos) FILTER (WHERE title = '{V.BUILT}')")} AS first_built,
+         {_number(f"arg_min(value, pos) FILTER (WHERE title = '{V.ROOMS}' AND length(value) > 0)")}
+           AS first_nonempty_rooms
+  FROM fetches f LEFT JOIN flat a USING (rid)
+  GROUP BY f.rid, f.token, f.fetched_at, f.body)"""
+
+CORE_FIELDS_SQL = f"""
+WITH {_CORE}
+SELECT token, fetched_at, area, land_area, year_built, bedrooms, property_type, price, price_per_meter,
+       floor_info
+FROM core
+"""
+
+# Bedrooms and year built after the two fill passes.
+FILLED_NUMBERS_SQL = f"""
+WITH {_CORE},
+pass1 AS (
+  SELECT token, fetched_at, first_nonempty_rooms,
+         CASE WHEN bedrooms IS NULL OR bedrooms = 0 THEN first_rooms ELSE bedrooms END AS bedrooms,
+         CASE WHEN year_built IS NULL OR year_built = 0 THEN first_built ELSE year_built END AS year_built
+  FROM core)
+SELECT token, fetched_at, coalesce(bedrooms, first_nonempty_rooms) AS bedrooms, year_built FROM pass1
+"""
+
+# Amenity flags: a feature item sets the first flag its title names; the last
+# item per flag wins; unset flags are false.
+_AMENITIES = f"""
+tagged AS (
+  SELECT rid, pos, available,
+         CASE WHEN contains(title, '{V.PARKING}') THEN 'parking'
+              WHEN contains(title, '{V.STORAGE}') THEN 'storage'
+              WHEN contains(title, '{V.BALCONY}') THEN 'balcony' END AS flag
+  FROM flat WHERE origin = 'feature'),
+amenities AS (
+  SELECT f.rid,
+         coalesce(arg_max(t.available, t.pos) FILTER (WHERE t.flag = 'parking'), false) AS has_parking,
+         coalesce(arg_max(t.available, t.pos) FILTER (WHERE t.flag = 'storage'), false) AS has_storage,
+         coalesce(arg_max(t.available, t.pos) FILTER (WHERE t.flag = 'balcony'), false) AS has_balcony
+  FROM fetches f LEFT JOIN tagged t USING (rid) GROUP BY f.rid)"""
+
+AMENITY_FLAGS_SQL = f"""
+WITH {_FLAT},{_AMENITIES}
+SELECT f.token, f.fetched_at, a.has_parking, a.has_storage, a.has_balcony
+FROM fetches f JOIN amenities a USING (rid)
+"""
+
+_FEATURE_CASE = " ".join(
+    f"WHEN contains(title, '{label}')" + (f" AND icon = '{icon}'" if icon else "") + f" THEN '{col}'"
+    for col, label, icon, _ in V.FEATURE_RULES)
+_FEATURE_VALUE = " ".join(
+    f"WHEN '{col}' THEN {_strip(f'replace(title, {chr(39)}{label}{chr(39)}, {chr(39)}{chr(39)})')}"
+    for col, label, _, _ in V.FEATURE_RULES)
+
+# Feature values: available features and all modal features meet the first
+# rule that fits; the value is the title without the label, stripped.
+FEATURE_VALUES_SQL = f"""
+WITH {_FLAT},
+items AS (
+  SELECT rid, pos, title, CASE {_FEATURE_CASE} END AS field
+  FROM flat WHERE (origin = 'feature' AND available) OR origin = 'modal_feature'),
+valued AS (SELECT rid, pos, field, CASE field {_FEATURE_VALUE} END AS value FROM items WHERE field IS NOT NULL)
+SELECT f.token, f.fetched_at,
+       {", ".join(f"arg_max(v.value, v.pos) FILTER (WHERE v.field = '{col}') AS {col}"
+                  for col, _, _, _ in V.FEATURE_RULES)}
+FROM fetches f LEFT JOIN valued v USING (rid)
+GROUP BY f.rid, f.token, f.fetched_at
+"""
+
+# Deed, direction and condition from modal rows, last match as is.
+MODAL_DETAILS_SQL = f"""
+WITH {_FLAT}
+SELECT f.token, f.fetched_at,
+       {_last('modal_row', V.DEED)} AS title_deed_type,
+       {_last('modal_row', V.DIRECTION)} AS building_direction,
+       {_last('modal_row', V.CONDITION)} AS renovation_status
+FROM fetches f LEFT JOIN flat a USING (rid)
+GROUP BY f.rid, f.token, f.fetched_at
+"""
+
+# The first fetch of each token and every fetch whose price changed from the
+# previous one (identical rows once; order by fetch time, then body).
+PRICE_CHANGES_SQL = f"""
+WITH {_CORE},
+distinct_fetches AS (SELECT DISTINCT token, fetched_at, body, price FROM core),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY token ORDER BY fetched_at, body) AS rn,
+         lag(price) OVER (PARTITION BY token ORDER BY fetched_at, body) AS prev_price
+  FROM distinct_fetches)
+SELECT token, fetched_at, price, CASE WHEN rn > 1 THEN prev_price END AS prev_price
+FROM ordered WHERE rn = 1 OR price IS DISTINCT FROM prev_price
+"""
+
+# The 20 cheapest apartments with parking and two or more bedrooms, each by
+# its latest good fetch.
+CHEAPEST_APARTMENTS_SQL = f"""
+WITH {_CORE},{_AMENITIES},
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY token ORDER BY fetched_at DESC, body DESC) AS rn FROM core),
+chosen AS (
+  SELECT l.token, l.price, l.bedrooms
+  FROM latest l JOIN amenities a USING (rid)
+  WHERE l.rn = 1 AND a.has_parking AND l.bedrooms >= 2 AND l.price IS NOT NULL
+    AND (contains({_strip('l.property_type')}, '{V.APARTMENT}')
+         OR contains({_strip('l.property_type')}, '{V.APARTMENT_ALT}')))
+SELECT CAST(row_number() OVER (ORDER BY price, token) AS INTEGER) AS rank, token, price, bedrooms
+FROM chosen ORDER BY price, token LIMIT 20
+"""
+
+
 def latest_fetch_per_token(spark: SparkSession, root: str) -> DataFrame:
     return fetches.latest_fetch_per_token(_payloads(spark, root))
 

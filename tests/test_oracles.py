@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from kavosh.plans import feeds, listings, payloads, store
+from kavosh.plans import feeds, listings, payloads, store, streams
 
 CASES = [
     ("read_feed", feeds.read_feed, feeds.FEED_STATUS_SQL),
@@ -24,7 +24,19 @@ CASES = [
     ("feature_suggestions", store.feature_suggestions, store.FEATURE_SUGGESTIONS_SQL),
     ("scope_listings", feeds.scope_listings, feeds.SCOPED_POSTS_SQL),
     ("new_posts_per_day", feeds.new_posts_per_day, feeds.NEW_POSTS_PER_DAY_SQL),
+    ("flatten_attributes", payloads.flatten_attributes, payloads.FLAT_ATTRIBUTES_SQL),
+    ("parse_numbers", payloads.parse_numbers, payloads.VALUE_NUMBERS_SQL),
+    ("pivot_core_fields", payloads.pivot_core_fields, payloads.CORE_FIELDS_SQL),
+    ("amenity_flags", payloads.amenity_flags, payloads.AMENITY_FLAGS_SQL),
+    ("feature_values", payloads.feature_values, payloads.FEATURE_VALUES_SQL),
+    ("modal_details", payloads.modal_details, payloads.MODAL_DETAILS_SQL),
+    ("fill_values", payloads.fill_values, payloads.FILLED_NUMBERS_SQL),
+    ("price_history", payloads.price_history, payloads.PRICE_CHANGES_SQL),
+    ("cheapest_apartments_with_parking", payloads.cheapest_apartments_with_parking,
+     payloads.CHEAPEST_APARTMENTS_SQL),
     ("latest_fetch_per_token", payloads.latest_fetch_per_token, payloads.LATEST_GOOD_FETCH_SQL),
+    ("stream_latest_payloads", streams.stream_latest_payloads, payloads.LATEST_GOOD_FETCH_SQL),
+    ("stream_dedup", streams.stream_dedup, feeds.FIRST_SIGHTINGS_SQL),
     ("fetch_health_daily", payloads.fetch_health_daily, payloads.DAILY_FETCH_HEALTH_SQL),
     ("word_postings", store.word_postings, store.WORD_POSTINGS_SQL),
     ("prefix_postings", store.prefix_postings, store.PREFIX_POSTINGS_SQL),
