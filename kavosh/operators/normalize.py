@@ -104,13 +104,14 @@ def append_core_attributes(raw: DataFrame) -> Column:
     return F.concat(attrs, F.array_compact(F.array(*extra)))
 
 
-def canonical_listings(records: DataFrame) -> DataFrame:
-    """The whole normalisation of extracted records into listings.
+def _normalise(records: DataFrame) -> DataFrame:
+    """Listing columns of every accepted record plus ``type_source``.
 
     Validation, coercion, the second bedroom fill, feature fills, core
     attributes, and type resolution (explicit, then the first type attribute,
     then the keyword classifier, which also adds a type attribute), plus the
-    placeholder fields a listing carries.
+    placeholder fields a listing carries.  ``type_source`` says which rule
+    chose the type.
     """
     df = accepted(records)
     for _, field in CORE_ATTRIBUTES:
@@ -129,8 +130,12 @@ def canonical_listings(records: DataFrame) -> DataFrame:
     add_type = (F.col("property_type").isNull() & type_attr.isNull() & F.col("_cls").isNotNull())
     type_row = F.struct(F.lit(V.TYPE).alias("title"), F.col("_cls").alias("value"),
                         F.lit(None).cast("boolean").alias("available"), F.lit(None).cast("string").alias("key"))
+    source = (F.when(F.col("property_type").isNotNull(), F.lit("explicit"))
+                .when(type_attr.isNotNull(), F.lit("attribute"))
+                .when(F.col("_cls").isNotNull(), F.lit("classifier")))
     df = (df.withColumn("attributes", F.when(add_type, F.array_append(F.col("attributes"), type_row))
                         .otherwise(F.col("attributes")))
+            .withColumn("type_source", source)
             .withColumn("property_type", resolved))
     df = (df.withColumn("investment_score", F.lit(None).cast("double"))
             .withColumn("market_trend", F.lit(None).cast("string"))
@@ -138,20 +143,20 @@ def canonical_listings(records: DataFrame) -> DataFrame:
             .withColumn("rent_to_price_ratio", F.lit(None).cast("double"))
             .withColumn("highlight_flags", F.expr("cast(array() as array<string>)"))
             .withColumn("similar_properties", F.expr("cast(array() as array<string>)")))
-    return df.select(*LISTING_COLUMNS)
+    return df.select(*LISTING_COLUMNS, "type_source")
+
+
+def canonical_listings(records: DataFrame) -> DataFrame:
+    """The whole normalisation of extracted records into listings."""
+    return _normalise(records).select(*LISTING_COLUMNS)
 
 
 def resolve_type(records: DataFrame) -> DataFrame:
-    """Each accepted record's resolved type and where it came from."""
-    listings = canonical_listings(records)
-    coerced = coerce_fields(accepted(records)).select("external_id", F.col("property_type").alias("_explicit"),
-                                                      F.col("attributes").alias("_attrs"))
-    first_type = F.try_element_at(F.filter("_attrs", lambda a: a["title"] == V.TYPE), F.lit(1))
-    src = (F.when(F.col("_explicit").isNotNull(), F.lit("explicit"))
-            .when(first_type.isNotNull(), F.lit("attribute"))
-            .when(F.col("property_type").isNotNull(), F.lit("classifier")))
-    return (listings.join(coerced, "external_id")
-                    .select("external_id", "property_type", src.alias("type_source"), "attributes"))
+    """Each accepted record's resolved type and where it came from.
+
+    One pass over the records: the source is decided where the type is.
+    """
+    return _normalise(records).select("external_id", "property_type", "type_source", "attributes")
 
 
 def export_rows(listings: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kavosh.operators import feed, images, normalize, records, store
 from kavosh.operators import index as idx
 from kavosh.operators.quarantine import quarantine_pages
-from kavosh.session import run_dir
+from kavosh.session import run_dir, stage
 from kavosh.sources.tables import read_table
 
 
@@ -115,7 +115,8 @@ def refresh_search_index(spark: SparkSession, root: str) -> DataFrame:
     from kavosh.operators import search
     post = search.postings(docs)
     pages = read_table(spark, root, "html_pages")
-    listings = normalize.canonical_listings(records.extract_records(pages, read_table(spark, root, "detail_payloads")))
+    listings = stage(normalize.canonical_listings(
+        records.extract_records(pages, read_table(spark, root, "detail_payloads"))), "refresh-listings")
     stamp = pages.agg(F.max("fetched_at")).first()[0]
     new_store = normalize.upsert_listings(stored, listings, stamp)
     changed = store.search_documents(new_store.join(listings.select("external_id"), "external_id", "left_semi"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kavosh.operators import images, normalize, pages, records
+from kavosh.session import stage
 from kavosh.sources.tables import read_table
 
 
@@ -88,7 +89,8 @@ def upsert_listings(spark: SparkSession, root: str, as_of=None, on_conflict: str
     ``as_of`` defaults to the newest page fetch, so reruns are stable."""
     pg = _pages(spark, root)
     stamp = as_of if as_of is not None else pg.agg(F.max("fetched_at")).first()[0]
-    return normalize.upsert_listings(_stored(spark, root), canonical_listings(spark, root), stamp, on_conflict)
+    listings = stage(canonical_listings(spark, root), "upsert-listings")
+    return normalize.upsert_listings(_stored(spark, root), listings, stamp, on_conflict)
 
 
 def _selected(spark, root):
@@ -123,6 +125,6 @@ def insert_image_rows(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def image_coverage(spark: SparkSession, root: str) -> DataFrame:
-    resolved = resolve_listing_ids(spark, root)
+    resolved = stage(resolve_listing_ids(spark, root), "coverage-images")
     mirrored = images.mirror_images(images.image_manifest(resolved), read_table(spark, root, "image_blobs"))
     return images.image_coverage(_stored(spark, root), resolved, mirrored.drop("content"))

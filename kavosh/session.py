@@ -9,11 +9,20 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
 # coalescing, skew-join splitting and size-checked broadcast conversion).
+# JSON and HTML work is heavy per byte, so a small shuffle is not coalesced
+# below 64 KB partitions (large shuffles still coalesce to the advisory
+# size).  Streaming state lives in RocksDB, off the JVM heap, with changelog
+# checkpoints, since the seen-token and latest-payload states grow with the
+# number of listings.
 BASE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
@@ -59,3 +68,16 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df, name: str):
+    """Write ``df`` as Parquet to a new run folder and read it back.
+
+    Used where a plan reads one expensive intermediate result several times:
+    it is computed once, and the lineage is cut, so a lost executor
+    recomputes from this table rather than from the raw responses.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
