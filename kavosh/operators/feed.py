@@ -120,9 +120,11 @@ def page_after(index: DataFrame, cursor_ts=None, cursor_token: str | None = None
         ts = F.lit(cursor_ts).cast("timestamp")
         df = df.where((F.col("sort_ts") < ts)
                       | ((F.col("sort_ts") == ts) & (F.col("token") > F.lit(cursor_token or ""))))
-    ranked = rank_top(df.select("token", "city_id", "category", "lat", "lon", "sort_ts"),
-                      [("sort_ts", False), ("token", True)], n)
-    return ranked
+    # Rows tied on (sort_ts, token) are ordered by their other columns, so a
+    # page is the same on every run.
+    order = [("sort_ts", False), ("token", True), ("city_id", True), ("category", True), ("lat", True),
+             ("lon", True)]
+    return rank_top(df.select("token", "city_id", "category", "lat", "lon", "sort_ts"), order, n)
 
 
 def scope_filter(city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY,

@@ -14,6 +14,8 @@ CASES = [
     ("unseen_tokens", feeds.unseen_tokens, feeds.UNSEEN_TOKENS_SQL),
     ("update_seen_tokens", feeds.update_seen_tokens, feeds.SEEN_SET_SQL),
     ("run_summary", feeds.run_summary, feeds.RUN_SUMMARY_SQL),
+    ("page_cursors", feeds.page_cursors, feeds.PAGE_CURSORS_SQL),
+    ("page_after", feeds.page_after, feeds.FIRST_PAGE_SQL),
     ("read_details", payloads.read_details, payloads.PAYLOAD_SHAPE_SQL),
     ("structure_location", store.structure_location, store.STRUCTURED_LOCATION_SQL),
     ("search_documents", store.search_documents, store.SEARCH_DOCUMENTS_SQL),
