@@ -110,7 +110,7 @@ def image_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _mirrored(spark, root):
-    manifest = images.image_manifest(resolve_listing_ids(spark, root))
+    manifest = stage(images.image_manifest(resolve_listing_ids(spark, root)), "image-manifest")
     return images.mirror_images(manifest, read_table(spark, root, "image_blobs"))
 
 
@@ -126,5 +126,6 @@ def insert_image_rows(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def image_coverage(spark: SparkSession, root: str) -> DataFrame:
     resolved = stage(resolve_listing_ids(spark, root), "coverage-images")
-    mirrored = images.mirror_images(images.image_manifest(resolved), read_table(spark, root, "image_blobs"))
+    manifest = stage(images.image_manifest(resolved), "coverage-manifest")
+    mirrored = images.mirror_images(manifest, read_table(spark, root, "image_blobs"))
     return images.image_coverage(_stored(spark, root), resolved, mirrored.drop("content"))
