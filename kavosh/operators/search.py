@@ -68,10 +68,19 @@ def postings(docs: DataFrame) -> DataFrame:
 
 
 def corpus_stats(post: DataFrame) -> DataFrame:
-    """Document frequency per (field, term) with the field's document count and mean length."""
+    """Document frequency per (field, term) with the field's document count and mean length.
+
+    A document's term counts in a field add up to the field's length, so
+    over a field's postings ``sum(tf / dl)`` counts its documents and
+    ``sum(tf)`` adds up their lengths.  The per-field statistics are thus a
+    partial aggregation over at most six keys, with no regrouping of the
+    postings by document (documents are keyed by external id).
+    """
     df = post.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
-    per_doc = post.groupBy("field", "external_id").agg(F.max("dl").alias("dl"))
-    fields = per_doc.groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avg_dl"))
+    sums = post.groupBy("field").agg(F.sum(F.col("tf") / F.col("dl")).alias("_docs"),
+                                     F.sum(F.col("tf").cast("long")).alias("_len"))
+    n_docs = F.round("_docs").cast("long")
+    fields = sums.select("field", n_docs.alias("n_docs"), (F.col("_len") / n_docs).alias("avg_dl"))
     # At most one row per search field: a fixed, tiny broadcast.
     return df.join(F.broadcast(fields), "field").select("field", "term", "df", "n_docs", "avg_dl")
 
