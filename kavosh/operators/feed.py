@@ -62,11 +62,14 @@ def first_sightings(posts: DataFrame) -> DataFrame:
 def unseen_tokens(pages: DataFrame, seen: DataFrame) -> DataFrame:
     """First sighting of every post token not already in the seen set.
 
-    Posts are reduced to one row per token first, so the anti join shuffles
+    Posts are reduced to one row per token first, so the anti join works on
     one row per token instead of one per sighting.
     """
     first = first_sightings(explode_posts(pages))
-    fresh = first.join(seen.select("token"), "token", "left_anti")
+    # The seen set is cut down to this batch's tokens first (a semi join the
+    # batch side can be broadcast into), so it is scanned but not shuffled.
+    known = seen.select("token").join(first.select("token"), "token", "left_semi")
+    fresh = first.join(known, "token", "left_anti")
     return fresh.select("token", "run_id", "page_num", "pos", "title", "sort_date")
 
 

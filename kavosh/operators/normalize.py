@@ -182,13 +182,14 @@ def store_id(external_id: Column) -> Column:
     return F.pmod(F.xxhash64(external_id), F.lit(2 ** 62)) + F.lit(2 ** 40)
 
 
-def upsert_listings(store: DataFrame, listings: DataFrame, as_of, on_conflict: str = "replace") -> DataFrame:
-    """New store snapshot: one row per external id.
+def upserted_rows(store: DataFrame, listings: DataFrame, as_of, on_conflict: str = "replace") -> DataFrame:
+    """The store rows a batch of listings writes: one per external id it changes.
 
     ``replace`` overwrites stored fields with the batch's (keeping id and
-    creation time); ``ignore`` keeps stored rows and adds only new ids.  The
-    batch is the small side of every join, so the store is scanned, never
-    shuffled.  New rows get a hash-derived id and ``as_of`` timestamps.
+    creation time); ``ignore`` writes only listings not yet stored.  Only the
+    batch's keys are looked up in the store (a semi join, which Catalyst
+    pushes into the store's scan or merge).  New rows get a hash-derived id
+    and ``as_of`` timestamps.
     """
     if on_conflict not in ("replace", "ignore"):
         raise ValueError("on_conflict must be 'replace' or 'ignore'")
@@ -208,5 +209,15 @@ def upsert_listings(store: DataFrame, listings: DataFrame, as_of, on_conflict: s
         F.col("area").cast("double").alias("area"), F.col("bedrooms").cast("int").alias("bedrooms"),
         "has_parking", "has_storage", "has_balcony", "location",
         F.coalesce("created_at", stamp).alias("created_at"), stamp.alias("updated_at"))
+    return rows
+
+
+def upsert_listings(store: DataFrame, listings: DataFrame, as_of, on_conflict: str = "replace") -> DataFrame:
+    """New store snapshot: one row per external id, the batch's rows upserted.
+
+    The batch is the small side of every join, so the store is scanned, never
+    shuffled.
+    """
+    rows = upserted_rows(store, listings, as_of, on_conflict)
     kept = store.join(rows.select("external_id"), "external_id", "left_anti")
     return kept.select(*rows.columns).unionByName(rows)

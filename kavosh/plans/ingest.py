@@ -28,12 +28,19 @@ def archive_records(recs: DataFrame, path: str) -> None:
 
 
 def extract_new(spark: SparkSession, feed_pages: DataFrame, seen: DataFrame, html_pages: DataFrame,
-                payloads: DataFrame, out: str) -> dict:
-    """Unseen tokens, their extracted records (archived as JSON) and the new seen set."""
+                payloads: DataFrame, out: str, seen_delta: str | None = None) -> dict:
+    """Unseen tokens, their extracted records (archived as JSON) and the seen set.
+
+    The seen set is written whole to ``out``, or, with ``seen_delta``, only
+    this batch's new tokens are written there.
+    """
     new = _save(feed.unseen_tokens(feed_pages, seen), f"{out}/new_tokens")
     stamp = feed_pages.agg(F.max("fetched_at")).first()[0]
-    new_seen = _save(seen.select("token", "seen_at").unionByName(
-        new.select("token", F.lit(stamp).cast("timestamp").alias("seen_at"))), f"{out}/seen_tokens")
+    added = new.select("token", F.lit(stamp).cast("timestamp").alias("seen_at"))
+    if seen_delta is None:
+        new_seen = _save(seen.select("token", "seen_at").unionByName(added), f"{out}/seen_tokens")
+    else:
+        new_seen = _save(added, seen_delta)
     recs = _save(records.extract_records(html_pages, payloads, tokens=new), f"{out}/extracted")
     archive_records(recs, f"{out}/archive")
     return {"new_tokens": new, "seen_tokens": new_seen, "extracted": recs}
@@ -41,28 +48,53 @@ def extract_new(spark: SparkSession, feed_pages: DataFrame, seen: DataFrame, htm
 
 def ingest(spark: SparkSession, feed_pages: DataFrame, seen: DataFrame, html_pages: DataFrame,
            payloads: DataFrame, blobs: DataFrame, stored: DataFrame, image_rows: DataFrame,
-           out: str, as_of=None) -> dict:
-    """Run the whole ingest for one batch of landed responses into ``out``."""
+           out: str, as_of=None, deltas: dict | None = None) -> dict:
+    """Run the whole ingest for one batch of landed responses into ``out``.
+
+    By default the seen set, the store and the image rows are written as
+    new whole snapshots under ``out``.  With ``deltas`` (paths for 'seen',
+    'store' and 'image_rows'), only the rows this batch adds or replaces are
+    written there, so a long-running stream never rewrites the store; the
+    inputs are then views that merge earlier deltas, and ``stored`` may be a
+    function giving the store rows of some keys.  Either way the store is
+    only looked up for the batch's tokens.
+    """
     stamp = as_of if as_of is not None else feed_pages.agg(F.max("fetched_at")).first()[0]
-    ext = extract_new(spark, feed_pages, seen, html_pages, payloads, out)
+    ext = extract_new(spark, feed_pages, seen, html_pages, payloads, out,
+                      seen_delta=deltas["seen"] if deltas else None)
     recs = ext["extracted"]
     tokens = ext["new_tokens"].select("token")
     _save(quarantine_pages(html_pages.join(tokens, "token", "left_semi"), payloads), f"{out}/quarantine")
     listings = _save(normalize.canonical_listings(recs), f"{out}/listings")
-    new_store = _save(normalize.upsert_listings(stored, listings, stamp), f"{out}/stored_listings")
+    batch_keys = recs.select("external_id")
+    before = stored(batch_keys) if callable(stored) else stored.join(batch_keys, "external_id", "left_semi")
+    if callable(stored) and not deltas:
+        raise ValueError("a store given as a lookup needs delta paths to write to")
+    if deltas:
+        upserted = _save(normalize.upserted_rows(before, listings, stamp), deltas["store"])
+        new_store = None
+    else:
+        new_store = _save(normalize.upsert_listings(stored, listings, stamp), f"{out}/stored_listings")
+        upserted = new_store.join(listings.select("external_id"), "external_id", "left_semi")
+    # Store rows of this batch's tokens after the upsert.
+    batch_store = before.join(upserted.select("external_id"), "external_id", "left_anti").unionByName(
+        upserted.select(*before.columns))
     selected = images.select_images(recs.select(F.col("external_id").alias("token"), "image_urls"))
-    manifest = images.image_manifest(images.resolve_listing_ids(selected, new_store))
+    manifest = images.image_manifest(images.resolve_listing_ids(selected, batch_store))
     mirrored = _save(images.mirror_images(manifest, blobs), f"{out}/mirrored")
     images.write_objects(mirrored, f"{out}/objects")
-    new_rows = _save(images.insert_image_rows(image_rows, mirrored.drop("content"), stamp), f"{out}/image_rows")
-    batch_store = new_store.join(listings.select("external_id"), "external_id", "left_semi")
-    docs = store.search_documents(batch_store)
+    if deltas:
+        new_rows = _save(images.new_image_rows(image_rows, mirrored.drop("content"), stamp), deltas["image_rows"])
+    else:
+        new_rows = _save(images.insert_image_rows(image_rows, mirrored.drop("content"), stamp),
+                         f"{out}/image_rows")
+    docs = store.search_documents(upserted)
     from kavosh.operators import suggest
     published = idx.publish_search_tables(docs, suggest.build_suggestions(docs, stamp), f"{out}/search")
     report = (recs.select(F.col("external_id").alias("token"), "title")
                   .join(listings.select("external_id", F.lit(True).alias("normalised"))
                         .withColumnRenamed("external_id", "token"), "token", "left")
-                  .join(new_store.select(F.col("external_id").alias("token"), F.col("id").alias("store_id")),
+                  .join(batch_store.select(F.col("external_id").alias("token"), F.col("id").alias("store_id")),
                         "token", "left")
                   .join(mirrored.groupBy("token").agg(F.count(F.lit(1)).alias("images")), "token", "left")
                   .join(published["suggestions"].groupBy(F.col("source_id").alias("token"))
@@ -71,8 +103,8 @@ def ingest(spark: SparkSession, feed_pages: DataFrame, seen: DataFrame, html_pag
                           "store_id", F.coalesce("images", F.lit(0)).cast("long").alias("images"),
                           F.coalesce("suggestions", F.lit(0)).cast("long").alias("suggestions")))
     report = _save(report, f"{out}/report")
-    return {"report": report, "store": new_store, "image_rows": new_rows, "listings": listings,
-            "docs": published["docs"], "suggestions": published["suggestions"], **ext}
+    return {"report": report, "store": new_store, "upserted": upserted, "image_rows": new_rows,
+            "listings": listings, "docs": published["docs"], "suggestions": published["suggestions"], **ext}
 
 
 def _tables(spark, root):
@@ -134,33 +166,95 @@ def publish_search_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_ingest(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """The ingest as a file stream over landed feed pages.
+    """The ingest as a file stream over the landed feed pages in ``root``."""
+    return run_stream_ingest(spark, root, _tables(spark, root), run_dir(spark, "stream_ingest"),
+                             glob="feed_pages*.parquet", files_per_batch=files_per_batch)
+
+
+def run_stream_ingest(spark: SparkSession, source: str, tables: dict, base: str, glob: str | None = None,
+                      files_per_batch: int | None = None) -> DataFrame:
+    """Stream the feed files in ``source`` through the ingest, one micro-batch at a time.
 
     Each micro-batch runs the whole ingest against the seen set, store and
-    image rows left by the previous batch, writing into its own folder named
-    by batch id.  A batch replayed after a restart rereads the same inputs
-    and rewrites the same folder, so it is processed once; the checkpoint
-    records which files each batch took.  Returns every batch's report.
+    image rows as left by earlier batches: the landed ``tables`` plus the
+    deltas earlier batches wrote under ``base/deltas/<table>/batch_id=N``.
+    A batch writes only its own deltas and outputs, into folders named by its
+    batch id, so a batch replayed after a restart rewrites the same folders
+    and is processed once; the checkpoint records which files each batch
+    took.  Returns every batch's report.
     """
     from kavosh import schemas
     from kavosh.streaming.keyed import file_stream
-    base = run_dir(spark, "stream_ingest")
-    t = _tables(spark, root)
-
-    def state(batch_id: int, name: str) -> DataFrame:
-        if batch_id == 0:
-            return t[name]
-        return spark.read.parquet(f"{base}/batches/batch_id={batch_id - 1}/{name}")
+    t = tables
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        out = f"{base}/batches/batch_id={batch_id}"
-        ingest(spark, batch, state(batch_id, "seen_tokens"), t["html_pages"], t["detail_payloads"],
-               t["image_blobs"], state(batch_id, "stored_listings"), state(batch_id, "image_rows"), out)
+        views = delta_views(spark, f"{base}/deltas", batch_id, t["seen_tokens"], t["stored_listings"],
+                            t["image_rows"])
+        paths = {name: f"{base}/deltas/{name}/batch_id={batch_id}" for name in DELTA_TABLES}
+        ingest(spark, batch, views["seen"], t["html_pages"], t["detail_payloads"], t["image_blobs"],
+               views["store_for"], views["image_rows"], f"{base}/batches/batch_id={batch_id}", deltas=paths)
 
-    pages = file_stream(spark, root, schemas.FEED_PAGES, "feed_pages.parquet", files_per_batch)
+    pages = file_stream(spark, source, schemas.FEED_PAGES, glob, files_per_batch)
     q = (pages.writeStream.option("checkpointLocation", f"{base}/checkpoint")
               .foreachBatch(run_batch).trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
     return spark.read.parquet(f"{base}/batches/*/report")
+
+
+DELTA_TABLES = ["seen", "store", "image_rows"]
+
+
+def _deltas(spark: SparkSession, path: str, before: int):
+    """Rows of delta folders ``path/batch_id=N`` with N < before, or None if there are none."""
+    if before == 0 or not _has_files(spark, path):
+        return None
+    return spark.read.parquet(path).where(F.col("batch_id") < before)
+
+
+def _has_files(spark: SparkSession, path: str) -> bool:
+    """Whether the folder exists, on whatever file system holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def delta_views(spark: SparkSession, path: str, batch_id: int, seen: DataFrame, stored: DataFrame,
+                image_rows: DataFrame) -> dict:
+    """The seen set, store and image rows as left by batches before ``batch_id``.
+
+    Seen tokens and image rows only grow, so they are the landed table plus
+    every earlier delta.  The store is merged on read: per external id, the
+    row of the latest batch that wrote it, else the landed row.  ``store_for``
+    gives the merged rows of some keys only, restricting every source to
+    those keys before the merge, so a batch never regroups the whole store.
+    """
+    out = {"seen": seen.select("token", "seen_at"),
+           "image_rows": image_rows.select("property_id", "url", "is_featured", "sort_order", "created_at")}
+    d_seen = _deltas(spark, f"{path}/seen", batch_id)
+    if d_seen is not None:
+        out["seen"] = out["seen"].unionByName(d_seen.select("token", "seen_at"))
+    d_rows = _deltas(spark, f"{path}/image_rows", batch_id)
+    if d_rows is not None:
+        out["image_rows"] = out["image_rows"].unionByName(d_rows.select(*out["image_rows"].columns))
+    d_store = _deltas(spark, f"{path}/store", batch_id)
+
+    def merged(keys: DataFrame | None) -> DataFrame:
+        if d_store is None:
+            return stored if keys is None else stored.join(keys, "external_id", "left_semi")
+        base = stored.withColumn("batch_id", F.lit(-1))
+        delta = d_store.select(*stored.columns, F.col("batch_id").cast("int"))
+        if keys is not None:
+            base = base.join(keys, "external_id", "left_semi")
+            delta = delta.join(keys, "external_id", "left_semi")
+        cols = [c for c in stored.columns if c != "external_id"]
+        best = base.unionByName(delta).groupBy("external_id").agg(
+            F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
+        return best.select(*[F.col("external_id") if c == "external_id" else F.col(f"_r.{c}").alias(c)
+                             for c in stored.columns])
+
+    out["store"] = merged(None)
+    out["store_for"] = lambda keys: merged(keys.select("external_id"))
+    return out

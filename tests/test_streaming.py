@@ -41,3 +41,39 @@ def test_stream_latest_payloads_equals_batch(spark, odd_root, tmp_path):
                                       glob="*.parquet", files_per_batch=1)
     want = latest_fetch_per_token(payloads)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_stream_ingest_writes_deltas_and_ends_where_batch_ingest_does(spark, root, tmp_path):
+    from kavosh.operators.feed import unseen_tokens
+    from kavosh.plans import ingest
+
+    names = ["feed_pages", "seen_tokens", "html_pages", "detail_payloads", "image_blobs",
+             "stored_listings", "image_rows"]
+    t = {n: read_table(spark, root, n) for n in names}
+    src = str(tmp_path / "src")
+    split_into_files(t["feed_pages"], src, "fetched_at", 3)
+    base = str(tmp_path / "run")
+    reports = ingest.run_stream_ingest(spark, src, t, base, glob="*.parquet", files_per_batch=1)
+
+    whole = ingest.ingest(spark, t["feed_pages"], t["seen_tokens"], t["html_pages"], t["detail_payloads"],
+                          t["image_blobs"], t["stored_listings"], t["image_rows"], str(tmp_path / "batch"))
+
+    # Every token the feed shows for the first time is ingested by exactly one
+    # batch, with the same outcome as in one batch ingest.
+    tokens = [r.token for r in reports.select("token").collect()]
+    assert len(tokens) == len(set(tokens))
+    assert sorted(reports.collect()) == sorted(whole["report"].collect())
+    assert {r.token for r in whole["new_tokens"].collect()} == {
+        r.token for r in unseen_tokens(t["feed_pages"], t["seen_tokens"]).collect()}
+
+    # The state merged from the batches' deltas is what one batch ingest leaves
+    # (creation and update times aside: each micro-batch stamps its own).
+    views = ingest.delta_views(spark, f"{base}/deltas", 3, t["seen_tokens"], t["stored_listings"],
+                               t["image_rows"])
+
+    def rows(df, drop):
+        return sorted(df.drop(*drop).collect())
+
+    assert rows(views["store"], ["created_at", "updated_at"]) == rows(whole["store"], ["created_at", "updated_at"])
+    assert rows(views["seen"], ["seen_at"]) == rows(whole["seen_tokens"], ["seen_at"])
+    assert rows(views["image_rows"], ["created_at"]) == rows(whole["image_rows"], ["created_at"])
