@@ -29,9 +29,11 @@ def quarantine_pages(pages: DataFrame, payloads: DataFrame, marker: str = DEFAUL
     ok = F.coalesce(F.col("success"), F.lit(False)) & F.col("html").isNotNull() & (F.length("html") > 0)
     title = F.when(ok, _fields_udf(marker)(F.col("html"))["title"])
     df = pages.select("token", "fetched_at", "html", ok.alias("_ok"), title.alias("_title"))
-    titled = payload_titles(payloads).withColumn("_has", F.lit(True))
-    df = df.join(titled, "token", "left")
-    reason = (F.when(~F.col("_ok"), F.lit("fetch_failed"))
-               .when((F.col("_title") == V.NO_TITLE) & F.col("_has").isNull(), F.lit("no_title")))
-    return df.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
-        "token", "fetched_at", "reason", "html")
+    failed = df.where(~F.col("_ok")).withColumn("reason", F.lit("fetch_failed"))
+    # Only untitled pages look up payload titles, so the page html that
+    # crosses the shuffle is that of the (few) untitled pages.
+    untitled = (df.where(F.col("_ok") & (F.col("_title") == V.NO_TITLE))
+                  .join(payload_titles(payloads), "token", "left_anti")
+                  .withColumn("reason", F.lit("no_title")))
+    cols = ["token", "fetched_at", "reason", "html"]
+    return failed.select(*cols).unionByName(untitled.select(*cols))
