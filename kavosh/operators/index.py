@@ -68,18 +68,57 @@ def _next_version(spark, path: str, current) -> str:
     return f"{path}/v{int(current.rsplit('v', 1)[1]) + 1:06d}"
 
 
-def refresh_search_index(docs: DataFrame, post: DataFrame, changed_docs: DataFrame) -> dict:
-    """Replace changed documents' postings and recompute the statistics.
+def refresh_search_index(docs: DataFrame, post: DataFrame, changed_docs: DataFrame,
+                         stats: DataFrame | None = None) -> dict:
+    """Replace changed documents' postings and bring the statistics up to date.
 
     Only the changed documents are analysed again; their old postings are
-    removed by an anti join and the statistics, which are aggregates of the
-    postings, are recomputed so document frequencies and mean lengths stay
-    consistent with the new corpus.
+    removed by an anti join.  The statistics are updated from the old ones
+    with the postings that leave and those that arrive (see
+    ``refresh_statistics``), so the work grows with the change and the
+    vocabulary, not with the corpus.  Without ``stats`` the old statistics
+    are first computed from ``post``.
     """
     keys = changed_docs.select("external_id")
+    added = search.postings(changed_docs)
     new_docs = docs.join(keys, "external_id", "left_anti").unionByName(changed_docs.select(*docs.columns))
-    new_post = post.join(keys, "external_id", "left_anti").unionByName(search.postings(changed_docs))
-    return {"docs": new_docs, "postings": new_post, "stats": search.corpus_stats(new_post)}
+    new_post = post.join(keys, "external_id", "left_anti").unionByName(added)
+    old_stats = stats if stats is not None else search.corpus_stats(post)
+    removed = post.join(keys, "external_id", "left_semi")
+    return {"docs": new_docs, "postings": new_post,
+            "stats": refresh_statistics(old_stats, removed, added)}
+
+
+def refresh_statistics(stats: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """Corpus statistics after some postings leave and others arrive.
+
+    Document frequencies change by the signed count of postings per (field,
+    term).  A document's term counts in a field add up to its length, so the
+    signed sums of ``tf / dl`` and ``tf`` change each field's document count
+    and total length; the old total length is ``n_docs * avg_dl``, a whole
+    number.  Terms and fields left with no document are dropped.  The result
+    equals the statistics computed from the new postings.
+    """
+    signed = (removed.select("field", "term", "tf", "dl", F.lit(-1).alias("_s"))
+              .unionByName(added.select("field", "term", "tf", "dl", F.lit(1).alias("_s"))))
+    d_terms = signed.groupBy("field", "term").agg(F.sum("_s").alias("_d"))
+    d_fields = signed.groupBy("field").agg(
+        F.sum(F.col("_s") * F.col("tf") / F.col("dl")).alias("_dn"),
+        F.sum(F.col("_s") * F.col("tf")).alias("_dlen"))
+    old_fields = stats.groupBy("field").agg(F.first("n_docs").alias("n_docs"), F.first("avg_dl").alias("avg_dl"))
+    fields = old_fields.join(d_fields, "field", "full_outer")
+    n_docs = (F.coalesce(F.col("n_docs"), F.lit(0)) + F.round(F.coalesce(F.col("_dn"), F.lit(0.0)))).cast("long")
+    total = (F.round(F.coalesce(F.col("n_docs") * F.col("avg_dl"), F.lit(0.0))).cast("long")
+             + F.coalesce(F.col("_dlen"), F.lit(0)).cast("long"))
+    fields = (fields.select("field", n_docs.alias("n_docs"), total.alias("_len"))
+                    .where(F.col("n_docs") > 0)
+                    .select("field", "n_docs", (F.col("_len") / F.col("n_docs")).alias("avg_dl")))
+    terms = (stats.select("field", "term", "df").join(d_terms, ["field", "term"], "full_outer")
+                  .select("field", "term", (F.coalesce(F.col("df"), F.lit(0))
+                                            + F.coalesce(F.col("_d"), F.lit(0))).cast("long").alias("df"))
+                  .where(F.col("df") > 0))
+    # At most one row per search field: a fixed, tiny broadcast.
+    return terms.join(F.broadcast(fields), "field").select("field", "term", "df", "n_docs", "avg_dl")
 
 
 def refresh_suggestions(suggestions: DataFrame, changed_docs: DataFrame, as_of) -> DataFrame:

@@ -127,3 +127,26 @@ def test_filters_and_top_k_match_brute_force(spark, odd_root):
         for i, (s, e) in enumerate(cands[:20]):
             expected[(q["query_id"], i + 1)] = e
     assert {(r.query_id, r["rank"]): r.external_id for r in top} == expected
+
+
+def test_refreshed_statistics_equal_recomputed(spark, root):
+    from pyspark.sql import functions as F
+
+    from kavosh.operators import index, search, store
+    from kavosh.sources.tables import read_table
+
+    docs = store.search_documents(read_table(spark, root, "stored_listings"))
+    post = search.postings(docs)
+    ids = [r.external_id for r in docs.select("external_id").orderBy("external_id").collect()]
+    # Change some documents' text, drop none, and add one new document.
+    changed = (docs.where(F.col("external_id").isin(ids[::3]))
+                   .withColumn("title", F.concat(F.coalesce("title", F.lit("")), F.lit(" ویلا باغ ویلا")))
+                   .unionByName(docs.where(F.col("external_id") == ids[0])
+                                .withColumn("external_id", F.lit("new-document"))))
+    res = index.refresh_search_index(docs, post, changed)
+    want = search.corpus_stats(res["postings"])
+
+    def rows(df):
+        return sorted((r.field, r.term, r.df, r.n_docs, round(r.avg_dl, 9)) for r in df.collect())
+
+    assert rows(res["stats"]) == rows(want)
