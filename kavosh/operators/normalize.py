@@ -59,20 +59,38 @@ def _finite(x: Column) -> Column:
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
-def coerce_fields(records: DataFrame) -> DataFrame:
-    """Typed, cleaned fields: finite numbers (year and bedrooms truncated),
-    non-null flags, stripped text with blanks as null."""
-    df = records
-    for f in NUMERIC_FIELDS:
-        v = _finite(F.col(f))
-        if f in ("year_built", "bedrooms"):
-            v = v.try_cast("int")
-        df = df.withColumn(f, v)
+def coerce_numerics(records: DataFrame) -> DataFrame:
+    """The six numeric fields as finite doubles; year built and bedrooms
+    truncated toward zero to ints.  Unparsable, NaN and infinite values are null."""
+    return records.withColumns({
+        f: (_finite(F.col(f)).try_cast("int") if f in ("year_built", "bedrooms") else _finite(F.col(f)))
+        for f in NUMERIC_FIELDS})
+
+
+def coerce_booleans(records: DataFrame) -> DataFrame:
+    """The three amenity flags as non-null booleans.
+
+    A string flag is true only for the yes words; any other type by its
+    truthiness.  Flags read from payloads are already booleans.
+    """
+    out = {}
     for f in FLAG_FIELDS:
-        df = df.withColumn(f, F.coalesce(F.col(f).cast("boolean"), F.lit(False)))
-    for f in TEXT_FIELDS:
-        df = df.withColumn(f, blank_to_null(F.col(f)))
-    return df
+        c = F.col(f)
+        if dict(records.dtypes)[f] == "string":
+            out[f] = F.coalesce(F.lower(c).isin("true", "1", "yes", V.YES), F.lit(False))
+        else:
+            out[f] = F.coalesce(c.cast("boolean"), F.lit(False))
+    return records.withColumns(out)
+
+
+def clean_text_fields(records: DataFrame) -> DataFrame:
+    """The ten text fields stripped of Unicode white space; blank becomes null."""
+    return records.withColumns({f: blank_to_null(F.col(f)) for f in TEXT_FIELDS})
+
+
+def coerce_fields(records: DataFrame) -> DataFrame:
+    """Typed, cleaned fields: numbers, flags and text (see the three steps)."""
+    return clean_text_fields(coerce_booleans(coerce_numerics(records)))
 
 
 def coerce_listing_fields(records: DataFrame) -> DataFrame:

@@ -83,3 +83,20 @@ def test_upsert_replace_ignore_and_idempotent(spark, odd_root):
     assert sorted(map(tuple, kept.select(*stored.columns).collect())) == sorted(map(tuple, old.collect()))
     replaced = once.join(old.select("external_id", F.col("id").alias("_old")), "external_id")
     assert replaced.where("id != _old").count() == 0
+
+
+def test_coercion_steps_on_odd_values(spark):
+    from kavosh.operators import normalize
+
+    flags = spark.createDataFrame(
+        [("TRUE", "1", "بله"), ("yes ", "0", None), ("Yes", "no", "true")],
+        "has_parking string, has_storage string, has_balcony string")
+    got = [tuple(r) for r in normalize.coerce_booleans(flags).collect()]
+    # Strings count as true only for the yes words, untrimmed; null is false.
+    assert got == [(True, True, True), (False, False, False), (True, False, True)]
+
+    nums = spark.createDataFrame(
+        [(float("nan"), float("inf"), -2.7, 3.9, 1.0, 2.0), (None, -float("inf"), 1399.99, -0.5, None, 0.0)],
+        "price double, price_per_meter double, year_built double, bedrooms double, area double, land_area double")
+    got = [tuple(r) for r in normalize.coerce_numerics(nums).collect()]
+    assert got == [(None, None, -2, 3, 1.0, 2.0), (None, None, 1399, 0, None, 0.0)]
