@@ -77,7 +77,8 @@ def with_attributes(payloads: DataFrame) -> DataFrame:
     'feature' followed by that widget's modal list as 'modal_row' and
     'modal_feature'.  Unknown widget kinds are skipped.
     """
-    return (decode_details(payloads)
+    # The status test alone is pushed into the scan; has_payload then checks the body.
+    return (decode_details(payloads.where(F.col("status") == 200))
             .where("has_payload")
             .withColumn("attrs", F.expr(ATTRIBUTES_SQL))
             .drop("payload"))

@@ -132,11 +132,13 @@ def page_after(index: DataFrame, cursor_ts=None, cursor_token: str | None = None
 
 def scope_filter(city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY,
                  lat=DEFAULT_LAT, lon=DEFAULT_LON) -> Column:
-    """The crawl scope as a predicate; a null in a tested column fails."""
-    return F.coalesce(
-        (F.col("city_id") == city) & (F.col("category") == category)
-        & F.col("lat").between(lat[0], lat[1]) & F.col("lon").between(lon[0], lon[1]),
-        F.lit(False))
+    """The crawl scope as a predicate (null when a tested column is null).
+
+    Used bare in a filter, where null fails the row, it is pushed into the
+    Parquet scan; as a flag, wrap it in ``coalesce(.., false)``.
+    """
+    return ((F.col("city_id") == city) & (F.col("category") == category)
+            & F.col("lat").between(lat[0], lat[1]) & F.col("lon").between(lon[0], lon[1]))
 
 
 def scope_listings(index: DataFrame, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY,
@@ -175,7 +177,7 @@ def distinct_tokens_per_day(pages: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def new_posts_per_day(index: DataFrame) -> DataFrame:
     """Per UTC day: tokens first seen that day (overall and in scope) and bumps."""
-    df = index.withColumn("_in", scope_filter())
+    df = index.withColumn("_in", F.coalesce(scope_filter(), F.lit(False)))
     first = (df.groupBy("token").agg(F.min(F.struct("sort_ts", (~F.col("_in")).alias("_out"))).alias("_f"))
                .select(F.to_date("_f.sort_ts").alias("day"), (~F.col("_f._out")).alias("_in")))
     new = first.groupBy("day").agg(F.count(F.lit(1)).alias("new_posts"),

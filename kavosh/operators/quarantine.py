@@ -13,7 +13,7 @@ from kavosh.sources.landed import decode_details
 
 def payload_titles(payloads: DataFrame) -> DataFrame:
     """Tokens whose good payloads carry a title row."""
-    df = decode_details(payloads).where("has_payload").select(
+    df = decode_details(payloads.where(F.col("status") == 200)).where("has_payload").select(
         "token", _payload_title(F.col("payload")).alias("t"))
     return df.where(F.col("t").isNotNull()).select("token").distinct()
 

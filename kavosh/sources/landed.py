@@ -83,8 +83,9 @@ def read_details(payloads: DataFrame) -> DataFrame:
 def read_pages(pages: DataFrame) -> DataFrame:
     """Successful, non-empty rendered pages: token, html and fetch time.
 
-    Whitespace-only pages are kept; a null success flag counts as failed.
+    Whitespace-only pages are kept; a null success flag counts as failed
+    (a null predicate drops the row, and the bare test reaches the scan).
     """
-    return (pages.where(F.coalesce(F.col("success"), F.lit(False))
+    return (pages.where((F.col("success") == F.lit(True))
                         & F.col("html").isNotNull() & (F.length("html") > 0))
                  .select("token", "html", "fetched_at"))
