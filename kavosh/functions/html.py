@@ -180,8 +180,16 @@ def _truthy(v) -> bool:
     return bool(v)
 
 
-def jsonld_location(elements):
-    """JSON text of the first Product block's truthy offers.price, or None."""
+# Where a Product block keeps the value read as the raw location.
+LOCATION_PATH = ("offers", "price")
+
+
+def jsonld_location(elements, path=LOCATION_PATH):
+    """JSON text of the first Product block's truthy value at ``path``, or None.
+
+    The default path is the offer price, the value listing pages have always
+    carried in this field.
+    """
     for e in elements:
         if e.tag != "script" or e.attrs.get("type") != LD_JSON:
             continue
@@ -194,18 +202,20 @@ def jsonld_location(elements):
             continue
         if not isinstance(data, dict) or data.get("@type") != "Product":
             continue
-        offers = data.get("offers", {})
-        if not isinstance(offers, dict):
-            continue
-        price = offers.get("price", "")
-        if _truthy(price):
-            return json.dumps(price, ensure_ascii=False)
+        value = data
+        for key in path:
+            value = value.get(key, "") if isinstance(value, dict) else None
+            if value is None:
+                break
+        if value is not None and _truthy(value):
+            return json.dumps(value, ensure_ascii=False)
     return None
 
 
-def page_fields(html, marker: str):
+def page_fields(html, marker: str, location_path=LOCATION_PATH):
     """(title, description, image_urls, location) of one page."""
     if html is None:
         return (NO_TITLE, "", [], None)
     elements = parse(html)
-    return (title(elements), description(elements), image_urls(elements, marker), jsonld_location(elements))
+    return (title(elements), description(elements), image_urls(elements, marker),
+            jsonld_location(elements, location_path))

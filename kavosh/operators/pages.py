@@ -20,18 +20,24 @@ DEFAULT_MARKER = "listcdn"
 PAGE_FIELDS = "struct<title: string, description: string, image_urls: array<string>, location: string>"
 
 
-def _fields_udf(marker: str):
+def _fields_udf(marker: str, location_path=H.LOCATION_PATH):
+    path = tuple(location_path)
+
     @pandas_udf(PAGE_FIELDS)
     def fields(html: pd.Series) -> pd.DataFrame:
-        rows = [H.page_fields(h if isinstance(h, str) else None, marker) for h in html]
+        rows = [H.page_fields(h if isinstance(h, str) else None, marker, path) for h in html]
         return pd.DataFrame(rows, columns=["title", "description", "image_urls", "location"])
     return fields
 
 
-def page_fields(pages: DataFrame, marker: str = DEFAULT_MARKER) -> DataFrame:
-    """Kept pages (see ``read_pages``) with their four extracted fields."""
+def page_fields(pages: DataFrame, marker: str = DEFAULT_MARKER, location_path=H.LOCATION_PATH) -> DataFrame:
+    """Kept pages (see ``read_pages``) with their four extracted fields.
+
+    ``marker`` picks the carousel images of the listing CDN; ``location_path``
+    is where a JSON-LD Product block keeps the raw location.
+    """
     kept = read_pages(pages)
-    f = _fields_udf(marker)(F.col("html"))
+    f = _fields_udf(marker, location_path)(F.col("html"))
     return kept.select("token", "fetched_at", "html", f.alias("_f")).select(
         "token", "fetched_at", "html", "_f.title", "_f.description", "_f.image_urls", "_f.location")
 
@@ -48,5 +54,5 @@ def page_images(pages: DataFrame, marker: str = DEFAULT_MARKER) -> DataFrame:
     return page_fields(pages, marker).select("token", "fetched_at", "image_urls")
 
 
-def page_jsonld(pages: DataFrame) -> DataFrame:
-    return page_fields(pages).select("token", "fetched_at", "location")
+def page_jsonld(pages: DataFrame, location_path=H.LOCATION_PATH) -> DataFrame:
+    return page_fields(pages, location_path=location_path).select("token", "fetched_at", "location")

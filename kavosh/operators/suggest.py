@@ -134,14 +134,17 @@ def build_suggestions(docs: DataFrame, as_of, divisor: float = 1_000_000.0) -> D
     return out.select(*SUGGESTION_COLUMNS)
 
 
-def typeahead(queries: DataFrame, suggestions: DataFrame, default_limit: int = DEFAULT_LIMIT) -> DataFrame:
+def typeahead(queries: DataFrame, suggestions: DataFrame, default_limit: int = DEFAULT_LIMIT,
+              distinct_texts: bool = False) -> DataFrame:
     """Highest-priority matching suggestions per typed query.
 
     A suggestion matches when its context equals the query's and a query
     token other than the last equals one of its tokens, or the last query
     token is a prefix of one.  The join is on context (the query table is the
     small side); ranking is salted by source so a context holding most
-    suggestions is ranked in many tasks.
+    suggestions is ranked in many tasks.  Equal texts from different
+    listings are separate rows and can fill the list; ``distinct_texts``
+    keeps one row per text and kind (the smallest source id).
     """
     q = (queries.select("query_id", "context", F.coalesce("max_results", F.lit(default_limit)).alias("_limit"),
                         word_tokens(F.col("query")).alias("_qt"))
@@ -154,6 +157,9 @@ def typeahead(queries: DataFrame, suggestions: DataFrame, default_limit: int = D
     hit = (F.arrays_overlap(F.col("_init"), F.col("_st"))
            | F.exists("_st", lambda t: t.startswith(F.col("_last"))))
     matched = s.join(q, "context").where(F.coalesce(hit, F.lit(False)))
+    if distinct_texts:
+        matched = (matched.groupBy("query_id", "_limit", "suggestion_text", "suggestion_type", "priority")
+                          .agg(F.min("source_id").alias("source_id")))
     order = [F.col("priority").desc(), F.col("suggestion_text").asc(), F.col("source_id").asc()]
     top = top_k_per_group(matched, ["query_id"], order, F.col("_limit"), salt_on="source_id")
     return top.select("query_id", "rank", "suggestion_text", "suggestion_type", "priority", "source_id")

@@ -92,3 +92,15 @@ def test_udf_handles_odd_rows(spark):
     got = {r.token: r.title for r in pages.page_titles(df).collect()}
     # A paragraph opened inside the heading stays inside it, as browsers parse it.
     assert got == {"v": "N/A", "x": "xunclosed"}
+
+
+def test_jsonld_location_path_is_a_parameter(spark):
+    from kavosh.operators.pages import page_jsonld
+
+    html = ('<script type="application/ld+json">{"@type": "Product", "offers": {"price": 5},'
+            ' "address": {"street": "x"}}</script>')
+    pages = spark.createDataFrame([("t", True, html, None)],
+                                  "token string, success boolean, html string, fetched_at timestamp")
+    assert page_jsonld(pages).first().location == "5"
+    assert page_jsonld(pages, ("address",)).first().location == '{"street": "x"}'
+    assert page_jsonld(pages, ("address", "city")).first().location is None
