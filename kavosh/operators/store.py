@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kavosh import vocabulary as V
@@ -123,8 +123,8 @@ def store_type_mix(stored: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("listings"),
         F.avg("price").alias("avg_price"),
         F.sum(F.coalesce(F.col("has_parking"), F.lit(False)).cast("long")).alias("with_parking"))
-    # One row per distinct type: the total is taken over this small aggregate.
-    total = F.sum("listings").over(Window.partitionBy(F.lit(0)))
+    # The store's row count, as a scalar subquery evaluated once.
+    total = agg.select(F.sum("listings")).scalar()
     return agg.select("type", "listings", (F.col("listings") / total).alias("share"),
                       "avg_price", "with_parking")
 
