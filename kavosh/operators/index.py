@@ -18,14 +18,6 @@ SUGGESTIONS_SCHEMA = (
     "created_at timestamp")
 
 
-def _exists(spark, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def publish_search_tables(docs: DataFrame, suggestions: DataFrame, path: str, keep_existing: bool = True) -> dict:
     """Write the document and suggestion tables under ``path`` with fixed schemas.
 
@@ -54,18 +46,30 @@ def publish_search_tables(docs: DataFrame, suggestions: DataFrame, path: str, ke
 
 
 def _current(spark, path: str):
-    n = 0
-    last = None
-    while _exists(spark, f"{path}/v{n:06d}/docs"):
-        last = f"{path}/v{n:06d}"
-        n += 1
-    return last
+    """The newest published version folder under ``path`` (one listing), or None.
+
+    A version counts once its document table is complete (has a _SUCCESS
+    marker), so a publish that died half-way is never read.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory())
+    done = [n for n in names if n.startswith("v") and n[1:].isdigit()
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/suggestions/_SUCCESS"))]
+    return f"{path}/{done[-1]}" if done else None
 
 
 def _next_version(spark, path: str, current) -> str:
-    if current is None:
-        return f"{path}/v{0:06d}"
-    return f"{path}/v{int(current.rsplit('v', 1)[1]) + 1:06d}"
+    """The folder after the newest one present, complete or not, so no folder is reused."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    taken = [int(st.getPath().getName()[1:]) for st in (fs.listStatus(root) if fs.exists(root) else [])
+             if st.getPath().getName().startswith("v") and st.getPath().getName()[1:].isdigit()]
+    return f"{path}/v{max(taken, default=-1) + 1:06d}"
 
 
 def refresh_search_index(docs: DataFrame, post: DataFrame, changed_docs: DataFrame,

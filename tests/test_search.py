@@ -150,3 +150,37 @@ def test_refreshed_statistics_equal_recomputed(spark, root):
         return sorted((r.field, r.term, r.df, r.n_docs, round(r.avg_dl, 9)) for r in df.collect())
 
     assert rows(res["stats"]) == rows(want)
+
+
+def test_publish_keeps_or_rebuilds_with_fixed_schemas(spark, root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from kavosh.operators import index, store, suggest
+    from kavosh.sources.tables import read_table
+
+    docs = store.search_documents(read_table(spark, root, "stored_listings"))
+    path = str(tmp_path / "search")
+    first = index.publish_search_tables(docs, suggest.build_suggestions(docs, None), path)
+    assert first["version"].endswith("v000000")
+    from pyspark.sql.types import _parse_datatype_string
+    for table, ddl in ((first["docs"], index.DOCS_SCHEMA), (first["suggestions"], index.SUGGESTIONS_SCHEMA)):
+        want = _parse_datatype_string(ddl)
+        assert [(f.name, f.dataType) for f in table.schema] == [(f.name, f.dataType) for f in want]
+
+    # Re-publishing changed documents keeps one document per id and adds no
+    # suggestion that is already there.
+    changed = docs.limit(5).withColumn("title", F.lit("عنوان تازه"))
+    second = index.publish_search_tables(changed, suggest.build_suggestions(changed, None), path)
+    assert second["version"].endswith("v000001")
+    got = second["docs"]
+    assert got.count() == docs.count() == got.select("external_id").distinct().count()
+    assert got.where(F.col("title") == "عنوان تازه").count() == 5
+    key = ["source_id", "suggestion_type", "suggestion_text"]
+    assert second["suggestions"].count() == second["suggestions"].select(*key).distinct().count()
+    assert second["suggestions"].count() >= first["suggestions"].count()
+
+    # Rebuilding keeps only what is published now.
+    third = index.publish_search_tables(changed, suggest.build_suggestions(changed, None), path,
+                                        keep_existing=False)
+    assert third["version"].endswith("v000002")
+    assert third["docs"].count() == 5
