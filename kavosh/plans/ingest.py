@@ -150,8 +150,8 @@ def refresh_search_index(spark: SparkSession, root: str) -> DataFrame:
     listings = stage(normalize.canonical_listings(
         records.extract_records(pages, read_table(spark, root, "detail_payloads"))), "refresh-listings")
     stamp = pages.agg(F.max("fetched_at")).first()[0]
-    new_store = normalize.upsert_listings(stored, listings, stamp)
-    changed = store.search_documents(new_store.join(listings.select("external_id"), "external_id", "left_semi"))
+    # The store rows the batch writes are exactly the documents that change.
+    changed = store.search_documents(normalize.upserted_rows(stored, listings, stamp))
     return idx.refresh_search_index(docs, post, changed)["stats"]
 
 
