@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kavosh.operators import feed
 from kavosh.sources import landed
-from kavosh.sources.tables import read_table
+from kavosh.sources.tables import newest, read_table
 
 
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -26,7 +26,7 @@ def update_seen_tokens(spark: SparkSession, root: str, as_of: str | None = None)
     """The new seen set.  ``as_of`` defaults to the newest feed fetch time, so
     a rerun over the same tables gives the same table."""
     pages = read_table(spark, root, "feed_pages")
-    stamp = as_of if as_of is not None else _newest(pages, "fetched_at")
+    stamp = as_of if as_of is not None else newest(pages, "fetched_at")
     return feed.update_seen_tokens(pages, read_table(spark, root, "seen_tokens"), stamp)
 
 
@@ -215,9 +215,3 @@ def distinct_tokens_per_day(spark: SparkSession, root: str) -> DataFrame:
 
 def new_posts_per_day(spark: SparkSession, root: str) -> DataFrame:
     return feed.new_posts_per_day(read_table(spark, root, "post_index"))
-
-
-def _newest(df: DataFrame, col: str):
-    """The newest value of a timestamp column (one scalar aggregate)."""
-    from pyspark.sql import functions as F
-    return df.agg(F.max(col)).first()[0]

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kavosh.operators import feed, images, normalize, records, store
+from kavosh import schemas
+from kavosh.operators import feed, images, normalize, records, search, store, suggest
 from kavosh.operators import index as idx
 from kavosh.operators.quarantine import quarantine_pages
 from kavosh.session import run_dir, stage
-from kavosh.sources.tables import read_table
+from kavosh.sources.tables import newest, read_table
+from kavosh.streaming.keyed import file_stream
 
 
 def _save(df: DataFrame, path: str) -> DataFrame:
@@ -35,7 +37,7 @@ def extract_new(spark: SparkSession, feed_pages: DataFrame, seen: DataFrame, htm
     this batch's new tokens are written there.
     """
     new = _save(feed.unseen_tokens(feed_pages, seen), f"{out}/new_tokens")
-    stamp = feed_pages.agg(F.max("fetched_at")).first()[0]
+    stamp = newest(feed_pages, "fetched_at")
     added = new.select("token", F.lit(stamp).cast("timestamp").alias("seen_at"))
     if seen_delta is None:
         new_seen = _save(seen.select("token", "seen_at").unionByName(added), f"{out}/seen_tokens")
@@ -59,7 +61,7 @@ def ingest(spark: SparkSession, feed_pages: DataFrame, seen: DataFrame, html_pag
     function giving the store rows of some keys.  Either way the store is
     only looked up for the batch's tokens.
     """
-    stamp = as_of if as_of is not None else feed_pages.agg(F.max("fetched_at")).first()[0]
+    stamp = as_of if as_of is not None else newest(feed_pages, "fetched_at")
     ext = extract_new(spark, feed_pages, seen, html_pages, payloads, out,
                       seen_delta=deltas["seen"] if deltas else None)
     recs = ext["extracted"]
@@ -89,7 +91,6 @@ def ingest(spark: SparkSession, feed_pages: DataFrame, seen: DataFrame, html_pag
         new_rows = _save(images.insert_image_rows(image_rows, mirrored.drop("content"), stamp),
                          f"{out}/image_rows")
     docs = store.search_documents(upserted)
-    from kavosh.operators import suggest
     published = idx.publish_search_tables(docs, suggest.build_suggestions(docs, stamp), f"{out}/search")
     report = (recs.select(F.col("external_id").alias("token"), "title")
                   .join(listings.select("external_id", F.lit(True).alias("normalised"))
@@ -144,12 +145,11 @@ def refresh_search_index(spark: SparkSession, root: str) -> DataFrame:
     """
     stored = read_table(spark, root, "stored_listings")
     docs = store.search_documents(stored)
-    from kavosh.operators import search
     post = search.postings(docs)
     pages = read_table(spark, root, "html_pages")
     listings = stage(normalize.canonical_listings(
         records.extract_records(pages, read_table(spark, root, "detail_payloads"))), "refresh-listings")
-    stamp = pages.agg(F.max("fetched_at")).first()[0]
+    stamp = newest(pages, "fetched_at")
     # The store rows the batch writes are exactly the documents that change.
     changed = store.search_documents(normalize.upserted_rows(stored, listings, stamp))
     return idx.refresh_search_index(docs, post, changed)["stats"]
@@ -157,10 +157,9 @@ def refresh_search_index(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_search_tables(spark: SparkSession, root: str) -> DataFrame:
     """Publish documents and suggestions of the store; returns the published documents."""
-    from kavosh.operators import suggest
     stored = read_table(spark, root, "stored_listings")
     docs = store.search_documents(stored)
-    stamp = stored.agg(F.max("updated_at")).first()[0]
+    stamp = newest(stored, "updated_at")
     res = idx.publish_search_tables(docs, suggest.build_suggestions(docs, stamp), run_dir(spark, "search"))
     return res["docs"]
 
@@ -183,8 +182,6 @@ def run_stream_ingest(spark: SparkSession, source: str, tables: dict, base: str,
     and is processed once; the checkpoint records which files each batch
     took.  Returns every batch's report.
     """
-    from kavosh import schemas
-    from kavosh.streaming.keyed import file_stream
     t = tables
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:

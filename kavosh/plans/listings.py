@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kavosh.operators import images, normalize, pages, records
+from kavosh.operators import images, normalize, pages, quarantine, records
 from kavosh.session import stage
-from kavosh.sources.tables import read_table
+from kavosh.sources import landed
+from kavosh.sources.tables import newest, read_table
 
 
 def _pages(spark, root):
@@ -30,8 +30,7 @@ WHERE coalesce(success, false) AND html IS NOT NULL AND length(html) > 0
 
 
 def read_pages(spark: SparkSession, root: str) -> DataFrame:
-    from kavosh.sources.landed import read_pages as rp
-    return rp(_pages(spark, root))
+    return landed.read_pages(_pages(spark, root))
 
 
 def page_titles(spark: SparkSession, root: str) -> DataFrame:
@@ -59,8 +58,7 @@ def assemble_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_pages(spark: SparkSession, root: str) -> DataFrame:
-    from kavosh.operators.quarantine import quarantine_pages as q
-    return q(_pages(spark, root), _payloads(spark, root))
+    return quarantine.quarantine_pages(_pages(spark, root), _payloads(spark, root))
 
 
 def validate_listings(spark: SparkSession, root: str) -> DataFrame:
@@ -88,7 +86,7 @@ def upsert_listings(spark: SparkSession, root: str, as_of=None, on_conflict: str
 
     ``as_of`` defaults to the newest page fetch, so reruns are stable."""
     pg = _pages(spark, root)
-    stamp = as_of if as_of is not None else pg.agg(F.max("fetched_at")).first()[0]
+    stamp = as_of if as_of is not None else newest(pg, "fetched_at")
     listings = stage(canonical_listings(spark, root), "upsert-listings")
     return normalize.upsert_listings(_stored(spark, root), listings, stamp, on_conflict)
 
@@ -120,7 +118,7 @@ def mirror_images(spark: SparkSession, root: str) -> DataFrame:
 
 def insert_image_rows(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     existing = read_table(spark, root, "image_rows")
-    stamp = as_of if as_of is not None else _pages(spark, root).agg(F.max("fetched_at")).first()[0]
+    stamp = as_of if as_of is not None else newest(_pages(spark, root), "fetched_at")
     return images.insert_image_rows(existing, _mirrored(spark, root).drop("content"), stamp)
 
 

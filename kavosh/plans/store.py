@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kavosh.functions.text import FOLD_FROM, FOLD_TO, RUN_PATTERN, WORD_PATTERN
 from kavosh.operators import search, store, suggest
-from kavosh.sources.tables import read_table
+from kavosh.sources.tables import newest, read_table
 
 
 def _stored(spark: SparkSession, root: str) -> DataFrame:
@@ -20,7 +19,7 @@ def _docs(spark: SparkSession, root: str) -> DataFrame:
 
 def _as_of(spark: SparkSession, root: str):
     """Default creation time: the store's newest update, so reruns are stable."""
-    return _stored(spark, root).agg(F.max("updated_at")).first()[0]
+    return newest(_stored(spark, root), "updated_at")
 
 
 def _has(word: str) -> str:

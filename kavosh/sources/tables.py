@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kavosh import schemas
 
@@ -42,3 +43,13 @@ def _split_top(ddl: str) -> list[str]:
     if cur:
         out.append("".join(cur))
     return out
+
+
+def newest(df: DataFrame, col: str) -> Column:
+    """The newest value of a column as a scalar subquery.
+
+    Jobs stamp what they write "as of" their input's newest time, so reruns
+    over the same tables give the same tables.  As a subquery the value is
+    computed inside the job that uses it, not by a separate action.
+    """
+    return df.select(F.max(col)).scalar()
