@@ -89,3 +89,22 @@ def read_pages(pages: DataFrame) -> DataFrame:
     return (pages.where((F.col("success") == F.lit(True))
                         & F.col("html").isNotNull() & (F.length("html") > 0))
                  .select("token", "html", "fetched_at"))
+
+
+def read_page_files(spark, folder: str, glob: str = "*.html") -> DataFrame:
+    """Rendered pages landed as one HTML file per fetch, as a page table.
+
+    Each file is read whole; the token is the file name up to its first '.'
+    or '_' (``<token>.html`` or ``<token>_<fetch>.html``) and the fetch time
+    is the file's modification time.  A landed file is a successful fetch.
+    """
+    df = spark.read.option("wholetext", "true").option("pathGlobFilter", glob).text(folder)
+    name = F.col("_metadata.file_name")
+    return df.select(F.regexp_extract(name, r"^([^._]+)", 1).alias("token"), F.lit(True).alias("success"),
+                     F.col("value").alias("html"),
+                     F.col("_metadata.file_modification_time").alias("fetched_at"))
+
+
+def read_archive(spark, path: str, schema) -> DataFrame:
+    """Extracted records read back from their JSON-lines archive with a declared schema."""
+    return spark.read.schema(schema).json(path)

@@ -100,3 +100,20 @@ def test_coercion_steps_on_odd_values(spark):
         "price double, price_per_meter double, year_built double, bedrooms double, area double, land_area double")
     got = [tuple(r) for r in normalize.coerce_numerics(nums).collect()]
     assert got == [(None, None, -2, 3, 1.0, 2.0), (None, None, 1399, 0, None, 0.0)]
+
+
+def test_archive_round_trips_every_record(spark, odd_root, tmp_path):
+    from kavosh.operators import records
+    from kavosh.plans.ingest import archive_records
+    from kavosh.sources.landed import read_archive
+    from kavosh.sources.tables import read_table
+
+    recs = records.extract_records(read_table(spark, odd_root, "html_pages"),
+                                   read_table(spark, odd_root, "detail_payloads"))
+    path = str(tmp_path / "archive")
+    archive_records(recs, path)
+    back = read_archive(spark, path, recs.schema)
+    assert sorted(back.collect()) == sorted(recs.collect())
+    # Null fields are written, not dropped, and text stays UTF-8 (not escaped).
+    line = spark.read.text(path).first().value
+    assert '"location":' in line and "\\\\u06" not in line

@@ -104,3 +104,16 @@ def test_jsonld_location_path_is_a_parameter(spark):
     assert page_jsonld(pages).first().location == "5"
     assert page_jsonld(pages, ("address",)).first().location == '{"street": "x"}'
     assert page_jsonld(pages, ("address", "city")).first().location is None
+
+
+def test_page_files_read_as_a_page_table(spark, tmp_path):
+    from kavosh.operators.pages import page_titles
+    from kavosh.sources.landed import read_page_files
+
+    # Made-up pages for the test.
+    (tmp_path / "AbCdEfGh123.html").write_text('<h1 class="kt-page-title__title">خانه</h1>', encoding="utf-8")
+    (tmp_path / "ZyXwVuT9876_2.html").write_text("<p>بدون عنوان</p>", encoding="utf-8")
+    (tmp_path / "notes.txt").write_text("not a page", encoding="utf-8")
+    pages = read_page_files(spark, str(tmp_path))
+    got = sorted((r.token, r.title) for r in page_titles(pages).collect())
+    assert got == [("AbCdEfGh123", "خانه"), ("ZyXwVuT9876", "N/A")]
