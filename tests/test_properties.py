@@ -66,3 +66,22 @@ def test_slug_decodes_to_title_with_dashes(spark, items):
     want = [(t if t is not None else f"property-{k}").replace(" ", "-") for t, k in items]
     assert [unquote(s, errors="strict") for s in got] == want
     assert all(re.fullmatch(r"[A-Za-z0-9_.\-~/%]*", s) for s in got)
+
+
+TAGS = ["<h1>", "</h1>", '<h1 class="kt-page-title__title">', "<p>", "</p>", '<div class="kt-carousel">',
+        "</div>", "<picture>", "</picture>", '<img src="https://listcdn/a.jpg" srcset="x 1x, , y">',
+        '<script type="application/ld+json">', "</script>", "<br>", "&amp;", "&#x0;", "<!--", "-->",
+        '{"@type": "Product", "offers": {"price": [0]}}', "<", ">", '"', "'", "ویلا", "‌", "\x00"]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.one_of(st.sampled_from(TAGS), st.text(max_size=8)), max_size=40))
+def test_page_reader_never_raises(parts):
+    from kavosh.functions.html import page_fields
+
+    title, description, images, location = page_fields("".join(parts), "listcdn")
+    assert isinstance(title, str) and title
+    assert isinstance(description, str)
+    assert isinstance(images, list) and all(isinstance(u, str) and u for u in images)
+    assert len(images) == len(set(images))
+    assert location is None or isinstance(location, str)
