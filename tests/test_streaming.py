@@ -77,3 +77,7 @@ def test_stream_ingest_writes_deltas_and_ends_where_batch_ingest_does(spark, roo
     assert rows(views["store"], ["created_at", "updated_at"]) == rows(whole["store"], ["created_at", "updated_at"])
     assert rows(views["seen"], ["seen_at"]) == rows(whole["seen_tokens"], ["seen_at"])
     assert rows(views["image_rows"], ["created_at"]) == rows(whole["image_rows"], ["created_at"])
+
+    # Restarting from the checkpoint takes no file twice: nothing changes.
+    again = ingest.run_stream_ingest(spark, src, t, base, glob="*.parquet", files_per_batch=1)
+    assert sorted(again.collect()) == sorted(reports.collect())
