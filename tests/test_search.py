@@ -184,3 +184,19 @@ def test_publish_keeps_or_rebuilds_with_fixed_schemas(spark, root, tmp_path):
                                         keep_existing=False)
     assert third["version"].endswith("v000002")
     assert third["docs"].count() == 5
+
+
+def test_refreshed_suggestions_equal_rebuilt(spark, root):
+    from pyspark.sql import functions as F
+
+    from kavosh.operators import index, search, store, suggest
+    from kavosh.sources.tables import read_table
+
+    docs = store.search_documents(read_table(spark, root, "stored_listings"))
+    ids = [r.external_id for r in docs.select("external_id").orderBy("external_id").collect()]
+    changed = (docs.where(F.col("external_id").isin(ids[::4]))
+                   .withColumn("bedrooms", F.lit(6)).withColumn("has_storage", F.lit(True)))
+    res = index.refresh_search_index(docs, search.postings(docs), changed)
+    got = index.refresh_suggestions(suggest.build_suggestions(docs, None), changed, None)
+    want = suggest.build_suggestions(res["docs"], None)
+    assert sorted(got.collect()) == sorted(want.collect())
