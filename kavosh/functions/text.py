@@ -61,8 +61,8 @@ def parse_number(col: Column) -> Column:
 
 
 def digits_only_int(col: Column) -> Column:
-    """All ASCII digits of a value glued into an int; null when there are none."""
-    d = F.regexp_replace(col, "[^0-9]", "")
+    """All digits of a value (Latin, Persian or Arabic) glued into an int; null when there are none."""
+    d = F.regexp_replace(ascii_digits(col), "[^0-9]", "")
     return F.when(F.length(d) > 0, d.try_cast("int"))
 
 

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import _parse_datatype_string
 
+from kavosh import vocabulary as V
+from kavosh.functions.text import digits_only_int
 from kavosh.operators import search, suggest
+from kavosh.operators.records import feature_fallback
+from kavosh.operators.store import classify, location_struct
 
 DOCS_SCHEMA = (
     "external_id string, title string, description string, property_type string, neighborhood string, "
@@ -19,6 +23,48 @@ SUGGESTIONS_SCHEMA = (
     "created_at timestamp")
 
 
+# Fields of a listing's search document, in document order.
+INDEX_FIELDS = [
+    "external_id", "title", "description", "price", "price_per_meter", "area", "land_area", "bedrooms",
+    "year_built", "property_type", "has_parking", "has_storage", "has_balcony", "floor_info",
+    "building_direction", "renovation_status", "title_deed_type", "floor_material", "bathroom_type",
+    "cooling_system", "heating_system", "hot_water_system", "attributes", "image_urls", "location",
+    "created_at", "updated_at"]
+
+
+def index_documents(listings: DataFrame, as_of) -> DataFrame:
+    """The search document of each canonical listing, as fields and as JSON.
+
+    Last fallbacks at indexing time: bedrooms from the digits of the first
+    non-empty rooms attribute; bathroom and heating from the first available
+    attribute with their label and icon; an empty type from the keyword
+    classifier when there is a title.  The raw location becomes
+    neighbourhood, district and city; both timestamps are ``as_of``.  The
+    JSON text leaves out null fields.
+    """
+    attrs = F.col("attributes")
+
+    def blank(c):
+        return c.isNull() | (F.length(c) == 0)
+
+    rooms = F.try_element_at(F.filter(attrs, lambda a: (a["title"] == V.ROOMS)
+                                      & (F.length(F.coalesce(a["value"], F.lit(""))) > 0)), F.lit(1))
+    stamp = F.date_format(F.lit(as_of).cast("timestamp"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    fields = {c: F.col(c) for c in INDEX_FIELDS if c not in ("location", "created_at", "updated_at")}
+    fields["bedrooms"] = F.coalesce(F.col("bedrooms"), digits_only_int(rooms["value"]))
+    for name in ("bathroom_type", "heating_system"):
+        fields[name] = F.when(blank(F.col(name)),
+                              F.coalesce(feature_fallback(attrs, name), F.col(name))).otherwise(F.col(name))
+    ptype = F.col("property_type")
+    fields["property_type"] = F.when(blank(ptype) & ~blank(F.col("title")),
+                                     classify(F.col("title"), F.col("description"))).otherwise(ptype)
+    fields["location"] = location_struct(F.col("location"))
+    fields["created_at"] = stamp
+    fields["updated_at"] = stamp
+    cols = [fields[c].alias(c) for c in INDEX_FIELDS]
+    return listings.select(*cols, F.to_json(F.struct(*cols)).alias("document"))
+
+
 def publish_search_tables(docs: DataFrame, suggestions: DataFrame, path: str, keep_existing: bool = True) -> dict:
     """Write the document and suggestion tables under ``path`` with fixed schemas.
 

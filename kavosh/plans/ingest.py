@@ -155,6 +155,14 @@ def refresh_search_index(spark: SparkSession, root: str) -> DataFrame:
     return idx.refresh_search_index(docs, post, changed)["stats"]
 
 
+def index_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The search document (fields and JSON) of every canonical listing from the landed pages."""
+    pages = read_table(spark, root, "html_pages")
+    listings = normalize.canonical_listings(
+        records.extract_records(pages, read_table(spark, root, "detail_payloads")))
+    return idx.index_documents(listings, newest(pages, "fetched_at"))
+
+
 def publish_search_tables(spark: SparkSession, root: str) -> DataFrame:
     """Publish documents and suggestions of the store; returns the published documents."""
     stored = read_table(spark, root, "stored_listings")

@@ -200,3 +200,36 @@ def test_refreshed_suggestions_equal_rebuilt(spark, root):
     got = index.refresh_suggestions(suggest.build_suggestions(docs, None), changed, None)
     want = suggest.build_suggestions(res["docs"], None)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_index_documents_fallbacks_and_null_omission(spark):
+    import json
+    from datetime import datetime
+
+    from kavosh.operators import index
+
+    schema = (
+        "external_id string, title string, description string, price double, price_per_meter double, "
+        "area double, land_area double, bedrooms int, year_built int, property_type string, "
+        "has_parking boolean, has_storage boolean, has_balcony boolean, floor_info string, "
+        "building_direction string, renovation_status string, title_deed_type string, floor_material string, "
+        "bathroom_type string, cooling_system string, heating_system string, hot_water_system string, "
+        "attributes array<struct<title: string, value: string, available: boolean, key: string>>, "
+        "image_urls array<string>, location string")
+    attrs = [("اتاق", "", None, None), ("اتاق", "۳ خواب", None, None),
+             ("سرویس بهداشتی ایرانی", None, False, "WC"), ("سرویس بهداشتی فرنگی", None, True, "WC")]
+    rows = [("t1", "ویلای زیبا", None, 5e9, None, 120.0, None, None, None, "", False, True, False, None,
+             None, None, None, None, "", None, None, None, attrs, [], '"ونک, شمال"'),
+            ("t2", "خانه", "بی‌نام", None, None, 80.0, None, 2, None, "آپارتمان", True, False, False, None,
+             None, None, None, None, "", None, None, None, [], [], None)]
+    df = spark.createDataFrame(rows, schema)
+    got = {r.external_id: r for r in index.index_documents(df, datetime(2026, 1, 2, 3, 4, 5)).collect()}
+    one, two = got["t1"], got["t2"]
+    assert one.bedrooms == 3 and two.bedrooms == 2
+    assert one.bathroom_type == "فرنگی" and two.bathroom_type == ""
+    assert one.property_type == "ویلا" and two.property_type == "آپارتمان"
+    assert (one.location.neighborhood, one.location.district, one.location.city) == ("ونک", "شمال", "تهران")
+    doc = json.loads(one.document)
+    assert "heating_system" not in doc and "description" not in doc
+    assert doc["created_at"] == doc["updated_at"] == "2026-01-02T03:04:05.000000"
+    assert len(index.INDEX_FIELDS) == 27
