@@ -213,12 +213,12 @@ DELTA_TABLES = ["seen", "store", "image_rows"]
 
 def _deltas(spark: SparkSession, path: str, before: int):
     """Rows of delta folders ``path/batch_id=N`` with N < before, or None if there are none."""
-    if before == 0 or not _has_files(spark, path):
+    if before == 0 or not _folder_exists(spark, path):
         return None
     return spark.read.parquet(path).where(F.col("batch_id") < before)
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
+def _folder_exists(spark: SparkSession, path: str) -> bool:
     """Whether the folder exists, on whatever file system holds it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
