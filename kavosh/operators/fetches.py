@@ -29,14 +29,17 @@ def latest_fetch_per_token(payloads: DataFrame) -> DataFrame:
                .select("token", "_best.fetched_at", "_best.body", "fetches", "good_fetches"))
 
 
-def price_history(payloads: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def price_history(payloads: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Per token, the first good fetch and every fetch whose price changed.
 
     Fetches of a token are ordered by (fetched_at, body).  The previous fetch
     is found in two levels so that one very busy token is not sorted in a
     single task: inside (token, time bucket) partitions with ``lag``, and for
     the first row of a bucket from the last row of the token's previous
-    non-empty bucket, found over the small per-bucket summary.
+    non-empty bucket, found over the per-bucket summary (one narrow row per
+    bucket).  Minute buckets cut a token holding a third of all fetches into
+    about 260,000 pieces over six months; ordinary tokens have about one
+    fetch per bucket either way.
     """
     df = with_attributes(payloads)
     rows = df.select("token", "fetched_at", "body",

@@ -1,7 +1,9 @@
 """Payload decoding and the order-dependent attribute rules."""
 
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
+
+import pytest
 
 from kavosh import vocabulary as V
 from kavosh.operators import attributes as A
@@ -171,3 +173,35 @@ def test_cheapest_apartments(spark):
             ("f", 200, listing("۵۰", "۴", "آپارتمان"), datetime(2026, 4, 1))]
     got = [(r["rank"], r.token, r.price) for r in fetches.cheapest_apartments_with_parking(frame(spark, rows)).collect()]
     assert got == [(1, "b", 10.0), (2, "a", 30.0), (3, "f", 50.0)]
+
+
+@pytest.mark.parametrize("bucket_seconds", [1, 60, 3600, 86400])
+def test_price_history_is_the_same_for_any_bucket_size(spark, bucket_seconds):
+    import random
+
+    rnd = random.Random(bucket_seconds)
+    rows = []
+    for token, n in (("busy", 120), ("calm", 4)):
+        for i in range(n):
+            # Fetch times collide on purpose (ties broken by body) and leave gaps.
+            ts = datetime(2026, 3, 1) + timedelta(seconds=rnd.choice([0, 1, 2, 61, 3700, 90000]) * (i // 3))
+            p = rnd.choice(["۱", "۲", "۳", None])
+            b = body(row(V.PRICE, p), row("n", str(i))) if p is not None else body(row("n", str(i)))
+            rows.append((token, 200, b, ts))
+    rows += rows[:5]  # exact duplicate fetches
+    def key(r):
+        return tuple(str(x) for x in r)
+
+    got = sorted(((r.token, r.fetched_at, r.price, r.prev_price)
+                  for r in fetches.price_history(frame(spark, rows), bucket_seconds=bucket_seconds).collect()),
+                 key=key)
+    expected = []
+    for token in ("busy", "calm"):
+        seq = sorted({(r[3], r[2]) for r in rows if r[0] == token})
+        prev, first = None, True
+        for ts, b in seq:
+            p = A_num(b)
+            if first or p != prev:
+                expected.append((token, ts, p, None if first else prev))
+            first, prev = False, p
+    assert got == sorted(expected, key=key)
