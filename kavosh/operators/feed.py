@@ -121,8 +121,10 @@ def page_after(index: DataFrame, cursor_ts=None, cursor_token: str | None = None
     df = index.where(F.col("sort_ts").isNotNull())
     if cursor_ts is not None:
         ts = F.lit(cursor_ts).cast("timestamp")
-        df = df.where((F.col("sort_ts") < ts)
-                      | ((F.col("sort_ts") == ts) & (F.col("token") > F.lit(cursor_token or ""))))
+        after = F.col("sort_ts") < ts
+        if cursor_token is not None:
+            after = after | ((F.col("sort_ts") == ts) & (F.col("token") > F.lit(cursor_token)))
+        df = df.where(after)
     # Rows tied on (sort_ts, token) are ordered by their other columns, so a
     # page is the same on every run.
     order = [("sort_ts", False), ("token", True), ("city_id", True), ("category", True), ("lat", True),
