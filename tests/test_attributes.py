@@ -43,6 +43,7 @@ def frame(spark, rows):
 
 
 def test_read_details_flags_bad_bodies(spark):
+    # Made-up payload bodies for the test; some are truncated or malformed on purpose.
     rows = [("a", 200, body(row(V.PRICE, "۱")), T0), ("b", 200, '{"sections": [', T0),
             ("c", 200, "{}", T0), ("d", 429, '{"error": 1}', T0), ("e", None, body(), T0),
             ("f", 200, "[1, 2]", T0), ("g", 200, None, T0), ("h", 200, '  {"x": 1}', T0)]

@@ -27,6 +27,7 @@ def page(*widgets):
 
 
 def test_read_feed_statuses(spark):
+    # Made-up feed bodies for the test; some are truncated or malformed on purpose.
     rows = [("r", 1, page(post("a"), post("b"), post("", kind="POST_ROW"), {"widget_type": "post_row"}), T0),
             ("r", 2, '{"list_widgets": [', T0), ("r", 3, None, T0), ("r", 4, "  ", T0),
             ("r", 5, '{"x": 1}', T0), ("r", 6, '{"list_widgets": "no"}', T0), ("r", 7, "[1]", T0)]

@@ -85,6 +85,7 @@ def test_latest_page_per_token_is_unique(spark, odd_root):
 
 
 def test_udf_handles_odd_rows(spark):
+    # Made-up pages for the test; some are empty or left unclosed on purpose.
     rows = [("t", True, None, datetime(2026, 1, 1)), ("u", True, "", datetime(2026, 1, 1)),
             ("v", True, "  ", datetime(2026, 1, 1)), ("w", None, "<h1>x</h1>", datetime(2026, 1, 1)),
             ("x", True, "<h1>x<p>unclosed", datetime(2026, 1, 1))]
