@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kavosh import vocabulary as V
-from kavosh.functions.text import ARABIC_DIGITS, ASCII_DIGITS, PERSIAN_DIGITS
 from kavosh.operators import attributes, fetches
+from kavosh.plans import sql_text as T
 from kavosh.sources import landed
 from kavosh.sources.tables import read_table
 
@@ -91,23 +91,6 @@ FROM marked GROUP BY day
 """
 
 
-# Python's str.strip() white space as a DuckDB (RE2) character class.
-_WS = r"[\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]"
-
-
-def _strip(expr: str) -> str:
-    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
-
-
-def _number(expr: str) -> str:
-    """A localised value read as a double in DuckDB (null when it is not one)."""
-    digits = (f"translate(translate({expr}, '{PERSIAN_DIGITS}', '{ASCII_DIGITS}'), "
-              f"'{ARABIC_DIGITS}', '{ASCII_DIGITS}')")
-    kept = f"regexp_replace({digits}, '[^0-9.\\-]', '', 'g')"
-    return (f"CASE WHEN regexp_full_match({kept}, '-?[0-9]*\\.?[0-9]*') AND regexp_matches({kept}, '[0-9]') "
-            f"THEN TRY_CAST({kept} AS DOUBLE) END")
-
-
 def _text(doc: str, path: str) -> str:
     return f"coalesce(json_extract_string({doc}, '{path}'), '')"
 
@@ -146,7 +129,7 @@ attrs AS (
   SELECT rid, si, wi, 0, 0, 'row', {_text('w', '$.data.title')}, {_text('w', '$.data.value')}, NULL, NULL
   FROM widgets WHERE kind = 'UNEXPANDABLE_ROW'
   UNION ALL
-  SELECT rid, si, wi, 0, CAST(i.key AS INTEGER), 'feature', {_strip(_text('i.value', '$.title'))}, NULL,
+  SELECT rid, si, wi, 0, CAST(i.key AS INTEGER), 'feature', {T.strip(_text('i.value', '$.title'))}, NULL,
          {_truthy('i.value')}, {_text('i.value', '$.icon.icon_name')}
   FROM widgets, {_items('w', '$.data.items')} AS i WHERE kind = 'GROUP_FEATURE_ROW'
   UNION ALL
@@ -154,7 +137,7 @@ attrs AS (
          CASE json_extract_string(m.value, '$.widget_type') WHEN 'UNEXPANDABLE_ROW' THEN 'modal_row'
               ELSE 'modal_feature' END,
          CASE json_extract_string(m.value, '$.widget_type') WHEN 'UNEXPANDABLE_ROW'
-              THEN {_text('m.value', '$.data.title')} ELSE {_strip(_text('m.value', '$.data.title'))} END,
+              THEN {_text('m.value', '$.data.title')} ELSE {T.strip(_text('m.value', '$.data.title'))} END,
          CASE json_extract_string(m.value, '$.widget_type') WHEN 'UNEXPANDABLE_ROW'
               THEN {_text('m.value', '$.data.value')} END,
          CASE json_extract_string(m.value, '$.widget_type') WHEN 'UNEXPANDABLE_ROW' THEN NULL ELSE true END,
@@ -178,7 +161,7 @@ FROM flat a JOIN fetches f USING (rid)
 # Every distinct value text of info, row and modal-row attributes as a number.
 VALUE_NUMBERS_SQL = f"""
 WITH {_FLAT}
-SELECT value, {_number('value')} AS number
+SELECT value, {T.number('value')} AS number
 FROM (SELECT DISTINCT value FROM flat WHERE origin IN ('info', 'row', 'modal_row'))
 """
 
@@ -191,17 +174,17 @@ def _last(origin: str, title: str) -> str:
 _CORE = f"""{_FLAT},
 core AS (
   SELECT f.rid, f.token, f.fetched_at, f.body,
-         {_number(_last('info', V.AREA))} AS area,
-         {_number(_last('info', V.LAND_AREA))} AS land_area,
-         {_number(_last('info', V.BUILT))} AS year_built,
-         {_number(_last('info', V.ROOMS))} AS bedrooms,
+         {T.number(_last('info', V.AREA))} AS area,
+         {T.number(_last('info', V.LAND_AREA))} AS land_area,
+         {T.number(_last('info', V.BUILT))} AS year_built,
+         {T.number(_last('info', V.ROOMS))} AS bedrooms,
          {_last('info', V.TYPE)} AS property_type,
-         {_number(_last('row', V.PRICE))} AS price,
-         {_number(_last('row', V.UNIT_PRICE))} AS price_per_meter,
+         {T.number(_last('row', V.PRICE))} AS price,
+         {T.number(_last('row', V.UNIT_PRICE))} AS price_per_meter,
          {_last('row', V.FLOOR)} AS floor_info,
-         {_number(f"arg_min(value, pos) FILTER (WHERE title = '{V.ROOMS}')")} AS first_rooms,
-         {_number(f"arg_min(value, pos) FILTER (WHERE title = '{V.BUILT}')")} AS first_built,
-         {_number(f"arg_min(value, pos) FILTER (WHERE title = '{V.ROOMS}' AND length(value) > 0)")}
+         {T.number(f"arg_min(value, pos) FILTER (WHERE title = '{V.ROOMS}')")} AS first_rooms,
+         {T.number(f"arg_min(value, pos) FILTER (WHERE title = '{V.BUILT}')")} AS first_built,
+         {T.number(f"arg_min(value, pos) FILTER (WHERE title = '{V.ROOMS}' AND length(value) > 0)")}
            AS first_nonempty_rooms
   FROM fetches f LEFT JOIN flat a USING (rid)
   GROUP BY f.rid, f.token, f.fetched_at, f.body)"""
@@ -250,7 +233,7 @@ _FEATURE_CASE = " ".join(
     f"WHEN contains(title, '{label}')" + (f" AND icon = '{icon}'" if icon else "") + f" THEN '{col}'"
     for col, label, icon, _ in V.FEATURE_RULES)
 _FEATURE_VALUE = " ".join(
-    f"WHEN '{col}' THEN {_strip(f'replace(title, {chr(39)}{label}{chr(39)}, {chr(39)}{chr(39)})')}"
+    f"WHEN '{col}' THEN {T.strip(f'replace(title, {chr(39)}{label}{chr(39)}, {chr(39)}{chr(39)})')}"
     for col, label, _, _ in V.FEATURE_RULES)
 
 # Feature values: available features and all modal features meet the first
@@ -302,8 +285,8 @@ chosen AS (
   SELECT l.token, l.price, l.bedrooms
   FROM latest l JOIN amenities a USING (rid)
   WHERE l.rn = 1 AND a.has_parking AND l.bedrooms >= 2 AND l.price IS NOT NULL
-    AND (contains({_strip('l.property_type')}, '{V.APARTMENT}')
-         OR contains({_strip('l.property_type')}, '{V.APARTMENT_ALT}')))
+    AND (contains({T.strip('l.property_type')}, '{V.APARTMENT}')
+         OR contains({T.strip('l.property_type')}, '{V.APARTMENT_ALT}')))
 SELECT CAST(row_number() OVER (ORDER BY price, token) AS INTEGER) AS rank, token, price, bedrooms
 FROM chosen ORDER BY price, token LIMIT 20
 """

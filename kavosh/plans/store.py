@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kavosh.functions.text import FOLD_FROM, FOLD_TO, RUN_PATTERN, WORD_PATTERN
 from kavosh.operators import search, store, suggest
+from kavosh.plans import sql_text as T
 from kavosh.sources.tables import newest, read_table
 
 
@@ -41,13 +41,6 @@ SELECT id, external_id, {_TYPE_LABEL} AS label
 FROM stored_listings
 """
 
-# Python's str.strip() white space as a DuckDB (RE2) character class.
-_WS = r"[\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]"
-
-
-def _strip(expr: str) -> str:
-    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
-
 
 # Raw location JSON of each stored listing read as neighbourhood, district and
 # city: object members that are strings; a string starting with '{' read as
@@ -68,11 +61,11 @@ located AS (
   SELECT *,
     CASE WHEN obj IS NOT NULL THEN
            CASE WHEN json_type(obj, '$.neighborhood') = 'VARCHAR' THEN json_extract_string(obj, '$.neighborhood') END
-         WHEN NOT starts_with(str, '{{') AND contains(str, ',') THEN {_strip("split_part(str, ',', 1)")}
+         WHEN NOT starts_with(str, '{{') AND contains(str, ',') THEN {T.strip("split_part(str, ',', 1)")}
     END AS neighborhood,
     CASE WHEN obj IS NOT NULL THEN
            CASE WHEN json_type(obj, '$.district') = 'VARCHAR' THEN json_extract_string(obj, '$.district') END
-         WHEN NOT starts_with(str, '{{') AND contains(str, ',') THEN {_strip("split_part(str, ',', 2)")}
+         WHEN NOT starts_with(str, '{{') AND contains(str, ',') THEN {T.strip("split_part(str, ',', 2)")}
     END AS district,
     CASE WHEN obj IS NOT NULL THEN
            CASE WHEN json_type(obj, '$.city') = 'VARCHAR' THEN json_extract_string(obj, '$.city') END
@@ -198,28 +191,13 @@ SELECT *, (SELECT max(updated_at) FROM stored_listings) AS created_at FROM sugge
 """
 
 
-def _sql_words(expr: str) -> str:
-    """Analysed tokens of a text in DuckDB: word runs, lower-cased and folded."""
-    pattern = WORD_PATTERN.replace("'", "''")
-    return (f"list_filter(list_transform(regexp_extract_all(coalesce({expr}, ''), '{pattern}'), "
-            f"lambda t: translate(lower(t), '{FOLD_FROM}', '{FOLD_TO}')), lambda t: length(t) > 0)")
-
-
-def _sql_prefixes(expr: str) -> str:
-    """Edge prefixes (1..15) of the folded letter-or-digit runs of a text in DuckDB."""
-    runs = (f"list_filter(list_transform(regexp_extract_all(coalesce({expr}, ''), '{RUN_PATTERN}'), "
-            f"lambda t: translate(lower(t), '{FOLD_FROM}', '{FOLD_TO}')), lambda t: length(t) > 0)")
-    return (f"flatten(list_transform({runs}, lambda r: list_transform(range(1, least(length(r), 15) + 1), "
-            f"lambda n: substring(r, 1, n))))")
-
-
 # Postings of the analysed, keyword and prefix fields, and the corpus
 # statistics over them.
 _POSTINGS = f"""{_DOCUMENTS},
 analysed AS (
-  SELECT external_id, 'title' AS field, {_sql_words('title')} AS toks FROM docs
-  UNION ALL SELECT external_id, 'description', {_sql_words('description')} FROM docs
-  UNION ALL SELECT external_id, 'property_type', {_sql_words('property_type')} FROM docs),
+  SELECT external_id, 'title' AS field, {T.words('title')} AS toks FROM docs
+  UNION ALL SELECT external_id, 'description', {T.words('description')} FROM docs
+  UNION ALL SELECT external_id, 'property_type', {T.words('property_type')} FROM docs),
 word_rows AS (
   SELECT field, unnest(toks) AS term, external_id, len(toks) AS dl FROM analysed WHERE len(toks) > 0
   UNION ALL SELECT 'neighborhood', neighborhood, external_id, 1 FROM docs WHERE neighborhood IS NOT NULL
@@ -227,7 +205,7 @@ word_rows AS (
 word_post AS (
   SELECT field, term, external_id, CAST(count(*) AS INTEGER) AS tf, CAST(dl AS INTEGER) AS dl
   FROM word_rows GROUP BY field, term, external_id, dl),
-prefixed AS (SELECT external_id, {_sql_prefixes('property_type')} AS p FROM docs),
+prefixed AS (SELECT external_id, {T.prefixes('property_type')} AS p FROM docs),
 prefix_post AS (
   SELECT 'property_type.ngram' AS field, term, external_id, CAST(count(*) AS INTEGER) AS tf,
          CAST(dl AS INTEGER) AS dl
@@ -259,13 +237,13 @@ SELECT * FROM stats
 # BM25 (k1 1.2, b 0.75) best-field scores of each non-blank search query,
 # with boosts title 2, property_type 1.5 and 1 elsewhere.
 _SCORES = f"""{_POSTINGS},
-texted AS (SELECT query_id, query FROM search_queries WHERE length({_strip("coalesce(query, '')")}) > 0),
+texted AS (SELECT query_id, query FROM search_queries WHERE length({T.strip("coalesce(query, '')")}) > 0),
 qterms AS (
-  SELECT query_id, f.field, unnest({_sql_words('query')}) AS term
+  SELECT query_id, f.field, unnest({T.words('query')}) AS term
   FROM texted, (VALUES ('title'), ('description'), ('property_type')) AS f(field)
-  UNION ALL SELECT query_id, 'neighborhood', {_strip('query')} FROM texted
-  UNION ALL SELECT query_id, 'district', {_strip('query')} FROM texted
-  UNION ALL SELECT query_id, 'property_type.ngram', unnest({_sql_prefixes('query')}) FROM texted),
+  UNION ALL SELECT query_id, 'neighborhood', {T.strip('query')} FROM texted
+  UNION ALL SELECT query_id, 'district', {T.strip('query')} FROM texted
+  UNION ALL SELECT query_id, 'property_type.ngram', unnest({T.prefixes('query')}) FROM texted),
 field_scores AS (
   SELECT q.query_id, p.external_id, q.field,
          sum(CASE q.field WHEN 'title' THEN 2.0 WHEN 'property_type' THEN 1.5 ELSE 1.0 END
@@ -293,8 +271,7 @@ filtered AS (
     AND (q.has_storage IS NULL OR coalesce(d.has_storage = q.has_storage, false))
     AND (q.has_balcony IS NULL OR coalesce(d.has_balcony = q.has_balcony, false))
     AND (q.property_type IS NULL OR coalesce(
-          translate(lower({_strip('d.property_type')}), '{FOLD_FROM}', '{FOLD_TO}')
-          = translate(lower({_strip('q.property_type')}), '{FOLD_FROM}', '{FOLD_TO}'), false)))"""
+          {T.fold(T.strip('d.property_type'))} = {T.fold(T.strip('q.property_type'))}, false)))"""
 
 FILTERED_DOCUMENTS_SQL = f"""
 WITH {_DOCUMENTS},{_FILTERED}
@@ -308,7 +285,7 @@ cand AS (
   SELECT f.query_id, f.external_id, coalesce(s.score, 0.0) AS score
   FROM filtered f JOIN search_queries q USING (query_id)
   LEFT JOIN scores s USING (query_id, external_id)
-  WHERE s.score IS NOT NULL OR length({_strip("coalesce(q.query, '')")}) = 0),
+  WHERE s.score IS NOT NULL OR length({T.strip("coalesce(q.query, '')")}) = 0),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, external_id) AS rank
            FROM cand)
 SELECT query_id, CAST(rank AS INTEGER) AS rank, external_id, score FROM ranked WHERE rank <= 20
@@ -320,8 +297,8 @@ SELECT query_id, CAST(rank AS INTEGER) AS rank, external_id, score FROM ranked W
 # max_results (default 10) by priority, text and source.
 TYPEAHEAD_SQL = f"""
 WITH {_SUGGESTIONS},
-tokened AS (SELECT *, {_sql_words('suggestion_text')} AS toks FROM suggestions),
-asked AS (SELECT query_id, context, coalesce(max_results, 10) AS lim, {_sql_words('query')} AS qt
+tokened AS (SELECT *, {T.words('suggestion_text')} AS toks FROM suggestions),
+asked AS (SELECT query_id, context, coalesce(max_results, 10) AS lim, {T.words('query')} AS qt
           FROM typeahead_queries),
 split AS (SELECT query_id, context, lim, qt[1:len(qt) - 1] AS init, qt[len(qt)] AS last
           FROM asked WHERE len(qt) > 0),
