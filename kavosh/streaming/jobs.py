@@ -25,13 +25,23 @@ def stream_dedup(spark: SparkSession, source: str, out: str, checkpoint: str, gl
 
     Posts are reduced per token by a streaming aggregation whose state lives
     in the checkpoint, so a restart resumes without re-emitting.  A token is
-    emitted again only if a late page brings an earlier sighting, which then
-    replaces it; the merged table equals the batch result.  ``watermark``
-    optionally bounds the state by dropping pages later than that delay.
+    written again only if a late page brings an earlier sighting, which then
+    replaces it; the merged table equals the batch result.  That state holds
+    one row per token ever seen.
+
+    ``watermark`` (a delay such as "7 days") opts into bounded state instead:
+    tokens are deduplicated with ``dropDuplicatesWithinWatermark``, each
+    written once as its first arriving post, and forgotten once the
+    watermark passes; a token seen again after that is written again.
     """
     posts = explode_posts(file_stream(spark, source, schemas.FEED_PAGES, glob, files_per_batch))
     if watermark:
-        posts = posts.withWatermark("fetched_at", watermark)
+        once = (posts.withWatermark("fetched_at", watermark).dropDuplicatesWithinWatermark(["token"])
+                     .select("token", *POST_ORDER, "sort_date"))
+        q = (once.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+                 .foreachBatch(batch_writer(out)).trigger(availableNow=True).start())
+        _run(q)
+        return spark.read.parquet(out).select("token", "run_id", "page_num", "pos", "sort_date")
     best = posts.groupBy("token").agg(F.min(F.struct(*POST_ORDER, "sort_date")).alias("_p"))
     flat = best.select("token", *[F.col(f"_p.{c}").alias(c) for c in POST_ORDER + ["sort_date"]])
     q = (flat.writeStream.outputMode("update").option("checkpointLocation", checkpoint)

@@ -81,3 +81,14 @@ def test_stream_ingest_writes_deltas_and_ends_where_batch_ingest_does(spark, roo
     # Restarting from the checkpoint takes no file twice: nothing changes.
     again = ingest.run_stream_ingest(spark, src, t, base, glob="*.parquet", files_per_batch=1)
     assert sorted(again.collect()) == sorted(reports.collect())
+
+
+def test_stream_dedup_with_a_watermark_writes_each_token_once(spark, odd_root, tmp_path):
+    pages = read_table(spark, odd_root, "feed_pages")
+    src = str(tmp_path / "src")
+    split_into_files(pages, src, "fetched_at", 3)
+    got = jobs.stream_dedup(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"), glob="*.parquet",
+                            files_per_batch=1, watermark="3650 days")
+    tokens = [r.token for r in got.collect()]
+    assert len(tokens) == len(set(tokens))
+    assert set(tokens) == {r.token for r in explode_posts(pages).select("token").distinct().collect()}
