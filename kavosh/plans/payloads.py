@@ -251,6 +251,34 @@ FROM fetches f LEFT JOIN valued v USING (rid)
 GROUP BY f.rid, f.token, f.fetched_at
 """
 
+# Feature values after the fallback: an empty or missing value takes the
+# first available attribute carrying the label and the fallback icon
+# (flooring needs TEXTURE here).
+FILLED_FEATURES_SQL = f"""
+WITH {_FLAT},
+items AS (
+  SELECT rid, pos, title, CASE {_FEATURE_CASE} END AS field
+  FROM flat WHERE (origin = 'feature' AND available) OR origin = 'modal_feature'),
+valued AS (SELECT rid, pos, field, CASE field {_FEATURE_VALUE} END AS value FROM items WHERE field IS NOT NULL),
+found AS (
+  SELECT f.rid, f.token, f.fetched_at,
+         {", ".join(f"arg_max(v.value, v.pos) FILTER (WHERE v.field = '{col}') AS {col}"
+                    for col, _, _, _ in V.FEATURE_RULES)}
+  FROM fetches f LEFT JOIN valued v USING (rid)
+  GROUP BY f.rid, f.token, f.fetched_at),
+fallback AS (
+  SELECT rid,
+         {", ".join(f"arg_min({T.strip(f'replace(title, {chr(39)}{label}{chr(39)}, {chr(39)}{chr(39)})')}, pos) "
+                    f"FILTER (WHERE coalesce(available, false) AND contains(title, '{label}') "
+                    f"AND icon = '{need}') AS {col}"
+                    for col, label, _, need in V.FEATURE_RULES)}
+  FROM flat GROUP BY rid)
+SELECT f.token, f.fetched_at,
+       {", ".join(f"CASE WHEN coalesce(f.{col}, '') = '' THEN b.{col} ELSE f.{col} END AS {col}"
+                  for col, _, _, _ in V.FEATURE_RULES)}
+FROM found f LEFT JOIN fallback b USING (rid)
+"""
+
 # Deed, direction and condition from modal rows, last match as is.
 MODAL_DETAILS_SQL = f"""
 WITH {_FLAT}

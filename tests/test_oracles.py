@@ -33,6 +33,7 @@ CASES = [
     ("feature_values", payloads.feature_values, payloads.FEATURE_VALUES_SQL),
     ("modal_details", payloads.modal_details, payloads.MODAL_DETAILS_SQL),
     ("fill_values", payloads.fill_values, payloads.FILLED_NUMBERS_SQL),
+    ("fill_features", listings.fill_features, payloads.FILLED_FEATURES_SQL),
     ("price_history", payloads.price_history, payloads.PRICE_CHANGES_SQL),
     ("cheapest_apartments_with_parking", payloads.cheapest_apartments_with_parking,
      payloads.CHEAPEST_APARTMENTS_SQL),
