@@ -85,3 +85,41 @@ def test_page_reader_never_raises(parts):
     assert isinstance(images, list) and all(isinstance(u, str) and u for u in images)
     assert len(images) == len(set(images))
     assert location is None or isinstance(location, str)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(
+    st.one_of(st.none(), st.integers(0, 3 * 10**10)), st.one_of(st.none(), st.integers(0, 3 * 10**10)),
+    st.one_of(st.none(), st.integers(0, 6)), st.one_of(st.none(), st.booleans()),
+    st.one_of(st.none(), st.booleans()), st.one_of(st.none(), st.booleans()),
+    st.one_of(st.none(), st.sampled_from(["آپارتمان", " آپارتمان ", "ويلا", "ویلا", "زمین", "x"]))),
+    min_size=1, max_size=12))
+def test_filters_match_their_statement(spark, root, filters):
+    from kavosh.functions.text import FOLD_FROM, FOLD_TO
+    from kavosh.operators import search, store
+    from kavosh.sources.tables import read_table
+
+    docs = store.search_documents(read_table(spark, root, "stored_listings"))
+    queries = spark.createDataFrame(
+        [(i, None, *f) for i, f in enumerate(filters)],
+        "query_id bigint, query string, price_min bigint, price_max bigint, bedrooms_min int, "
+        "has_parking boolean, has_storage boolean, has_balcony boolean, property_type string")
+    got = sorted(tuple(r) for r in search.filter_documents(queries, docs).collect())
+
+    def fold(t):
+        return t.strip().lower().translate(str.maketrans(FOLD_FROM[:5], FOLD_TO, FOLD_FROM[5:]))
+
+    def passes(d, f):
+        pmin, pmax, bmin, park, stor, balc, ptype = f
+        checks = [(pmin, lambda: d.price_long >= pmin), (pmax, lambda: d.price_long <= pmax),
+                  (bmin, lambda: d.bedrooms >= bmin), (park, lambda: d.has_parking == park),
+                  (stor, lambda: d.has_storage == stor), (balc, lambda: d.has_balcony == balc),
+                  (ptype, lambda: fold(d.property_type) == fold(ptype))]
+        fields = [d.price_long, d.price_long, d.bedrooms, d.has_parking, d.has_storage, d.has_balcony,
+                  d.property_type]
+        return all(v is None or (field is not None and test())
+                   for (v, test), field in zip(checks, fields))
+
+    rows = docs.collect()
+    want = sorted((i, d.external_id) for i, f in enumerate(filters) for d in rows if passes(d, f))
+    assert got == want
