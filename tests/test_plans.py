@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kavosh.operators import feed, fetches
-from kavosh.plans import feeds, listings, payloads, store
+from kavosh.plans import feeds, ingest, listings, payloads, store
 from kavosh.sources.tables import read_table
 
 # Whole pipelines write tables as they go; their stages are covered by the jobs below.
@@ -22,12 +22,12 @@ PIPELINES = {"stream_dedup", "stream_latest_payloads", "stream_ingest", "ingest_
 PAGE_JOBS = {"page_titles", "page_descriptions", "page_images", "page_jsonld", "quarantine_pages",
              "assemble_records", "validate_listings", "coerce_listing_fields", "resolve_type",
              "canonical_listings", "export_rows", "upsert_listings", "select_images", "resolve_listing_ids",
-             "image_manifest", "mirror_images", "insert_image_rows", "image_coverage"}
+             "image_manifest", "mirror_images", "insert_image_rows", "image_coverage", "index_documents"}
 
 
 def _jobs():
     out = []
-    for module in (feeds, payloads, listings, store):
+    for module in (feeds, payloads, listings, store, ingest):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if (fn.__module__ == module.__name__ and params[:2] == ["spark", "root"] and name not in PIPELINES
