@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kavosh.llm import mixing, quality_rules, url_filter
+from kavosh.llm import decontaminate, language_id, mixing, quality_rules, url_filter
+from kavosh.llm.columns import in_fold
 from kavosh.sources.tables import table_path
 
 # Hosts and folders to let through or to block; the longest match decides.
@@ -21,6 +22,16 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document is found in benchmark items, and in which."""
+    docs = _table(spark, root, "documents")
+    hits = decontaminate.benchmark_hits(F.col("text"), _table(spark, root, "benchmark"))
+    return (docs.select("doc_id", hits.alias("h"))
+            .select("doc_id", "h.n_words", "h.n_hit", F.size("h.items").cast("long").alias("n_items"),
+                    decontaminate.items_digest(F.col("h.items")).alias("items_sha256"),
+                    (F.col("h.n_hit") > 0).alias("contaminated"), "h.passages"))
+
+
 def apply_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Every document's rule measurements, failed rules and verdict."""
     entry = _table(spark, root, "documents").select("doc_id", quality_rules.ledger(F.col("text")).alias("m"))
@@ -41,3 +52,12 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix with fixed source weights takes."""
     mixed = mixing.mix(_table(spark, root, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's language; a quarter of the documents is held out of training."""
+    docs = _table(spark, root, "documents")
+    held_out = in_fold(F.col("doc_id"), 4, 2)
+    net = language_id.fit(docs.filter(~held_out).select("text", "lang"))
+    return (docs.select("doc_id", held_out.alias("held_out"), language_id.identify(F.col("text"), net).alias("p"))
+            .select("doc_id", "held_out", "p.lang_pred", "p.score"))
