@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kavosh.llm import decontaminate, language_id, mixing, quality_rules, url_filter
+from kavosh.llm import (decontaminate, language_id, lm_score, mixing, quality_classifier, quality_rules,
+                        url_filter)
 from kavosh.llm.columns import in_fold
 from kavosh.sources.tables import table_path
 
@@ -61,3 +62,22 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     net = language_id.fit(docs.filter(~held_out).select("text", "lang"))
     return (docs.select("doc_id", held_out.alias("held_out"), language_id.identify(F.col("text"), net).alias("p"))
             .select("doc_id", "held_out", "p.lang_pred", "p.score"))
+
+
+def score_language_model(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's log-probability; a seventh of the documents is held out of the counts."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    held_out = in_fold(F.col("doc_id"), 7, 2)
+    scored = lm_score.score_texts(docs, ~held_out, lm_score.default_vocabulary())
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+                         "score", "lattice_score")
+
+
+def classify_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's quality score; a fifth of the documents is held out of training."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    held_out = in_fold(F.col("doc_id"), 5, 0)
+    forest = quality_classifier.fit(docs, _table(spark, root, "labels").filter(~held_out).select("doc_id", "quality"))
+    scored = docs.select("doc_id", held_out.alias("held_out"),
+                         quality_classifier.quality_score(F.col("text"), forest).alias("score"))
+    return scored.withColumn("predicted", F.when(F.col("score") >= 0.3, 1).otherwise(0))
