@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kavosh.llm import (decontaminate, language_id, lm_score, mixing, quality_classifier, quality_rules,
+from kavosh.llm import (decontaminate, html_text, language_id, lm_score, mixing, quality_classifier, quality_rules,
                         url_filter)
 from kavosh.llm.columns import in_fold
 from kavosh.sources.tables import table_path
@@ -33,6 +33,13 @@ def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
                     (F.col("h.n_hit") > 0).alias("contaminated"), "h.passages"))
 
 
+def extract_page_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, root, "pages")
+    text = pages.select("page_id", "url", html_text.extract_text(F.col("html")).alias("text"))
+    return text.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def apply_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Every document's rule measurements, failed rules and verdict."""
     entry = _table(spark, root, "documents").select("doc_id", quality_rules.ledger(F.col("text")).alias("m"))
