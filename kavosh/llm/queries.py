@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kavosh.llm import (decontaminate, html_text, language_id, lm_score, mixing, quality_classifier, quality_rules,
-                        url_filter)
+from kavosh.llm import (decontaminate, html_text, language_id, lm_score, mixing, near_dedup, quality_classifier,
+                        quality_rules, url_filter)
 from kavosh.llm.columns import in_fold
 from kavosh.sources.tables import table_path
 
@@ -88,3 +88,9 @@ def classify_quality(spark: SparkSession, root: str) -> DataFrame:
     scored = docs.select("doc_id", held_out.alias("held_out"),
                          quality_classifier.quality_score(F.col("text"), forest).alias("score"))
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.3, 1).otherwise(0))
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's group of near-duplicates, and whether it is the one to keep."""
+    groups = near_dedup.near_duplicates(_table(spark, root, "documents").select("doc_id", "text"))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
