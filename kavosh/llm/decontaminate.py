@@ -13,15 +13,15 @@ without words are ignored.
 
 from __future__ import annotations
 
-import pickle
 import re
 from collections.abc import Iterator
 
-import ahocorasick
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kavosh.llm.phrases import PhraseAutomaton, merge
+
 # Upper limit for the text of all benchmark items, as the automaton is held by
 # every Python worker.  Test sets are far smaller.
 MAX_BENCHMARK_CHARS = 50_000_000
@@ -33,69 +33,42 @@ HITS = ("n_words long, n_hit long, items array<string>, "
         "passages array<struct<start: int, end: int>>")
 
 
-def _codes(words: list[bytes]) -> tuple[dict[bytes, str], str]:
-    """Fixed-length codes for words, and the code of all other words.
-
-    Every place in a code has its own 64 letters.  The automaton then has few
-    branches at each node and can only match whole words.
-    """
-    places = 1
-    while 64 ** places < len(words):
-        places += 1
-    codes = {w: "".join(chr(1 + 64 * p + (i >> 6 * p) % 64) for p in range(places)) for i, w in enumerate(words)}
-    return codes, "\0" * places
-
-
-def build_automaton(benchmark: DataFrame, window: int) -> bytes:
-    """Word codes and automaton over all items, pickled."""
+def build_automaton(benchmark: DataFrame, window: int) -> PhraseAutomaton:
+    """One automaton over the windows of all items."""
     items = benchmark.filter(F.col("item_id").isNotNull() & F.col("text").isNotNull())
     size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     if size > MAX_BENCHMARK_CHARS:
         raise ValueError(f"benchmark texts have {size} characters; pass at most {MAX_BENCHMARK_CHARS} at a time")
-    rows = [(r[0], bytes(r[1]).translate(NORMAL).split())
-            for r in items.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).toLocalIterator()]
-    codes, unknown = _codes(sorted({w for _, words in rows for w in words}))
-    owners: dict[str, tuple[int, set[str]]] = {}
-    for item, words in rows:
+    owners: dict[tuple[bytes, ...], set[str]] = {}
+    for item, text in items.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).toLocalIterator():
+        words = bytes(text).translate(NORMAL).split()
         for i in range(max(1, len(words) - window + 1) if words else 0):
-            run = words[i:i + window]
-            owners.setdefault("".join(map(codes.__getitem__, run)), (len(run), set()))[1].add(item)
-    automaton = ahocorasick.Automaton()
-    for pattern, (n, found) in owners.items():
-        automaton.add_word(pattern, (n, tuple(found)))
-    if owners:
-        automaton.make_automaton()
-    return pickle.dumps((codes, unknown, automaton if owners else None))
+            owners.setdefault(tuple(words[i:i + window]), set()).add(item)
+    return PhraseAutomaton(owners)
 
 
-def _scan(data: bytes | None, codes: dict[bytes, str], unknown: str, automaton) -> tuple:
+def _scan(data: bytes | None, automaton: PhraseAutomaton) -> tuple:
     if not data:
         return 0, 0, [], []
     plain = data.translate(NORMAL)
     words = plain.split()
-    if automaton is None:
-        return len(words), 0, [], []
-    places, items, spans = len(unknown), set(), []
-    for end, (n, found) in automaton.iter("".join([codes.get(w, unknown) for w in words])):
-        last = (end + 1) // places
-        items.update(found)
-        # Hits come in order of their ends, but a short item may start inside.
-        start = last - n
-        while spans and start <= spans[-1][1]:
-            start = min(start, spans.pop()[0])
-        spans.append((start, last))
+    items, spans = set(), []
+    for start, end, found in automaton.find(words):
+        items |= found
+        spans.append((start, end))
     if not spans:
         return len(words), 0, [], []
-    places_in_text = [m.span() for m in WORD.finditer(plain)]
+    spans = merge(spans)
+    places = [m.span() for m in WORD.finditer(plain)]
     passages, seen, chars = [], 0, 0
-    for start, last in spans:
+    for start, end in spans:
         ends = []
-        for at in (places_in_text[start][0], places_in_text[last - 1][1]):
+        for at in (places[start][0], places[end - 1][1]):
             chars += len(data[seen:at].decode("utf-8", "replace"))
             seen = at
             ends.append(chars)
         passages.append(tuple(ends))
-    return len(words), sum(b - a for a, b in spans), sorted(items), passages
+    return len(words), sum(end - start for start, end in spans), sorted(items), passages
 
 
 def benchmark_hits(text: Column, benchmark: DataFrame, window: int = 10) -> Column:
@@ -108,9 +81,9 @@ def benchmark_hits(text: Column, benchmark: DataFrame, window: int = 10) -> Colu
 
     @F.pandas_udf(HITS)
     def scan(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codes, unknown, automaton = pickle.loads(packed.value)
+        automaton = packed.value
         for batch in texts:
-            yield pd.DataFrame([_scan(data, codes, unknown, automaton) for data in batch],
+            yield pd.DataFrame([_scan(data, automaton) for data in batch],
                                columns=["n_words", "n_hit", "items", "passages"])
 
     return scan(text.cast("binary"))

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kavosh.llm import (decontaminate, html_text, language_id, lm_score, mixing, near_dedup, quality_classifier,
-                        quality_rules, url_filter)
-from kavosh.llm.columns import in_fold
+                        quality_rules, substring_dedup, url_filter)
+from kavosh.llm.columns import in_fold, split_words
 from kavosh.sources.tables import table_path
 
 # Hosts and folders to let through or to block; the longest match decides.
@@ -94,3 +94,10 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Each document's group of near-duplicates, and whether it is the one to keep."""
     groups = near_dedup.near_duplicates(_table(spark, root, "documents").select("doc_id", "text"))
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages of earlier documents."""
+    cut = substring_dedup.remove_repeats(_table(spark, root, "documents").select("doc_id", "text"))
+    left = F.array_join(split_words(F.col("text")), " ")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(left.cast("binary"), 256).alias("kept_sha256"))
