@@ -72,13 +72,12 @@ def balance(cells: DataFrame, targets: dict[str, DataFrame], most: float = MAX_C
     for _ in range(max_steps):
         worst = 0.0
         for column, wanted in targets.items():
-            sums = cells.groupBy(column).agg(
-                F.sum(F.col("tokens") * rate).alias("_mass"),
-                F.sum(F.when(F.exp("_tilt") < most, F.col("tokens") * F.exp("_tilt")).otherwise(0.0)).alias("_slope"))
+            sums = cells.groupBy(column).agg(F.sum(F.col("tokens") * rate).alias("_mass"))
             gap = F.col("target") - F.col("_mass")
-            step = F.when(F.abs(gap) <= tolerance * F.greatest("target", F.lit(1.0)), 0.0).when(
-                F.col("_slope") > 0, F.greatest(F.least(gap / F.col("_slope"), F.lit(1.0)), F.lit(-1.0))).otherwise(
-                F.when(gap < 0, F.lit(-0.1)).otherwise(0.0))
+            # The mass is also its own derivative, or above it where rates are
+            # capped, which only makes the step shorter.
+            step = F.when((F.abs(gap) > tolerance * F.greatest("target", F.lit(1.0))) & (F.col("_mass") > 0),
+                          F.greatest(F.least(gap / F.col("_mass"), F.lit(math.log(most))), F.lit(-1.0))).otherwise(0.0)
             moves = (sums.join(wanted.select(F.col(column).alias("_key"), "target"), F.col(column).eqNullSafe(F.col("_key")))
                      .select("_key", step.alias("_step"), (F.abs(gap) / F.greatest("target", F.lit(1.0))).alias("_gap")))
             cells = stage(cells.drop("_gap").join(moves, F.col(column).eqNullSafe(F.col("_key")), "left")
