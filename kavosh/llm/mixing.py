@@ -93,14 +93,25 @@ def _round_classes(classes: pd.DataFrame) -> pd.DataFrame:
     """Copies for each class of equally long documents of one source.
 
     Longest first, each class takes the copies that bring the running total
-    nearest to what the rates ask for, so the error left at the end is about
-    one short document.
+    nearest to what the rates ask for, unless the shorter documents could not
+    make up for the rest.  The error left at the end is about one short
+    document.
     """
     classes = classes.sort_values("size", ascending=False)
+    words = classes["size"] * classes["n"]
+    # What the classes still to come could add or leave out.
+    more, less = (words * (classes["most"] - classes["rate"])).sum(), (words * classes["rate"]).sum()
     owed, copies = 0.0, []
     for size, n, rate, most in zip(classes["size"], classes["n"], classes["rate"], classes["most"]):
         owed += size * n * rate
-        take = min(int(most * n), max(0, math.floor(owed / size + 0.5))) if size else 0
+        more -= size * n * (most - rate)
+        less -= size * n * rate
+        take = math.floor(owed / size + 0.5) if size else 0
+        if size and owed - take * size > more:
+            take += 1
+        elif size and take * size - owed > less:
+            take -= 1
+        take = min(int(most * n), max(0, take))
         owed -= take * size
         copies.append(take)
     return classes.assign(copies=copies)[["source", "size", "n", "copies"]]
