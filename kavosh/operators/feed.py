@@ -34,7 +34,8 @@ def explode_posts(pages: DataFrame) -> DataFrame:
     """Every POST_ROW widget with a non-empty token on parseable feed pages."""
     df = decode_feed(pages).where(F.col("status") == "ok")
     posts = df.select("run_id", "page_num", "fetched_at", F.posexplode("widgets").alias("pos", "w"))
-    token = F.col("w.data.action.payload.token")
+    raw = F.col("w.data.action.payload.token")
+    token = F.when(F.schema_of_variant(raw) == "STRING", F.try_variant_get(raw, "$", "string"))
     posts = posts.where((F.col("w.widget_type") == "POST_ROW") & token.isNotNull() & (F.length(token) > 0))
     return posts.select(
         "run_id", "page_num", "fetched_at", F.col("pos").cast("int").alias("pos"),

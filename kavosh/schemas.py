@@ -39,27 +39,25 @@ TABLES = {
 CORRUPT = "_corrupt"
 
 # A feed response body: the widget list, each post carrying its token, title
-# and an opaque sort cursor.
-FEED_BODY = (
-    "list_widgets array<struct<"
+# and an opaque sort cursor.  The token keeps its JSON kind, as only strings
+# are tokens.
+FEED_WIDGET = (
     "widget_type: string, "
-    "data: struct<action: struct<payload: struct<token: string, web_info: struct<title: string>>>>, "
-    "action_log: struct<server_side_info: struct<info: struct<sort_date: string>>>>>, "
-    f"{CORRUPT} string")
+    "data: struct<action: struct<payload: struct<token: variant, web_info: struct<title: string>>>>, "
+    "action_log: struct<server_side_info: struct<info: struct<sort_date: string>>>")
+FEED_BODY = f"list_widgets array<struct<{FEED_WIDGET}>>, {CORRUPT} string"
 
 # A detail payload body: sections of widgets tagged by widget_type.  The
 # feature flag 'available' is kept as a variant so that JSON true, numbers and
 # strings can each be judged by their own kind.
 _ICON = "icon: struct<icon_name: string>"
-DETAIL_BODY = (
-    "sections array<struct<widgets: array<struct<"
+DETAIL_ITEM = f"title: string, value: string, available: variant, {_ICON}"
+MODAL_WIDGET = f"widget_type: string, data: struct<title: string, value: string, {_ICON}>"
+DETAIL_WIDGET = (
     "widget_type: string, "
-    "data: struct<"
-    "title: string, value: string, "
-    f"items: array<struct<title: string, value: string, available: variant, {_ICON}>>, "
-    "action: struct<type: string, payload: struct<modal_page: struct<widget_list: array<struct<"
-    f"widget_type: string, data: struct<title: string, value: string, {_ICON}>>>>>>>>>>>, "
-    f"{CORRUPT} string")
+    f"data: struct<title: string, value: string, items: array<struct<{DETAIL_ITEM}>>, "
+    f"action: struct<type: string, payload: struct<modal_page: struct<widget_list: array<struct<{MODAL_WIDGET}>>>>>>")
+DETAIL_BODY = f"sections array<struct<widgets: array<struct<{DETAIL_WIDGET}>>>>, {CORRUPT} string"
 
 # One flattened attribute, in payload order.
 ATTRIBUTE = "struct<origin: string, title: string, value: string, available: boolean, icon: string>"

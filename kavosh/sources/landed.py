@@ -1,43 +1,53 @@
 """Decode landed responses: feed pages, detail payloads and rendered pages.
 
-Bodies are parsed once with a declared schema.  A body that is not JSON, is
-truncated or has the wrong shape yields nulls and a status, never an error.
+Bodies are parsed with a declared schema.  A body that is not JSON, is
+truncated or has the wrong shape yields nulls and a status, never an error.  If
+some part of a valid body has an unexpected kind, the lists around it are decoded
+element by element, so an odd element costs nothing but itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kavosh import schemas
 
-_JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT}
+_JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT,
+              "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _object_keys(body) -> "F.Column":
-    """Member names of a body that is one well-formed JSON object, else null.
+def is_object(body: Column) -> Column:
+    """Whether a text is exactly one well-formed JSON object.
 
-    A nested value of an unexpected type still decodes partially (and sets
-    the corrupt-record field), so validity is judged on the text itself.
+    The parser stops at the end of the first value, so anything after it is
+    found by reading the text as the only element of an array.
     """
-    return F.json_object_keys(body)
+    read = F.from_json(body, f"_none string, {schemas.CORRUPT} string", _JSON_OPTS)
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.coalesce(body.rlike(r"^\s*\{") & read[schemas.CORRUPT].isNull() & alone, F.lit(False))
+
+
+def _read(text: Column, fields: str) -> Column:
+    return F.from_json(text, f"struct<{fields}>", _JSON_OPTS)
 
 
 def decode_feed(pages: DataFrame) -> DataFrame:
-    """Add ``feed`` (the parsed body) and ``status`` to feed page rows.
+    """Add ``status`` and ``widgets`` to feed page rows.
 
     status is 'malformed' for a null, blank or non-object body, 'no_widgets'
     for an object without a ``list_widgets`` array, else 'ok'; ``widgets`` is
     the widget array of 'ok' pages and null otherwise.
     """
-    parsed = F.from_json("body", schemas.FEED_BODY, _JSON_OPTS)
-    df = pages.withColumn("feed", parsed)
-    is_obj = _object_keys(F.col("body")).isNotNull()
-    widgets = F.col("feed.list_widgets")
-    return (df.withColumn("status", F.when(~is_obj, "malformed")
-                          .when(widgets.isNull(), "no_widgets").otherwise("ok"))
-              .withColumn("widgets", F.when(F.col("status") == "ok", widgets))
-              .drop("feed"))
+    whole = F.from_json("body", schemas.FEED_BODY, _JSON_OPTS)
+    each = F.transform(_read(F.col("body"), "list_widgets: array<string>").list_widgets,
+                       lambda widget: _read(widget, schemas.FEED_WIDGET))
+    df = pages.withColumn("_feed", whole).withColumn("_object", is_object(F.col("body")))
+    df = df.withColumn("widgets", F.when(F.col("_object"), F.when(
+        F.col("_feed")[schemas.CORRUPT].isNull(), F.col("_feed.list_widgets")).otherwise(each)))
+    return (df.withColumn("status", F.when(~F.col("_object"), "malformed")
+                          .when(F.col("widgets").isNull(), "no_widgets").otherwise("ok"))
+              .drop("_feed", "_object"))
 
 
 def read_feed(pages: DataFrame) -> DataFrame:
@@ -51,20 +61,34 @@ def read_feed(pages: DataFrame) -> DataFrame:
         .cast("int").alias("n_posts"))
 
 
+def _odd_sections(body: Column) -> Column:
+    """The sections of a payload with an element of an unexpected kind somewhere."""
+    def widget(text: Column) -> Column:
+        items = _read(text, "data: struct<items: array<string>>").data["items"]
+        modal = _read(text, "data: struct<action: struct<payload: struct<modal_page: struct<"
+                            "widget_list: array<string>>>>>").data.action.payload.modal_page.widget_list
+        return (_read(text, schemas.DETAIL_WIDGET)
+                .withField("data.items", F.transform(items, lambda item: _read(item, schemas.DETAIL_ITEM)))
+                .withField("data.action.payload.modal_page.widget_list",
+                           F.transform(modal, lambda part: _read(part, schemas.MODAL_WIDGET))))
+
+    return F.transform(_read(body, "sections: array<string>").sections, lambda section: F.struct(
+        F.transform(_read(section, "widgets: array<string>").widgets, widget).alias("widgets")))
+
+
 def decode_details(payloads: DataFrame) -> DataFrame:
-    """Add ``payload`` (parsed body) and ``has_payload`` to payload rows.
+    """Add ``payload`` (with its sections) and ``has_payload`` to payload rows.
 
     A payload counts only when the status is 200 and the body is a JSON
     object with at least one member; errors, rate limits, truncated or empty
     bodies and arrays give ``has_payload`` false and a null payload.
     """
-    parsed = F.from_json("body", schemas.DETAIL_BODY, _JSON_OPTS)
-    df = payloads.withColumn("_p", parsed)
-    good = (F.coalesce(F.col("status") == 200, F.lit(False))
-            & F.coalesce(F.size(_object_keys(F.col("body"))) > 0, F.lit(False)))
-    return (df.withColumn("has_payload", good)
-              .withColumn("payload", F.when(good, F.col("_p")))
-              .drop("_p"))
+    body = F.col("body")
+    good = (F.coalesce(F.col("status") == 200, F.lit(False)) & is_object(body)
+            & F.coalesce(F.size(F.json_object_keys(body)) > 0, F.lit(False)))
+    df = payloads.withColumn("_p", F.from_json(body, schemas.DETAIL_BODY, _JSON_OPTS)).withColumn("has_payload", good)
+    sections = F.when(F.col("_p")[schemas.CORRUPT].isNull(), F.col("_p.sections")).otherwise(_odd_sections(body))
+    return df.withColumn("payload", F.when(F.col("has_payload"), F.struct(sections.alias("sections")))).drop("_p")
 
 
 def read_details(payloads: DataFrame) -> DataFrame:

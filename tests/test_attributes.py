@@ -206,3 +206,23 @@ def test_price_history_is_the_same_for_any_bucket_size(spark, bucket_seconds):
                 expected.append((token, ts, p, None if first else prev))
             first, prev = False, p
     assert got == sorted(expected, key=key)
+
+
+def test_an_odd_payload_element_costs_only_itself(spark):
+    from datetime import datetime
+
+    from kavosh.operators.attributes import flatten_attributes
+    from kavosh.sources.landed import read_details
+
+    # Made-up payloads with elements of the wrong kind.
+    items = '{"widget_type":"GROUP_INFO_ROW","data":{"items":["x",{"title":"a","value":"b"},3]}}'
+    modal = ('{"widget_type":"GROUP_FEATURE_ROW","data":{"items":[{"title":"f","available":true}],"action":{"type":'
+             '"LOAD_MODAL_PAGE","payload":{"modal_page":{"widget_list":[1,{"widget_type":"FEATURE_ROW","data":{"title":"m"}}]}}}}}')
+    bodies = {"odd": '{"sections":["s",{"widgets":["w",%s,%s]},{"widgets":5}]}' % (items, modal),
+              "junk": '{"sections":[]} tail', "quotes": "{'sections':[]}", "fine": '{"sections":[{"widgets":[%s]}]}' % modal}
+    rows = [(k, 200, v, datetime(2024, 1, 1)) for k, v in bodies.items()]
+    payloads = spark.createDataFrame(rows, "token string, status int, body string, fetched_at timestamp")
+    read = {r.token: (r.has_payload, r.n_sections, r.n_widgets) for r in read_details(payloads).collect()}
+    assert read == {"odd": (True, 3, 3), "junk": (False, None, None), "quotes": (False, None, None), "fine": (True, 1, 1)}
+    got = [(r.origin, r.title) for r in flatten_attributes(payloads).where("token = 'odd'").orderBy("pos").collect()]
+    assert [g for g in got if g[1]] == [("info", "a"), ("feature", "f"), ("modal_feature", "m")]

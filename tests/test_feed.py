@@ -135,3 +135,34 @@ def test_scope_is_subset_and_monotone(spark, odd_root):
     narrow = feed.scope_listings(index).count()
     wide = feed.scope_listings(index, lat=(30.0, 40.0), lon=(45.0, 60.0)).count()
     assert narrow <= wide <= index.count()
+
+
+# Bodies with odd or broken JSON, made up for the test.
+ODD_BODIES = {
+    '{"list_widgets":["x",{"widget_type":"POST_ROW","data":{"action":{"payload":{"token":"t1"}}}},7,null,[1]]}':
+        ("ok", 5, 1, ["t1"]),
+    '{"list_widgets":[{"widget_type":"POST_ROW","data":{"action":{"payload":{"token":5}}}}]}': ("ok", 1, 1, []),
+    '{"list_widgets":[{"widget_type":"POST_ROW","data":"s"},{"widget_type":"POST_ROW","data":{"action":{"payload":'
+    '{"token":"t2","web_info":{"title":"a"}}}}}]}': ("ok", 2, 2, ["t2"]),
+    '{"list_widgets":[]} <html>': ("malformed", None, None, []),
+    "{'list_widgets':[]}": ("malformed", None, None, []),
+    '[{"list_widgets":[]}]': ("malformed", None, None, []),
+    '{"list_widgets":{}}': ("no_widgets", None, None, []),
+    '{"list_widgets":[],"list_widgets_2":NaN}': ("malformed", None, None, []),
+    ' {"list_widgets":[]} ': ("ok", 0, 0, []),
+}
+
+
+def test_an_odd_widget_costs_only_itself(spark):
+    from datetime import datetime
+
+    from kavosh.operators.feed import explode_posts
+    from kavosh.sources.landed import read_feed
+
+    rows = [(str(i), 1, body, datetime(2024, 1, 1)) for i, body in enumerate(ODD_BODIES)]
+    pages = spark.createDataFrame(rows, "run_id string, page_num int, body string, fetched_at timestamp")
+    read = {r.run_id: (r.status, r.n_widgets, r.n_posts) for r in read_feed(pages).collect()}
+    posts = explode_posts(pages).collect()
+    for i, (status, widgets, n_posts, tokens) in enumerate(ODD_BODIES.values()):
+        assert read[str(i)] == (status, widgets, n_posts)
+        assert [p.token for p in posts if p.run_id == str(i)] == tokens
