@@ -58,11 +58,13 @@ class Node:
 
     def strings(self):
         """Text nodes below this element, page text only."""
-        for child in self.children:
+        waiting = self.children[::-1]
+        while waiting:
+            child = waiting.pop()
             if isinstance(child, str):
                 yield child
             elif child.tag not in NOT_TEXT:
-                yield from child.strings()
+                waiting += child.children[::-1]
 
     def text(self) -> str:
         return "".join(s.strip() for s in self.strings())
@@ -79,17 +81,18 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("#root", {}, None)
         self.stack = [self.root]
+        self.open_paragraphs = 0
         self.elements = []
 
     def _close_until(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
+                self.open_paragraphs -= sum(node.tag == "p" for node in self.stack[i:])
                 del self.stack[i:]
-                return True
-        return False
+                return
 
     def handle_starttag(self, tag, attrs):
-        if tag in CLOSES_P and any(n.tag == "p" for n in self.stack[1:]):
+        if tag in CLOSES_P and self.open_paragraphs:
             self._close_until("p")
         amap = {}
         for k, v in attrs:
@@ -99,17 +102,27 @@ class _Builder(HTMLParser):
         self.elements.append(node)
         if tag not in VOID:
             self.stack.append(node)
+            self.open_paragraphs += tag == "p"
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
-        if tag not in VOID and self.stack[-1].tag == tag:
-            self.stack.pop()
+        if tag not in VOID:
+            self._close_until(tag)
 
     def handle_endtag(self, tag):
         self._close_until(tag)
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        """Neighbouring pieces of text are one text node."""
+        siblings = self.stack[-1].children
+        if siblings and isinstance(siblings[-1], str):
+            siblings[-1] += data
+        else:
+            siblings.append(data)
+
+    def handle_comment(self, data):
+        """A comment parts the text around it."""
+        self.stack[-1].children.append(Node("#comment", {}, self.stack[-1]))
 
 
 def parse(html: str):
@@ -176,8 +189,8 @@ def image_urls(elements, marker: str) -> list:
     return out
 
 
-def _truthy(v) -> bool:
-    return bool(v)
+def _not_json(name: str):
+    raise ValueError(f"{name} is not JSON")
 
 
 # Where a Product block keeps the value read as the raw location.
@@ -197,8 +210,8 @@ def jsonld_location(elements, path=LOCATION_PATH):
         if body is None:
             continue
         try:
-            data = json.loads(body)
-        except ValueError:
+            data = json.loads(body, parse_constant=_not_json)
+        except (ValueError, RecursionError):
             continue
         if not isinstance(data, dict) or data.get("@type") != "Product":
             continue
@@ -207,8 +220,9 @@ def jsonld_location(elements, path=LOCATION_PATH):
             value = value.get(key, "") if isinstance(value, dict) else None
             if value is None:
                 break
-        if value is not None and _truthy(value):
-            return json.dumps(value, ensure_ascii=False)
+        if value:
+            # Half a surrogate pair has no place in a table's text.
+            return json.dumps(value, ensure_ascii=False).encode("utf-16", "surrogatepass").decode("utf-16", "replace")
     return None
 
 

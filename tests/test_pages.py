@@ -118,3 +118,32 @@ def test_page_files_read_as_a_page_table(spark, tmp_path):
     pages = read_page_files(spark, str(tmp_path))
     got = sorted((r.token, r.title) for r in page_titles(pages).collect())
     assert got == [("AbCdEfGh123", "خانه"), ("ZyXwVuT9876", "N/A")]
+
+
+def _read(html):
+    from kavosh.functions.html import page_fields
+    return page_fields(html, "cdn")
+
+
+def test_text_between_tags_is_one_node():
+    assert _read("<h1>a < b</h1>")[0] == "a < b"
+    assert _read("<h1>a </i> b</h1>")[0] == "a  b"
+    assert _read("<h1> a &amp; b <b> c</b><!-- x --> d</h1>")[0] == "a & bcd"
+
+
+def test_one_bad_page_costs_only_itself(spark):
+    from datetime import datetime
+
+    from kavosh.operators.pages import page_fields
+
+    # Made-up pages that strain a reader: deep nesting, broken JSON, half a surrogate pair.
+    product = '<script type="application/ld+json">{"@type":"Product","offers":{"price":%s}}</script>'
+    pages = {"deep": "<h1>" + "<b>" * 3000 + "t" + "</b>" * 3000 + "</h1>",
+             "json": "<h1>t</h1>" + product % ("[" * 100_000) + product % 7,
+             "half": "<h1>t</h1>" + product % '"\\ud800x"', "nan": "<h1>t</h1>" + product % "NaN",
+             "good": "<h1>t</h1>" + product % 5, "many": "<h1>t</h1>" + "<div>" * 30_000 + "<p>x"}
+    rows = [(k, True, v, datetime(2024, 1, 1)) for k, v in pages.items()]
+    table = spark.createDataFrame(rows, "token string, success boolean, html string, fetched_at timestamp")
+    got = {r.token: (r.title, r.location) for r in page_fields(table).collect()}
+    assert got == {"deep": ("t", None), "json": ("t", "7"), "half": ("t", '"�x"'), "nan": ("t", None),
+                   "good": ("t", "5"), "many": ("t", None)}
