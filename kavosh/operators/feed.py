@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kavosh.functions.ranking import rank_top
+from kavosh.functions.times import utc_day
+from kavosh.session import stage
 from kavosh.sources.landed import decode_feed
 
 # Default crawl scope: the capital's city id, residential sales and a box
@@ -60,13 +62,13 @@ def first_sightings(posts: DataFrame) -> DataFrame:
                        "_p.fetched_at")
 
 
-def unseen_tokens(pages: DataFrame, seen: DataFrame) -> DataFrame:
-    """First sighting of every post token not already in the seen set.
+def unseen_posts(posts: DataFrame, seen: DataFrame) -> DataFrame:
+    """First sighting of every token in ``posts`` not already in the seen set.
 
-    Posts are reduced to one row per token first, so the anti join works on
-    one row per token instead of one per sighting.
+    Posts are reduced to one row per token and written, so the feed is parsed
+    once and the anti join works on one row per token.
     """
-    first = first_sightings(explode_posts(pages))
+    first = stage(first_sightings(posts), "first-sightings")
     # The seen set is cut down to this batch's tokens first (a semi join the
     # batch side can be broadcast into), so it is scanned but not shuffled.
     known = seen.select("token").join(first.select("token"), "token", "left_semi")
@@ -74,10 +76,20 @@ def unseen_tokens(pages: DataFrame, seen: DataFrame) -> DataFrame:
     return fresh.select("token", "run_id", "page_num", "pos", "title", "sort_date")
 
 
+def unseen_tokens(pages: DataFrame, seen: DataFrame) -> DataFrame:
+    """First sighting of every post token not already in the seen set."""
+    return unseen_posts(explode_posts(pages), seen)
+
+
+def extend_seen(seen: DataFrame, new: DataFrame, as_of) -> DataFrame:
+    """The seen set with new tokens added, stamped ``as_of``."""
+    added = new.select("token", F.lit(as_of).cast("timestamp").alias("seen_at"))
+    return seen.select("token", "seen_at").unionByName(added)
+
+
 def update_seen_tokens(pages: DataFrame, seen: DataFrame, as_of) -> DataFrame:
     """The seen set extended by this batch's new tokens, stamped ``as_of``."""
-    new = unseen_tokens(pages, seen).select("token", F.lit(as_of).cast("timestamp").alias("seen_at"))
-    return seen.select("token", "seen_at").unionByName(new)
+    return extend_seen(seen, unseen_tokens(pages, seen), as_of)
 
 
 def page_cursors(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
@@ -172,7 +184,7 @@ def run_summary(pages: DataFrame) -> DataFrame:
 
 def distinct_tokens_per_day(pages: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC landing day with posts: exact posts and an HLL++ distinct-token estimate."""
-    posts = explode_posts(pages).withColumn("day", F.to_date("fetched_at"))
+    posts = explode_posts(pages).withColumn("day", utc_day("fetched_at"))
     agg = posts.groupBy("day").agg(F.count(F.lit(1)).alias("posts"),
                                    F.approx_count_distinct("token", rsd).alias("_approx"))
     return agg.select("day", "posts", F.least("_approx", "posts").cast("long").alias("approx_tokens"))
@@ -182,10 +194,10 @@ def new_posts_per_day(index: DataFrame) -> DataFrame:
     """Per UTC day: tokens first seen that day (overall and in scope) and bumps."""
     df = index.withColumn("_in", F.coalesce(scope_filter(), F.lit(False)))
     first = (df.groupBy("token").agg(F.min(F.struct("sort_ts", (~F.col("_in")).alias("_out"))).alias("_f"))
-               .select(F.to_date("_f.sort_ts").alias("day"), (~F.col("_f._out")).alias("_in")))
+               .select(utc_day("_f.sort_ts").alias("day"), (~F.col("_f._out")).alias("_in")))
     new = first.groupBy("day").agg(F.count(F.lit(1)).alias("new_posts"),
                                    F.sum(F.col("_in").cast("long")).alias("new_in_scope"))
-    rows = df.groupBy(F.to_date("sort_ts").alias("day")).agg(F.count(F.lit(1)).alias("_rows"))
+    rows = df.groupBy(utc_day("sort_ts").alias("day")).agg(F.count(F.lit(1)).alias("_rows"))
     return (new.join(rows, "day", "left")
                .select("day", "new_posts", "new_in_scope",
                        (F.col("_rows") - F.col("new_posts")).alias("bumps")))

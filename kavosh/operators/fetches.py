@@ -9,6 +9,7 @@ from kavosh import vocabulary as V
 from kavosh.functions.ranking import rank_top
 from kavosh.functions.text import ustrip
 from kavosh.operators.attributes import amenity_fields, core_fields, with_attributes
+from kavosh.functions.times import utc_day
 from kavosh.sources.landed import decode_details
 
 
@@ -86,7 +87,7 @@ def cheapest_apartments_with_parking(payloads: DataFrame, k: int = 20, min_bedro
 
 def fetch_health_daily(payloads: DataFrame) -> DataFrame:
     """Per UTC day: fetches, good payloads, rate limits, not-found and other failures."""
-    df = decode_details(payloads).select("token", "status", "has_payload", F.to_date("fetched_at").alias("day"))
+    df = decode_details(payloads).select("token", "status", "has_payload", utc_day("fetched_at").alias("day"))
     s = F.col("status")
     agg = df.groupBy("day").agg(
         F.count(F.lit(1)).alias("fetches"),

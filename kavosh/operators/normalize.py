@@ -10,7 +10,8 @@ from kavosh import vocabulary as V
 from kavosh.functions.text import blank_to_null, parse_number
 from kavosh.operators.records import (FEATURE_FIELDS, FLAG_FIELDS, NUMERIC_FIELDS, TEXT_FIELDS,
                                       feature_fallback)
-from kavosh.operators.store import classify
+from kavosh.operators.store import classify, store_classifier
+from kavosh.session import stage
 
 # Canonical listing columns (store form, no prefixes).
 LISTING_COLUMNS = [
@@ -195,39 +196,60 @@ def export_rows(listings: DataFrame) -> DataFrame:
     return listings.select(*cols)
 
 
-def store_id(external_id: Column) -> Column:
-    """Deterministic store key for a new listing: a non-negative 63-bit hash."""
-    return F.pmod(F.xxhash64(external_id), F.lit(2 ** 62)) + F.lit(2 ** 40)
+def store_id(external_id: Column, attempt: int = 0) -> Column:
+    """A store key for a new listing: a positive number from its hash."""
+    return F.pmod(F.xxhash64(external_id, F.lit(attempt)), F.lit(2 ** 62)) + F.lit(2 ** 40)
 
 
-def upserted_rows(store: DataFrame, listings: DataFrame, as_of, on_conflict: str = "replace") -> DataFrame:
+def assign_ids(new: DataFrame, taken: DataFrame, key=store_id) -> DataFrame:
+    """An id of its own for each external id in ``new``, none of them in ``taken``.
+
+    If two listings hash to one id, the first in order gets it.  The others,
+    like those whose id is taken, try again with another hash.
+    """
+    done, waiting, attempt = None, new.select("external_id").distinct(), 0
+    while True:
+        tried = waiting.groupBy(key(F.col("external_id"), attempt).alias("id")).agg(F.min("external_id").alias("external_id"))
+        # Only taken ids that this batch wants take part in the join.
+        clash = taken.select("id").join(tried.select("id"), "id", "left_semi")
+        given = stage(tried.join(clash, "id", "left_anti"), "listing-ids")
+        done = given if done is None else done.unionByName(given)
+        waiting = waiting.join(given, "external_id", "left_anti")
+        if waiting.isEmpty():
+            return done
+        taken, attempt = taken.select("id").unionByName(given.select("id")), attempt + 1
+
+
+def upserted_rows(store: DataFrame, listings: DataFrame, as_of, on_conflict: str = "replace",
+                  taken: DataFrame | None = None) -> DataFrame:
     """The store rows a batch of listings writes: one per external id it changes.
 
     ``replace`` overwrites stored fields with the batch's (keeping id and
     creation time); ``ignore`` writes only listings not yet stored.  Only the
     batch's keys are looked up in the store (a semi join, which Catalyst
-    pushes into the store's scan or merge).  New rows get a hash-derived id
-    and ``as_of`` timestamps.
+    pushes into the store's scan or merge).  New rows get an id that is not in
+    ``taken`` (by default the ids of ``store``) and ``as_of`` timestamps.  A
+    missing type is filled by the store's classifier.
     """
     if on_conflict not in ("replace", "ignore"):
         raise ValueError("on_conflict must be 'replace' or 'ignore'")
     stamp = F.lit(as_of).cast("timestamp")
-    batch = listings.select(
-        "external_id", F.col("property_type").alias("_ptype"), "title", "description", "price", "area",
-        "bedrooms", "has_parking", "has_storage", "has_balcony", "location")
+    batch = listings.select("external_id", "title", "description", "price", "area", "bedrooms", "has_parking",
+                            "has_storage", "has_balcony", "location")
     existing = store.select("external_id", "id", "type", "created_at").join(
         batch.select("external_id"), "external_id", "left_semi")
-    fresh = batch.join(existing, "external_id", "left")
+    ids = assign_ids(batch.join(existing, "external_id", "left_anti"), store if taken is None else taken)
+    fresh = (batch.join(existing, "external_id", "left")
+             .join(ids.withColumnRenamed("id", "_new"), "external_id", "left"))
     if on_conflict == "ignore":
         fresh = fresh.where(F.col("id").isNull())
-    rows = fresh.select(
-        F.coalesce("id", store_id(F.col("external_id"))).alias("id"), "external_id",
-        F.coalesce("type", F.lit(None).cast("string")).alias("type"),
+    return fresh.select(
+        F.coalesce("id", "_new").alias("id"), "external_id",
+        F.coalesce("type", store_classifier(F.col("title"), F.col("description"))).alias("type"),
         "title", "description", F.col("price").cast("double").alias("price"),
         F.col("area").cast("double").alias("area"), F.col("bedrooms").cast("int").alias("bedrooms"),
         "has_parking", "has_storage", "has_balcony", "location",
         F.coalesce("created_at", stamp).alias("created_at"), stamp.alias("updated_at"))
-    return rows
 
 
 def upsert_listings(store: DataFrame, listings: DataFrame, as_of, on_conflict: str = "replace") -> DataFrame:

@@ -6,34 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kavosh import vocabulary as V
-from kavosh.operators.pages import _fields_udf, DEFAULT_MARKER
-from kavosh.operators.records import _payload_title
-from kavosh.sources.landed import decode_details
+from kavosh.operators.pages import DEFAULT_MARKER, _fields_udf
 
 
-def payload_titles(payloads: DataFrame) -> DataFrame:
-    """Tokens whose good payloads carry a title row."""
-    df = decode_details(payloads.where(F.col("status") == 200)).where("has_payload").select(
-        "token", _payload_title(F.col("payload")).alias("t"))
-    return df.where(F.col("t").isNotNull()).select("token").distinct()
-
-
-def quarantine_pages(pages: DataFrame, payloads: DataFrame, marker: str = DEFAULT_MARKER) -> DataFrame:
+def quarantine_pages(pages: DataFrame, marker: str = DEFAULT_MARKER) -> DataFrame:
     """Every page row that yields no valid listing, with the raw html and a reason.
 
     'fetch_failed': the fetch did not succeed or the html is null or empty.
-    'no_title': no title markup has text and no payload of the token has a
-    title.  Every other row is accepted, so quarantined plus accepted rows
-    are the input rows.
+    'empty_id': the token is empty.  'no_title': no title markup has text.
+    Every other row is accepted, so quarantined plus accepted rows are the
+    input rows.
     """
     ok = F.coalesce(F.col("success"), F.lit(False)) & F.col("html").isNotNull() & (F.length("html") > 0)
     title = F.when(ok, _fields_udf(marker)(F.col("html"))["title"])
-    df = pages.select("token", "fetched_at", "html", ok.alias("_ok"), title.alias("_title"))
-    failed = df.where(~F.col("_ok")).withColumn("reason", F.lit("fetch_failed"))
-    # Only untitled pages look up payload titles, so the page html that
-    # crosses the shuffle is that of the (few) untitled pages.
-    untitled = (df.where(F.col("_ok") & (F.col("_title") == V.NO_TITLE))
-                  .join(payload_titles(payloads), "token", "left_anti")
-                  .withColumn("reason", F.lit("no_title")))
-    cols = ["token", "fetched_at", "reason", "html"]
-    return failed.select(*cols).unionByName(untitled.select(*cols))
+    judged = pages.select("token", "fetched_at", "html", ok.alias("_ok"), title.alias("_title"))
+    reason = (F.when(~F.col("_ok"), "fetch_failed").when(F.length("token") == 0, "empty_id")
+              .when(F.col("_title") == V.NO_TITLE, "no_title"))
+    return (judged.select("token", "fetched_at", reason.alias("reason"), "html").where(F.col("reason").isNotNull()))

@@ -60,15 +60,6 @@ def feature_fallback(attrs: Column, field: str) -> Column:
     return F.when(hit.isNotNull(), ustrip(F.replace(hit["title"], F.lit(label), F.lit(""))))
 
 
-def _payload_title(payload: Column) -> Column:
-    """Title carried by a payload's title row, stripped; null when absent or blank."""
-    widgets = F.flatten(F.transform(F.coalesce(payload["sections"], F.array()),
-                                    lambda s: F.coalesce(s["widgets"], F.array())))
-    row = F.try_element_at(F.filter(widgets, lambda w: (w["widget_type"] == "LEGEND_TITLE_ROW")
-                                    & (F.length(ustrip(w["data"]["title"])) > 0)), F.lit(1))
-    return ustrip(row["data"]["title"])
-
-
 def payload_fields(payloads: DataFrame) -> DataFrame:
     """Per good fetch: every attribute field, with the extraction-time fills.
 
@@ -79,8 +70,7 @@ def payload_fields(payloads: DataFrame) -> DataFrame:
     df = decode_details(payloads).where("has_payload").withColumn("attrs", F.expr(A.ATTRIBUTES_SQL))
     attrs = F.col("attrs")
     fields = A.attribute_fields(attrs)
-    df = df.select("token", "fetched_at", _payload_title(F.col("payload")).alias("payload_title"),
-                   listing_attributes(attrs).alias("attributes"),
+    df = df.select("token", "fetched_at", listing_attributes(attrs).alias("attributes"),
                    *[v.alias(k) for k, v in fields.items()])
     df = (df.withColumn("bedrooms", _pass1(F.col("attributes"), F.col("bedrooms"), V.ROOMS))
             .withColumn("year_built", _pass1(F.col("attributes"), F.col("year_built"), V.BUILT)))
@@ -125,15 +115,12 @@ def assemble_records(page_rows: DataFrame, payload_rows: DataFrame) -> DataFrame
     """Join page fields to payload fields on the token (left join from pages).
 
     A token without a payload keeps its page fields with empty attributes,
-    null numbers and features, and false flags.  A page without a title takes
-    the payload's title row when there is one.
+    null numbers and features, and false flags.
     """
     p = page_rows.alias("p")
     d = payload_rows.alias("d")
     joined = p.join(d, F.col("p.token") == F.col("d.token"), "left")
-    title = F.when((F.col("p.title") == V.NO_TITLE) & F.col("d.payload_title").isNotNull(),
-                   F.col("d.payload_title")).otherwise(F.col("p.title"))
-    cols = [F.col("p.token").alias("external_id"), title.alias("title"),
+    cols = [F.col("p.token").alias("external_id"), F.col("p.title").alias("title"),
             F.col("p.description").alias("description"), F.col("p.location").alias("location"),
             F.coalesce(F.col("d.attributes"), F.expr(f"cast(array() as array<{schemas.LISTING_ATTRIBUTE}>)"))
             .alias("attributes"),
@@ -146,9 +133,9 @@ def assemble_records(page_rows: DataFrame, payload_rows: DataFrame) -> DataFrame
     return joined.select(*cols)
 
 
-def payload_only_records(payload_rows: DataFrame) -> DataFrame:
-    """Records from payloads alone: a fixed title and empty page fields."""
-    df = payload_rows
+def payload_only_records(pages: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Records of tokens with a payload but no usable page: a fixed title and empty page fields."""
+    df = latest_payload_fields(payloads).join(read_pages(pages).select("token"), "token", "left_anti")
     cols = [F.col("token").alias("external_id"), F.lit(API_ONLY_TITLE).alias("title"),
             F.lit("").alias("description"), F.lit(None).cast("string").alias("location"),
             "attributes", F.expr("cast(array() as array<string>)").alias("image_urls")]

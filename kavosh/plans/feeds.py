@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kavosh.operators import feed
+from kavosh.session import stage
 from kavosh.sources import landed
 from kavosh.sources.tables import newest, read_table
 
@@ -19,7 +20,11 @@ def explode_posts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unseen_tokens(spark: SparkSession, root: str) -> DataFrame:
-    return feed.unseen_tokens(read_table(spark, root, "feed_pages"), read_table(spark, root, "seen_tokens"))
+    """First sightings of new tokens, which are added to a new snapshot of the seen set."""
+    pages, seen = read_table(spark, root, "feed_pages"), read_table(spark, root, "seen_tokens")
+    new = stage(feed.unseen_tokens(pages, seen), "unseen-tokens")
+    stage(feed.extend_seen(seen, new, newest(pages, "fetched_at")), "seen-tokens")
+    return new
 
 
 def update_seen_tokens(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
@@ -27,7 +32,7 @@ def update_seen_tokens(spark: SparkSession, root: str, as_of: str | None = None)
     a rerun over the same tables gives the same table."""
     pages = read_table(spark, root, "feed_pages")
     stamp = as_of if as_of is not None else newest(pages, "fetched_at")
-    return feed.update_seen_tokens(pages, read_table(spark, root, "seen_tokens"), stamp)
+    return stage(feed.update_seen_tokens(pages, read_table(spark, root, "seen_tokens"), stamp), "seen-tokens")
 
 
 def page_cursors(spark: SparkSession, root: str) -> DataFrame:

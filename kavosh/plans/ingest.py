@@ -29,53 +29,61 @@ def archive_records(recs: DataFrame, path: str) -> None:
     recs.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
-def extract_new(spark: SparkSession, feed_pages: DataFrame, seen: DataFrame, html_pages: DataFrame,
-                payloads: DataFrame, out: str, seen_delta: str | None = None) -> dict:
-    """Unseen tokens, their extracted records (archived as JSON) and the seen set.
+def extract_new(feed_pages: DataFrame, seen: DataFrame, html_pages: DataFrame, payloads: DataFrame, out: str,
+                waiting: DataFrame | None = None) -> dict:
+    """New tokens of the feed, their extracted records (archived as JSON) and the new seen set.
 
-    The seen set is written whole to ``out``, or, with ``seen_delta``, only
-    this batch's new tokens are written there.
+    ``waiting`` holds tokens of earlier runs whose page had not landed by then.
+    They are taken up here, and those that still lack a page are written to
+    ``out``/waiting for the next run.
     """
     new = _save(feed.unseen_tokens(feed_pages, seen), f"{out}/new_tokens")
-    stamp = newest(feed_pages, "fetched_at")
-    added = new.select("token", F.lit(stamp).cast("timestamp").alias("seen_at"))
-    if seen_delta is None:
-        new_seen = _save(seen.select("token", "seen_at").unionByName(added), f"{out}/seen_tokens")
-    else:
-        new_seen = _save(added, seen_delta)
-    recs = _save(records.extract_records(html_pages, payloads, tokens=new), f"{out}/extracted")
+    new_seen = _save(feed.extend_seen(seen, new, newest(feed_pages, "fetched_at")), f"{out}/seen_tokens")
+    tokens = new.select("token")
+    if waiting is not None:
+        tokens = tokens.unionByName(waiting.select("token")).distinct()
+    recs = _extract(tokens, html_pages, payloads, out)
+    still = tokens.join(recs.select(F.col("external_id").alias("token")), "token", "left_anti")
+    return {"new_tokens": new, "seen_tokens": new_seen, "extracted": recs, "waiting": _save(still, f"{out}/waiting")}
+
+
+def _extract(tokens: DataFrame, html_pages: DataFrame, payloads: DataFrame, out: str) -> DataFrame:
+    recs = _save(records.extract_records(html_pages, payloads, tokens=tokens), f"{out}/extracted")
     archive_records(recs, f"{out}/archive")
-    return {"new_tokens": new, "seen_tokens": new_seen, "extracted": recs}
+    return recs
 
 
-def ingest(spark: SparkSession, feed_pages: DataFrame, seen: DataFrame, html_pages: DataFrame,
-           payloads: DataFrame, blobs: DataFrame, stored: DataFrame, image_rows: DataFrame,
-           out: str, as_of=None, deltas: dict | None = None) -> dict:
+def ingest(feed_pages: DataFrame, seen: DataFrame, html_pages: DataFrame, payloads: DataFrame, blobs: DataFrame,
+           stored: DataFrame, image_rows: DataFrame, out: str, as_of=None, waiting: DataFrame | None = None) -> dict:
     """Run the whole ingest for one batch of landed responses into ``out``.
 
-    By default the seen set, the store and the image rows are written as
-    new whole snapshots under ``out``.  With ``deltas`` (paths for 'seen',
-    'store' and 'image_rows'), only the rows this batch adds or replaces are
-    written there, so a long-running stream never rewrites the store; the
-    inputs are then views that merge earlier deltas, and ``stored`` may be a
-    function giving the store rows of some keys.  Either way the store is
-    only looked up for the batch's tokens.
+    The seen set, the store and the image rows are written as new whole
+    snapshots under ``out``.  See ``extract_new`` for ``waiting``.
     """
     stamp = as_of if as_of is not None else newest(feed_pages, "fetched_at")
-    ext = extract_new(spark, feed_pages, seen, html_pages, payloads, out,
-                      seen_delta=deltas["seen"] if deltas else None)
-    recs = ext["extracted"]
-    tokens = ext["new_tokens"].select("token")
-    _save(quarantine_pages(html_pages.join(tokens, "token", "left_semi"), payloads), f"{out}/quarantine")
+    ext = extract_new(feed_pages, seen, html_pages, payloads, out, waiting)
+    return ext | load(ext["extracted"], html_pages, blobs, stored, image_rows, out, stamp)
+
+
+def load(recs: DataFrame, html_pages: DataFrame, blobs: DataFrame, stored, image_rows: DataFrame, out: str, stamp,
+         deltas: dict | None = None, taken: DataFrame | None = None) -> dict:
+    """Bring extracted records into the store, the image tables and the search tables.
+
+    With ``deltas`` (paths for 'store' and 'image_rows'), only the rows this
+    batch adds or replaces are written there, so a long-running stream never
+    rewrites the store.  ``stored`` is then a function giving the store rows of
+    some keys, and ``taken`` holds all ids in use.  Either way the store is
+    only looked up for the batch's tokens.
+    """
+    keys = recs.select("external_id")
+    _save(quarantine_pages(html_pages.join(keys.withColumnRenamed("external_id", "token"), "token", "left_semi")),
+          f"{out}/quarantine")
     listings = _save(normalize.canonical_listings(recs), f"{out}/listings")
-    batch_keys = recs.select("external_id")
-    before = stored(batch_keys) if callable(stored) else stored.join(batch_keys, "external_id", "left_semi")
-    if callable(stored) and not deltas:
-        raise ValueError("a store given as a lookup needs delta paths to write to")
     if deltas:
-        upserted = _save(normalize.upserted_rows(before, listings, stamp), deltas["store"])
-        new_store = None
+        before, new_store = stored(keys), None
+        upserted = _save(normalize.upserted_rows(before, listings, stamp, taken=taken), deltas["store"])
     else:
+        before = stored.join(keys, "external_id", "left_semi")
         new_store = _save(normalize.upsert_listings(stored, listings, stamp), f"{out}/stored_listings")
         upserted = new_store.join(listings.select("external_id"), "external_id", "left_semi")
     # Store rows of this batch's tokens after the upsert.
@@ -83,13 +91,11 @@ def ingest(spark: SparkSession, feed_pages: DataFrame, seen: DataFrame, html_pag
         upserted.select(*before.columns))
     selected = images.select_images(recs.select(F.col("external_id").alias("token"), "image_urls"))
     manifest = images.image_manifest(images.resolve_listing_ids(selected, batch_store))
-    mirrored = _save(images.mirror_images(manifest, blobs), f"{out}/mirrored")
-    images.write_objects(mirrored, f"{out}/objects")
+    mirrored = _save(images.write_objects(images.mirror_images(manifest, blobs), f"{out}/objects"), f"{out}/mirrored")
     if deltas:
-        new_rows = _save(images.new_image_rows(image_rows, mirrored.drop("content"), stamp), deltas["image_rows"])
+        new_rows = _save(images.new_image_rows(image_rows, mirrored, stamp), deltas["image_rows"])
     else:
-        new_rows = _save(images.insert_image_rows(image_rows, mirrored.drop("content"), stamp),
-                         f"{out}/image_rows")
+        new_rows = _save(images.insert_image_rows(image_rows, mirrored, stamp), f"{out}/image_rows")
     docs = store.search_documents(upserted)
     published = idx.publish_search_tables(docs, suggest.build_suggestions(docs, stamp), f"{out}/search")
     report = (recs.select(F.col("external_id").alias("token"), "title")
@@ -103,9 +109,9 @@ def ingest(spark: SparkSession, feed_pages: DataFrame, seen: DataFrame, html_pag
                   .select("token", "title", F.coalesce("normalised", F.lit(False)).alias("normalised"),
                           "store_id", F.coalesce("images", F.lit(0)).cast("long").alias("images"),
                           F.coalesce("suggestions", F.lit(0)).cast("long").alias("suggestions")))
-    report = _save(report, f"{out}/report")
+    report = _save(report, deltas["report"] if deltas else f"{out}/report")
     return {"report": report, "store": new_store, "upserted": upserted, "image_rows": new_rows,
-            "listings": listings, "docs": published["docs"], "suggestions": published["suggestions"], **ext}
+            "listings": listings, "docs": published["docs"], "suggestions": published["suggestions"]}
 
 
 def _tables(spark, root):
@@ -117,7 +123,7 @@ def _tables(spark, root):
 def ingest_batch(spark: SparkSession, root: str) -> DataFrame:
     """Per new token: title, whether it was normalised, store id, images, suggestions."""
     t = _tables(spark, root)
-    res = ingest(spark, t["feed_pages"], t["seen_tokens"], t["html_pages"], t["detail_payloads"],
+    res = ingest(t["feed_pages"], t["seen_tokens"], t["html_pages"], t["detail_payloads"],
                  t["image_blobs"], t["stored_listings"], t["image_rows"], run_dir(spark, "ingest"))
     return res["report"]
 
@@ -125,7 +131,7 @@ def ingest_batch(spark: SparkSession, root: str) -> DataFrame:
 def extract_listings(spark: SparkSession, root: str) -> DataFrame:
     """Extracted records of the feed's unseen tokens (also archived as JSON)."""
     t = _tables(spark, root)
-    return extract_new(spark, t["feed_pages"], t["seen_tokens"], t["html_pages"], t["detail_payloads"],
+    return extract_new(t["feed_pages"], t["seen_tokens"], t["html_pages"], t["detail_payloads"],
                        run_dir(spark, "extract"))["extracted"]
 
 
@@ -173,42 +179,61 @@ def publish_search_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_ingest(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """The ingest as a file stream over the landed feed pages in ``root``."""
-    return run_stream_ingest(spark, root, _tables(spark, root), run_dir(spark, "stream_ingest"),
-                             glob="feed_pages*.parquet", files_per_batch=files_per_batch)
-
-
-def run_stream_ingest(spark: SparkSession, source: str, tables: dict, base: str, glob: str | None = None,
-                      files_per_batch: int | None = None) -> DataFrame:
-    """Stream the feed files in ``source`` through the ingest, one micro-batch at a time.
-
-    Each micro-batch runs the whole ingest against the seen set, store and
-    image rows as left by earlier batches: the landed ``tables`` plus the
-    deltas earlier batches wrote under ``base/deltas/<table>/batch_id=N``.
-    A batch writes only its own deltas and outputs, into folders named by its
-    batch id, so a batch replayed after a restart rewrites the same folders
-    and is processed once; the checkpoint records which files each batch
-    took.  Returns every batch's report.
+    """The ingest as a file stream over the landed responses in ``root``."""
+    return run_stream_ingest(spark, root, run_dir(spark, "stream_ingest"), files_per_batch)
+
+
+def landed_events(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of what lands: feed posts, and the tokens of pages and payloads."""
+    posts = feed.explode_posts(file_stream(spark, f"{root}/feed_pages*.parquet", schemas.FEED_PAGES, files_per_batch))
+    events = posts.withColumn("is_post", F.lit(True))
+    for name in ("html_pages", "detail_payloads"):
+        rows = file_stream(spark, f"{root}/{name}*.parquet", schemas.TABLES[name], files_per_batch)
+        events = events.unionByName(rows.select("token", "fetched_at", F.lit(False).alias("is_post")),
+                                    allowMissingColumns=True)
+    return events
+
+
+def run_stream_ingest(spark: SparkSession, root: str, base: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream landed responses through the ingest, one micro-batch at a time.
+
+    A token enters the seen set with its first post.  It is ingested once its
+    page is there, and again if another page or payload of it lands, in
+    whatever order they come; tokens seen before the stream began are left
+    alone.  Each micro-batch works against the seen set, store and image rows
+    as left by earlier ones: the tables in ``root`` plus the deltas under
+    ``base/deltas/<table>/batch_id=N``.  A batch writes only into folders named
+    by its id, so one that is replayed after a restart rewrites the same
+    folders; the checkpoint records which files each batch took.  Returns the
+    latest report on every token.
     """
-    t = tables
-
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        views = delta_views(spark, f"{base}/deltas", batch_id, t["seen_tokens"], t["stored_listings"],
-                            t["image_rows"])
+        out = f"{base}/batches/batch_id={batch_id}"
+        t = _tables(spark, root)  # read anew, as files land all the time
+        landed = _save(batch, f"{out}/landed")
+        stamp = newest(landed, "fetched_at")
+        views = delta_views(spark, f"{base}/deltas", batch_id, t["seen_tokens"], t["stored_listings"], t["image_rows"])
         paths = {name: f"{base}/deltas/{name}/batch_id={batch_id}" for name in DELTA_TABLES}
-        ingest(spark, batch, views["seen"], t["html_pages"], t["detail_payloads"], t["image_blobs"],
-               views["store_for"], views["image_rows"], f"{base}/batches/batch_id={batch_id}", deltas=paths)
-
-    pages = file_stream(spark, source, schemas.FEED_PAGES, glob, files_per_batch)
-    q = (pages.writeStream.option("checkpointLocation", f"{base}/checkpoint")
-              .foreachBatch(run_batch).trigger(availableNow=True).start())
+        new = feed.unseen_posts(landed.where("is_post").drop("is_post"), views["seen"])
+        added = _save(new.select("token", F.lit(stamp).cast("timestamp").alias("seen_at")), paths["seen"])
+        arrived = landed.where("NOT is_post").select("token").distinct()
+        tokens = added.select("token").union(arrived.join(views["streamed"], "token", "left_semi")).distinct()
+        recs = _extract(tokens, t["html_pages"], t["detail_payloads"], out)
+        load(recs, t["html_pages"], t["image_blobs"], views["store_for"], views["image_rows"], out, stamp,
+             deltas=paths, taken=views["ids"])
+
+    q = (landed_events(spark, root, files_per_batch).writeStream.option("checkpointLocation", f"{base}/checkpoint")
+         .foreachBatch(run_batch).trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    return spark.read.parquet(f"{base}/batches/*/report")
+    reports = spark.read.parquet(f"{base}/deltas/report")
+    columns = [c for c in reports.columns if c not in ("token", "batch_id")]
+    return (reports.groupBy("token").agg(F.max_by(F.struct(*columns), "batch_id").alias("_r"))
+            .select("token", "_r.*"))
 
 
-DELTA_TABLES = ["seen", "store", "image_rows"]
+DELTA_TABLES = ["seen", "store", "image_rows", "report"]
 
 
 def _deltas(spark: SparkSession, path: str, before: int):
@@ -235,16 +260,21 @@ def delta_views(spark: SparkSession, path: str, batch_id: int, seen: DataFrame,
     row of the latest batch that wrote it, else the landed row.  ``store_for``
     gives the merged rows of some keys only, restricting every source to
     those keys before the merge, so a batch never regroups the whole store.
+    ``streamed`` holds the tokens that earlier batches saw first, ``ids`` every
+    store id in use.
     """
-    out = {"seen": seen.select("token", "seen_at"),
+    out = {"seen": seen.select("token", "seen_at"), "streamed": seen.select("token").limit(0), "ids": stored.select("id"),
            "image_rows": image_rows.select("property_id", "url", "is_featured", "sort_order", "created_at")}
     d_seen = _deltas(spark, f"{path}/seen", batch_id)
     if d_seen is not None:
         out["seen"] = out["seen"].unionByName(d_seen.select("token", "seen_at"))
+        out["streamed"] = d_seen.select("token")
     d_rows = _deltas(spark, f"{path}/image_rows", batch_id)
     if d_rows is not None:
         out["image_rows"] = out["image_rows"].unionByName(d_rows.select(*out["image_rows"].columns))
     d_store = _deltas(spark, f"{path}/store", batch_id)
+    if d_store is not None:
+        out["ids"] = out["ids"].unionByName(d_store.select("id"))
 
     def merged(keys: DataFrame | None) -> DataFrame:
         if d_store is None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kavosh.operators import images, normalize, pages, quarantine, records
-from kavosh.session import stage
+from kavosh.session import run_dir, stage
 from kavosh.sources import landed
 from kavosh.sources.tables import newest, read_table
 
@@ -58,7 +58,13 @@ def assemble_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_pages(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine.quarantine_pages(_pages(spark, root), _payloads(spark, root))
+    """Rejected pages, written to a quarantine table of their own."""
+    return stage(quarantine.quarantine_pages(_pages(spark, root)), "quarantine")
+
+
+def payload_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records of listings known from their payload alone, as their page is missing."""
+    return records.payload_only_records(_pages(spark, root), _payloads(spark, root))
 
 
 def validate_listings(spark: SparkSession, root: str) -> DataFrame:
@@ -113,13 +119,14 @@ def _mirrored(spark, root):
 
 
 def mirror_images(spark: SparkSession, root: str) -> DataFrame:
-    return _mirrored(spark, root).drop("content")
+    """Mirrored images; their bytes are stored under their object paths in a new folder."""
+    return stage(images.write_objects(_mirrored(spark, root), run_dir(spark, "objects")), "mirrored")
 
 
 def insert_image_rows(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     existing = read_table(spark, root, "image_rows")
     stamp = as_of if as_of is not None else newest(_pages(spark, root), "fetched_at")
-    return images.insert_image_rows(existing, _mirrored(spark, root).drop("content"), stamp)
+    return stage(images.insert_image_rows(existing, _mirrored(spark, root).drop("content"), stamp), "image-rows")
 
 
 def image_coverage(spark: SparkSession, root: str) -> DataFrame:

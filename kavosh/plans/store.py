@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kavosh.operators import search, store, suggest
 from kavosh.plans import sql_text as T
+from kavosh.session import stage
 from kavosh.sources.tables import newest, read_table
 
 
@@ -344,7 +345,8 @@ def classify_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_stored_type(spark: SparkSession, root: str) -> DataFrame:
-    return store.backfill_stored_type(_stored(spark, root))
+    """Types after the backfill, read from the new store snapshot it writes."""
+    return stage(store.backfill_types(_stored(spark, root)), "store").select("id", "external_id", "type")
 
 
 def structure_location(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Streaming jobs over a folder of landed tables.
 
 Each stream takes every file of its table that lands in the folder
-(``feed_pages*.parquet``, ``detail_payloads*.parquet``), so new landings
-are new micro-batches.
+(``feed_pages*.parquet``, ``detail_payloads*.parquet``, as files or as folders of
+part files), so new landings are new micro-batches.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from kavosh.streaming import jobs
 
 def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "stream_dedup")
-    return jobs.stream_dedup(spark, root, f"{base}/out", f"{base}/checkpoint", glob="feed_pages*.parquet")
+    return jobs.stream_dedup(spark, f"{root}/feed_pages*.parquet", f"{base}/out", f"{base}/checkpoint")
 
 
 def stream_latest_payloads(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "stream_latest_payloads")
-    return jobs.stream_latest_payloads(spark, root, f"{base}/out", f"{base}/checkpoint",
-                                       glob="detail_payloads*.parquet")
+    return jobs.stream_latest_payloads(spark, f"{root}/detail_payloads*.parquet", f"{base}/out",
+                                       f"{base}/checkpoint")

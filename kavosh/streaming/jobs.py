@@ -19,31 +19,22 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def stream_dedup(spark: SparkSession, source: str, out: str, checkpoint: str, glob: str | None = None,
-                 files_per_batch: int | None = None, watermark: str | None = None) -> DataFrame:
+def stream_dedup(spark: SparkSession, source: str, out: str, checkpoint: str,
+                 files_per_batch: int | None = None) -> DataFrame:
     """Emit each post token once, the post first by (fetched_at, run_id, page_num, pos).
 
     Posts are reduced per token by a streaming aggregation whose state lives
-    in the checkpoint, so a restart resumes without re-emitting.  A token is
-    written again only if a late page brings an earlier sighting, which then
-    replaces it; the merged table equals the batch result.  That state holds
-    one row per token ever seen.
-
-    ``watermark`` (a delay such as "7 days") opts into bounded state instead:
-    tokens are deduplicated with ``dropDuplicatesWithinWatermark``, each
-    written once as its first arriving post, and forgotten once the
-    watermark passes; a token seen again after that is written again.
+    in the checkpoint, so a restart resumes without re-emitting.  The chosen
+    post carries the time of the batch that brought it, and a batch writes only
+    the posts it brought itself.  So a token is written again only if a late
+    page holds an earlier sighting, which then replaces it; the merged table
+    equals the batch result.  The state holds one row per token ever seen.
     """
-    posts = explode_posts(file_stream(spark, source, schemas.FEED_PAGES, glob, files_per_batch))
-    if watermark:
-        once = (posts.withWatermark("fetched_at", watermark).dropDuplicatesWithinWatermark(["token"])
-                     .select("token", *POST_ORDER, "sort_date"))
-        q = (once.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-                 .foreachBatch(batch_writer(out)).trigger(availableNow=True).start())
-        _run(q)
-        return spark.read.parquet(out).select("token", "run_id", "page_num", "pos", "sort_date")
-    best = posts.groupBy("token").agg(F.min(F.struct(*POST_ORDER, "sort_date")).alias("_p"))
-    flat = best.select("token", *[F.col(f"_p.{c}").alias(c) for c in POST_ORDER + ["sort_date"]])
+    posts = explode_posts(file_stream(spark, source, schemas.FEED_PAGES, files_per_batch))
+    brought = posts.withColumn("_batch_time", F.current_timestamp())
+    best = brought.groupBy("token").agg(F.min(F.struct(*POST_ORDER, "sort_date", "_batch_time")).alias("_p"))
+    flat = (best.where(F.col("_p._batch_time") == F.current_timestamp())
+                .select("token", *[F.col(f"_p.{c}").alias(c) for c in POST_ORDER + ["sort_date"]]))
     q = (flat.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
              .foreachBatch(batch_writer(out)).trigger(availableNow=True).start())
     _run(q)
@@ -51,14 +42,14 @@ def stream_dedup(spark: SparkSession, source: str, out: str, checkpoint: str, gl
 
 
 def stream_latest_payloads(spark: SparkSession, source: str, out: str, checkpoint: str,
-                           glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """Newest good payload per token maintained from the payload stream.
 
     State per token holds the best (fetched_at, body) and the counts; a late
     row with an older fetch time cannot win the max.  Updated tokens are
     upserted into a keyed table.
     """
-    rows = decode_details(file_stream(spark, source, schemas.DETAIL_PAYLOADS, glob,
+    rows = decode_details(file_stream(spark, source, schemas.DETAIL_PAYLOADS,
                                       files_per_batch)).select("token", "fetched_at", "body", "has_payload")
     agg = rows.groupBy("token").agg(
         F.max(F.when(F.col("has_payload"), F.struct("fetched_at", "body"))).alias("_best"),

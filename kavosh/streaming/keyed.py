@@ -37,12 +37,13 @@ def read_min(spark: SparkSession, path: str, key: str, order: list[str]) -> Data
     return best.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def file_stream(spark: SparkSession, folder: str, schema: str, glob: str | None = None,
-                files_per_batch: int | None = None):
-    """Stream the Parquet files landing in ``folder`` (only names matching ``glob``)."""
+def file_stream(spark: SparkSession, source: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files landing under ``source``.
+
+    ``source`` is a folder or a pattern such as ``<root>/feed_pages*.parquet``,
+    which takes tables stored as single files and as folders of part files.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(folder)
+    return reader.parquet(source)

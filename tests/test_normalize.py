@@ -117,3 +117,26 @@ def test_archive_round_trips_every_record(spark, odd_root, tmp_path):
     # Null fields are written, not dropped, and text stays UTF-8 (not escaped).
     line = spark.read.text(path).first().value
     assert '"location":' in line and "\\\\u06" not in line
+
+
+def test_new_listings_never_share_an_id(spark):
+    from pyspark.sql import functions as F
+
+    new = spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "external_id string")
+    taken = spark.createDataFrame([(0,), (11,)], "id long")
+
+    def same(external_id, attempt):  # every listing hashes to one number per attempt
+        return F.length(external_id) * 0 + F.lit(10 * attempt + min(attempt, 1)).cast("long")
+
+    ids = {r.external_id: r.id for r in normalize.assign_ids(new, taken, same).collect()}
+    assert ids == {"a": 21, "b": 31, "c": 41, "d": 51}
+
+
+def test_a_new_listing_gets_its_type_from_the_store_classifier(spark, root):
+    from kavosh.plans import listings
+
+    store = listings.upsert_listings(spark, root)
+    stored = {r.external_id for r in listings._stored(spark, root).select("external_id").collect()}
+    new = [r for r in store.collect() if r.external_id not in stored]
+    assert new and all(r.type == "vila" for r in new if "ویلا" in (r.title or ""))
+    assert any(r.type for r in new)

@@ -68,12 +68,11 @@ def test_jsonld_first_truthy_product_price():
 def test_page_udf_and_quarantine_partition_the_input(spark, odd_root):
     from kavosh.sources.tables import read_table
     html = read_table(spark, odd_root, "html_pages")
-    payloads = read_table(spark, odd_root, "detail_payloads")
-    q = quarantine_pages(html, payloads)
-    total = html.count()
-    assert q.count() <= total
-    assert set(r.reason for r in q.collect()) <= {"fetch_failed", "no_title"}
+    q = quarantine_pages(html)
     kept = pages.page_fields(html)
+    accepted = kept.where("title <> 'N/A' and length(token) > 0")
+    assert q.count() + accepted.count() == html.count()
+    assert q.where("reason = 'no_title'").count() == kept.where("title = 'N/A' and length(token) > 0").count()
     assert kept.where("image_urls is null").count() == 0
     assert kept.count() == html.where("success and html is not null and length(html) > 0").count()
 

@@ -21,74 +21,99 @@ def split_into_files(df, folder, column, parts):
                 os.rename(f"{folder}/part{i:03d}/{name}", f"{folder}/f{i:03d}.parquet")
 
 
+def written(spark, out):
+    """All rows that a stream's batches wrote."""
+    return spark.read.parquet(out)
+
+
 def test_stream_dedup_equals_batch_with_late_pages_and_restart(spark, odd_root, tmp_path):
     pages = read_table(spark, odd_root, "feed_pages")
     src = str(tmp_path / "src")
     split_into_files(pages, src, "fetched_at", 4)
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    first = jobs.stream_dedup(spark, src, out, ck, glob="*.parquet", files_per_batch=1)
+    first = jobs.stream_dedup(spark, f"{src}/*.parquet", out, ck, files_per_batch=1)
     batch = first_sightings(explode_posts(pages)).select("token", "run_id", "page_num", "pos", "sort_date")
     assert sorted(first.collect()) == sorted(batch.collect())
-    again = jobs.stream_dedup(spark, src, out, ck, glob="*.parquet", files_per_batch=1)
+    again = jobs.stream_dedup(spark, f"{src}/*.parquet", out, ck, files_per_batch=1)
     assert sorted(again.collect()) == sorted(first.collect())
 
 
+def test_stream_dedup_writes_a_token_again_only_for_an_earlier_post(spark, odd_root, tmp_path):
+    pages = read_table(spark, odd_root, "feed_pages")
+    table = tmp_path / "feed_pages.parquet"  # a table stored as a folder
+    table.mkdir()
+    split_into_files(pages, str(tmp_path / "src"), "fetched_at", 3)
+    for i, name in enumerate(("f003", "f002", "f001", "f003")):  # earliest posts first, one file delivered twice
+        (table / f"part-{i}.parquet").write_bytes((tmp_path / "src" / f"{name}.parquet").read_bytes())
+        os.utime(table / f"part-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    out = str(tmp_path / "out")
+    got = jobs.stream_dedup(spark, f"{tmp_path}/feed_pages*.parquet", out, str(tmp_path / "ck"), files_per_batch=1)
+    assert written(spark, out).count() == got.count() == explode_posts(pages).select("token").distinct().count()
+
+
 def test_stream_latest_payloads_equals_batch(spark, odd_root, tmp_path):
     payloads = read_table(spark, odd_root, "detail_payloads")
     src = str(tmp_path / "src")
     split_into_files(payloads, src, "fetched_at", 3)
-    got = jobs.stream_latest_payloads(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"),
-                                      glob="*.parquet", files_per_batch=1)
+    got = jobs.stream_latest_payloads(spark, f"{src}/*.parquet", str(tmp_path / "out"), str(tmp_path / "ck"),
+                                      files_per_batch=1)
     want = latest_fetch_per_token(payloads)
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_stream_ingest_writes_deltas_and_ends_where_batch_ingest_does(spark, root, tmp_path):
-    from kavosh.operators.feed import unseen_tokens
+def test_stream_ingest_takes_late_pages_and_ends_where_batch_ingest_does(spark, root, tmp_path):
     from kavosh.plans import ingest
 
     names = ["feed_pages", "seen_tokens", "html_pages", "detail_payloads", "image_blobs",
              "stored_listings", "image_rows"]
     t = {n: read_table(spark, root, n) for n in names}
-    src = str(tmp_path / "src")
-    split_into_files(t["feed_pages"], src, "fetched_at", 3)
-    base = str(tmp_path / "run")
-    reports = ingest.run_stream_ingest(spark, src, t, base, glob="*.parquet", files_per_batch=1)
-
-    whole = ingest.ingest(spark, t["feed_pages"], t["seen_tokens"], t["html_pages"], t["detail_payloads"],
-                          t["image_blobs"], t["stored_listings"], t["image_rows"], str(tmp_path / "batch"))
-
-    # Every token the feed shows for the first time is ingested by exactly one
-    # batch, with the same outcome as in one batch ingest.
-    tokens = [r.token for r in reports.select("token").collect()]
-    assert len(tokens) == len(set(tokens))
+    land, base = str(tmp_path / "landed"), str(tmp_path / "run")
+    late = F.pmod(F.xxhash64("token"), F.lit(3))
+    for name in names:
+        early = t[name]
+        if name == "html_pages":
+            early = early.where(late == 0)
+        elif name == "detail_payloads":
+            early = early.where(late != 1)
+        early.coalesce(2).write.parquet(f"{land}/{name}.parquet")
+    first = ingest.run_stream_ingest(spark, land, base, files_per_batch=1)
+    before = first.count()
+
+    # Most pages and some payloads land after the feed; the stream is restarted.
+    t["html_pages"].where(late != 0).coalesce(1).write.mode("append").parquet(f"{land}/html_pages.parquet")
+    t["detail_payloads"].where(late == 1).coalesce(1).write.mode("append").parquet(f"{land}/detail_payloads.parquet")
+    reports = ingest.run_stream_ingest(spark, land, base, files_per_batch=1)
+    whole = ingest.ingest(*[t[n] for n in ("feed_pages", "seen_tokens", "html_pages", "detail_payloads", "image_blobs",
+                                           "stored_listings", "image_rows")], str(tmp_path / "batch"))
+    assert before < reports.count()
     assert sorted(reports.collect()) == sorted(whole["report"].collect())
-    assert {r.token for r in whole["new_tokens"].collect()} == {
-        r.token for r in unseen_tokens(t["feed_pages"], t["seen_tokens"]).collect()}
 
-    # The state merged from the batches' deltas is what one batch ingest leaves
+    # The state merged from the deltas is what one batch ingest leaves
     # (creation and update times aside: each micro-batch stamps its own).
-    views = ingest.delta_views(spark, f"{base}/deltas", 3, t["seen_tokens"], t["stored_listings"],
-                               t["image_rows"])
+    views = ingest.delta_views(spark, f"{base}/deltas", 99, t["seen_tokens"], t["stored_listings"], t["image_rows"])
 
     def rows(df, drop):
-        return sorted(df.drop(*drop).collect())
+        return sorted(df.drop(*drop).collect(), key=str)
 
     assert rows(views["store"], ["created_at", "updated_at"]) == rows(whole["store"], ["created_at", "updated_at"])
     assert rows(views["seen"], ["seen_at"]) == rows(whole["seen_tokens"], ["seen_at"])
     assert rows(views["image_rows"], ["created_at"]) == rows(whole["image_rows"], ["created_at"])
 
     # Restarting from the checkpoint takes no file twice: nothing changes.
-    again = ingest.run_stream_ingest(spark, src, t, base, glob="*.parquet", files_per_batch=1)
+    again = ingest.run_stream_ingest(spark, land, base, files_per_batch=1)
     assert sorted(again.collect()) == sorted(reports.collect())
 
 
-def test_stream_dedup_with_a_watermark_writes_each_token_once(spark, odd_root, tmp_path):
-    pages = read_table(spark, odd_root, "feed_pages")
-    src = str(tmp_path / "src")
-    split_into_files(pages, src, "fetched_at", 3)
-    got = jobs.stream_dedup(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"), glob="*.parquet",
-                            files_per_batch=1, watermark="3650 days")
-    tokens = [r.token for r in got.collect()]
-    assert len(tokens) == len(set(tokens))
-    assert set(tokens) == {r.token for r in explode_posts(pages).select("token").distinct().collect()}
+def test_batch_ingest_takes_up_waiting_tokens(spark, root, tmp_path):
+    from kavosh.plans import ingest
+
+    t = {n: read_table(spark, root, n) for n in ("feed_pages", "seen_tokens", "html_pages", "detail_payloads")}
+    first = ingest.extract_new(t["feed_pages"], t["seen_tokens"], t["html_pages"].limit(0), t["detail_payloads"],
+                               str(tmp_path / "first"))
+    assert first["extracted"].count() == 0 and first["waiting"].count() == first["new_tokens"].count() > 0
+    second = ingest.extract_new(t["feed_pages"], first["seen_tokens"], t["html_pages"], t["detail_payloads"],
+                                str(tmp_path / "second"), waiting=first["waiting"])
+    once = ingest.extract_new(t["feed_pages"], t["seen_tokens"], t["html_pages"], t["detail_payloads"], str(tmp_path / "once"))
+    assert second["new_tokens"].count() == 0
+    assert sorted(r.external_id for r in second["extracted"].collect()) == sorted(
+        r.external_id for r in once["extracted"].collect())
