@@ -95,12 +95,12 @@ def update_seen_tokens(pages: DataFrame, seen: DataFrame, as_of) -> DataFrame:
 def page_cursors(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Replay each run's paging: the cursor handed on after each page and the stop.
 
-    Repeated rows of a page use the earliest fetch.  The cursor after a page
-    is the sort_date of its last POST_ROW, or of its last widget when it has
-    no post; a missing value keeps the previous cursor.  A run stops after a
-    bad page, a page whose chosen element has no sort_date, a gap in page
-    numbers, or ``max_pages``.  Windows are per run over at most
-    ``max_pages`` rows.
+    Repeated rows of a page use the earliest fetch.  A page with posts sets the
+    cursor to its last post's sort_date, or to null if that is missing.  A page
+    without posts sets it to its last widget's sort_date, and keeps the earlier
+    cursor if that is missing; so does a bad page.  A run stops after a bad
+    page, without a cursor, at a gap in page numbers, or after ``max_pages``.
+    Windows are per run over at most ``max_pages`` rows.
     """
     first = (pages.where(F.col("page_num").between(1, max_pages))
                   .groupBy("run_id", "page_num")
@@ -109,20 +109,18 @@ def page_cursors(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     df = decode_feed(first)
     bad = F.col("status") != "ok"
     posts = F.filter("widgets", lambda w: F.coalesce(w["widget_type"] == "POST_ROW", F.lit(False)))
-    chosen = F.when(F.size(posts) > 0, F.try_element_at(posts, F.lit(-1))).otherwise(
-        F.try_element_at("widgets", F.lit(-1)))
-    sd = chosen["action_log"]["server_side_info"]["info"]["sort_date"]
-    has_sd = sd.isNotNull() & (F.length(sd) > 0)
-    df = df.select(
-        "run_id", "page_num",
-        F.when(~bad & has_sd, sd).alias("_val"),
-        (bad | (chosen.isNotNull() & ~has_sd) | (F.col("page_num") >= max_pages)).alias("_ends"))
+    last = F.coalesce(F.try_element_at(posts, F.lit(-1)), F.try_element_at("widgets", F.lit(-1)))
+    date = last["action_log"]["server_side_info"]["info"]["sort_date"]
+    date = F.when(F.length(date) > 0, date)
+    sets = ~bad & ((F.size(posts) > 0) | date.isNotNull())
     w = Window.partitionBy("run_id").orderBy("page_num")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = (df.withColumn("_contig", F.col("page_num") == F.row_number().over(w))
+    df = (df.select("run_id", "page_num", bad.alias("_bad"), F.when(sets, F.struct(date.alias("date"))).alias("_set"))
+            .withColumn("cursor", F.last("_set", ignorenulls=True).over(upto)["date"])
+            .withColumn("_ends", F.col("_bad") | F.col("cursor").isNull() | (F.col("page_num") >= max_pages))
+            .withColumn("_contig", F.col("page_num") == F.row_number().over(w))
             .withColumn("_stopped", F.coalesce(F.max("_ends").over(before), F.lit(False)))
-            .withColumn("cursor", F.last("_val", ignorenulls=True).over(upto))
             .withColumn("_next", F.lead("page_num").over(w)))
     visited = df.where(F.col("_contig") & ~F.col("_stopped"))
     stop = F.col("_ends") | F.col("_next").isNull() | (F.col("_next") != F.col("page_num") + 1)

@@ -176,3 +176,12 @@ def refresh_suggestions(suggestions: DataFrame, changed_docs: DataFrame, as_of)
     keys = changed_docs.select(F.col("external_id").alias("source_id"))
     fresh = suggest.build_suggestions(changed_docs, as_of)
     return suggestions.join(keys, "source_id", "left_anti").unionByName(fresh)
+
+
+def remove_documents(docs: DataFrame, post: DataFrame, suggestions: DataFrame, gone: DataFrame) -> dict:
+    """The search tables without the documents whose external_id is in ``gone``."""
+    removed = post.join(gone, "external_id", "left_semi")
+    return {"docs": docs.join(gone, "external_id", "left_anti"),
+            "postings": post.join(gone, "external_id", "left_anti"),
+            "suggestions": suggestions.join(gone.withColumnRenamed("external_id", "source_id"), "source_id", "left_anti"),
+            "stats": refresh_statistics(search.corpus_stats(post), removed, removed.limit(0))}

@@ -99,7 +99,7 @@ posts AS (
     AND coalesce(json_extract_string(w, '$.data.action.payload.token'), '') <> '')"""
 
 # Each run's paging replayed: the cursor after every visited page and where
-# the run stops (bad page, missing sort_date, a gap in page numbers, page 5).
+# the run stops (bad page, no cursor, a gap in page numbers, page 5).
 PAGE_CURSORS_SQL = f"""
 WITH firsts AS (
   SELECT run_id, page_num, body FROM (
@@ -112,22 +112,24 @@ checked AS (
 elems AS (
   SELECT c.run_id, c.page_num, CAST(w.key AS INTEGER) AS i,
          coalesce(json_extract_string(w.value, '$.widget_type') = 'POST_ROW', false) AS is_post,
-         json_extract_string(w.value, '$.action_log.server_side_info.info.sort_date') AS sd
+         nullif(json_extract_string(w.value, '$.action_log.server_side_info.info.sort_date'), '') AS sd
   FROM checked c, json_each(c.ok_body, '$.list_widgets') AS w),
 lasts AS (SELECT run_id, page_num, coalesce(max(i) FILTER (WHERE is_post), max(i)) AS li
           FROM elems GROUP BY run_id, page_num),
-chosen AS (SELECT e.run_id, e.page_num, e.sd FROM elems e JOIN lasts l USING (run_id, page_num) WHERE e.i = l.li),
+chosen AS (SELECT e.run_id, e.page_num, e.sd, e.is_post FROM elems e JOIN lasts l USING (run_id, page_num) WHERE e.i = l.li),
 marked AS (
-  SELECT k.run_id, k.page_num,
-         CASE WHEN k.status = 'ok' AND coalesce(c.sd, '') <> '' THEN c.sd END AS val,
-         k.status <> 'ok' OR (c.run_id IS NOT NULL AND coalesce(c.sd, '') = '') OR k.page_num >= 5 AS ends
+  SELECT k.run_id, k.page_num, k.status <> 'ok' AS bad,
+         CASE WHEN c.is_post OR c.sd IS NOT NULL THEN coalesce(c.sd, '') END AS sets
   FROM checked k LEFT JOIN chosen c USING (run_id, page_num)),
+moved AS (
+  SELECT *, nullif(last_value(sets IGNORE NULLS) OVER (PARTITION BY run_id ORDER BY page_num
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), '') AS cursor FROM marked),
+ended AS (SELECT *, bad OR cursor IS NULL OR page_num >= 5 AS ends FROM moved),
 walked AS (
   SELECT *, page_num = row_number() OVER w AS contiguous,
          coalesce(bool_or(ends) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS stopped,
-         last_value(val IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cursor,
          lead(page_num) OVER w AS next_page
-  FROM marked WINDOW w AS (PARTITION BY run_id ORDER BY page_num))
+  FROM ended WINDOW w AS (PARTITION BY run_id ORDER BY page_num))
 SELECT run_id, page_num, cursor, ends OR next_page IS NULL OR next_page <> page_num + 1 AS stop
 FROM walked WHERE contiguous AND NOT stopped
 """

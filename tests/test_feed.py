@@ -61,7 +61,7 @@ def test_update_seen_tokens_is_idempotent(spark):
 def test_page_cursors(spark):
     rows = [
         # run a: page 1 ends on a post with cursor c, page 2 has no widgets,
-        # page 3 ends on a widget without sort_date, page 4 is never visited.
+        # page 3 ends on a post without sort_date, page 4 is never visited.
         ("a", 1, page(post("t1", "c0"), post("t2", "c")), T0),
         ("a", 2, page(), T0),
         ("a", 3, page(post("t3", "d"), post("t4")), T0),
@@ -76,16 +76,22 @@ def test_page_cursors(spark):
         *[("d", n, page(post(f"d{n}", f"k{n}")), T0) for n in range(1, 7)],
         # run e: a page of non-post widgets uses the last widget's sort_date.
         ("e", 1, page(post("z", "p1", kind="BANNER"), post("z2", "p2", kind="FILTER")), T0),
+        # ... and keeps the cursor if that has none.
+        ("e", 2, page(post("z", "p3", kind="BANNER"), post("z2", kind="FILTER")), T0),
+        ("e", 3, page(post("y", "p4")), T0),
+        # run f: no cursor after page 1.
+        ("f", 1, page(), T0), ("f", 2, page(post("x", "q")), T0),
     ]
     got = {(r.run_id, r.page_num): (r.cursor, r.stop)
            for r in feed.page_cursors(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {
-        ("a", 1): ("c", False), ("a", 2): ("c", False), ("a", 3): ("c", True),
+        ("a", 1): ("c", False), ("a", 2): ("c", False), ("a", 3): (None, True),
         ("b", 1): ("x", True),
         ("c", 1): ("early", False), ("c", 2): ("early", True),
         ("d", 1): ("k1", False), ("d", 2): ("k2", False), ("d", 3): ("k3", False),
         ("d", 4): ("k4", False), ("d", 5): ("k5", True),
-        ("e", 1): ("p2", True),
+        ("e", 1): ("p2", False), ("e", 2): ("p2", False), ("e", 3): ("p4", True),
+        ("f", 1): (None, True),
     }
 
 
