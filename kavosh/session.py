@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -47,9 +49,28 @@ def build_session(master: str | None = None, app_name: str = "kavosh",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, wherever they start.
+
+    Jobs with Python stages need it on every worker.  A cluster that has the
+    package installed can do without.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_kavosh_shipped", False):
+        return
+    top = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="kavosh-")) / "kavosh.zip"
+    with zipfile.ZipFile(archive, "w") as package:
+        for path in sorted(top.rglob("*.py")):
+            package.write(path, path.relative_to(top.parent))
+    sc.addPyFile(str(archive))
+    sc._kavosh_shipped = True
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints, state and snapshots.
 

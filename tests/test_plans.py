@@ -64,3 +64,23 @@ def test_results_do_not_depend_on_partitioning(spark, odd_root, parts):
     moved = run(pages.repartition(parts, F.rand(7)), seen.repartition(parts),
                 pays.repartition(parts, F.rand(11)))
     assert moved == base
+
+
+def test_workers_can_import_the_package_from_any_folder(tmp_path):
+    import os
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    top = Path(__file__).resolve().parents[1]
+    code = f"""
+import sys
+sys.path.insert(0, {str(top)!r})
+from kavosh.session import build_session
+from kavosh.operators.pages import page_titles
+spark = build_session("local[1]", extra={{"spark.checkpoint.dir": {str(tmp_path)!r}}})
+rows = spark.createDataFrame([("t", True, "<h1>x</h1>", None)], "token string, success boolean, html string, fetched_at timestamp")
+assert page_titles(rows).first().title == "x"
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, check=True, timeout=300)
