@@ -151,7 +151,7 @@ def refresh_search_index(spark: SparkSession, root: str) -> DataFrame:
     """
     stored = read_table(spark, root, "stored_listings")
     docs = store.search_documents(stored)
-    post = search.postings(docs)
+    post = stage(search.postings(docs), "postings")
     pages = read_table(spark, root, "html_pages")
     listings = stage(normalize.canonical_listings(
         records.extract_records(pages, read_table(spark, root, "detail_payloads"))), "refresh-listings")

@@ -373,12 +373,17 @@ def prefix_postings(spark: SparkSession, root: str) -> DataFrame:
     return search.prefix_postings(_docs(spark, root))
 
 
+def _postings(docs: DataFrame) -> DataFrame:
+    """The postings of all documents, analysed and written once for all that reads them."""
+    return stage(search.postings(docs), "postings")
+
+
 def corpus_stats(spark: SparkSession, root: str) -> DataFrame:
-    return search.corpus_stats(search.postings(_docs(spark, root)))
+    return search.corpus_stats(_postings(_docs(spark, root)))
 
 
 def score_documents(spark: SparkSession, root: str) -> DataFrame:
-    post = search.postings(_docs(spark, root))
+    post = _postings(_docs(spark, root))
     return search.score_documents(read_table(spark, root, "search_queries"), post, search.corpus_stats(post))
 
 
@@ -388,7 +393,7 @@ def filter_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def search_listings(spark: SparkSession, root: str) -> DataFrame:
     docs = _docs(spark, root)
-    post = search.postings(docs)
+    post = _postings(docs)
     return search.search_listings(read_table(spark, root, "search_queries"), docs, post,
                                   search.corpus_stats(post))
 
