@@ -185,3 +185,32 @@ def remove_documents(docs: DataFrame, post: DataFrame, suggestions: DataFrame, g
             "postings": post.join(gone, "external_id", "left_anti"),
             "suggestions": suggestions.join(gone.withColumnRenamed("external_id", "source_id"), "source_id", "left_anti"),
             "stats": refresh_statistics(search.corpus_stats(post), removed, removed.limit(0))}
+
+
+def index_batch(docs: DataFrame, as_of, path: str, batch_id: int = 0) -> dict:
+    """Add a batch of new or changed documents to the search index under ``path``.
+
+    Documents, postings and suggestions each get a folder for the batch, which
+    a repeated run writes again.  Earlier batches are left alone.
+    """
+    spark = docs.sparkSession
+    docs.write.mode("overwrite").parquet(f"{path}/docs/batch_id={batch_id}")
+    docs = spark.read.parquet(f"{path}/docs/batch_id={batch_id}")
+    tables = {"postings": search.postings(docs), "suggestions": suggest.build_suggestions(docs, as_of)}
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(f"{path}/{name}/batch_id={batch_id}")
+    return {"docs": docs} | {name: spark.read.parquet(f"{path}/{name}/batch_id={batch_id}") for name in tables}
+
+
+def read_index(spark, path: str) -> dict:
+    """The search index under ``path``: docs, postings, suggestions and stats.
+
+    Of a document that came in several batches, only the last counts.
+    """
+    tables = {name: spark.read.parquet(f"{path}/{name}") for name in ("docs", "postings", "suggestions")}
+    last = tables["docs"].groupBy("external_id").agg(F.max("batch_id").alias("batch_id"))
+    kept = {"docs": tables["docs"].join(last, ["external_id", "batch_id"], "left_semi").drop("batch_id"),
+            "postings": tables["postings"].join(last, ["external_id", "batch_id"], "left_semi").drop("batch_id"),
+            "suggestions": tables["suggestions"].join(last.withColumnRenamed("external_id", "source_id"),
+                                                      ["source_id", "batch_id"], "left_semi").drop("batch_id")}
+    return kept | {"stats": search.corpus_stats(kept["postings"])}

@@ -24,13 +24,15 @@ LISTING_COLUMNS = [
     "investment_score", "market_trend", "neighborhood_fit_score", "rent_to_price_ratio",
     "highlight_flags", "similar_properties"]
 
-# Columns of a store row in the store's argument order; starred ones are JSON.
+# Columns of a store row in the store's argument order.
 EXPORT_COLUMNS = [
-    "external_id", "title", "description", "price", "location*", "attributes*", "image_urls*",
+    "external_id", "title", "description", "price", "location", "attributes", "image_urls",
     "investment_score", "market_trend", "neighborhood_fit_score", "rent_to_price_ratio",
-    "highlight_flags*", "similar_properties*", "price_per_meter", "has_parking", "has_storage",
+    "highlight_flags", "similar_properties", "price_per_meter", "has_parking", "has_storage",
     "has_balcony", "bedrooms", "bathroom_type", "heating_system", "cooling_system",
     "floor_material", "hot_water_system", "area", "year_built"]
+# Those of them that are stored as JSON text.
+JSON_COLUMNS = {"location", "attributes", "image_urls", "highlight_flags", "similar_properties"}
 
 # Core attributes appended when missing, in this order: (title, field).
 CORE_ATTRIBUTES = [(V.AREA, "area"), (V.LAND_AREA, "land_area"), (V.TYPE, "property_type"),
@@ -184,15 +186,13 @@ def export_rows(listings: DataFrame) -> DataFrame:
     A falsy location (null or empty) becomes null.
     """
     cols = []
-    for c in EXPORT_COLUMNS:
-        if c.endswith("*"):
-            name = c[:-1]
-            if name == "location":
-                cols.append(F.when(F.length(F.col(name)) > 0, F.col(name)).alias(name))
-            else:
-                cols.append(F.to_json(F.col(name), {"ignoreNullFields": "false"}).alias(name))
+    for name in EXPORT_COLUMNS:
+        if name == "location":
+            cols.append(F.when(F.length(name) > 0, F.col(name)).alias(name))
+        elif name in JSON_COLUMNS:
+            cols.append(F.to_json(name, {"ignoreNullFields": "false"}).alias(name))
         else:
-            cols.append(F.col(c))
+            cols.append(F.col(name))
     return listings.select(*cols)
 
 

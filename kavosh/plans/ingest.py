@@ -54,26 +54,31 @@ def _extract(tokens: DataFrame, html_pages: DataFrame, payloads: DataFrame, out:
 
 
 def ingest(feed_pages: DataFrame, seen: DataFrame, html_pages: DataFrame, payloads: DataFrame, blobs: DataFrame,
-           stored: DataFrame, image_rows: DataFrame, out: str, as_of=None, waiting: DataFrame | None = None) -> dict:
+           stored: DataFrame, image_rows: DataFrame, out: str, as_of=None, waiting: DataFrame | None = None,
+           search_index: str | None = None, batch_id: int = 0) -> dict:
     """Run the whole ingest for one batch of landed responses into ``out``.
 
     The seen set, the store and the image rows are written as new whole
-    snapshots under ``out``.  See ``extract_new`` for ``waiting``.
+    snapshots under ``out``.  See ``extract_new`` for ``waiting`` and ``load``
+    for the search index.
     """
     stamp = as_of if as_of is not None else newest(feed_pages, "fetched_at")
     ext = extract_new(feed_pages, seen, html_pages, payloads, out, waiting)
-    return ext | load(ext["extracted"], html_pages, blobs, stored, image_rows, out, stamp)
+    return ext | load(ext["extracted"], html_pages, blobs, stored, image_rows, out, stamp,
+                      search_index=search_index, batch_id=batch_id)
 
 
 def load(recs: DataFrame, html_pages: DataFrame, blobs: DataFrame, stored, image_rows: DataFrame, out: str, stamp,
-         deltas: dict | None = None, taken: DataFrame | None = None) -> dict:
+         deltas: dict | None = None, taken: DataFrame | None = None, search_index: str | None = None,
+         batch_id: int = 0) -> dict:
     """Bring extracted records into the store, the image tables and the search tables.
 
     With ``deltas`` (paths for 'store' and 'image_rows'), only the rows this
     batch adds or replaces are written there, so a long-running stream never
     rewrites the store.  ``stored`` is then a function giving the store rows of
     some keys, and ``taken`` holds all ids in use.  Either way the store is
-    only looked up for the batch's tokens.
+    only looked up for the batch's tokens.  The documents become batch
+    ``batch_id`` of the index in ``search_index``, by default a new one.
     """
     keys = recs.select("external_id")
     _save(quarantine_pages(html_pages.join(keys.withColumnRenamed("external_id", "token"), "token", "left_semi")),
@@ -96,22 +101,21 @@ def load(recs: DataFrame, html_pages: DataFrame, blobs: DataFrame, stored, image
         new_rows = _save(images.new_image_rows(image_rows, mirrored, stamp), deltas["image_rows"])
     else:
         new_rows = _save(images.insert_image_rows(image_rows, mirrored, stamp), f"{out}/image_rows")
-    docs = store.search_documents(upserted)
-    published = idx.publish_search_tables(docs, suggest.build_suggestions(docs, stamp), f"{out}/search")
+    indexed = idx.index_batch(store.search_documents(upserted), stamp, search_index or f"{out}/search", batch_id)
     report = (recs.select(F.col("external_id").alias("token"), "title")
                   .join(listings.select("external_id", F.lit(True).alias("normalised"))
                         .withColumnRenamed("external_id", "token"), "token", "left")
                   .join(batch_store.select(F.col("external_id").alias("token"), F.col("id").alias("store_id")),
                         "token", "left")
                   .join(mirrored.groupBy("token").agg(F.count(F.lit(1)).alias("images")), "token", "left")
-                  .join(published["suggestions"].groupBy(F.col("source_id").alias("token"))
+                  .join(indexed["suggestions"].groupBy(F.col("source_id").alias("token"))
                         .agg(F.count(F.lit(1)).alias("suggestions")), "token", "left")
                   .select("token", "title", F.coalesce("normalised", F.lit(False)).alias("normalised"),
                           "store_id", F.coalesce("images", F.lit(0)).cast("long").alias("images"),
                           F.coalesce("suggestions", F.lit(0)).cast("long").alias("suggestions")))
     report = _save(report, deltas["report"] if deltas else f"{out}/report")
     return {"report": report, "store": new_store, "upserted": upserted, "image_rows": new_rows,
-            "listings": listings, "docs": published["docs"], "suggestions": published["suggestions"]}
+            "listings": listings, "docs": indexed["docs"], "suggestions": indexed["suggestions"]}
 
 
 def _tables(spark, root):
@@ -220,7 +224,7 @@ def run_stream_ingest(spark: SparkSession, root: str, base: str, files_per_batch
         tokens = added.select("token").union(arrived.join(views["streamed"], "token", "left_semi")).distinct()
         recs = _extract(tokens, t["html_pages"], t["detail_payloads"], out)
         load(recs, t["html_pages"], t["image_blobs"], views["store_for"], views["image_rows"], out, stamp,
-             deltas=paths, taken=views["ids"])
+             deltas=paths, taken=views["ids"], search_index=f"{base}/search", batch_id=batch_id)
 
     q = (landed_events(spark, root, files_per_batch).writeStream.option("checkpointLocation", f"{base}/checkpoint")
          .foreachBatch(run_batch).trigger(availableNow=True).start())

@@ -62,6 +62,7 @@ def test_stream_latest_payloads_equals_batch(spark, odd_root, tmp_path):
 
 
 def test_stream_ingest_takes_late_pages_and_ends_where_batch_ingest_does(spark, root, tmp_path):
+    from kavosh.operators import index, search, store, suggest
     from kavosh.plans import ingest
 
     names = ["feed_pages", "seen_tokens", "html_pages", "detail_payloads", "image_blobs",
@@ -99,6 +100,18 @@ def test_stream_ingest_takes_late_pages_and_ends_where_batch_ingest_does(spark,
     assert rows(views["seen"], ["seen_at"]) == rows(whole["seen_tokens"], ["seen_at"])
     assert rows(views["image_rows"], ["created_at"]) == rows(whole["image_rows"], ["created_at"])
 
+    # Searching the index that all batches share equals searching a rebuilt one.
+    ingested = views["store"].join(reports.where("normalised").select(
+        F.col("token").alias("external_id")), "external_id", "left_semi")
+    docs = store.search_documents(ingested)
+    post = search.postings(docs)
+    queries = read_table(spark, root, "search_queries")
+    shared = index.read_index(spark, f"{base}/search")
+    found = search.search_listings(queries, shared["docs"], shared["postings"], shared["stats"])
+    assert sorted(found.collect()) == sorted(
+        search.search_listings(queries, docs, post, search.corpus_stats(post)).collect())
+    assert shared["suggestions"].count() == suggest.build_suggestions(docs, None).count()
+
     # Restarting from the checkpoint takes no file twice: nothing changes.
     again = ingest.run_stream_ingest(spark, land, base, files_per_batch=1)
     assert sorted(again.collect()) == sorted(reports.collect())
