@@ -10,7 +10,9 @@ from kavosh.session import stage
 
 def _toward_least(edges: DataFrame) -> DataFrame:
     """Each edge (u, v) with ``least``, the smallest of u and its neighbours."""
-    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    # Written first, so that the join knows its size, and can split a node that
+    # has very many neighbours.
+    least = stage(edges.groupBy("u").agg(F.min("v").alias("m")), "least-neighbours")
     return edges.join(least, "u").select("u", "v", F.least("u", "m").alias("least"))
 
 

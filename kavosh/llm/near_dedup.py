@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kavosh.llm.bloom import possible_matches, without
 from kavosh.llm.components import connected_components
 from kavosh.llm.word_hashes import BASE, U64, hash_runs, hash_words, mix
 from kavosh.session import stage
@@ -141,7 +142,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                                              .otherwise(F.array_remove(other, F.col("block")))))
               .select(F.col("node").alias("doc_id"), "component", F.least("block", "other").alias("low"),
                       F.greatest("block", "other").alias("high")))
-    links = (texts.join(placed, "doc_id").groupBy("component", "low", "high")
+    # Texts outside all families stay where they are.
+    members = families.select(F.col("node").alias("doc_id"))
+    links = (possible_matches(texts, members, "doc_id").join(placed, "doc_id").groupBy("component", "low", "high")
              .applyInPandas(_compare, "a long, b long"))
     groups = stage(connected_components(links), "groups")
 
@@ -154,5 +157,5 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def keep_first(docs: DataFrame) -> DataFrame:
     """``docs`` with only the first document of each group of near-duplicates."""
-    extra = near_duplicates(docs).filter("component_id <> doc_id").select(F.col("doc_id").alias("_extra"))
-    return docs.join(extra, F.col("doc_id") == F.col("_extra"), "left_anti")
+    extra = stage(near_duplicates(docs).filter("component_id <> doc_id").select("doc_id"), "extra-copies")
+    return without(docs, extra, "doc_id")

@@ -5,7 +5,7 @@ path that ends in ``/`` covers everything below it; any other covers that one
 path.  The longest covering entry decides.
 
 Every entry that could cover a URL is first looked up in a blocked Bloom filter
-of the list: one 64-bit block per probe.  Only possible hits go on to an exact
+of the list (see ``bloom``).  Only possible hits go on to an exact
 hash join with the list, which removes false positives.  A null or
 malformed URL has an empty host and path and is covered by no entry.  Only
 DataFrame functions are used.
@@ -16,13 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kavosh.llm.bloom import possible_matches
 from kavosh.llm.columns import bind, lower_ascii
 from kavosh.session import stage
 
-# The filter has about four entries for each 64-bit block, and never more than
-# this many blocks (16 MB with their numbers), so it can be broadcast.  A longer list only lets more false positives reach
-# the join.
-MAX_BLOCKS = 1 << 20
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -34,27 +31,6 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, PARTS, 2), F.lit(""))
 
 
-def _block(key: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
-
-
-def _bits(key: Column) -> Column:
-    """Four of the 64 bits of a block, as a mask."""
-    def mask(h: Column) -> Column:
-        out = F.lit(0).cast("long")
-        for i in range(4):
-            bit = F.shiftright(h, 6 * i).bitwiseAND(F.lit(63)).cast("int")
-            out = out.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-        return out
-    return bind(F.xxhash64(key, F.lit(1)), mask)
-
-
-def bloom_filter(listed: DataFrame, blocks: int) -> DataFrame:
-    """The filter's filled blocks (block, bits) for keys in column ``rule``."""
-    return (listed.groupBy(_block(F.col("rule"), blocks).alias("block"))
-            .agg(F.bit_or(_bits(F.col("rule"))).alias("bits")))
-
-
 def _candidates(host: Column, path: Column, labels: int, depth: int) -> Column:
     """Every entry that could cover the URL, no longer than the list's longest."""
     parts = F.split(host, r"\.")
@@ -81,19 +57,16 @@ def judge_urls(urls: DataFrame, entries: DataFrame, url: str = "url") -> DataFra
                              F.size(F.split("host", r"\.")).alias("labels"),
                              (F.size(F.split("path", "/")) - 1).alias("depth"))
               .filter(F.col("rule").isNotNull()))
-    n, labels, depth = listed.agg(F.count("rule"), F.max("labels"), F.max("depth")).first()
-    blocks = min(MAX_BLOCKS, max(16, n // 4))
+    labels, depth = listed.agg(F.max("labels"), F.max("depth")).first()
     kept = [c for c in urls.columns if c not in ("host", "path", "rule", "action", "_keys")]
     parsed = urls.select(*[F.col(f"`{c}`") for c in kept],
                          url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     keyed = parsed.withColumn("_keys", _candidates(F.col("host"), F.col("path"), labels or 1, depth or 1))
     # URLs of one host and folder share their candidates and are judged once.
     probes = keyed.select("_keys").distinct().select("_keys", F.explode("_keys").alias("rule"))
-    maybe = (probes.withColumn("block", _block(F.col("rule"), blocks))
-             .join(F.broadcast(bloom_filter(listed, blocks)), "block")
-             .filter(bind(_bits(F.col("rule")), lambda bits: bits.bitwiseAND(F.col("bits")) == bits)))
+    maybe = possible_matches(probes, listed, "rule")
     longest = F.max_by(F.struct("rule", "action"), F.struct(F.length("rule"), "rule", "action"))
-    found = stage(maybe.select("_keys", "rule").join(listed.select("rule", "action"), "rule")
+    found = stage(maybe.join(listed.select("rule", "action"), "rule")
                   .groupBy("_keys").agg(longest.alias("_found")), "url-verdicts")
     return (keyed.join(found, "_keys", "left")
             .select(*[F.col(f"`{c}`") for c in kept], "host", "path", "_found.rule", "_found.action"))
