@@ -187,25 +187,25 @@ def stream_ingest(spark: SparkSession, root: str, files_per_batch: int | None =
     return run_stream_ingest(spark, root, run_dir(spark, "stream_ingest"), files_per_batch)
 
 
-def landed_events(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+def landed_events(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of what lands: feed posts, and the tokens of pages and payloads."""
-    posts = feed.explode_posts(file_stream(spark, f"{root}/feed_pages*.parquet", schemas.FEED_PAGES, files_per_batch))
+    posts = feed.explode_posts(file_stream(spark, f"{folder}/feed_pages*.parquet", schemas.FEED_PAGES, files_per_batch))
     events = posts.withColumn("is_post", F.lit(True))
     for name in ("html_pages", "detail_payloads"):
-        rows = file_stream(spark, f"{root}/{name}*.parquet", schemas.TABLES[name], files_per_batch)
+        rows = file_stream(spark, f"{folder}/{name}*.parquet", schemas.TABLES[name], files_per_batch)
         events = events.unionByName(rows.select("token", "fetched_at", F.lit(False).alias("is_post")),
                                     allowMissingColumns=True)
     return events
 
 
-def run_stream_ingest(spark: SparkSession, root: str, base: str, files_per_batch: int | None = None) -> DataFrame:
+def run_stream_ingest(spark: SparkSession, folder: str, base: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream landed responses through the ingest, one micro-batch at a time.
 
     A token enters the seen set with its first post.  It is ingested once its
     page is there, and again if another page or payload of it lands, in
     whatever order they come; tokens seen before the stream began are left
     alone.  Each micro-batch works against the seen set, store and image rows
-    as left by earlier ones: the tables in ``root`` plus the deltas under
+    as left by earlier ones: the tables in ``folder`` plus the deltas under
     ``base/deltas/<table>/batch_id=N``.  A batch writes only into folders named
     by its id, so one that is replayed after a restart rewrites the same
     folders; the checkpoint records which files each batch took.  Returns the
@@ -213,7 +213,7 @@ def run_stream_ingest(spark: SparkSession, root: str, base: str, files_per_batch
     """
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         out = f"{base}/batches/batch_id={batch_id}"
-        t = _tables(spark, root)  # read anew, as files land all the time
+        t = _tables(spark, folder)  # read anew, as files land all the time
         landed = _save(batch, f"{out}/landed")
         stamp = newest(landed, "fetched_at")
         views = delta_views(spark, f"{base}/deltas", batch_id, t["seen_tokens"], t["stored_listings"], t["image_rows"])
@@ -226,7 +226,7 @@ def run_stream_ingest(spark: SparkSession, root: str, base: str, files_per_batch
         load(recs, t["html_pages"], t["image_blobs"], views["store_for"], views["image_rows"], out, stamp,
              deltas=paths, taken=views["ids"], search_index=f"{base}/search", batch_id=batch_id)
 
-    q = (landed_events(spark, root, files_per_batch).writeStream.option("checkpointLocation", f"{base}/checkpoint")
+    q = (landed_events(spark, folder, files_per_batch).writeStream.option("checkpointLocation", f"{base}/checkpoint")
          .foreachBatch(run_batch).trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:
