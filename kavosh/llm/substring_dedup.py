@@ -12,7 +12,9 @@ that is left can fill a task.
 The other windows meet by content.  The least of a window's word runs is its
 anchor, and neighbouring windows mostly share one.  Windows travel in one row
 per anchor and document, to the shard of their anchor, where equal ones are
-matched.
+matched.  Windows are equal there if their anchor (64 bits), its place and 32 more
+bits agree.  If n documents share an anchor, a window is mistaken for another about
+n times in four billion.
 
 A null or empty text has no words.  Rows without doc_id keep all their words and
 do not count as earlier.
@@ -35,20 +37,19 @@ from kavosh.session import stage
 WINDOW = 50
 RUN = 8                  # words of an anchor
 MAX_PHRASES = 10_000
-SHARD_WORDS = 1_000_000  # expected words in a shard
+SHARD_WORDS = 200_000  # expected words in a shard
 PLACE_BITS = U64(24)
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
-def anchored_windows(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A text's window hashes, and its anchors: hash, word place and first window.
+def find_anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors of a text given as word hashes: hash, word place and first window.
 
     Equal windows have equal anchors at equal places, whatever surrounds them.
     """
-    words = hash_words(data)
-    none = np.zeros(0, np.int64)
     if len(words) < WINDOW:
-        return none.view(U64), none.view(U64), none, none
+        none = np.zeros(0, np.int64)
+        return none.view(U64), none, none
     runs = hash_runs(words, RUN)
     # Least run of each window, found by doubling; ties go to the first place.
     least = (runs >> PLACE_BITS << PLACE_BITS) | np.arange(len(runs), dtype=U64)
@@ -60,7 +61,7 @@ def anchored_windows(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
         least = np.minimum(least[:width - wide], least[wide - width:])
     place = (least & ((U64(1) << PLACE_BITS) - U64(1))).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-    return hash_runs(words, WINDOW), runs[place[first]], place[first], first
+    return runs[place[first]], place[first], first
 
 
 def _common_phrases(docs: DataFrame) -> tuple[dict[tuple[bytes, ...], int], int, np.ndarray, np.ndarray]:
@@ -71,9 +72,10 @@ def _common_phrases(docs: DataFrame) -> tuple[dict[tuple[bytes, ...], int], int,
     """
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.unique(anchored_windows(data)[1]) for data in batch["text"]]
+            found = [np.unique(find_anchors(hash_words(data))[0]) for data in batch["text"]]
             yield pd.DataFrame({"key": np.concatenate([*found, np.zeros(0, U64)]).view(np.int64)})
 
+    # About six bytes a word; only sizes of shards and phrase lists follow from it.
     n_words = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0] // 6
     least = max(20, n_words // MAX_PHRASES)
     counted = docs.mapInPandas(anchors, "key long").groupBy("key").count()
@@ -83,10 +85,17 @@ def _common_phrases(docs: DataFrame) -> tuple[dict[tuple[bytes, ...], int], int,
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, data in zip(batch["doc_id"], batch["text"]):
-                hashes, anchor, _, first = anchored_windows(data)
-                at = np.repeat(np.isin(anchor, common), np.diff(first, append=len(hashes)))
-                yield pd.DataFrame({"key": np.unique(hashes[at]).view(np.int64), "doc_id": doc_id})
+            keys = [np.zeros(0, U64)]
+            for data in batch["text"]:
+                words = hash_words(data)
+                anchor, _, first = find_anchors(words)
+                if (hot := np.isin(anchor, common)).any():
+                    hashes = hash_runs(words, WINDOW)
+                    keys.append(np.unique(hashes[np.repeat(hot, np.diff(first, append=len(hashes)))]))
+                else:
+                    keys.append(keys[0])
+            yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64),
+                                "doc_id": np.repeat(batch["doc_id"], [len(k) for k in keys[1:]])})
 
     hot = (docs.mapInPandas(windows, "key long, doc_id long").groupBy("key")
            .agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")).filter(F.col("n") >= least)).collect()
@@ -95,7 +104,7 @@ def _common_phrases(docs: DataFrame) -> tuple[dict[tuple[bytes, ...], int], int,
     def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for doc_id, data in zip(batch["doc_id"], batch["text"]):
-                hashes, words = anchored_windows(data)[0], data.split()
+                hashes, words = hash_runs(hash_words(data), WINDOW), data.split()
                 at = np.flatnonzero(np.isin(hashes, wanted))
                 yield pd.DataFrame({"key": hashes[at].view(np.int64), "first": doc_id,
                                     "phrase": [b" ".join(words[i:i + WINDOW]) for i in at]})
@@ -131,31 +140,37 @@ def _match(shard: pd.DataFrame) -> pd.DataFrame:
 
 def repeated_spans(docs: DataFrame, n_words: int, common: np.ndarray, known: np.ndarray) -> DataFrame:
     """Spans of repeated words, apart from the very common windows in ``known``."""
-    shards = max(16, n_words // SHARD_WORDS)
+    shards = max(256, n_words // SHARD_WORDS)
+    names = ("goal", "anchor", "place", "first")
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = []
-            for doc_id, text_id, data in zip(batch["doc_id"], batch["text_id"], batch["text"]):
-                hashes, anchor, place, first = anchored_windows(data)
-                if not len(hashes):
+            parts, content, sizes = {name: [np.zeros(0, U64)] for name in names}, [], []
+            for data in batch["text"]:
+                words = hash_words(data)
+                anchor, place, first = find_anchors(words)
+                sizes.append(len(anchor))
+                if not len(anchor):
                     continue
-                ends = np.append(first[1:], len(hashes))
-                goal = mix(anchor)
+                hashes = hash_runs(words, WINDOW)
+                ends, goal = np.append(first[1:], len(hashes)), anchor
                 if len(common) and (hot := np.isin(anchor, common)).any():
                     # At a common anchor every window travels on its own.
                     alone = np.flatnonzero(np.repeat(hot, ends - first) & ~np.isin(hashes, known))
                     owner = np.searchsorted(first, alone, side="right") - 1
-                    goal = np.concatenate([goal[~hot], mix(hashes[alone])])
+                    goal = np.concatenate([goal[~hot], hashes[alone]])
                     anchor, place = (np.concatenate([a[~hot], a[owner]]) for a in (anchor, place))
                     first, ends = np.concatenate([first[~hot], alone]), np.concatenate([ends[~hot], alone + 1])
+                    sizes[-1] = len(anchor)
                 small = (hashes >> U64(32)).astype(np.uint32).tobytes()
-                parts.append(pd.DataFrame({
-                    "shard": (goal % U64(shards)).astype(np.int64), "anchor": anchor.view(np.int64), "doc_id": doc_id,
-                    "text_id": text_id, "place": place, "first": first,
-                    "windows": [small[4 * a:4 * b] for a, b in zip(first, ends)]}))
-            if parts:
-                yield pd.concat(parts)
+                content += [small[a:b] for a, b in zip((4 * first).tolist(), (4 * ends).tolist())]
+                for name, values in zip(names, (goal, anchor, place, first)):
+                    parts[name].append(values.astype(U64))
+            flat = {name: np.concatenate(values) for name, values in parts.items()}
+            yield pd.DataFrame({
+                "shard": (mix(flat["goal"]) % U64(shards)).astype(np.int32), "anchor": flat["anchor"].view(np.int64),
+                "doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes), "text_id": np.repeat(batch["text_id"].to_numpy(), sizes),
+                "place": flat["place"].astype(np.int32), "first": flat["first"].astype(np.int32), "windows": content})
 
     rows = docs.mapInPandas(windows, "shard int, anchor long, doc_id long, text_id long, place int, first int, windows binary")
     return rows.groupBy("shard").applyInPandas(_match, "doc_id long, text_id long, start int, end int")
