@@ -121,7 +121,8 @@ def sample_rows(docs: DataFrame) -> DataFrame:
     known = docs.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
     counts = known.groupBy(F.col("lang").alias("_lang")).agg(F.count(F.lit(1)).alias("_n"))
     share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    return (known.join(counts, F.col("lang") == F.col("_lang"))
+    # One row per language is small enough to send to the texts.
+    return (known.join(F.broadcast(counts), F.col("lang") == F.col("_lang"))
             .filter(share < ROWS_PER_LANGUAGE / F.col("_n")).select("text", "lang").limit(MAX_ROWS))
 
 
