@@ -1,12 +1,18 @@
 """Extract the main text of web pages by tag-path ratios.
 
-Every block of text on a page belongs to a path of block elements from the
-root.  Per path, the length of its text (links aside) and its punctuation are
-summed and divided by its number of blocks.  Running prose scores high on both,
-menus and captions low.  A path also gets a part of the best score right beside it
-in the same element, and passes it on to what it encloses.  That smooths the
-scores inside one article.  A heading shares the fate of the text that follows.  Paths above a part of the best score are content.
-Elements that are never part of an article, by name or by class, score nothing.
+Every block of text on a page belongs to a path of tag names from the root.  Per
+path, the length of its text (links aside) and its punctuation are summed and
+divided by its number of blocks.  Running prose scores high on both, menus and
+captions low.  Paths above a part of the best score are prose.
+
+Prose shows which elements hold the content: the outermost ``article`` or ``main``
+around it, or else the smallest element around all of it, widened as long as that
+adds more text than links.  Everything inside stays, however short, and so does
+prose elsewhere.  A heading outside shares the fate of the text that follows.
+If only the body encloses all prose, blocks of links inside it are left out.
+
+Elements that are never part of an article, by name or by class, score nothing and
+are left out.
 
 A null or empty page, or one without text, has an empty text.  White space in a
 block becomes one space and blocks are joined by one space, in page order.
@@ -17,13 +23,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-KEEP = 0.25  # part of the best path's score that content must reach
-PART = 0.5   # part of its best neighbour's score that a path in the same element gets
+KEEP = 0.25  # part of the best path's score that prose must reach
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
@@ -37,6 +43,7 @@ OUTSIDE = re.compile(
     r"comments?|disqus|replies|sidebar|side|widget|menu|nav\w*|breadcrumbs?|footer|masthead|related|recommended|"
     r"share|sharing|social|subscribe|newsletter|signup|login|search|pagination|skip|copyright)(?:$|[\s_-])", re.I)
 NAMED = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+MAIN_ROLE = re.compile(r"""\brole\s*=\s*["']?\s*(?:main|article)\b""", re.I)
 HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|math)\b(?:[^>]*>).*?"
                     r"(?:</\1\s*>|$)|<[!?][^>]*>", re.I | re.S)
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>""")
@@ -46,16 +53,36 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
             "th": {"td", "th", "tr"}}
 
 
-def _blocks(html: str) -> Iterator[tuple[list[tuple[int, str, bool]], int, str, int]]:
-    """The page's paths so far, then a block's path number, raw text and length of links.
+class Element(NamedTuple):
+    parent: int
+    name: str
+    path: int      # number of its path of tag names
+    article: bool  # an article or main element
+    outside: bool  # never part of an article, by its own name or class
+
+
+def _read(html: str) -> tuple[list[Element], list[tuple[int, str, int]]]:
+    """The page's elements in order of their start, and its blocks.
 
-    A path is its parent's number, its last element, and whether it lies
-    outside any article.
+    A block has its element's number, its text and the length of its links.
     """
-    paths: list[tuple[int, str, bool]] = [(-1, "", False)]
-    numbers: dict[tuple[int, str], int] = {}
+    elements, blocks = [Element(-1, "", 0, False, False)], []
+    paths: dict[tuple[int, str], int] = {}
     stack, text, links, in_link, at = [0], [], 0, False, 0
     open_names: list[str] = [""]
+    articles = 0  # open ones
+
+    def end_block() -> None:
+        nonlocal text, links
+        if joined := " ".join(unescape("".join(text)).split()):
+            blocks.append((stack[-1], joined, links))
+        text, links = [], 0
+
+    def close() -> str:
+        nonlocal articles
+        articles -= elements[stack.pop()].article
+        return open_names.pop()
+
     html = HIDDEN.sub("", html)
     for tag in TAG.finditer(html):
         if tag.start() > at:
@@ -71,67 +98,98 @@ def _blocks(html: str) -> Iterator[tuple[list[tuple[int, str, bool]], int, str,
             text.append("\n")
             continue
         if text:
-            yield paths, stack[-1], "".join(text), links
-            text, links = [], 0
+            end_block()
         if name in VOID:
             continue
         if closing:
             if name in open_names:
-                while open_names.pop() != name:
-                    stack.pop()
-                stack.pop()
+                while close() != name:
+                    pass
             continue
         if open_names[-1] == "p" or name in ENDED_BY.get(open_names[-1], ()):
-            open_names.pop()
-            stack.pop()
+            close()
         marks = " ".join(m[1].strip("\"'") for m in NAMED.finditer(tag[3])) if tag[3] else ""
-        parent, key = stack[-1], f"{name} {marks}"
-        number = numbers.get((parent, key))
-        if number is None:
-            inside = "article" in open_names or "main" in open_names
-            outside = (paths[parent][2] or name in NEVER or name == "header" and not inside
-                       or bool(marks) and name not in ("html", "body", "article", "main") and bool(OUTSIDE.search(marks)))
-            number = numbers[parent, key] = len(paths)
-            paths.append((parent, name, outside))
-        stack.append(number)
+        article = name in ("article", "main") or bool(marks) and bool(MAIN_ROLE.search(tag[3]))
+        outside = (name in NEVER or name == "header" and not articles
+                   or bool(marks) and name not in ("html", "body", "article", "main") and bool(OUTSIDE.search(marks)))
+        path = paths.setdefault((elements[stack[-1]].path, name), len(paths) + 1)
+        stack.append(len(elements))
+        elements.append(Element(stack[-2], name, path, article, outside))
         open_names.append(name)
-    if html[at:]:
-        text.append(html[at:])
-    if text:
-        yield paths, stack[-1], "".join(text), links
+        articles += article
+    text.append(html[at:])
+    end_block()
+    return elements, blocks
+
+
+def _left_out(elements: list[Element]) -> list[bool]:
+    """Whether each element lies outside any article."""
+    out = [False]
+    for e in elements[1:]:
+        out.append(out[e.parent] or e.outside)
+    return out
+
+
+def _around(elements: list[Element], blocks: list[tuple[int, str, int]], prose: list[int]) -> int:
+    """The element that holds all of ``prose``, widened while that adds more text than links."""
+    low, high = min(prose), max(prose)  # elements are numbered from the outside in
+    while low != high:
+        low, high = sorted((low, elements[high].parent))
+    plain, linked = [0] * len(elements), [0] * len(elements)
+    for element, text, links in blocks:
+        plain[element] += max(0, len(text) - links)
+        linked[element] += links
+    for i in range(len(elements) - 1, 0, -1):
+        plain[elements[i].parent] += plain[i]
+        linked[elements[i].parent] += linked[i]
+    top = wider = low
+    while (wider := elements[wider].parent) > 0 and elements[wider].name not in ("html", "body"):
+        if plain[wider] - plain[top] < linked[wider] - linked[top]:
+            break
+        top = wider
+    return top
 
 
 def main_text(html: str | None) -> str:
     """The text of a page's article."""
     if not html:
         return ""
-    found, paths = [], []
-    for paths, path, raw, links in _blocks(html):
-        text = " ".join(unescape(raw).split())
-        if text and not paths[path][2]:
-            found.append((path, text, links))
-    if not found:
+    elements, blocks = _read(html)
+    out = _left_out(elements)
+    blocks = [b for b in blocks if not out[b[0]]]
+    if not blocks:
         return ""
-    length, marks, blocks = ([0] * len(paths) for _ in range(3))
-    for path, text, links in found:
+    length, marks, count = ([0] * len(elements) for _ in range(3))
+    for element, text, links in blocks:
+        path = elements[element].path
         length[path] += max(0, len(text) - links)
         marks[path] += len(PUNCTUATION.findall(text))
-        blocks[path] += 1
-    own = [n / b * (1 + m / b) if b else 0.0 for n, m, b in zip(length, marks, blocks)]
-    # The best score among the parts right inside each element.
-    inside = [0.0] * len(paths)
-    for path in range(1, len(paths)):
-        inside[paths[path][0]] = max(inside[paths[path][0]], own[path])
-    score = own[:]
-    for path in range(1, len(paths)):
-        parent = paths[path][0]
-        if parent > 0 and paths[parent][1] not in ("html", "body"):
-            score[path] = max(own[path], PART * inside[parent], score[parent])
-    limit = KEEP * max(own)
+        count[path] += 1
+    score = [n / c * (1 + m / c) if c else 0.0 for n, m, c in zip(length, marks, count)]
+    limit = KEEP * max(score)
+    prose = [element for element, _, _ in blocks if score[elements[element].path] >= limit]
+
+    # The outermost article around each element, or 0.
+    article = [0]
+    for i, e in enumerate(elements[1:], 1):
+        article.append(article[e.parent] or (i if e.article else 0))
+    content = {article[e] for e in prose} - {0}
+    whole_page = False
+    if alone := [e for e in prose if not article[e]]:
+        top = _around(elements, blocks, alone)
+        whole_page = elements[top].name in ("", "html", "body")
+        if not (whole_page and content):
+            content.add(top)
+    inside = [0 in content]
+    for i, e in enumerate(elements[1:], 1):
+        inside.append(inside[e.parent] or i in content)
+
     kept, following = [], False
-    for path, text, _ in reversed(found):
-        if paths[path][1] not in HEADINGS or score[path] >= limit:
-            following = score[path] >= limit
+    for element, text, links in reversed(blocks):
+        stays = (score[elements[element].path] >= limit
+                 or inside[element] and not (whole_page and not article[element] and 2 * links > len(text)))
+        if elements[element].name not in HEADINGS or stays:
+            following = stays
         if following:
             kept.append(text)
     return " ".join(reversed(kept))

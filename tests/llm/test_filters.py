@@ -69,6 +69,14 @@ def test_page_text_is_the_article():
                                          "Second paragraph & end. one two")
 
 
+def test_short_parts_of_an_article_stay():
+    long, short = "Many words, of prose; " * 18 + "end.", "Few words, here."
+    parts = f"<section id=a><h2>A</h2><p>{long}</p></section><section id=b><h2>B</h2><div><p>{short}</p></div></section>"
+    for name in ("article", "main", "div"):
+        page = f"<body><div><ul><li><a href=/>Home page</a></ul><{name}><p class=lead>Lead</p>{parts}</{name}></div></body>"
+        assert html_text.main_text(page) == f"Lead A {long} B {short}"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "plain &lt; text", "<div>" * 3000 + "deep", "<p 'open", "<script>never closed", "</p></p>"]
     table = spark.createDataFrame([(p,) for p in pages], "html string")
