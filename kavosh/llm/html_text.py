@@ -12,7 +12,7 @@ prose elsewhere.  A heading outside shares the fate of the text that follows.
 If only the body encloses all prose, blocks of links inside it are left out.
 
 Elements that are never part of an article, by name or by class, score nothing and
-are left out.
+are left out, unless they enclose the article itself.
 
 A null or empty page, or one without text, has an empty text.  White space in a
 block becomes one space and blocks are joined by one space, in page order.
@@ -31,20 +31,25 @@ from pyspark.sql import functions as F
 
 KEEP = 0.25  # part of the best path's score that prose must reach
 
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
+INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark math q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
+# Parts of a formula.  A space keeps neighbours apart.
+FORMULA = frozenset("mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle merror mpadded mphantom menclose mfenced msub "
+                    "msup msubsup munder mover munderover mmultiscripts mprescripts mtable mtr mtd semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
-NEVER = frozenset("head title nav footer aside form button select option dialog menu object canvas audio video map "
-                  "figcaption".split())
-# Class and id words of page parts outside the article.
-OUTSIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|"
-    r"comments?|disqus|replies|sidebar|side|widget|menu|nav\w*|breadcrumbs?|footer|masthead|related|recommended|"
-    r"share|sharing|social|subscribe|newsletter|signup|login|search|pagination|skip|copyright)(?:$|[\s_-])", re.I)
+NEVER = frozenset("head title nav footer aside form button select option dialog menu object canvas audio video map".split())
+# Class and id names of page parts outside the article.  The whole name must say so:
+# "cookie-notice" and "site-footer" do, "has-sidebar" and "side-by-side" do not.
+_PART = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|comments?|"
+         r"disqus|replies|sidebar|side|widget|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|related|recommended|"
+         r"share|sharing|social|subscribe|newsletter|signup|login|search|pagination|skip|copyright)")
+_PLAIN = (r"(?:area|articles?|bar|block|body|bottom|box|buttons?|container|form|global|icons?|inner|item|left|links?|list|"
+          r"main|media|page|posts?|primary|right|secondary|section|site|stories|thread|to|top|wrap|wrapper|\d+)")
+OUTSIDE = re.compile(rf"(?:^|\s)(?:{_PLAIN}[_-]+)*{_PART}(?:[_-]+(?:{_PART}|{_PLAIN}))*(?:$|\s)", re.I)
 NAMED = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 MAIN_ROLE = re.compile(r"""\brole\s*=\s*["']?\s*(?:main|article)\b""", re.I)
-HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|math)\b(?:[^>]*>).*?"
+HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|annotation(?:-xml)?)\b(?:[^>]*>).*?"
                     r"(?:</\1\s*>|$)|<[!?][^>]*>", re.I | re.S)
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>""")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟،؛]")
@@ -68,7 +73,7 @@ def _read(html: str) -> tuple[list[Element], list[tuple[int, str, int]]]:
     """
     elements, blocks = [Element(-1, "", 0, False, False)], []
     paths: dict[tuple[int, str], int] = {}
-    stack, text, links, in_link, at = [0], [], 0, False, 0
+    stack, text, links, in_link, at, after_part = [0], [], 0, False, 0, False
     open_names: list[str] = [""]
     articles = 0  # open ones
 
@@ -91,6 +96,12 @@ def _read(html: str) -> tuple[list[Element], list[tuple[int, str, int]]]:
             links += len(piece) if in_link else 0
         at = tag.end()
         closing, name = tag[1], tag[2].lower()
+        if name in FORMULA:
+            if after_part and not closing:
+                text.append(" ")
+            after_part = bool(closing)
+            continue
+        after_part = False
         if name in INLINE:
             in_link = not closing if name == "a" else in_link
             continue
@@ -111,7 +122,7 @@ def _read(html: str) -> tuple[list[Element], list[tuple[int, str, int]]]:
         marks = " ".join(m[1].strip("\"'") for m in NAMED.finditer(tag[3])) if tag[3] else ""
         article = name in ("article", "main") or bool(marks) and bool(MAIN_ROLE.search(tag[3]))
         outside = (name in NEVER or name == "header" and not articles
-                   or bool(marks) and name not in ("html", "body", "article", "main") and bool(OUTSIDE.search(marks)))
+                   or bool(marks) and name not in ("html", "body", "main") and bool(OUTSIDE.search(marks)))
         path = paths.setdefault((elements[stack[-1]].path, name), len(paths) + 1)
         stack.append(len(elements))
         elements.append(Element(stack[-2], name, path, article, outside))
@@ -122,12 +133,32 @@ def _read(html: str) -> tuple[list[Element], list[tuple[int, str, int]]]:
     return elements, blocks
 
 
-def _left_out(elements: list[Element]) -> list[bool]:
+def _left_out(elements: list[Element], blocks: list[tuple[int, str, int]]) -> list[bool]:
     """Whether each element lies outside any article."""
-    out = [False]
-    for e in elements[1:]:
-        out.append(out[e.parent] or e.outside)
-    return out
+    def spread(enclosing: set[int]) -> list[bool]:
+        out = [False]
+        for i, e in enumerate(elements[1:], 1):
+            # A class like "promo" on an article tells its kind.
+            out.append(out[e.parent] or e.outside and not e.article and i not in enclosing)
+        return out
+
+    out = spread(set())
+    # An article in there that outweighs all other text is the page's own.
+    size = [0] * len(elements)
+    for element, text, links in blocks:
+        size[element] += max(0, len(text) - links)
+    rest = sum(n for n, o in zip(size, out) if not o)
+    for i in range(len(elements) - 1, 0, -1):
+        size[elements[i].parent] += size[i]
+    hidden = [i for i, e in enumerate(elements) if e.article and not e.outside and out[i]]
+    best = max(hidden, key=size.__getitem__, default=0)
+    if not best or size[best] <= rest:
+        return out
+    enclosing = set()
+    while best > 0:
+        enclosing.add(best)
+        best = elements[best].parent
+    return spread(enclosing)
 
 
 def _around(elements: list[Element], blocks: list[tuple[int, str, int]], prose: list[int]) -> int:
@@ -155,7 +186,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     elements, blocks = _read(html)
-    out = _left_out(elements)
+    out = _left_out(elements, blocks)
     blocks = [b for b in blocks if not out[b[0]]]
     if not blocks:
         return ""

@@ -77,6 +77,23 @@ def test_short_parts_of_an_article_stay():
         assert html_text.main_text(page) == f"Lead A {long} B {short}"
 
 
+def test_wrappers_do_not_hide_the_article():
+    prose = "Some words, of prose. " * 9 + "End."
+    for name in ("site has-sidebar", "no-sidebar", "side-by-side", "no-comments"):
+        assert html_text.main_text(f'<div class="{name}"><div><p>{prose}</p></div></div>') == prose
+    for start, end in (("<div class=sidebar>", "</div>"), ("<form>", "</form>")):
+        page = f"{start}<div class=menu>Menu</div><article><p>{prose}</p></article>{end}<div class=related-posts>More</div>"
+        assert html_text.main_text(page) == prose
+    comment = f"<div class=comments><article class=comment><p>{prose * 3}</p></article></div>"
+    assert html_text.main_text(f"<article><p>{prose}</p></article>{comment}") == prose
+
+
+def test_captions_and_formulas_stay():
+    page = ("<article><p>Let <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>1</mn></mrow><annotation>x=1</annotation>"
+            "</semantics></math>, as shown.</p><figure><img src=a><figcaption>A line</figcaption></figure></article>")
+    assert html_text.main_text(page) == "Let x = 1, as shown. A line"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "plain &lt; text", "<div>" * 3000 + "deep", "<p 'open", "<script>never closed", "</p></p>"]
     table = spark.createDataFrame([(p,) for p in pages], "html string")
