@@ -12,9 +12,8 @@ that is left can fill a task.
 The other windows meet by content.  The least of a window's word runs is its
 anchor, and neighbouring windows mostly share one.  Windows travel in one row
 per anchor and document, to the shard of their anchor, where equal ones are
-matched.  Windows are equal there if their anchor (64 bits), its place and 32 more
-bits agree.  If n documents share an anchor, a window is mistaken for another about
-n times in four billion.
+matched by 64-bit hashes of all their words.  Even among a million different windows
+around one anchor, two agree by chance only once in tens of millions of cases.
 
 A null or empty text has no words.  Rows without doc_id keep all their words and
 do not count as earlier.
@@ -31,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kavosh.llm.phrases import PhraseAutomaton, merge
-from kavosh.llm.word_hashes import BASE, U64, hash_runs, hash_words, mix
+from kavosh.llm.word_hashes import U64, hash_runs, hash_words, mix
 from kavosh.session import stage
 
 WINDOW = 50
@@ -42,14 +41,14 @@ PLACE_BITS = U64(24)
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
-def find_anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The anchors of a text given as word hashes: hash, word place and first window.
+def find_anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The anchors of a text given as word hashes: hash and first window.
 
-    Equal windows have equal anchors at equal places, whatever surrounds them.
+    Equal windows have equal anchors, whatever surrounds them.
     """
     if len(words) < WINDOW:
         none = np.zeros(0, np.int64)
-        return none.view(U64), none, none
+        return none.view(U64), none
     runs = hash_runs(words, RUN)
     # Least run of each window, found by doubling; ties go to the first place.
     least = (runs >> PLACE_BITS << PLACE_BITS) | np.arange(len(runs), dtype=U64)
@@ -61,7 +60,7 @@ def find_anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         least = np.minimum(least[:width - wide], least[wide - width:])
     place = (least & ((U64(1) << PLACE_BITS) - U64(1))).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-    return runs[place[first]], place[first], first
+    return runs[place[first]], first
 
 
 def _common_phrases(docs: DataFrame) -> tuple[dict[tuple[bytes, ...], int], int, np.ndarray, np.ndarray]:
@@ -88,7 +87,7 @@ def _common_phrases(docs: DataFrame) -> tuple[dict[tuple[bytes, ...], int], int,
             keys = [np.zeros(0, U64)]
             for data in batch["text"]:
                 words = hash_words(data)
-                anchor, _, first = find_anchors(words)
+                anchor, first = find_anchors(words)
                 if (hot := np.isin(anchor, common)).any():
                     hashes = hash_runs(words, WINDOW)
                     keys.append(np.unique(hashes[np.repeat(hot, np.diff(first, append=len(hashes)))]))
@@ -118,16 +117,12 @@ def _common_phrases(docs: DataFrame) -> tuple[dict[tuple[bytes, ...], int], int,
 
 def _match(shard: pd.DataFrame) -> pd.DataFrame:
     """Word spans of the windows in a shard that an earlier document has too."""
-    raw = [np.frombuffer(w, np.uint32) for w in shard["windows"]]
+    raw = [np.frombuffer(w, U64) for w in shard["windows"]]
     sizes = np.array([len(r) for r in raw])
     row = np.repeat(np.arange(len(raw)), sizes)
     step = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    anchor = shard["anchor"].to_numpy(np.int64).view(U64)
-    # Places count from the anchor, so equal windows agree in all three parts.
-    place = (shard["place"] - shard["first"]).to_numpy(np.int64)[row] - step
-    key = mix(anchor[row] + place.astype(U64) * U64(BASE)) ^ (np.concatenate(raw).astype(U64) * U64(0xD6E8FEB86659FD93))
     doc = shard["doc_id"].to_numpy(np.int64)[row]
-    _, group = np.unique(key, return_inverse=True)
+    _, group = np.unique(np.concatenate(raw), return_inverse=True)
     earliest = np.full(group.max() + 1, np.iinfo(np.int64).max)
     np.minimum.at(earliest, group, doc)
     again = np.flatnonzero(earliest[group] < doc)
@@ -141,38 +136,34 @@ def _match(shard: pd.DataFrame) -> pd.DataFrame:
 def repeated_spans(docs: DataFrame, n_words: int, common: np.ndarray, known: np.ndarray) -> DataFrame:
     """Spans of repeated words, apart from the very common windows in ``known``."""
     shards = max(256, n_words // SHARD_WORDS)
-    names = ("goal", "anchor", "place", "first")
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts, content, sizes = {name: [np.zeros(0, U64)] for name in names}, [], []
+            goals, firsts, content, sizes = [np.zeros(0, U64)], [np.zeros(0, np.int64)], [], []
             for data in batch["text"]:
                 words = hash_words(data)
-                anchor, place, first = find_anchors(words)
-                sizes.append(len(anchor))
-                if not len(anchor):
+                goal, first = find_anchors(words)
+                sizes.append(len(goal))
+                if not len(goal):
                     continue
                 hashes = hash_runs(words, WINDOW)
-                ends, goal = np.append(first[1:], len(hashes)), anchor
-                if len(common) and (hot := np.isin(anchor, common)).any():
+                ends = np.append(first[1:], len(hashes))
+                if len(common) and (hot := np.isin(goal, common)).any():
                     # At a common anchor every window travels on its own.
                     alone = np.flatnonzero(np.repeat(hot, ends - first) & ~np.isin(hashes, known))
-                    owner = np.searchsorted(first, alone, side="right") - 1
                     goal = np.concatenate([goal[~hot], hashes[alone]])
-                    anchor, place = (np.concatenate([a[~hot], a[owner]]) for a in (anchor, place))
                     first, ends = np.concatenate([first[~hot], alone]), np.concatenate([ends[~hot], alone + 1])
-                    sizes[-1] = len(anchor)
-                small = (hashes >> U64(32)).astype(np.uint32).tobytes()
-                content += [small[a:b] for a, b in zip((4 * first).tolist(), (4 * ends).tolist())]
-                for name, values in zip(names, (goal, anchor, place, first)):
-                    parts[name].append(values.astype(U64))
-            flat = {name: np.concatenate(values) for name, values in parts.items()}
+                    sizes[-1] = len(goal)
+                data = hashes.tobytes()
+                content += [data[a:b] for a, b in zip((8 * first).tolist(), (8 * ends).tolist())]
+                goals.append(goal)
+                firsts.append(first)
             yield pd.DataFrame({
-                "shard": (mix(flat["goal"]) % U64(shards)).astype(np.int32), "anchor": flat["anchor"].view(np.int64),
+                "shard": (mix(np.concatenate(goals)) % U64(shards)).astype(np.int32),
                 "doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes), "text_id": np.repeat(batch["text_id"].to_numpy(), sizes),
-                "place": flat["place"].astype(np.int32), "first": flat["first"].astype(np.int32), "windows": content})
+                "first": np.concatenate(firsts).astype(np.int32), "windows": content})
 
-    rows = docs.mapInPandas(windows, "shard int, anchor long, doc_id long, text_id long, place int, first int, windows binary")
+    rows = docs.mapInPandas(windows, "shard int, doc_id long, text_id long, first int, windows binary")
     return rows.groupBy("shard").applyInPandas(_match, "doc_id long, text_id long, start int, end int")
 
 

@@ -105,6 +105,15 @@ def test_repeated_passages_equal_a_plain_search(spark):
         assert r.n_words - r.n_removed == len(expected[r.doc_id])
 
 
+def test_similar_hashes_are_no_repeats(spark):
+    # Two windows that differ in the last word, chosen because half of their hash bits agree.
+    texts = [" ".join([*prose(30, 49), last]) for last in ("w95575", "w208337")]
+    one, two = (int(hash_runs(hash_words(t.encode()), 50)[0]) for t in texts)
+    assert one != two and one >> 32 == two >> 32
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.n_removed for r in substring_dedup.remove_repeats(docs).collect()] == [0, 0]
+
+
 def test_repeated_passages_of_odd_rows(odd_docs, no_docs):
     rows = substring_dedup.remove_repeats(odd_docs).collect()
     assert len(rows) == 10
