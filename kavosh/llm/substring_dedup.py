@@ -46,6 +46,12 @@ def find_anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     Equal windows have equal anchors, whatever surrounds them.
     """
+    longest = 1 << int(PLACE_BITS)
+    if len(words) > longest:
+        # Places count from the start of a block.  Each window lies in exactly one.
+        starts = range(0, len(words) - WINDOW + 1, longest - WINDOW + 1)
+        found = [find_anchors(words[i:i + longest]) for i in starts]
+        return np.concatenate([a for a, _ in found]), np.concatenate([first + i for i, (_, first) in zip(starts, found)])
     if len(words) < WINDOW:
         none = np.zeros(0, np.int64)
         return none.view(U64), none

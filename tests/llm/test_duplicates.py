@@ -114,6 +114,18 @@ def test_similar_hashes_are_no_repeats(spark):
     assert [r.n_removed for r in substring_dedup.remove_repeats(docs).collect()] == [0, 0]
 
 
+def test_anchors_of_texts_longer_than_a_block(monkeypatch):
+    words = hash_words(" ".join(prose(31, 1000)).encode())
+
+    def each_window():
+        anchor, first = substring_dedup.find_anchors(words)
+        return np.repeat(anchor, np.diff(first, append=951)).tolist()
+
+    whole = each_window()
+    monkeypatch.setattr(substring_dedup, "PLACE_BITS", U64(7))
+    assert len(whole) == 951 and each_window() == whole
+
+
 def test_repeated_passages_of_odd_rows(odd_docs, no_docs):
     rows = substring_dedup.remove_repeats(odd_docs).collect()
     assert len(rows) == 10
