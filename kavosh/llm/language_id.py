@@ -117,24 +117,32 @@ def train(texts: list[bytes], languages: list[str], epochs: int = 6, seed: int =
 
 
 def sample_rows(docs: DataFrame) -> DataFrame:
-    """About ROWS_PER_LANGUAGE rows (text, lang) of each language, by hash."""
+    """Rows (text, lang) of every language, chosen by hash.
+
+    All languages get about the same number of different texts, at most
+    ROWS_PER_LANGUAGE and MAX_ROWS in total, but each at least one.
+    """
     known = docs.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    counts = known.groupBy(F.col("lang").alias("_lang")).agg(F.count(F.lit(1)).alias("_n"))
     share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+    counts = known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02), F.min(share)).collect()
+    rows = min(ROWS_PER_LANGUAGE, MAX_ROWS / max(1, len(counts)))
     # One row per language is small enough to send to the texts.
-    return (known.join(F.broadcast(counts), F.col("lang") == F.col("_lang"))
-            .filter(share < ROWS_PER_LANGUAGE / F.col("_n")).select("text", "lang").limit(MAX_ROWS))
+    shares = docs.sparkSession.createDataFrame([(lang, max(rows / n, least)) for lang, n, least in counts],
+                                               "_lang string, _share double")
+    return (known.join(F.broadcast(shares), F.col("lang") == F.col("_lang"))
+            .filter(share <= F.col("_share")).select("text", "lang"))
 
 
 def fit(docs: DataFrame) -> ByteNet | None:
     """A network for the languages in ``docs`` (text, lang), or None without any.
 
     It learns from one passage of each sampled text, taken from anywhere in it.
+    Copies count once.
     """
     size = 4 * WINDOW
     start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - size, F.lit(0)) + 1)
     passage = F.substring(F.col("text"), (start + 1).cast("int"), F.lit(size)).cast("binary")
-    rows = sample_rows(docs).select(passage, "lang").collect()
+    rows = sample_rows(docs).select(passage, "lang").distinct().collect()
     rows.sort(key=lambda r: (r[1], bytes(r[0])))
     return train([bytes(r[0]) for r in rows], [r[1] for r in rows]) if rows else None
 

@@ -67,6 +67,14 @@ def test_languages_of_held_out_texts(spark, odd_docs, no_docs):
     assert language_id.fit(no_docs) is None
 
 
+def test_every_language_is_sampled(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_ROWS", 120)
+    rows = [(" ".join(prose(1000 * k + i, 9)), f"l{k}") for k in range(6) for i in range(300)] + [("one text", "rare")] * 500
+    sample = language_id.sample_rows(spark.createDataFrame(rows, "text string, lang string").coalesce(1)).distinct().collect()
+    assert {r.lang for r in sample} == {"l0", "l1", "l2", "l3", "l4", "l5", "rare"}
+    assert len(sample) < 180
+
+
 def test_mix_meets_its_targets(spark, odd_docs, no_docs):
     rng = random.Random(5)
     rows = [(i, " ".join(["w"] * rng.choice((5, 5, 40, 300))), rng.choice(["a", "a", "a", "b", "c", "d", None])) for i in range(900)]
