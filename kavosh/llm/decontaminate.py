@@ -7,8 +7,8 @@ automaton, an item with fewer words is one pattern.  Documents are normalised
 the same way and scanned once.  Normalising never moves a byte, so hits map
 straight back to offsets in the original text.
 
-A null text or a text without words has no hits.  Null item ids and items
-without words are ignored.
+A null text or a text without words has no hits.  Items without words are
+ignored.  Passages of items without an id count as hits, but name no item.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ HITS = ("n_words long, n_hit long, items array<string>, "
 
 def build_automaton(benchmark: DataFrame, window: int) -> PhraseAutomaton:
     """One automaton over the windows of all items."""
-    items = benchmark.filter(F.col("item_id").isNotNull() & F.col("text").isNotNull())
+    items = benchmark.filter(F.col("text").isNotNull())
     size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     if size > MAX_BENCHMARK_CHARS:
         raise ValueError(f"benchmark texts have {size} characters; pass at most {MAX_BENCHMARK_CHARS} at a time")
@@ -43,7 +43,7 @@ def build_automaton(benchmark: DataFrame, window: int) -> PhraseAutomaton:
     for item, text in items.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).toLocalIterator():
         words = bytes(text).translate(NORMAL).split()
         for i in range(max(1, len(words) - window + 1) if words else 0):
-            owners.setdefault(tuple(words[i:i + window]), set()).add(item)
+            owners.setdefault(tuple(words[i:i + window]), set()).update([] if item is None else [item])
     return PhraseAutomaton(owners)
 
 

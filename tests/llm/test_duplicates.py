@@ -146,6 +146,10 @@ def test_benchmark_passages(spark, odd_docs, no_docs):
         (13, 11, ["1"]), (5, 2, ["2"]), (9, 0, []), (0, 0, []), (0, 0, [])]
     assert [texts[2][a:b] for a, b in got[2].passages] == ["SHORT -- item"]
     assert [texts[1][a:b] for a, b in got[1].passages] == ["; ".join(item[:11]).upper()]
-    assert decontaminate.drop_contaminated(odd_docs, items).count() == 10
+    # The item without an id is one document's whole text.
+    assert 8 not in [r.doc_id for r in decontaminate.drop_contaminated(odd_docs, items).collect()]
+    assert decontaminate.drop_contaminated(odd_docs, items).count() == 9
+    hits = odd_docs.filter("doc_id = 8").select(decontaminate.benchmark_hits(F.col("text"), items).alias("h")).first().h
+    assert (hits.n_hit, hits["items"]) == (1, [])
     assert decontaminate.drop_contaminated(odd_docs, items.limit(0)).count() == 10
     assert decontaminate.drop_contaminated(no_docs, items).count() == 0
