@@ -1,15 +1,11 @@
-import os
 import sys
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
+from data_folder import data_dir
 
-def data_dir() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
-    return os.environ["TEST_DATA_DIR"]
+sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
 @pytest.fixture(scope="session")

@@ -13,6 +13,7 @@ from urllib.parse import urlsplit
 import pandas as pd
 import pytest
 
+from data_folder import data_dir
 from kavosh.functions.html import page_fields
 from kavosh.operators.images import DEFAULT_BASE_URL, DEFAULT_BUCKET
 from kavosh.operators.pages import DEFAULT_MARKER
@@ -83,7 +84,6 @@ def _rows(df):
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request):
-    from conftest import data_dir
     return f"{data_dir()}/{request.param}"
 
 

@@ -6,6 +6,7 @@ import math
 import duckdb
 import pytest
 
+from data_folder import data_dir
 from kavosh.plans import feeds, listings, payloads, store, streams
 
 CASES = [
@@ -75,7 +76,6 @@ def key(row):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, folder, name, job, sql):
-    from conftest import data_dir
     root = f"{data_dir()}/{folder}"
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
