@@ -1,7 +1,7 @@
 """Jobs that apply the text operators to whole tables.
 
 Each takes (spark, root), where root holds the tables as ``<name>.parquet``,
-and returns one row per document or page.
+and returns one row per document or page, or several per vector.
 """
 
 from __future__ import annotations
@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kavosh.llm import (decontaminate, html_text, language_id, lm_score, mixing, near_dedup, quality_classifier,
-                        quality_rules, substring_dedup, url_filter)
+from kavosh.llm import (decontaminate, html_text, language_id, lm_score, mixing, near_dedup, nearest, quality_classifier,
+                        quality_rules, substring_dedup, url_filter, whitening)
 from kavosh.llm.columns import in_fold, split_words
+from kavosh.llm.vectors import usable_vectors
 from kavosh.sources.tables import table_path
 
 # Hosts and folders to let through or to block; the longest match decides.
@@ -101,3 +102,24 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     cut = substring_dedup.remove_repeats(_table(spark, root, "documents").select("doc_id", "text"))
     left = F.array_join(split_words(F.col("text")), " ")
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(left.cast("binary"), 256).alias("kept_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's leading uncorrelated components, one per row.
+
+    Entries count in steps of 1/64.  One of 2**40 or more is taken as broken.
+    """
+    usable = usable_vectors(_table(spark, root, "embeddings"), most=2.0 ** 40)
+    steps = F.transform("vector", lambda c: (F.floor(64 * c) + 1_000_000).cast("double"))
+    vectors, dims = whitening.same_length(usable.select("vec_id", steps.alias("vector")))
+    model = whitening.fit(vectors, dims)
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return (whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened"))
+            .select("vec_id", (F.col("i") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("i")).alias("explained"),
+                    F.lit(whitening.identity_error(vectors, model)).alias("identity_error")))
+
+
+def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest.nearest_neighbours(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
