@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kavosh.llm import (decontaminate, html_text, language_id, lm_score, mixing, near_dedup, nearest, quality_classifier,
-                        quality_rules, substring_dedup, url_filter, whitening)
+from kavosh.llm import (collocations, decontaminate, html_text, language_id, lm_score, mixing, near_dedup, nearest,
+                        quality_classifier, quality_rules, substring_dedup, url_filter, whitening)
 from kavosh.llm.columns import in_fold, split_words
 from kavosh.llm.vectors import usable_vectors
 from kavosh.sources.tables import table_path
@@ -123,3 +123,8 @@ def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return nearest.nearest_neighbours(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def mine_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest word groups of every language in the documents."""
+    return collocations.collocations(_table(spark, root, "documents").select("lang", "text"))
