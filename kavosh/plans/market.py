@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kavosh.operators import index, market, search, store, suggest
+from kavosh.operators import districts, index, market, nearby, search, store, suggest
 from kavosh.session import stage
 from kavosh.sources.tables import newest, read_table
 
@@ -39,3 +39,19 @@ def similar_listings(spark: SparkSession, root: str) -> DataFrame:
 def investment_scores(spark: SparkSession, root: str) -> DataFrame:
     """How far each listing is asked below the price that others suggest."""
     return market.investment_scores(read_table(spark, root, "stored_listings"))
+
+
+def neighborhood_fit_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How typical each listing is of its district."""
+    return districts.neighborhood_fit_scores(read_table(spark, root, "stored_listings"))
+
+
+def highlight_flags(spark: SparkSession, root: str) -> DataFrame:
+    """What makes each listing stand out in its district."""
+    stored, payloads = read_table(spark, root, "stored_listings"), read_table(spark, root, "detail_payloads")
+    return districts.highlight_flags(districts.listing_traits(stored, payloads))
+
+
+def nearby_price_level(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing's price per square metre against that of the listings within a kilometre."""
+    return nearby.nearby_price_level(read_table(spark, root, "stored_listings"), read_table(spark, root, "post_index"))
