@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kavosh import vocabulary as V
-from kavosh.operators import attributes, fetches
+from kavosh.operators import attributes, fetches, versions
 from kavosh.plans import sql_text as T
 from kavosh.sources import landed
 from kavosh.sources.tables import read_table
@@ -47,6 +47,11 @@ def fill_values(spark: SparkSession, root: str) -> DataFrame:
     return attributes.fill_values(_payloads(spark, root))
 
 
+def listing_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every state of each listing's details, with the time it was valid."""
+    return versions.listing_versions(_payloads(spark, root))
+
+
 # A fetch holds a payload: status 200 and a JSON object body with a member.
 _GOOD_FETCH = ("(coalesce(status = 200, false) AND CASE WHEN coalesce(json_valid(body), false) "
                "THEN json_type(body) = 'OBJECT' AND len(json_keys(body)) > 0 ELSE false END)")
