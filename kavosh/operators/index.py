@@ -11,6 +11,7 @@ from kavosh.functions.text import digits_only_int
 from kavosh.operators import search, suggest
 from kavosh.operators.records import feature_fallback
 from kavosh.operators.store import classify, location_struct
+from kavosh.sources.versioned import current_version, next_version
 
 DOCS_SCHEMA = (
     "external_id string, title string, description string, property_type string, neighborhood string, "
@@ -77,47 +78,20 @@ def publish_search_tables(docs: DataFrame, suggestions: DataFrame, path: str, ke
     docs = docs.select(*[F.col(f.name).cast(f.dataType) for f in _parse_datatype_string(DOCS_SCHEMA).fields])
     sugg = suggestions.select(*[F.col(f.name).cast(f.dataType)
                                 for f in _parse_datatype_string(SUGGESTIONS_SCHEMA).fields])
-    current = _current(spark, path)
+    current = current_version(spark, path, "suggestions")
     if keep_existing and current is not None:
         old_docs = spark.read.parquet(f"{current}/docs")
         old_sugg = spark.read.parquet(f"{current}/suggestions")
         docs = old_docs.join(docs.select("external_id"), "external_id", "left_anti").unionByName(docs)
         key = ["source_id", "suggestion_type", "suggestion_text"]
         sugg = old_sugg.unionByName(sugg.join(old_sugg.select(*key), key, "left_anti"))
-    version = _next_version(spark, path, current)
+    version = next_version(spark, path)
     docs.write.mode("errorifexists").parquet(f"{version}/docs")
     sugg.write.mode("errorifexists").parquet(f"{version}/suggestions")
     return {"docs": spark.read.parquet(f"{version}/docs"),
             "suggestions": spark.read.parquet(f"{version}/suggestions"), "version": version}
 
 
-def _current(spark, path: str):
-    """The newest published version folder under ``path`` (one listing), or None.
-
-    A version counts once its document table is complete (has a _SUCCESS
-    marker), so a publish that died half-way is never read.
-    """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory())
-    done = [n for n in names if n.startswith("v") and n[1:].isdigit()
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/suggestions/_SUCCESS"))]
-    return f"{path}/{done[-1]}" if done else None
-
-
-def _next_version(spark, path: str, current) -> str:
-    """The folder after the newest one present, complete or not, so no folder is reused."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    taken = [int(st.getPath().getName()[1:]) for st in (fs.listStatus(root) if fs.exists(root) else [])
-             if st.getPath().getName().startswith("v") and st.getPath().getName()[1:].isdigit()]
-    return f"{path}/v{max(taken, default=-1) + 1:06d}"
-
-
 def refresh_search_index(docs: DataFrame, post: DataFrame, changed_docs: DataFrame,
                          stats: DataFrame | None = None) -> dict:
     """Replace changed documents' postings and bring the statistics up to date.

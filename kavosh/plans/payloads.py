@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kavosh import schemas
 from kavosh import vocabulary as V
 from kavosh.operators import attributes, fetches, versions
 from kavosh.plans import sql_text as T
+from kavosh.session import run_dir
 from kavosh.sources import landed
-from kavosh.sources.tables import read_table
+from kavosh.sources.tables import read_table, table_path
+from kavosh.sources.versioned import compact
 
 
 def _payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -52,6 +55,15 @@ def listing_versions(spark: SparkSession, root: str) -> DataFrame:
     return versions.listing_versions(_payloads(spark, root))
 
 
+def compact_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """The landed payload files merged into a new version without copies."""
+    return compact(spark, table_path(root, "detail_payloads"), schemas.DETAIL_PAYLOADS, run_dir(spark, "payloads"))
+
+
+# All payload rows, copies once.
+DISTINCT_PAYLOADS_SQL = "SELECT DISTINCT token, status, body, fetched_at FROM detail_payloads"
+
+
 # A fetch holds a payload: status 200 and a JSON object body with a member.
 _GOOD_FETCH = ("(coalesce(status = 200, false) AND CASE WHEN coalesce(json_valid(body), false) "
                "THEN json_type(body) = 'OBJECT' AND len(json_keys(body)) > 0 ELSE false END)")

@@ -18,6 +18,7 @@ CASES = [
     ("page_cursors", feeds.page_cursors, feeds.PAGE_CURSORS_SQL),
     ("page_after", feeds.page_after, feeds.FIRST_PAGE_SQL),
     ("read_details", payloads.read_details, payloads.PAYLOAD_SHAPE_SQL),
+    ("compact_payloads", payloads.compact_payloads, payloads.DISTINCT_PAYLOADS_SQL),
     ("structure_location", store.structure_location, store.STRUCTURED_LOCATION_SQL),
     ("search_documents", store.search_documents, store.SEARCH_DOCUMENTS_SQL),
     ("location_suggestions", store.location_suggestions, store.LOCATION_SUGGESTIONS_SQL),
