@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kavosh.functions.ranking import rank_top
+from kavosh.functions.text import blank_to_null
 from kavosh.functions.times import utc_day
 from kavosh.session import stage
 from kavosh.sources.landed import decode_feed
@@ -76,6 +77,13 @@ def unseen_posts(posts: DataFrame, seen: DataFrame) -> DataFrame:
     return fresh.select("token", "run_id", "page_num", "pos", "title", "sort_date")
 
 
+def latest_titles(pages: DataFrame) -> DataFrame:
+    """Each posted token's newest title that isn't blank, stripped."""
+    titled = explode_posts(pages).withColumn("title", blank_to_null(F.col("title"))).where("title IS NOT NULL")
+    newest = F.max(F.struct("fetched_at", "run_id", "page_num", "pos", "title"))
+    return titled.groupBy("token").agg(newest["title"].alias("title"))
+
+
 def unseen_tokens(pages: DataFrame, seen: DataFrame) -> DataFrame:
     """First sighting of every post token not already in the seen set."""
     return unseen_posts(explode_posts(pages), seen)

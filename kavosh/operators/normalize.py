@@ -12,6 +12,7 @@ from kavosh.operators.records import (FEATURE_FIELDS, FLAG_FIELDS, NUMERIC_FIELD
                                       feature_fallback)
 from kavosh.operators.store import classify, store_classifier
 from kavosh.session import stage
+from kavosh.sources.tables import conform
 
 # Canonical listing columns (store form, no prefixes).
 LISTING_COLUMNS = [
@@ -24,6 +25,9 @@ LISTING_COLUMNS = [
     "investment_score", "market_trend", "neighborhood_fit_score", "rent_to_price_ratio",
     "highlight_flags", "similar_properties"]
 
+# A stored listing: the store's own columns and all other canonical fields.
+STORE_ROW = f"{schemas.STORED_LISTINGS}, {schemas.LISTING_DETAILS}"
+
 # Columns of a store row in the store's argument order.
 EXPORT_COLUMNS = [
     "external_id", "title", "description", "price", "location", "attributes", "image_urls",
@@ -234,8 +238,7 @@ def upserted_rows(store: DataFrame, listings: DataFrame, as_of, on_conflict: str
     if on_conflict not in ("replace", "ignore"):
         raise ValueError("on_conflict must be 'replace' or 'ignore'")
     stamp = F.lit(as_of).cast("timestamp")
-    batch = listings.select("external_id", "title", "description", "price", "area", "bedrooms", "has_parking",
-                            "has_storage", "has_balcony", "location")
+    batch = listings.select(*LISTING_COLUMNS)
     existing = store.select("external_id", "id", "type", "created_at").join(
         batch.select("external_id"), "external_id", "left_semi")
     ids = assign_ids(batch.join(existing, "external_id", "left_anti"), store if taken is None else taken)
@@ -243,21 +246,19 @@ def upserted_rows(store: DataFrame, listings: DataFrame, as_of, on_conflict: str
              .join(ids.withColumnRenamed("id", "_new"), "external_id", "left"))
     if on_conflict == "ignore":
         fresh = fresh.where(F.col("id").isNull())
-    return fresh.select(
-        F.coalesce("id", "_new").alias("id"), "external_id",
+    return conform(fresh.select(
+        *LISTING_COLUMNS, F.coalesce("id", "_new").alias("id"),
         F.coalesce("type", store_classifier(F.col("title"), F.col("description"))).alias("type"),
-        "title", "description", F.col("price").cast("double").alias("price"),
-        F.col("area").cast("double").alias("area"), F.col("bedrooms").cast("int").alias("bedrooms"),
-        "has_parking", "has_storage", "has_balcony", "location",
-        F.coalesce("created_at", stamp).alias("created_at"), stamp.alias("updated_at"))
+        F.coalesce("created_at", stamp).alias("created_at"), stamp.alias("updated_at")), STORE_ROW)
 
 
 def upsert_listings(store: DataFrame, listings: DataFrame, as_of, on_conflict: str = "replace") -> DataFrame:
     """New store snapshot: one row per external id, the batch's rows upserted.
 
     The batch is the small side of every join, so the store is scanned, never
-    shuffled.
+    shuffled.  Listings keep all their canonical fields.  Rows of a store from
+    before it had some field are null there.
     """
     rows = upserted_rows(store, listings, as_of, on_conflict)
     kept = store.join(rows.select("external_id"), "external_id", "left_anti")
-    return kept.select(*rows.columns).unionByName(rows)
+    return conform(kept, STORE_ROW).unionByName(rows)

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kavosh import schemas
-from kavosh.operators import feed, images, normalize, records, search, store, suggest
+from kavosh.operators import feed, images, market, normalize, records, search, store, suggest
 from kavosh.operators import index as idx
 from kavosh.operators.quarantine import quarantine_pages
 from kavosh.session import run_dir, stage
-from kavosh.sources.tables import newest, read_table
+from kavosh.sources.tables import conform, newest, read_store, read_table
 from kavosh.streaming.keyed import file_stream
 
 
@@ -118,10 +118,37 @@ def load(recs: DataFrame, html_pages: DataFrame, blobs: DataFrame, stored, image
             "listings": listings, "docs": indexed["docs"], "suggestions": indexed["suggestions"]}
 
 
+def ingest_payload_only(feed_pages: DataFrame, html_pages: DataFrame, payloads: DataFrame, stored: DataFrame, out: str,
+                        as_of=None, search_index: str | None = None, batch_id: int = 0) -> dict:
+    """Store and publish new listings that have a payload but no usable page.
+
+    The title comes from the feed; a listing without one goes on waiting, and
+    so do all others for their page, which then replaces what is stored here under the
+    same id.  Listings in the store are left alone.  Writes a new store snapshot to ``out`` and
+    the documents as batch ``batch_id`` of the search index.
+    """
+    stamp = as_of if as_of is not None else newest(feed_pages, "fetched_at")
+    waiting = market.waiting_tokens(feed_pages, html_pages, payloads).where("has_payload").select("token")
+    new = waiting.join(stored.select(F.col("external_id").alias("token")), "token", "left_anti")
+    titled = _save(feed.latest_titles(feed_pages).join(new, "token", "left_semi"), f"{out}/titles")
+    recs = records.payload_only_records(html_pages, payloads.join(titled, "token", "left_semi")).drop("title")
+    recs = recs.join(titled.withColumnRenamed("token", "external_id"), "external_id").select(*records.RECORD_COLUMNS)
+    listings = _save(normalize.canonical_listings(recs), f"{out}/listings")
+    new_store = _save(normalize.upsert_listings(stored, listings, stamp, on_conflict="ignore"), f"{out}/stored_listings")
+    docs = store.search_documents(new_store.join(listings.select("external_id"), "external_id", "left_semi"))
+    return {"listings": listings, "store": new_store} | idx.index_batch(docs, stamp, search_index or f"{out}/search", batch_id)
+
+
+def ingest_without_pages(spark: SparkSession, root: str) -> DataFrame:
+    """New listings known from feed and payload alone, as they are stored and published."""
+    done = ingest_payload_only(*[read_table(spark, root, t) for t in ("feed_pages", "html_pages", "detail_payloads")],
+                               read_store(spark, root), run_dir(spark, "payload-only"))
+    return done["listings"].select("external_id", "title", "property_type", *records.NUMERIC_FIELDS, *records.FLAG_FIELDS)
+
+
 def _tables(spark, root):
-    return {n: read_table(spark, root, n) for n in
-            ["feed_pages", "seen_tokens", "html_pages", "detail_payloads", "image_blobs",
-             "stored_listings", "image_rows"]}
+    names = ["feed_pages", "seen_tokens", "html_pages", "detail_payloads", "image_blobs", "image_rows"]
+    return {n: read_table(spark, root, n) for n in names} | {"stored_listings": read_store(spark, root)}
 
 
 def ingest_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -267,6 +294,7 @@ def delta_views(spark: SparkSession, path: str, batch_id: int, seen: DataFrame,
     ``streamed`` holds the tokens that earlier batches saw first, ``ids`` every
     store id in use.
     """
+    stored = conform(stored, normalize.STORE_ROW)
     out = {"seen": seen.select("token", "seen_at"), "streamed": seen.select("token").limit(0), "ids": stored.select("id"),
            "image_rows": image_rows.select("property_id", "url", "is_featured", "sort_order", "created_at")}
     d_seen = _deltas(spark, f"{path}/seen", batch_id)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kavosh.operators import images, normalize, pages, quarantine, records
 from kavosh.session import run_dir, stage
 from kavosh.sources import landed
-from kavosh.sources.tables import newest, read_table
+from kavosh.sources.tables import newest, read_store, read_table
 
 
 def _pages(spark, root):
@@ -94,7 +94,7 @@ def upsert_listings(spark: SparkSession, root: str, as_of=None, on_conflict: str
     pg = _pages(spark, root)
     stamp = as_of if as_of is not None else newest(pg, "fetched_at")
     listings = stage(canonical_listings(spark, root), "upsert-listings")
-    return normalize.upsert_listings(_stored(spark, root), listings, stamp, on_conflict)
+    return normalize.upsert_listings(read_store(spark, root), listings, stamp, on_conflict)
 
 
 def _selected(spark, root):

@@ -15,6 +15,17 @@ STORED_LISTINGS = (
     "id bigint, external_id string, type string, title string, description string, price double, "
     "area double, bedrooms int, has_parking boolean, has_storage boolean, has_balcony boolean, "
     "location string, created_at timestamp, updated_at timestamp")
+# Attribute as kept on a listing record: title, value, availability, icon key.
+LISTING_ATTRIBUTE = "struct<title: string, value: string, available: boolean, key: string>"
+# Further fields of a canonical listing that the store keeps.  Snapshots from before
+# a field existed read as null there.
+LISTING_DETAILS = (
+    f"property_type string, price_per_meter double, land_area double, year_built int, attributes array<{LISTING_ATTRIBUTE}>, "
+    "image_urls array<string>, title_deed_type string, building_direction string, renovation_status string, "
+    "floor_material string, bathroom_type string, cooling_system string, heating_system string, "
+    "hot_water_system string, floor_info string, investment_score double, market_trend string, "
+    "neighborhood_fit_score double, rent_to_price_ratio double, highlight_flags array<string>, "
+    "similar_properties array<string>")
 IMAGE_ROWS = "property_id bigint, url string, is_featured boolean, sort_order int, created_at timestamp"
 SEEN_TOKENS = "token string, seen_at timestamp"
 SEARCH_QUERIES = (
@@ -62,6 +73,3 @@ DETAIL_BODY = f"sections array<struct<widgets: array<struct<{DETAIL_WIDGET}>>>>,
 # One flattened attribute, in payload order.
 ATTRIBUTE = "struct<origin: string, title: string, value: string, available: boolean, icon: string>"
 ATTRIBUTES = f"array<{ATTRIBUTE}>"
-
-# Attribute as kept on a listing record: title, value, availability, icon key.
-LISTING_ATTRIBUTE = "struct<title: string, value: string, available: boolean, key: string>"

@@ -27,6 +27,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.selectExpr(*[f"cast(`{c}` as {t}) as `{c}`" for c, t in zip(cols, types)])
 
 
+def conform(df: DataFrame, ddl: str) -> DataFrame:
+    """The columns declared in ``ddl`` with their types; those that ``df`` lacks are null."""
+    fields = [c.strip().split(" ", 1) for c in _split_top(ddl)]
+    return df.select(*[(F.col(f"`{c}`") if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in fields])
+
+
+def read_store(spark: SparkSession, root: str) -> DataFrame:
+    """The listing store with all fields of a canonical listing, whatever fields its files have."""
+    files = spark.read.option("mergeSchema", "true").parquet(table_path(root, "stored_listings"))
+    return conform(files, f"{schemas.STORED_LISTINGS}, {schemas.LISTING_DETAILS}")
+
+
 def _split_top(ddl: str) -> list[str]:
     """Split a DDL column list on top-level commas."""
     out, depth, cur = [], 0, []
