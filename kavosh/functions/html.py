@@ -1,16 +1,19 @@
 """Read the fields of a rendered listing page.
 
-A small lenient tree builder over the standard library's ``html.parser``
-(void elements, implied ``</p>`` before a block, stray end tags ignored,
-script and style text kept out of element text) and the few selector tests
-the page fields need.  It runs inside an Arrow-batched pandas UDF, once per
-page, returning all four fields together.
+A small lenient tree builder (void elements, implied ``</p>`` before a block,
+stray end tags ignored, script and style text kept out of element text) and the
+few selector tests the page fields need.  It runs inside an Arrow-batched pandas
+UDF, once per page, returning all four fields together.  Broken markup takes no
+longer than other pages of its length.
 """
 
 from __future__ import annotations
 
 import json
-from html.parser import HTMLParser
+from collections import Counter
+
+from kavosh.functions.markup import attributes as read_attributes
+from kavosh.functions.markup import walk
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
         "source", "track", "wbr"}
@@ -50,12 +53,6 @@ class Node:
     def classes(self) -> set:
         return set(self.cls().split())
 
-    def ancestors(self):
-        node = self.parent
-        while node is not None:
-            yield node
-            node = node.parent
-
     def strings(self):
         """Text nodes below this element, page text only."""
         waiting = self.children[::-1]
@@ -76,72 +73,65 @@ class Node:
         return None
 
 
-class _Builder(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.root = Node("#root", {}, None)
-        self.stack = [self.root]
-        self.open_paragraphs = 0
-        self.elements = []
-
-    def _close_until(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                self.open_paragraphs -= sum(node.tag == "p" for node in self.stack[i:])
-                del self.stack[i:]
-                return
-
-    def handle_starttag(self, tag, attrs):
-        if tag in CLOSES_P and self.open_paragraphs:
-            self._close_until("p")
-        amap = {}
-        for k, v in attrs:
-            amap.setdefault(k, v if v is not None else "")
-        node = Node(tag, amap, self.stack[-1])
-        self.stack[-1].children.append(node)
-        self.elements.append(node)
-        if tag not in VOID:
-            self.stack.append(node)
-            self.open_paragraphs += tag == "p"
-
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID:
-            self._close_until(tag)
-
-    def handle_endtag(self, tag):
-        self._close_until(tag)
-
-    def handle_data(self, data):
-        """Neighbouring pieces of text are one text node."""
-        siblings = self.stack[-1].children
-        if siblings and isinstance(siblings[-1], str):
-            siblings[-1] += data
-        else:
-            siblings.append(data)
-
-    def handle_comment(self, data):
-        """A comment parts the text around it."""
-        self.stack[-1].children.append(Node("#comment", {}, self.stack[-1]))
-
-
 def parse(html: str):
     """All elements of a page in document order."""
-    b = _Builder()
-    try:
-        b.feed(html)
-        b.close()
-    except Exception:
-        pass
-    return b.elements
+    root = Node("#root", {}, None)
+    stack, open_tags, elements, text = [root], Counter(), [], []
+
+    def end_text():
+        """Neighbouring pieces of text are one text node."""
+        if text:
+            stack[-1].children.append("".join(text))
+            text.clear()
+
+    def close_until(tag):
+        if open_tags[tag]:
+            end_text()
+            while True:
+                name = stack.pop().tag
+                open_tags[name] -= 1
+                if name == tag:
+                    return
+
+    for kind, what, attributes in walk(html):
+        if kind == "text":
+            text.append(what)
+        elif kind == "end":
+            close_until(what)
+        elif kind == "comment":
+            # A comment parts the text around it.
+            end_text()
+            stack[-1].children.append(Node("#comment", {}, stack[-1]))
+        else:
+            if what in CLOSES_P:
+                close_until("p")
+            end_text()
+            node = Node(what, read_attributes(attributes), stack[-1])
+            stack[-1].children.append(node)
+            elements.append(node)
+            if what not in VOID and not attributes.endswith("/"):
+                stack.append(node)
+                open_tags[what] += 1
+    end_text()
+    return elements
+
+
+def _below(elements, test) -> set:
+    """The elements with an ancestor that passes ``test``."""
+    inside = set()
+    for e in elements:
+        if e.parent in inside or test(e.parent):
+            inside.add(e)
+    return inside
 
 
 def title(elements) -> str:
     h1s = [e for e in elements if e.tag == "h1"]
+    boxed = _below(elements, lambda a: a.tag == "div" and TITLE_BOX in a.classes())
     selectors = [
         lambda e: {TITLE_CLASS, TITLE_SIZED} <= e.classes(),
         lambda e: TITLE_CLASS in e.cls(),
-        lambda e: any(a.tag == "div" and TITLE_BOX in a.classes() for a in e.ancestors()),
+        lambda e: e in boxed,
         lambda e: True,
     ]
     for sel in selectors:
@@ -160,11 +150,9 @@ def description(elements) -> str:
         return (DESC_TEXT in e.cls() and par is not None and par.tag == "div"
                 and grand is not None and grand.tag == "div" and DESC_ROW in grand.cls())
 
-    def third(e):
-        need = {BASE_ROW, BASE_ROW_LARGE, DESC_ROW}
-        return any(a.tag == "div" and need <= a.classes() for a in e.ancestors())
-
-    for sel in (first, lambda e: DESC_PRIMARY in e.classes(), third):
+    need = {BASE_ROW, BASE_ROW_LARGE, DESC_ROW}
+    in_row = _below(elements, lambda a: a.tag == "div" and need <= a.classes())
+    for sel in (first, lambda e: DESC_PRIMARY in e.classes(), lambda e: e in in_row):
         texts = [t for t in (e.text() for e in ps if sel(e)) if t]
         if texts:
             return "\n".join(texts)
@@ -172,21 +160,19 @@ def description(elements) -> str:
 
 
 def image_urls(elements, marker: str) -> list:
-    out = []
+    in_carousel = _below(elements, lambda a: a.tag == "div" and CAROUSEL in a.cls())
+    picture, out = {}, {}  # each element's innermost picture; the urls in order
     for e in elements:
-        if e.tag != "img" or marker not in (e.attrs.get("src") or ""):
-            continue
-        anc = list(e.ancestors())
-        pic = next((i for i, a in enumerate(anc) if a.tag == "picture"), None)
-        if pic is None or not any(a.tag == "div" and CAROUSEL in a.cls() for a in anc[pic + 1:]):
+        picture[e] = e.parent if e.parent.tag == "picture" else picture.get(e.parent)
+        if e.tag != "img" or marker not in (e.attrs.get("src") or "") or picture[e] not in in_carousel:
             continue
         src = e.attrs.get("src")
         srcset = e.attrs.get("srcset")
         if srcset:
             src = [piece.strip().split(" ")[0] for piece in srcset.split(",")][-1]
-        if src and src not in out:
-            out.append(src)
-    return out
+        if src:
+            out[src] = True
+    return list(out)
 
 
 def _not_json(name: str):

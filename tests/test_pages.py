@@ -1,7 +1,10 @@
 """Rendered page fields: selector cascades, images, JSON-LD."""
 
+import time
 from datetime import datetime
 
+import pytest
+
 from kavosh.functions import html as H
 from kavosh.operators import pages, records
 from kavosh.operators.quarantine import quarantine_pages
@@ -146,3 +149,22 @@ def test_one_bad_page_costs_only_itself(spark):
     got = {r.token: (r.title, r.location) for r in page_fields(table).collect()}
     assert got == {"deep": ("t", None), "json": ("t", "7"), "half": ("t", '"�x"'), "nan": ("t", None),
                    "good": ("t", "5"), "many": ("t", None)}
+
+
+@pytest.mark.parametrize("page", [
+    "<a " * 300_000, "<a b='" * 150_000, "</a " * 250_000, "<!--" * 250_000, "<div>" * 50_000 + "</zz>" * 50_000,
+    "<div>" * 50_000 + "<p>" * 50_000, "<div class='kt-page-title'>" * 20_000 + "<h1>" * 50_000, "x</b>" * 200_000,
+    "<div>" * 20_000 + "<img src='listcdn/1'>" * 20_000])
+def test_broken_pages_take_no_longer(page):
+    """Made-up broken markup; time that grows with the square of the length would be hours."""
+    start = time.process_time()
+    fields(page)
+    assert time.process_time() - start < 10
+
+
+def test_markup_is_read_as_browsers_do():
+    page = ("<!doctype html><![if x]><H1 class=kt-page-title__title title='a > b'>One &amp; two<!-- no --> three</h1>"
+            "<script type='application/ld+json'>{\"@type\": \"Product\", \"offers\": {\"price\": \"<b>&amp;\"}}</script>"
+            "1 < 2 <a href='x")
+    title, _, _, location = fields(page)
+    assert title == "One & twothree" and location == '"<b>&amp;"'
