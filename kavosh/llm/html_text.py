@@ -2,8 +2,9 @@
 
 Every block of text on a page belongs to a path of tag names from the root.  Per
 path, the length of its text (links aside) and its punctuation are summed and
-divided by its number of blocks.  Running prose scores high on both, menus and
-captions low.  Paths above a part of the best score are prose.
+divided by its number of blocks, and the product of both is smoothed with those of
+the neighbouring blocks.  Running prose scores high, menus and captions low.
+Paths above a part of the best score are prose.
 
 Prose shows which elements hold the content: the outermost ``article`` or ``main``
 around it, or else the smallest element around all of it, widened as long as that
@@ -21,6 +22,7 @@ block becomes one space and blocks are joined by one space, in page order.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -29,7 +31,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-KEEP = 0.25  # part of the best path's score that prose must reach
+from kavosh.functions.markup import split_open_end, tags
+
+KEEP = 0.25    # part of the best path's score that prose must reach
+SMOOTH = 0.15  # weight of the neighbouring blocks in a path's score
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark math q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
@@ -44,14 +49,19 @@ NEVER = frozenset("head title nav footer aside form button select option dialog
 _PART = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|comments?|"
          r"disqus|replies|sidebar|side|widget|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|related|recommended|"
          r"share|sharing|social|subscribe|newsletter|signup|login|search|pagination|skip|copyright)")
-_PLAIN = (r"(?:area|articles?|bar|block|body|bottom|box|buttons?|container|form|global|icons?|inner|item|left|links?|list|"
-          r"main|media|page|posts?|primary|right|secondary|section|site|stories|thread|to|top|wrap|wrapper|\d+)")
+_PLAIN = (r"(?:area|articles?|bar|block|body|bottom|box|buttons?|container|content|feed|form|frame|global|holder|icons?|inner|item|"
+          r"label|left|links?|list|main|media|page|panel|posts?|primary|readers?|right|secondary|section|site|slot|space|stories|"
+          r"thread|to|top|unit|users?|wrap|wrapper|zone|\d+)")
 OUTSIDE = re.compile(rf"(?:^|\s)(?:{_PLAIN}[_-]+)*{_PART}(?:[_-]+(?:{_PART}|{_PLAIN}))*(?:$|\s)", re.I)
 NAMED = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")  # "commentList" reads as "comment-List"
+# A section of an article may have an id that tells its subject.
+SUBJECT = re.compile(r"(?:search|notice|alert|login|signup|social|sharing|share|copyright|related|consent|cookies?|banner|promo\w*|"
+                     r"advert\w*|sponsor\w*|navigation|menu|media|newsletter|gdpr|widget|replies)", re.I)
+ID = re.compile(r"""(?:^|\s)id\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 MAIN_ROLE = re.compile(r"""\brole\s*=\s*["']?\s*(?:main|article)\b""", re.I)
 HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|annotation(?:-xml)?)\b(?:[^>]*>).*?"
                     r"(?:</\1\s*>|$)|<[!?][^>]*>", re.I | re.S)
-TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>""")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟،؛]")
 # An element that starts while one of these is innermost ends it.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
@@ -74,7 +84,7 @@ def _read(html: str) -> tuple[list[Element], list[tuple[int, str, int]]]:
     elements, blocks = [Element(-1, "", 0, False, False)], []
     paths: dict[tuple[int, str], int] = {}
     stack, text, links, in_link, at, after_part = [0], [], 0, False, 0, False
-    open_names: list[str] = [""]
+    open_names, still_open = [""], Counter()
     articles = 0  # open ones
 
     def end_block() -> None:
@@ -86,10 +96,12 @@ def _read(html: str) -> tuple[list[Element], list[tuple[int, str, int]]]:
     def close() -> str:
         nonlocal articles
         articles -= elements[stack.pop()].article
+        still_open[open_names[-1]] -= 1
         return open_names.pop()
 
+    html, unfinished = split_open_end(html)
     html = HIDDEN.sub("", html)
-    for tag in TAG.finditer(html):
+    for tag in tags(html):
         if tag.start() > at:
             piece = html[at:tag.start()]
             text.append(piece)
@@ -113,13 +125,16 @@ def _read(html: str) -> tuple[list[Element], list[tuple[int, str, int]]]:
         if name in VOID:
             continue
         if closing:
-            if name in open_names:
+            if still_open[name]:
                 while close() != name:
                     pass
             continue
         if open_names[-1] == "p" or name in ENDED_BY.get(open_names[-1], ()):
             close()
-        marks = " ".join(m[1].strip("\"'") for m in NAMED.finditer(tag[3])) if tag[3] else ""
+        attributes = tag[3]
+        if articles and name == "section" and (subject := ID.search(attributes)) and SUBJECT.fullmatch(subject[1].strip("\"'")):
+            attributes = attributes[:subject.start()] + attributes[subject.end():]
+        marks = HUMP.sub("-", " ".join(m[1].strip("\"'") for m in NAMED.finditer(attributes))) if attributes else ""
         article = name in ("article", "main") or bool(marks) and bool(MAIN_ROLE.search(tag[3]))
         outside = (name in NEVER or name == "header" and not articles
                    or bool(marks) and name not in ("html", "body", "main") and bool(OUTSIDE.search(marks)))
@@ -127,8 +142,9 @@ def _read(html: str) -> tuple[list[Element], list[tuple[int, str, int]]]:
         stack.append(len(elements))
         elements.append(Element(stack[-2], name, path, article, outside))
         open_names.append(name)
+        still_open[name] += 1
         articles += article
-    text.append(html[at:])
+    text += [html[at:], unfinished.partition("<!--")[0]]
     end_block()
     return elements, blocks
 
@@ -181,6 +197,14 @@ def _around(elements: list[Element], blocks: list[tuple[int, str, int]], prose:
     return top
 
 
+def _smooth(ratio: list[float], paths: list[int], count: list[int]) -> list[float]:
+    """Each path's ratio, moved towards those of the blocks next to its own."""
+    around = [0.0] * len(ratio)
+    for before, path, after in zip([paths[0], *paths], paths, [*paths[1:], paths[-1]]):
+        around[path] += (ratio[before] + ratio[after]) / 2
+    return [(1 - SMOOTH) * r + SMOOTH * a / c if c else 0.0 for r, a, c in zip(ratio, around, count)]
+
+
 def main_text(html: str | None) -> str:
     """The text of a page's article."""
     if not html:
@@ -196,7 +220,8 @@ def main_text(html: str | None) -> str:
         length[path] += max(0, len(text) - links)
         marks[path] += len(PUNCTUATION.findall(text))
         count[path] += 1
-    score = [n / c * (1 + m / c) if c else 0.0 for n, m, c in zip(length, marks, count)]
+    ratio = [n / c * (1 + m / c) if c else 0.0 for n, m, c in zip(length, marks, count)]
+    score = _smooth(ratio, [elements[element].path for element, _, _ in blocks], count)
     limit = KEEP * max(score)
     prose = [element for element, _, _ in blocks if score[elements[element].path] >= limit]
 

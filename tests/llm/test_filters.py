@@ -1,8 +1,10 @@
 """Quality rules, URL filter and page text."""
 
 import re
+import time
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from kavosh.llm import html_text, quality_rules, url_filter
@@ -99,3 +101,28 @@ def test_odd_pages(spark):
     table = spark.createDataFrame([(p,) for p in pages], "html string")
     got = [r[0] for r in table.select(html_text.extract_text(F.col("html"))).collect()]
     assert got == ["", "", "<", "plain < text", "deep", "<p 'open", "", ""]
+
+
+@pytest.mark.parametrize("name", ["reader-comments", "user-comments", "commentList", "ad-slot", "adSlot top", "ad_unit"])
+def test_comments_and_adverts_by_class(name):
+    """Made-up page parts, beside and inside the article."""
+    prose = "A long sentence, with commas, that goes on for a while. " * 8
+    part = f'<div class="{name}"><p>Nice text, thanks, I agree with all of it.</p></div>'
+    assert html_text.main_text(f"<article><p>{prose}</p></article>{part}") == prose.strip()
+    assert html_text.main_text(f"<article><p>{prose}</p>{part}<p>{prose}</p></article>") == (prose * 2).strip()
+
+
+def test_sections_may_be_named_after_their_subject():
+    prose = "A long sentence, with commas, that goes on for a while."
+    page = f'<article><p>{prose}</p><section id="search"><h2>Search</h2><p>{prose}</p></section></article>'
+    assert html_text.main_text(page) == f"{prose} Search {prose}"
+    assert html_text.main_text(page.replace('id="search"', 'id="comments"')) == prose
+
+
+@pytest.mark.parametrize("page", ["<a " * 300_000, "<!" * 500_000, "<div>" * 50_000 + "</zz>" * 50_000, "<a b='" * 150_000,
+                                  "<p>x" + "<script " * 100_000, "<div>" * 90_000])
+def test_broken_pages_take_no_longer(page):
+    """Made-up broken markup; time that grows with the square of the length would be hours."""
+    start = time.process_time()
+    html_text.main_text(page)
+    assert time.process_time() - start < 10
