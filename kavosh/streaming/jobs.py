@@ -41,6 +41,31 @@ def stream_dedup(spark: SparkSession, source: str, out: str, checkpoint: str,
     return read_min(spark, out, "token", POST_ORDER).select("token", "run_id", "page_num", "pos", "sort_date")
 
 
+def recent_posts(posts: DataFrame, delay: str) -> DataFrame:
+    """A stream of posts with each token once per ``delay``, whose state doesn't grow for ever.
+
+    Event time is the page's fetch time.  A token is forgotten once the newest page is
+    more than ``delay`` younger than the token's first post, and passes again if it is
+    posted after that.  Of posts within the delay the one that arrives first passes.  Late
+    rule: a page more than ``delay`` older than the newest one is ignored.
+    """
+    return posts.withWatermark("fetched_at", delay).dropDuplicatesWithinWatermark(["token"])
+
+
+def stream_recent_tokens(spark: SparkSession, source: str, out: str, checkpoint: str, delay: str = "30 days",
+                         files_per_batch: int | None = None) -> list[dict]:
+    """Write the tokens of ``recent_posts`` batch by batch to ``out``.  Returns each batch's progress.
+
+    Suits crawls that only need to know whether a listing was handled lately; see
+    ``stream_dedup`` for a list that never repeats a token.
+    """
+    posts = recent_posts(explode_posts(file_stream(spark, source, schemas.FEED_PAGES, files_per_batch)), delay)
+    q = (posts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+         .foreachBatch(batch_writer(out)).trigger(availableNow=True).start())
+    _run(q)
+    return [p if isinstance(p, dict) else p.jsonValue for p in q.recentProgress]
+
+
 def stream_latest_payloads(spark: SparkSession, source: str, out: str, checkpoint: str,
                            files_per_batch: int | None = None) -> DataFrame:
     """Newest good payload per token maintained from the payload stream.

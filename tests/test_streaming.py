@@ -130,3 +130,25 @@ def test_batch_ingest_takes_up_waiting_tokens(spark, root, tmp_path):
     assert second["new_tokens"].count() == 0
     assert sorted(r.external_id for r in second["extracted"].collect()) == sorted(
         r.external_id for r in once["extracted"].collect())
+
+
+def test_recent_tokens_keep_a_bounded_state(spark, odd_root, tmp_path):
+    pages = read_table(spark, odd_root, "feed_pages")
+    # Oldest pages first; those of the first file land once more when they are much too late.
+    parts = pages.withColumn("_part", F.ntile(12).over(Window.orderBy("fetched_at")))
+    for i in range(1, 13):
+        split_into_files(parts.where(F.col("_part") == i).drop("_part"), f"{tmp_path}/part{i}", "fetched_at", 1)
+        os.makedirs(f"{tmp_path}/landed", exist_ok=True)
+        os.rename(f"{tmp_path}/part{i}/f001.parquet", f"{tmp_path}/landed/f{i:03d}.parquet")
+    run = {"source": f"{tmp_path}/landed", "out": f"{tmp_path}/out", "checkpoint": f"{tmp_path}/checkpoint",
+           "delay": "1 day", "files_per_batch": 1}
+    progress = jobs.stream_recent_tokens(spark, **run)
+    held = [p["stateOperators"][0]["numRowsTotal"] for p in progress if p["stateOperators"]]
+    tokens = {r.token for r in explode_posts(pages).select("token").collect()}
+    assert len(held) >= 12 and max(held) < len(tokens) / 2 and held[-1] < max(held)
+    assert {r.token for r in written(spark, run["out"]).collect()} == tokens
+    rows = written(spark, run["out"]).count()
+    split_into_files(parts.where("_part = 1").drop("_part"), f"{tmp_path}/late", "fetched_at", 1)
+    os.rename(f"{tmp_path}/late/f001.parquet", f"{tmp_path}/landed/late.parquet")
+    jobs.stream_recent_tokens(spark, **run)
+    assert written(spark, run["out"]).count() == rows
