@@ -26,9 +26,8 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document is found in benchmark items, and in which."""
-    docs = _table(spark, root, "documents")
-    hits = decontaminate.benchmark_hits(F.col("text"), _table(spark, root, "benchmark"))
-    return (docs.select("doc_id", hits.alias("h"))
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return (decontaminate.with_hits(docs, _table(spark, root, "benchmark"), name="h")
             .select("doc_id", "h.n_words", "h.n_hit", F.size("h.items").cast("long").alias("n_items"),
                     decontaminate.items_digest(F.col("h.items")).alias("items_sha256"),
                     (F.col("h.n_hit") > 0).alias("contaminated"), "h.passages"))

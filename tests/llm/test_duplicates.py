@@ -1,8 +1,10 @@
 """Near-duplicates, repeated passages, benchmark passages and components."""
 
+import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from kavosh.llm import decontaminate, near_dedup, substring_dedup
@@ -141,7 +143,7 @@ def test_benchmark_passages(spark, odd_docs, no_docs):
     texts = {1: "é! " + "; ".join(item[:11]).upper() + " tail", 2: "a SHORT -- item, short items", 3: " ".join(item[:9]),
              4: None, 5: ""}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    got = {r.doc_id: r.h for r in docs.select("doc_id", decontaminate.benchmark_hits(F.col("text"), items).alias("h")).collect()}
+    got = {r.doc_id: r.h for r in decontaminate.with_hits(docs, items, name="h").collect()}
     assert [(got[i].n_words, got[i].n_hit, got[i].items) for i in range(1, 6)] == [
         (13, 11, ["1"]), (5, 2, ["2"]), (9, 0, []), (0, 0, []), (0, 0, [])]
     assert [texts[2][a:b] for a, b in got[2].passages] == ["SHORT -- item"]
@@ -149,7 +151,41 @@ def test_benchmark_passages(spark, odd_docs, no_docs):
     # The item without an id is one document's whole text.
     assert 8 not in [r.doc_id for r in decontaminate.drop_contaminated(odd_docs, items).collect()]
     assert decontaminate.drop_contaminated(odd_docs, items).count() == 9
-    hits = odd_docs.filter("doc_id = 8").select(decontaminate.benchmark_hits(F.col("text"), items).alias("h")).first().h
+    hits = decontaminate.with_hits(odd_docs.filter("doc_id = 8"), items).first().hits
     assert (hits.n_hit, hits["items"]) == (1, [])
     assert decontaminate.drop_contaminated(odd_docs, items.limit(0)).count() == 10
     assert decontaminate.drop_contaminated(no_docs, items).count() == 0
+
+
+@pytest.mark.parametrize("most", [200_000, 25])
+def test_benchmark_passages_equal_a_plain_search(spark, monkeypatch, most):
+    """One automaton or several: the same hits as looking for every window in every text."""
+    monkeypatch.setattr(decontaminate, "MAX_PATTERNS", most)
+    rng = random.Random(8)
+    items = {str(i): " ".join(prose(50 + i, rng.choice([3, 9, 10, 14, 25]))) for i in range(8)}
+    texts = []
+    for i in range(60):
+        words = prose(100 + i, rng.randint(0, 30))
+        for item in rng.sample(sorted(items), 2):
+            part = items[item].upper().split()
+            start = rng.randint(0, max(0, len(part) - 10))
+            at = rng.randint(0, len(words))
+            words[at:at] = part[start:start + rng.choice([3, 9, 10, 12])]
+        texts.append(", ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([*items.items(), ("none", None), ("blank", " .")], "item_id string, text string")
+    got = {r.doc_id: r.hits for r in decontaminate.with_hits(docs, benchmark).collect()}
+    clean = {r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).collect()}
+    for i, text in enumerate(texts):
+        words, hit, found = text.lower().split(", ") if text else [], set(), set()
+        for item, whole in items.items():
+            whole = whole.split()
+            for k in range(max(1, len(whole) - 9)):
+                window = whole[k:k + 10]
+                for at in range(len(words) - len(window) + 1):
+                    if words[at:at + len(window)] == window:
+                        hit |= set(range(at, at + len(window)))
+                        found.add(item)
+        assert (got[i].n_words, got[i].n_hit, got[i]["items"]) == (len(words), len(hit), sorted(found))
+        assert (i in clean) == (not hit)
+    assert 5 < len(clean) < 55
