@@ -13,7 +13,6 @@ rows for each language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +26,6 @@ WIDTHS = (2, 3, 4)
 FILTERS = 8
 ROWS_PER_LANGUAGE = 1500
 MAX_ROWS = 40_000
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -148,7 +146,7 @@ def fit(docs: DataFrame) -> ByteNet | None:
 
 
 def _identify(data: bytes | None, net: ByteNet | None) -> tuple[str, float]:
-    if not data or net is None or not LETTER.search(data.decode("utf-8", "replace")):
+    if not data or net is None or not any(map(str.isalpha, data.decode("utf-8", "replace"))):
         return "und", 0.0
     windows = to_windows(data)
     # Long texts go through the network in blocks of bounded size.

@@ -64,6 +64,8 @@ def test_languages_of_held_out_texts(spark, odd_docs, no_docs):
     assert np.mean([r.lang == r.p.lang_pred for r in found]) > 0.98
     odd = {r.doc_id: r.p for r in odd_docs.select("doc_id", language_id.identify(F.col("text"), net).alias("p")).collect()}
     assert all(odd[i] == ("und", 0.0) for i in (2, 3, 4)) and odd[7].lang_pred in letters
+    for text, known in [("² ½ ① Ⅷ 12 _ !", False), ("12 ª", True), ("文", True)]:
+        assert (language_id._identify(text.encode(), net)[0] != "und") == known
     assert language_id.fit(no_docs) is None
 
 
