@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kavosh.operators import search, store, suggest
+from kavosh.operators import search, store, stored_index, suggest
 from kavosh.plans import sql_text as T
-from kavosh.session import stage
+from kavosh.session import run_dir, stage
 from kavosh.sources.tables import newest, read_table
 
 
@@ -426,3 +426,10 @@ def build_suggestions(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 def typeahead(spark: SparkSession, root: str) -> DataFrame:
     sugg = suggest.build_suggestions(_docs(spark, root), None)
     return suggest.typeahead(read_table(spark, root, "typeahead_queries"), sugg)
+
+
+def search_saved_index(spark: SparkSession, root: str) -> DataFrame:
+    """The top listings of each query, out of an index written to a folder of its own."""
+    stored = read_table(spark, root, "stored_listings")
+    tables = stored_index.create_index(_docs(spark, root), newest(stored, "updated_at"), run_dir(spark, "search-index"))
+    return stored_index.search_index(read_table(spark, root, "search_queries"), tables)
