@@ -49,6 +49,7 @@ CASES = [
     ("score_documents", store.score_documents, store.SCORES_SQL),
     ("filter_documents", store.filter_documents, store.FILTERED_DOCUMENTS_SQL),
     ("search_listings", store.search_listings, store.TOP_LISTINGS_SQL),
+    ("search_saved_index", store.search_saved_index, store.TOP_LISTINGS_SQL),
     ("build_suggestions", store.build_suggestions, store.ALL_SUGGESTIONS_SQL),
     ("typeahead", store.typeahead, store.TYPEAHEAD_SQL),
     ("classify_listings", store.classify_listings, store.TYPE_LABELS_SQL),
