@@ -78,10 +78,9 @@ def with_attributes(payloads: DataFrame) -> DataFrame:
     'modal_feature'.  Unknown widget kinds are skipped.
     """
     # The status test alone is pushed into the scan; has_payload then checks the body.
-    return (decode_details(payloads.where(F.col("status") == 200))
-            .where("has_payload")
-            .withColumn("attrs", F.expr(ATTRIBUTES_SQL))
-            .drop("payload"))
+    good = decode_details(payloads.where(F.col("status") == 200)).where("has_payload")
+    # A generator's column is computed once, however many later filters and fields read it.
+    return good.select("*", F.explode(F.array(F.expr(ATTRIBUTES_SQL))).alias("attrs")).drop("payload")
 
 
 def flatten_attributes(payloads: DataFrame) -> DataFrame:

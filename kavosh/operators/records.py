@@ -16,7 +16,7 @@ from kavosh.functions.text import parse_number, ustrip
 from kavosh.operators import attributes as A
 from kavosh.operators.fetches import latest_fetch_per_token
 from kavosh.operators.pages import page_fields
-from kavosh.sources.landed import decode_details, read_pages
+from kavosh.sources.landed import read_pages
 
 FEATURE_FIELDS = [c for c, _, _, _ in V.FEATURE_RULES]
 NUMERIC_FIELDS = ["price", "price_per_meter", "area", "land_area", "year_built", "bedrooms"]
@@ -67,7 +67,7 @@ def payload_fields(payloads: DataFrame) -> DataFrame:
     title when null or zero; empty feature fields from the first available
     attribute with the label and icon.
     """
-    df = decode_details(payloads).where("has_payload").withColumn("attrs", F.expr(A.ATTRIBUTES_SQL))
+    df = A.with_attributes(payloads)
     attrs = F.col("attrs")
     fields = A.attribute_fields(attrs)
     df = df.select("token", "fetched_at", listing_attributes(attrs).alias("attributes"),

@@ -56,7 +56,7 @@ FEED_WIDGET = (
     "widget_type: string, "
     "data: struct<action: struct<payload: struct<token: variant, web_info: struct<title: string>>>>, "
     "action_log: struct<server_side_info: struct<info: struct<sort_date: string>>>")
-FEED_BODY = f"list_widgets array<struct<{FEED_WIDGET}>>, {CORRUPT} string"
+FEED_BODY = f"list_widgets: array<struct<{FEED_WIDGET}>>"
 
 # A detail payload body: sections of widgets tagged by widget_type.  The
 # feature flag 'available' is kept as a variant so that JSON true, numbers and
@@ -68,7 +68,7 @@ DETAIL_WIDGET = (
     "widget_type: string, "
     f"data: struct<title: string, value: string, items: array<struct<{DETAIL_ITEM}>>, "
     f"action: struct<type: string, payload: struct<modal_page: struct<widget_list: array<struct<{MODAL_WIDGET}>>>>>>")
-DETAIL_BODY = f"sections array<struct<widgets: array<struct<{DETAIL_WIDGET}>>>>, {CORRUPT} string"
+DETAIL_BODY = f"sections: array<struct<widgets: array<struct<{DETAIL_WIDGET}>>>>"
 
 # One flattened attribute, in payload order.
 ATTRIBUTE = "struct<origin: string, title: string, value: string, available: boolean, icon: string>"

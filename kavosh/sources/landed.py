@@ -8,6 +8,8 @@ element by element, so an odd element costs nothing but itself.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,26 @@ def _read(text: Column, fields: str) -> Column:
     return F.from_json(text, f"struct<{fields}>", _JSON_OPTS)
 
 
+def _decode_once(df: DataFrame, name: str, fields: str, take: Callable[[Column], Column],
+                 repair: Callable[[Column], Column]) -> DataFrame:
+    """Add what ``take`` reads from each body that is one JSON object; null for other bodies.
+
+    A body is read as the only element of a list, which also shows text behind
+    it.  Only if that fails do the slower tests run, and ``repair`` reads an object
+    with parts of an unexpected kind.  The column comes out of a generator, so that
+    the optimizer cannot copy the decoding into the filters of later steps.
+    """
+    body = F.col("body")
+    whole = F.from_json(F.concat(F.lit('{"only": ['), body, F.lit("]}")),
+                        f"only array<struct<{fields}>>, {schemas.CORRUPT} string", _JSON_OPTS)
+
+    def judge(read: Column) -> Column:
+        clean = body.rlike(r"^\s*\{") & read[schemas.CORRUPT].isNull() & (F.size(read["only"]) == 1)
+        return F.when(clean, take(read["only"][0])).when(is_object(body), repair(body))
+
+    return df.select("*", F.explode(F.transform(F.array(whole), judge)).alias(name))
+
+
 def decode_feed(pages: DataFrame) -> DataFrame:
     """Add ``status`` and ``widgets`` to feed page rows.
 
@@ -39,15 +61,14 @@ def decode_feed(pages: DataFrame) -> DataFrame:
     for an object without a ``list_widgets`` array, else 'ok'; ``widgets`` is
     the widget array of 'ok' pages and null otherwise.
     """
-    whole = F.from_json("body", schemas.FEED_BODY, _JSON_OPTS)
-    each = F.transform(_read(F.col("body"), "list_widgets: array<string>").list_widgets,
-                       lambda widget: _read(widget, schemas.FEED_WIDGET))
-    df = pages.withColumn("_feed", whole).withColumn("_object", is_object(F.col("body")))
-    df = df.withColumn("widgets", F.when(F.col("_object"), F.when(
-        F.col("_feed")[schemas.CORRUPT].isNull(), F.col("_feed.list_widgets")).otherwise(each)))
-    return (df.withColumn("status", F.when(~F.col("_object"), "malformed")
-                          .when(F.col("widgets").isNull(), "no_widgets").otherwise("ok"))
-              .drop("_feed", "_object"))
+    def each(body: Column) -> Column:
+        widgets = _read(body, "list_widgets: array<string>").list_widgets
+        return F.struct(F.transform(widgets, lambda widget: _read(widget, schemas.FEED_WIDGET)).alias("widgets"))
+
+    df = _decode_once(pages, "_feed", schemas.FEED_BODY, lambda feed: F.struct(feed["list_widgets"].alias("widgets")), each)
+    widgets = F.col("_feed.widgets")
+    status = F.when(F.col("_feed").isNull(), "malformed").when(widgets.isNull(), "no_widgets").otherwise("ok")
+    return df.withColumns({"widgets": widgets, "status": status}).drop("_feed")
 
 
 def read_feed(pages: DataFrame) -> DataFrame:
@@ -63,17 +84,20 @@ def read_feed(pages: DataFrame) -> DataFrame:
 
 def _odd_sections(body: Column) -> Column:
     """The sections of a payload with an element of an unexpected kind somewhere."""
-    def widget(text: Column) -> Column:
+    def parts(text: Column) -> Column:
         items = _read(text, "data: struct<items: array<string>>").data["items"]
         modal = _read(text, "data: struct<action: struct<payload: struct<modal_page: struct<"
                             "widget_list: array<string>>>>>").data.action.payload.modal_page.widget_list
-        return (_read(text, schemas.DETAIL_WIDGET)
-                .withField("data.items", F.transform(items, lambda item: _read(item, schemas.DETAIL_ITEM)))
-                .withField("data.action.payload.modal_page.widget_list",
-                           F.transform(modal, lambda part: _read(part, schemas.MODAL_WIDGET))))
+        return F.struct(_read(text, schemas.DETAIL_WIDGET).alias("widget"),
+                        F.transform(items, lambda item: _read(item, schemas.DETAIL_ITEM)).alias("items"),
+                        F.transform(modal, lambda part: _read(part, schemas.MODAL_WIDGET)).alias("modal"))
+
+    def widget(read: Column) -> Column:
+        return (read["widget"].withField("data.items", read["items"])
+                .withField("data.action.payload.modal_page.widget_list", read["modal"]))
 
     return F.transform(_read(body, "sections: array<string>").sections, lambda section: F.struct(
-        F.transform(_read(section, "widgets: array<string>").widgets, widget).alias("widgets")))
+        F.transform(F.transform(_read(section, "widgets: array<string>").widgets, parts), widget).alias("widgets")))
 
 
 def decode_details(payloads: DataFrame) -> DataFrame:
@@ -83,12 +107,14 @@ def decode_details(payloads: DataFrame) -> DataFrame:
     object with at least one member; errors, rate limits, truncated or empty
     bodies and arrays give ``has_payload`` false and a null payload.
     """
-    body = F.col("body")
-    good = (F.coalesce(F.col("status") == 200, F.lit(False)) & is_object(body)
-            & F.coalesce(F.size(F.json_object_keys(body)) > 0, F.lit(False)))
-    df = payloads.withColumn("_p", F.from_json(body, schemas.DETAIL_BODY, _JSON_OPTS)).withColumn("has_payload", good)
-    sections = F.when(F.col("_p")[schemas.CORRUPT].isNull(), F.col("_p.sections")).otherwise(_odd_sections(body))
-    return df.withColumn("payload", F.when(F.col("has_payload"), F.struct(sections.alias("sections")))).drop("_p")
+    promising = (F.col("status") == 200) & F.col("body").rlike(r'^\s*\{\s*"')
+
+    def sections(found: Column) -> Column:
+        return F.when(promising, F.struct(found.alias("sections")))
+
+    df = _decode_once(payloads, "payload", schemas.DETAIL_BODY, lambda body: sections(body["sections"]),
+                      lambda body: sections(_odd_sections(body)))
+    return df.withColumn("has_payload", F.col("payload").isNotNull())
 
 
 def read_details(payloads: DataFrame) -> DataFrame:
