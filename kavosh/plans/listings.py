@@ -113,14 +113,18 @@ def image_manifest(spark: SparkSession, root: str) -> DataFrame:
     return images.image_manifest(resolve_listing_ids(spark, root)).drop("is_featured")
 
 
-def _mirrored(spark, root):
+def _mirrored(spark, root, image_files=None):
     manifest = stage(images.image_manifest(resolve_listing_ids(spark, root)), "image-manifest")
-    return images.mirror_images(manifest, read_table(spark, root, "image_blobs"))
+    blobs = landed.read_image_files(spark, image_files, manifest) if image_files else read_table(spark, root, "image_blobs")
+    return images.mirror_images(manifest, blobs)
 
 
-def mirror_images(spark: SparkSession, root: str) -> DataFrame:
-    """Mirrored images; their bytes are stored under their object paths in a new folder."""
-    return stage(images.write_objects(_mirrored(spark, root), run_dir(spark, "objects")), "mirrored")
+def mirror_images(spark: SparkSession, root: str, image_files: str | None = None) -> DataFrame:
+    """Mirrored images; their bytes are stored under their object paths in a new folder.
+
+    The bytes come from the blob table or, if given, from a folder of landed image files.
+    """
+    return stage(images.write_objects(_mirrored(spark, root, image_files), run_dir(spark, "objects")), "mirrored")
 
 
 def insert_image_rows(spark: SparkSession, root: str, as_of=None) -> DataFrame:

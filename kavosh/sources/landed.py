@@ -155,6 +155,19 @@ def read_page_files(spark, folder: str, glob: str = "*.html") -> DataFrame:
                      F.col("_metadata.file_modification_time").alias("fetched_at"))
 
 
+def read_image_files(spark, folder: str, urls: DataFrame) -> DataFrame:
+    """Images landed as files, as a blob table (source_url, content).
+
+    A file is named by the SHA-256 of its source URL in hex; anything may follow
+    (an extension, the number of the fetch).  ``urls`` holds the ``source_url`` of
+    the wanted images.  Other files are left out, and so are empty ones.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).where("length > 0")
+             .select(F.regexp_extract("path", r"([0-9a-f]{64})[^/]*$", 1).alias("_digest"), "content"))
+    wanted = urls.select("source_url").distinct().withColumn("_digest", F.sha2("source_url", 256))
+    return files.join(wanted, "_digest").select("source_url", "content")
+
+
 def read_archive(spark, path: str, schema) -> DataFrame:
     """Extracted records read back from their JSON-lines archive with a declared schema."""
     return spark.read.schema(schema).json(path)
