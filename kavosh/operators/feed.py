@@ -33,16 +33,20 @@ def slug_of(title: Column, token: Column) -> Column:
     return F.replace(enc, F.lit("%2F"), F.lit("/"))
 
 
+def post_token(widget: Column) -> Column:
+    """The token of a POST_ROW widget; null for other widgets and without a non-empty string token."""
+    raw = widget["data"]["action"]["payload"]["token"]
+    token = F.when(F.schema_of_variant(raw) == "STRING", F.try_variant_get(raw, "$", "string"))
+    return F.when((widget["widget_type"] == "POST_ROW") & (F.length(token) > 0), token)
+
+
 def explode_posts(pages: DataFrame) -> DataFrame:
     """Every POST_ROW widget with a non-empty token on parseable feed pages."""
     df = decode_feed(pages).where(F.col("status") == "ok")
     posts = df.select("run_id", "page_num", "fetched_at", F.posexplode("widgets").alias("pos", "w"))
-    raw = F.col("w.data.action.payload.token")
-    token = F.when(F.schema_of_variant(raw) == "STRING", F.try_variant_get(raw, "$", "string"))
-    posts = posts.where((F.col("w.widget_type") == "POST_ROW") & token.isNotNull() & (F.length(token) > 0))
-    return posts.select(
+    return posts.where(post_token(F.col("w")).isNotNull()).select(
         "run_id", "page_num", "fetched_at", F.col("pos").cast("int").alias("pos"),
-        token.alias("token"),
+        post_token(F.col("w")).alias("token"),
         F.col("w.data.action.payload.web_info.title").alias("title"),
         F.col("w.action_log.server_side_info.info.sort_date").alias("sort_date"))
 
@@ -169,23 +173,23 @@ def scope_listings(index: DataFrame, city: str = DEFAULT_CITY, category: str = D
 
 
 def run_summary(pages: DataFrame) -> DataFrame:
-    """Per crawl run: pages, bad pages, widgets, posts, distinct tokens, last page."""
-    df = decode_feed(pages)
+    """Per crawl run: pages, bad pages, widgets, posts, distinct tokens, last page.
+
+    A page becomes one row per post, or a single row without any; its first row
+    also carries the page's own counts.  So one pass over the feed gives both.
+    """
+    tokens = F.array_compact(F.transform("widgets", post_token))
+    rows = decode_feed(pages).select("run_id", "page_num", "status", F.size("widgets").alias("_size"),
+                                     F.posexplode_outer(tokens).alias("_pos", "token"))
+    first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
     ok = F.col("status") == "ok"
-    page_level = df.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.sum((~ok).cast("long")).alias("bad_pages"),
-        F.coalesce(F.sum(F.when(ok, F.size("widgets"))), F.lit(0)).cast("long").alias("widgets"),
-        F.max("page_num").alias("last_page"))
-    posts = explode_posts(pages)
-    post_level = (posts.groupBy("run_id", "token").agg(F.count(F.lit(1)).alias("_n"))
-                       .groupBy("run_id").agg(F.sum("_n").alias("posts"),
-                                              F.count(F.lit(1)).alias("distinct_tokens")))
-    out = page_level.join(post_level, "run_id", "left")
-    return out.select("run_id", "pages", "bad_pages", "widgets",
-                      F.coalesce("posts", F.lit(0)).cast("long").alias("posts"),
-                      F.coalesce("distinct_tokens", F.lit(0)).cast("long").alias("distinct_tokens"),
-                      "last_page")
+    by_token = rows.groupBy("run_id", "token").agg(
+        F.count_if(first).alias("pages"), F.count_if(first & ~ok).alias("bad_pages"),
+        F.sum(F.when(first & ok, F.col("_size")).otherwise(0)).alias("widgets"),
+        F.count("token").alias("posts"), F.max("page_num").alias("last_page"))
+    return by_token.groupBy("run_id").agg(
+        *[F.sum(c).alias(c) for c in ("pages", "bad_pages", "widgets", "posts")],
+        F.count("token").alias("distinct_tokens"), F.max("last_page").alias("last_page"))
 
 
 def distinct_tokens_per_day(pages: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kavosh import vocabulary as V
 from kavosh.functions.ranking import top_k_per_group
 from kavosh.functions.text import word_tokens
+from kavosh.session import stage
 
 DEFAULT_LIMIT = 10
 
@@ -150,8 +151,8 @@ def typeahead(queries: DataFrame, suggestions: DataFrame, default_limit: int = D
     token other than the last equals one of its tokens, or the last query
     token is a prefix of one.  Many listings give the same text, so queries are
     matched with the distinct texts first, by context and first letter of a
-    token.  Only the best texts of each query are then looked up with their
-    listings.  Equal texts from different listings are separate rows and can
+    token.  Only the best texts of each query are then looked up, each with no more
+    of its listings than a query can show.  Equal texts from different listings are separate rows and can
     fill the list; ``distinct_texts`` keeps one row per text and kind (the
     smallest source id).
     """
@@ -168,11 +169,14 @@ def typeahead(queries: DataFrame, suggestions: DataFrame, default_limit: int = D
     hit = (F.col("_token") == F.col("_word")) | ((F.col("_i") == F.col("_last")) & F.col("_token").startswith(F.col("_word")))
     matched = tokens.join(asked, ["context", "_letter"]).where(hit).select("query_id", "_limit", *text).distinct()
     order = [F.col("priority").desc(), F.col("suggestion_text").asc()]
-    best = (top_k_per_group(matched, ["query_id"], [*order, F.col("suggestion_type").asc()], F.col("_limit"),
-                            salt_on="suggestion_text").select("query_id", "_limit", *text))
-    found = suggestions.select("source_id", *text).join(best, text)
+    best = stage(top_k_per_group(matched, ["query_id"], [*order, F.col("suggestion_type").asc()], F.col("_limit"),
+                                 salt_on="suggestion_text").select("query_id", "_limit", *text), "best-texts")
+    wanted = best.groupBy(*text).agg(F.max("_limit").alias("_most"))
+    listed = suggestions.select("source_id", *text).join(wanted, text)
     if distinct_texts:
-        found = (found.groupBy("query_id", "_limit", "suggestion_text", "suggestion_type", "priority")
-                      .agg(F.min("source_id").alias("source_id")))
+        listed = listed.groupBy(*text).agg(F.min("source_id").alias("source_id"))
+    else:
+        listed = top_k_per_group(listed, text, [F.col("source_id").asc()], F.col("_most"), salt_on="source_id")
+    found = listed.select("source_id", *text).join(best, text)
     top = top_k_per_group(found, ["query_id"], [*order, F.col("source_id").asc()], F.col("_limit"), salt_on="source_id")
     return top.select("query_id", "rank", "suggestion_text", "suggestion_type", "priority", "source_id")

@@ -48,8 +48,8 @@ def test_plan_rules(spark, root, name, job):
         assert "EvalPython" not in plan
 
 
-@pytest.mark.parametrize("job", [feeds.read_feed, feeds.explode_posts, payloads.read_details, payloads.flatten_attributes,
-                                 payloads.parse_numbers, payloads.amenity_flags, listings.fill_features])
+@pytest.mark.parametrize("job", [feeds.read_feed, feeds.explode_posts, feeds.run_summary, payloads.read_details,
+                                 payloads.flatten_attributes, payloads.parse_numbers, payloads.amenity_flags, listings.fill_features])
 def test_each_body_is_decoded_once(spark, root, job):
     plan = job(spark, root)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(StructField(only,") == 1
