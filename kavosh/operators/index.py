@@ -127,11 +127,11 @@ def refresh_statistics(stats: DataFrame, removed: DataFrame, added: DataFrame) -
               .unionByName(added.select("field", "term", "tf", "dl", F.lit(1).alias("_s"))))
     d_terms = signed.groupBy("field", "term").agg(F.sum("_s").alias("_d"))
     d_fields = signed.groupBy("field").agg(
-        F.sum(F.col("_s") * F.col("tf") / F.col("dl")).alias("_dn"),
+        F.sum(F.col("_s") * search.document_share()).alias("_dn"),
         F.sum(F.col("_s") * F.col("tf")).alias("_dlen"))
     old_fields = stats.groupBy("field").agg(F.first("n_docs").alias("n_docs"), F.first("avg_dl").alias("avg_dl"))
     fields = old_fields.join(d_fields, "field", "full_outer")
-    n_docs = (F.coalesce(F.col("n_docs"), F.lit(0)) + F.round(F.coalesce(F.col("_dn"), F.lit(0.0)))).cast("long")
+    n_docs = (F.coalesce(F.col("n_docs"), F.lit(0)) + F.round(F.coalesce(F.col("_dn"), F.lit(0)))).cast("long")
     total = (F.round(F.coalesce(F.col("n_docs") * F.col("avg_dl"), F.lit(0.0))).cast("long")
              + F.coalesce(F.col("_dlen"), F.lit(0)).cast("long"))
     fields = (fields.select("field", n_docs.alias("n_docs"), total.alias("_len"))

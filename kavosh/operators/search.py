@@ -67,6 +67,14 @@ def postings(docs: DataFrame) -> DataFrame:
     return word_postings(docs).unionByName(prefix_postings(docs))
 
 
+def document_share() -> Column:
+    """The part of its document's field that a posting covers.
+
+    As a decimal, so that sums over billions of documents still round to their number.
+    """
+    return (F.col("tf") / F.col("dl")).cast("decimal(20,18)")
+
+
 def corpus_stats(post: DataFrame) -> DataFrame:
     """Document frequency per (field, term) with the field's document count and mean length.
 
@@ -77,7 +85,7 @@ def corpus_stats(post: DataFrame) -> DataFrame:
     postings by document (documents are keyed by external id).
     """
     df = post.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
-    sums = post.groupBy("field").agg(F.sum(F.col("tf") / F.col("dl")).alias("_docs"),
+    sums = post.groupBy("field").agg(F.sum(document_share()).alias("_docs"),
                                      F.sum(F.col("tf").cast("long")).alias("_len"))
     n_docs = F.round("_docs").cast("long")
     fields = sums.select("field", n_docs.alias("n_docs"), (F.col("_len") / n_docs).alias("avg_dl"))
