@@ -115,10 +115,12 @@ def assemble_records(page_rows: DataFrame, payload_rows: DataFrame) -> DataFrame
     """Join page fields to payload fields on the token (left join from pages).
 
     A token without a payload keeps its page fields with empty attributes,
-    null numbers and features, and false flags.
+    null numbers and features, and false flags.  Spark takes decoded payloads
+    for far smaller than they are and would broadcast them all through the
+    driver, so the join is a merge join.
     """
     p = page_rows.alias("p")
-    d = payload_rows.alias("d")
+    d = payload_rows.hint("merge").alias("d")
     joined = p.join(d, F.col("p.token") == F.col("d.token"), "left")
     cols = [F.col("p.token").alias("external_id"), F.col("p.title").alias("title"),
             F.col("p.description").alias("description"), F.col("p.location").alias("location"),

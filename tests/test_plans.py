@@ -55,6 +55,12 @@ def test_each_body_is_decoded_once(spark, root, job):
     assert plan.count("from_json(StructField(only,") == 1
 
 
+@pytest.mark.parametrize("job", [listings.export_rows])
+def test_decoded_payloads_are_not_broadcast(spark, root, job):
+    plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 @pytest.mark.parametrize("parts", [1, 7])
 def test_results_do_not_depend_on_partitioning(spark, odd_root, parts):
     pages = read_table(spark, odd_root, "feed_pages")
