@@ -132,7 +132,8 @@ def ingest_payload_only(feed_pages: DataFrame, html_pages: DataFrame, payloads:
     new = waiting.join(stored.select(F.col("external_id").alias("token")), "token", "left_anti")
     titled = _save(feed.latest_titles(feed_pages).join(new, "token", "left_semi"), f"{out}/titles")
     recs = records.payload_only_records(html_pages, payloads.join(titled, "token", "left_semi")).drop("title")
-    recs = recs.join(titled.withColumnRenamed("token", "external_id"), "external_id").select(*records.RECORD_COLUMNS)
+    recs = (recs.hint("merge").join(titled.withColumnRenamed("token", "external_id"), "external_id")
+            .select(*records.RECORD_COLUMNS))
     listings = _save(normalize.canonical_listings(recs), f"{out}/listings")
     new_store = _save(normalize.upsert_listings(stored, listings, stamp, on_conflict="ignore"), f"{out}/stored_listings")
     docs = store.search_documents(new_store.join(listings.select("external_id"), "external_id", "left_semi"))

@@ -55,7 +55,7 @@ def test_each_body_is_decoded_once(spark, root, job):
     assert plan.count("from_json(StructField(only,") == 1
 
 
-@pytest.mark.parametrize("job", [listings.export_rows])
+@pytest.mark.parametrize("job", [listings.export_rows, listings.resolve_type])
 def test_decoded_payloads_are_not_broadcast(spark, root, job):
     plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
