@@ -9,9 +9,12 @@ from kavosh.session import stage
 
 
 def _toward_least(edges: DataFrame) -> DataFrame:
-    """Each edge (u, v) with ``least``, the smallest of u and its neighbours."""
+    """Each edge (u, v) with ``least``, the smallest of u and its neighbours.
+
+    A merge join, as every step would else leave a broadcast table in the driver's memory.
+    """
     least = edges.groupBy("u").agg(F.min("v").alias("m"))
-    return edges.join(least, "u").select("u", "v", F.least("u", "m").alias("least"))
+    return edges.join(least.hint("merge"), "u").select("u", "v", F.least("u", "m").alias("least"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -121,22 +121,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id.
 
     ``component_id`` is the smallest doc_id that can be reached over links.
+    Tables that grow with the documents meet in merge joins: as files they are
+    small enough for Spark to broadcast them, but not in the driver's memory.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     sketches = stage(texts.mapInPandas(
         _sketch, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"), "sketches")
     known = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = stage(known.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first")), "equal-sets")
-    banded = (known.join(classes.select("set_a", "set_b", F.col("first").alias("doc_id")), ["set_a", "set_b", "doc_id"])
+    firsts = classes.select("set_a", "set_b", F.col("first").alias("doc_id")).hint("merge")
+    banded = (known.join(firsts, ["set_a", "set_b", "doc_id"])
               .select("doc_id", F.explode("bands").alias("band")))
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).filter("hub < last")
-    candidates = banded.join(shared, "band").filter("doc_id <> hub").select("doc_id", "hub")
+    candidates = banded.join(shared.hint("merge"), "band").filter("doc_id <> hub").select("doc_id", "hub")
     families = stage(connected_components(candidates), "families")
 
     # A large family is cut into blocks, and every two blocks are compared.
     sizes = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     other = F.sequence(F.lit(0), F.col("blocks") - 1)
-    placed = (families.join(sizes, "component")
+    placed = (families.join(sizes.hint("merge"), "component")
               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0)))
                                              .otherwise(F.array_remove(other, F.col("block")))))
@@ -144,13 +147,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                       F.greatest("block", "other").alias("high")))
     # Texts outside all families stay where they are.
     members = families.select(F.col("node").alias("doc_id"))
-    links = (possible_matches(texts, members, "doc_id").join(placed, "doc_id").groupBy("component", "low", "high")
-             .applyInPandas(_compare, "a long, b long"))
+    links = (possible_matches(texts, members, "doc_id").join(placed.hint("merge"), "doc_id")
+             .groupBy("component", "low", "high").applyInPandas(_compare, "a long, b long"))
     groups = stage(connected_components(links), "groups")
 
-    members = (classes.join(groups, classes["first"] == groups["node"], "left")
+    members = (classes.join(groups.hint("merge"), classes["first"] == groups["node"], "left")
                .select("set_a", "set_b", F.coalesce("component", "first").alias("group")))
-    return (sketches.join(members, ["set_a", "set_b"], "left")
+    return (sketches.join(members.hint("merge"), ["set_a", "set_b"], "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id")).alias("component_id")))
 

@@ -39,6 +39,12 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 100 for i in range(100, 141)} | {i: 7 for i in [7, *range(50, 60)]} | {8: 8, 9: 8}
 
 
+def test_groups_are_looked_up_without_a_broadcast(spark):
+    docs = spark.createDataFrame([(i, " ".join(prose(i, 30))) for i in range(20)], "doc_id long, text string")
+    plan = near_dedup.near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def edited(words, seed, n):
     out = list(words)
     for k in range(n):
