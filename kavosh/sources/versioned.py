@@ -67,7 +67,7 @@ def compact(spark: SparkSession, source: str, schema: str, path: str, file_bytes
     """Merge the Parquet files landed in ``source`` (a folder or pattern) into a new version under ``path``.
 
     Rows that are equal in all columns stay once.  Files are of about ``file_bytes``,
-    however many came in; they can't be more than ``spark.sql.shuffle.partitions``.
+    however many came in.
     The version lists the files it holds, so those that land meanwhile are read
     from ``source`` until the next run.  Landed files may be deleted once nobody reads an
     earlier version.
@@ -78,7 +78,9 @@ def compact(spark: SparkSession, source: str, schema: str, path: str, file_bytes
     sizes = [p.select("_metadata.file_path", "_metadata.file_size").distinct() for p in parts]
     size = sum(s.agg(F.coalesce(F.sum("file_size"), F.lit(0))).first()[0] for s in sizes)
     version = next_version(spark, path)
-    # The distinct rows are dealt out by their hash, so neighbouring partitions make files of similar size.
-    both.distinct().coalesce(max(1, ceil(size / file_bytes))).write.mode("errorifexists").parquet(f"{version}/rows")
+    # The distinct rows are found in many small tasks and then dealt out by their hash, so that files are of similar
+    # size and the tasks that write them hold no rows.
+    (both.distinct().repartition(max(1, ceil(size / file_bytes)), F.xxhash64(*both.columns))
+     .write.mode("errorifexists").parquet(f"{version}/rows"))
     spark.createDataFrame([(f,) for f in old + new], "file string").coalesce(1).write.parquet(f"{version}/files")
     return spark.read.schema(schema).parquet(f"{version}/rows")

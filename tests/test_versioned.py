@@ -61,3 +61,11 @@ def test_few_files_of_similar_size(spark, landing):
     merged = compact(spark, source, SCHEMA, path, file_bytes=total // 3)
     sizes = [f.stat().st_size for f in Path(path).rglob("rows/*.parquet")]
     assert 2 <= len(sizes) == len(merged.inputFiles()) <= 4 and max(sizes) < 3 * min(sizes)
+
+
+def test_files_of_a_size_however_few_the_shuffle_partitions(spark, landing, tmp_path):
+    _, _, source, path = landing
+    size = sum(f.stat().st_size for f in Path(tmp_path, "landed").rglob("*.parquet"))
+    merged = compact(spark, source, SCHEMA, path, file_bytes=size // 20)
+    assert len(merged.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rows(merged) == rows(spark.read.parquet(source).distinct())
