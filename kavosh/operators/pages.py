@@ -1,15 +1,14 @@
 """Rendered detail pages: title, description, images and JSON-LD location.
 
-One pandas UDF parses each page once and returns all four fields; the rest
-is Spark expressions.  Only the html column crosses to Python.
+One UDF parses each page once and returns all four fields; the rest is Spark
+expressions.  Only the html column crosses to Python, a hundred pages at a time,
+so that the memory of the Python workers doesn't depend on the number of pages.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from kavosh.functions import html as H
 from kavosh.sources.landed import read_pages
@@ -23,11 +22,11 @@ PAGE_FIELDS = "struct<title: string, description: string, image_urls: array<stri
 def _fields_udf(marker: str, location_path=H.LOCATION_PATH):
     path = tuple(location_path)
 
-    @pandas_udf(PAGE_FIELDS)
-    def fields(html: pd.Series) -> pd.DataFrame:
-        rows = [H.page_fields(h if isinstance(h, str) else None, marker, path) for h in html]
-        return pd.DataFrame(rows, columns=["title", "description", "image_urls", "location"])
-    return fields
+    def fields(html: str | None) -> tuple:
+        return H.page_fields(html, marker, path)
+
+    # Declared nondeterministic, as the optimizer would else copy it into later filters and parse pages twice.
+    return F.udf(fields, PAGE_FIELDS, useArrow=False).asNondeterministic()
 
 
 def page_fields(pages: DataFrame, marker: str = DEFAULT_MARKER, location_path=H.LOCATION_PATH) -> DataFrame:

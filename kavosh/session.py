@@ -26,8 +26,8 @@ BASE_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Rendered pages run to tens of kilobytes: smaller Arrow batches keep the
-    # page-field UDF's Python memory bounded (bytes are capped as well).
+    # Texts and images run to tens of kilobytes: smaller Arrow batches keep the
+    # Python memory bounded (bytes are capped as well).
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.ui.enabled": "false",

@@ -61,6 +61,12 @@ def test_decoded_payloads_are_not_broadcast(spark, root, job):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
+@pytest.mark.parametrize("job", [ingest.index_documents])
+def test_each_page_is_parsed_once_in_small_batches(spark, root, job):
+    plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BatchEvalPython") == 1 and "ArrowEvalPython" not in plan
+
+
 @pytest.mark.parametrize("parts", [1, 7])
 def test_results_do_not_depend_on_partitioning(spark, odd_root, parts):
     pages = read_table(spark, odd_root, "feed_pages")
