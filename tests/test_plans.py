@@ -61,7 +61,8 @@ def test_decoded_payloads_are_not_broadcast(spark, root, job):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
-@pytest.mark.parametrize("job", [ingest.index_documents, listings.page_titles, listings.validate_listings])
+@pytest.mark.parametrize("job", [ingest.index_documents, listings.page_titles, listings.validate_listings,
+                                 listings.canonical_listings])
 def test_each_page_is_parsed_once_in_small_batches(spark, root, job):
     plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BatchEvalPython") == 1 and "ArrowEvalPython" not in plan
