@@ -62,7 +62,7 @@ def test_decoded_payloads_are_not_broadcast(spark, root, job):
 
 
 @pytest.mark.parametrize("job", [ingest.index_documents, listings.page_titles, listings.validate_listings,
-                                 listings.canonical_listings])
+                                 listings.canonical_listings, listings.assemble_records])
 def test_each_page_is_parsed_once_in_small_batches(spark, root, job):
     plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BatchEvalPython") == 1 and "ArrowEvalPython" not in plan
