retire_listings: compute the postings once

Symptom: Retiring a few listings cost far more CPU than the tables it reads warrant.
Evidence: The plan had 30 generators and 27 exchanges, because each output and each part of the statistics split all texts into words again.
Fix: The postings are written once, and the remaining postings and the statistics are read from that table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 836 -> 508 s, shuffle 0.85 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.69 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 3702 -> 1320 s, shuffle 7.02 -> 1.73 GB, spill 0.08 -> 0.00 GB, read 3.16 -> 4.46 GB, longest task 56 -> 24 s, peak JVM execution memory of a task 1057 -> 503 MB; with hot keys, at 1 GB of input CPU 932 -> 516 s, shuffle 0.85 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.69 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -19,7 +19,8 @@ def retire_listings(spark: SparkSession, root: str) -> DataFrame:
     stored = read_table(spark, root, "stored_listings")
     gone = stage(market.gone_listings(stored, read_table(spark, root, "detail_payloads")), "gone-listings")
     docs = store.search_documents(stored)
-    tables = index.remove_documents(docs, search.postings(docs), suggest.build_suggestions(docs, newest(stored, "updated_at")),
+    post = stage(search.postings(docs), "postings")
+    tables = index.remove_documents(docs, post, suggest.build_suggestions(docs, newest(stored, "updated_at")),
                                     gone.select("external_id"))
     for name, table in tables.items():
         stage(table, f"search-{name}")

@@ -69,6 +69,14 @@ def test_gone_listings_leave_the_search_tables(spark, any_root):
     assert tables["suggestions"].count() == suggest.build_suggestions(left, None).count()
 
 
+def test_retiring_listings_analyses_the_texts_once(spark, root, monkeypatch):
+    given = []
+    remove = index.remove_documents
+    monkeypatch.setattr(index, "remove_documents", lambda docs, post, *rest: given.append(post) or remove(docs, post, *rest))
+    jobs.retire_listings(spark, root)
+    assert "Generate" not in given[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_market_trend(spark, any_root):
     payloads = table(spark, any_root, "detail_payloads")
     stored = table(spark, any_root, "stored_listings")
