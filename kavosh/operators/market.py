retire_listings: read only the bodies of listings that were once not found

Symptom: Finding the few listings that are gone moved and parsed the payload bodies of every stored listing.
Evidence: The stage that parses bodies read 33 MB of shuffled bodies and took 8 s of task time, more than any other stage.
Fix: Listings with a 404 are picked first from two narrow columns, and only their payloads are parsed; a listing without a 404 can't be gone. Spark broadcasts the picked listings only while their table is small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 836 -> 508 s, shuffle 0.85 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.69 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 3702 -> 1320 s, shuffle 7.02 -> 1.73 GB, spill 0.08 -> 0.00 GB, read 3.16 -> 4.46 GB, longest task 56 -> 24 s, peak JVM execution memory of a task 1057 -> 503 MB; with hot keys, at 1 GB of input CPU 932 -> 516 s, shuffle 0.85 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.69 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -40,9 +40,14 @@ def waiting_tokens(feed_pages: DataFrame, html_pages: DataFrame, payloads: DataF
 
 
 def gone_listings(stored: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Stored listings whose latest telling fetch says that they no longer exist."""
+    """Stored listings whose latest telling fetch says that they no longer exist.
+
+    Only a listing that was once not found can be gone, so the bodies of all others stay unread.
+    """
     keys = stored.select(F.col("external_id").alias("token"))
-    telling = stage(decode_details(payloads.join(keys, "token", "left_semi"))
+    missed = stage(payloads.where(F.col("status") == GONE).select("token").distinct().join(keys, "token", "left_semi"),
+                   "missed-listings")
+    telling = stage(decode_details(payloads.where(F.col("status").isin(200, GONE)).join(missed, "token", "left_semi"))
                     .where(F.col("has_payload") | (F.col("status") == GONE))
                     .select("token", "fetched_at", "has_payload").distinct(), "telling-fetches")
     alive = telling.where("has_payload").groupBy("token").agg(F.max("fetched_at").alias("last_alive"))

@@ -3,16 +3,17 @@
 import json
 import math
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime
 from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
-from kavosh.operators import index, search, store, suggest
+from kavosh.operators import index, market, search, store, suggest
 from kavosh.operators.attributes import pivot_core_fields
 from kavosh.operators.feed import explode_posts
 from kavosh.plans import market as jobs
+from kavosh.session import stage
 from kavosh.sources.landed import read_details, read_pages
 from kavosh.sources.tables import read_table
 
@@ -77,6 +78,25 @@ def test_retiring_listings_analyses_the_texts_once(spark, root, monkeypatch):
     assert "Generate" not in given[0]._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_gone_listings_reads_only_bodies_of_listings_once_not_found(spark, monkeypatch):
+    staged = {}
+    monkeypatch.setattr(market, "stage", lambda df, name: staged.setdefault(name, stage(df, name)))
+    day = [datetime(2024, 1, d) for d in range(1, 9)]
+    good = '{"sections": []}'
+    payloads = spark.createDataFrame(
+        [("live", 200, good, day[0]), ("live", 429, None, day[5]), ("live", None, None, day[6]),
+         ("gone", 200, good, day[1]), ("gone", 200, good, day[1]), ("gone", 404, "{}", day[3]), ("gone", 404, "{}", day[2]),
+         ("gone", 404, None, day[2]), ("gone", 200, "[]", day[4]), ("gone", None, good, day[4]),
+         ("back", 404, None, day[1]), ("back", 200, good, day[1]),
+         ("never", 404, None, day[7]), ("other", 404, None, day[7]), (None, 404, None, day[7]), (None, 200, good, day[0])],
+        "token string, status int, body string, fetched_at timestamp")
+    stored = spark.createDataFrame([(1, "live"), (2, "gone"), (3, "gone"), (4, "back"), (5, "never"), (6, None), (7, "unseen")],
+                                   "id long, external_id string")
+    got = {tuple(r) for r in market.gone_listings(stored, payloads).collect()}
+    assert got == {(2, "gone", day[1], day[2]), (3, "gone", day[1], day[2]), (5, "never", None, day[7])}
+    assert {r.token for r in staged["telling-fetches"].collect()} == {"gone", "back", "never"}
+
+
 def test_market_trend(spark, any_root):
     payloads = table(spark, any_root, "detail_payloads")
     stored = table(spark, any_root, "stored_listings")
