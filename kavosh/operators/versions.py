listing_versions: compare fetches with fewer shuffles

Symptom: Building the history of listings shuffles each fetch's details again and again.
Evidence: The details of nearly every fetch went through four shuffles after the payload bodies had been dealt out: two to compare fetches, two to number versions.
Fix: Fetches are compared inside their time bucket first. The first fetch of each bucket is then compared across buckets, which also numbers the versions; only further changes inside a bucket are joined to those numbers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 795 -> 805 s, shuffle 0.94 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 37 -> 37 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 3082 -> 3019 s, shuffle 5.71 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.70 GB, longest task 78 -> 90 s, peak JVM execution memory of a task 612 -> 612 MB; with hot keys, at 1 GB of input CPU 823 -> 760 s, shuffle 0.94 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 46 -> 35 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -27,33 +27,38 @@ def listing_versions(payloads: DataFrame, bucket_seconds: int = BUCKET_SECONDS)
     """A row for each longest run of a token's fetches with equal details.
 
     Time is cut into buckets, so that a listing that is fetched all the time is
-    spread over many tasks.  Inside a bucket, a fetch is compared with the one
-    before it.  What crosses buckets, namely the last details before a bucket, the
-    versions begun by then and the start of the next one, comes from one narrow row
-    per bucket.  Results don't depend on ``bucket_seconds``.
+    spread over many tasks.  Inside a bucket, only the first fetch and those that
+    differ from the one before are kept.  The first fetches alone are then compared
+    across buckets, which also gives the number of the version that holds at each and
+    the start of the next one after the bucket.  Results don't depend on ``bucket_seconds``.
     """
     bucket = F.floor(F.unix_micros("fetched_at") / F.lit(bucket_seconds * 1_000_000))
-    fetches = stage(listing_details(payloads).select("token", "fetched_at", F.struct(*DETAILS).alias("now"), bucket.alias("bucket")),
-                    "listing-details")
+    fetches = (listing_details(payloads).select("token", "fetched_at", F.struct(*DETAILS).alias("now"), bucket.alias("bucket"))
+               .where("token IS NOT NULL AND bucket IS NOT NULL"))
     inside = Window.partitionBy("token", "bucket").orderBy("fetched_at")
-    across = Window.partitionBy("token").orderBy("bucket")
-
-    last = (fetches.groupBy("token", "bucket").agg(F.max_by("now", "fetched_at").alias("last"))
-            .select("token", "bucket", F.lag("last").over(across).alias("earlier"), F.lag("bucket").over(across).isNull().alias("first")))
-    opens = F.row_number().over(inside) == 1
-    changes = (fetches.join(last, ["token", "bucket"])
-               .withColumn("opens", opens).withColumn("before", F.when(F.col("opens"), F.col("earlier")).otherwise(F.lag("now").over(inside)))
-               .where((F.col("opens") & F.col("first")) | ~F.col("now").eqNullSafe(F.col("before")))
-               .select("token", "bucket", "fetched_at", "now"))
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place = F.row_number().over(inside) - 1
+    changes = (fetches.withColumn("before", F.lag("now").over(inside)).where(~F.col("now").eqNullSafe(F.col("before")))
+               .select("token", "bucket", "fetched_at", "now", place.alias("place"), F.lead("fetched_at").over(inside).alias("until"),
+                       (F.count(F.lit(1)).over(whole) - 1).alias("more"), F.last("now").over(whole).alias("last"))
+               .withColumn("last", F.when((F.col("place") == 0) & (F.col("more") > 0), F.col("last"))))
     changes = stage(changes, "listing-changes")
 
-    begun = F.sum("n").over(across.rowsBetween(Window.unboundedPreceding, -1))
-    counts = (changes.groupBy("token", "bucket").agg(F.count(F.lit(1)).alias("n"), F.min("fetched_at").alias("start"))
-              .select("token", "bucket", F.coalesce(begun, F.lit(0)).alias("begun"), F.lead("start").over(across).alias("next_start")))
-    return (changes.join(counts, ["token", "bucket"])
-            .select("token", (F.col("begun") + F.row_number().over(inside)).cast("int").alias("version"),
-                    F.col("fetched_at").alias("valid_from"),
-                    F.coalesce(F.lead("fetched_at").over(inside), F.col("next_start")).alias("valid_to"), "now.*"))
+    across = Window.partitionBy("token").orderBy("bucket")
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy("token").orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    opens = ~F.col("now").eqNullSafe(F.lag(F.coalesce("last", "now")).over(across))
+    start = F.when(F.col("opens"), F.col("fetched_at")).otherwise(F.col("until"))
+    firsts = (changes.where("place = 0").withColumn("opens", opens)
+              .withColumn("begun", F.coalesce(F.sum(F.col("opens").cast("int") + F.col("more")).over(before), F.lit(0))
+                          + F.col("opens").cast("int"))
+              .withColumn("next_start", F.min(start).over(after)).drop("last", "more"))
+    firsts = stage(firsts, "listing-buckets")
+
+    others = changes.where("place > 0").drop("last", "more").join(firsts.select("token", "bucket", "begun", "next_start"), ["token", "bucket"])
+    return (firsts.where("opens").drop("opens").unionByName(others)
+            .select("token", (F.col("begun") + F.col("place")).cast("int").alias("version"), F.col("fetched_at").alias("valid_from"),
+                    F.coalesce("until", "next_start").alias("valid_to"), "now.*"))
 
 
 def details_at(versions: DataFrame, moment) -> DataFrame:
