@@ -199,8 +199,7 @@ def fill_numbers(attrs: Column, bedrooms: Column, year_built: Column) -> tuple[C
     y1 = F.when(year_built.isNull() | (year_built == 0), first_built).otherwise(year_built)
     nonempty_rooms = parse_number(
         _first(attrs, lambda a: (a["title"] == V.ROOMS) & (F.length(a["value"]) > 0))["value"])
-    b2 = F.when(b1.isNull(), nonempty_rooms).otherwise(b1)
-    return b2, y1
+    return F.coalesce(b1, nonempty_rooms), y1
 
 
 def _select_fields(df: DataFrame, fields: dict[str, Column], order=None) -> DataFrame:
@@ -232,7 +231,9 @@ def fill_values(payloads: DataFrame) -> DataFrame:
     """Bedrooms and year built after both fill passes."""
     df = with_attributes(payloads)
     core = core_fields(F.col("attrs"))
-    b, y = fill_numbers(F.col("attrs"), core["bedrooms"], core["year_built"])
+    # As columns, the core fields are read once a row, however often the passes look at them.
+    df = df.select("token", "fetched_at", "attrs", core["bedrooms"].alias("bedrooms"), core["year_built"].alias("year_built"))
+    b, y = fill_numbers(F.col("attrs"), F.col("bedrooms"), F.col("year_built"))
     return df.select("token", "fetched_at", b.alias("bedrooms"), y.alias("year_built"))
 
 

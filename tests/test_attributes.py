@@ -115,6 +115,22 @@ def test_fill_values_passes(spark):
     assert got["c"] == (None, 0.0)
 
 
+def test_fill_values_keeps_odd_and_repeated_fetches(spark):
+    empty = body(info((V.ROOMS, None)), row(V.BUILT, ""))
+    rows = [(None, 200, body(info((V.ROOMS, "۰")), row(V.ROOMS, "۴")), None), ("a", 200, empty, T0), ("a", 200, empty, T0),
+            ("b", 200, body(), T0), ("c", 404, None, T0), ("d", 200, body(row(V.ROOMS, "x"), info((V.ROOMS, "x"), (V.ROOMS, "۲"))), T0)]
+    got = sorted(map(tuple, A.fill_values(frame(spark, rows)).collect()), key=str)
+    assert got == sorted([(None, None, 0.0, None), ("a", T0, None, None), ("a", T0, None, None), ("b", T0, None, None),
+                          ("d", T0, 2.0, None)], key=str)
+
+
+def test_fill_values_looks_up_each_core_field_once(spark):
+    plan = A.fill_values(frame(spark, []))._jdf.queryExecution().optimizedPlan()
+    lookups = [line.count(".origin = info") for line in plan.toString().splitlines()]
+    # Reading a text as a number names the text three times; there are two such fields.
+    assert sum(lookups) == 6
+
+
 def test_fill_features_requires_texture_for_flooring(spark):
     b = body(features([(V.FLOORING + " سرامیک", True, "ANY"), (V.FLOORING, True, "TEXTURE")]))
     r = records.fill_features(frame(spark, [("t", 200, b, T0)])).first()
