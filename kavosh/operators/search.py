retire_listings: split each text into words once

Symptom: Building the postings of the search documents analyses every text twice.
Evidence: The optimizer tests that an exploded list isn't empty, and below the list's own step that test repeats the whole analysis; the plan named it 8 times for 4 fields.
Fix: The lists of fields, which are never empty, are exploded without that test, and prefixes come out of a generator, which later steps read without computing them again. All jobs that build postings gain from it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 836 -> 508 s, shuffle 0.85 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.69 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 3702 -> 1320 s, shuffle 7.02 -> 1.73 GB, spill 0.08 -> 0.00 GB, read 3.16 -> 4.46 GB, longest task 56 -> 24 s, peak JVM execution memory of a task 1057 -> 503 MB; with hot keys, at 1 GB of input CPU 932 -> 516 s, shuffle 0.85 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.69 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -41,15 +41,19 @@ def _term_counts(long: DataFrame) -> DataFrame:
 
 
 def word_postings(docs: DataFrame) -> DataFrame:
-    """Term frequency and field length per (field, term, document)."""
+    """Term frequency and field length per (field, term, document).
+
+    The lists of fields are never empty.  Exploding them as outer lists spares a test of
+    that, for which the optimizer would analyse every text a second time.
+    """
     text = docs.select("external_id", F.array(*[
         F.struct(F.lit(f).alias("field"), word_tokens(F.col(f)).alias("toks")) for f in TEXT_FIELDS
-    ]).alias("_f")).select("external_id", F.explode("_f").alias("_f"))
+    ]).alias("_f")).select("external_id", F.explode_outer("_f").alias("_f"))
     text = (text.select("external_id", "_f.field", F.size("_f.toks").alias("dl"),
                         F.explode("_f.toks").alias("term")))
     kw = docs.select("external_id", F.array(*[
         F.struct(F.lit(f).alias("field"), F.col(f).alias("term")) for f in KEYWORD_FIELDS
-    ]).alias("_k")).select("external_id", F.explode("_k").alias("_k"))
+    ]).alias("_k")).select("external_id", F.explode_outer("_k").alias("_k"))
     kw = (kw.where(F.col("_k.term").isNotNull())
             .select("external_id", "_k.field", F.lit(1).alias("dl"), "_k.term"))
     return _term_counts(text.unionByName(kw))
@@ -57,7 +61,8 @@ def word_postings(docs: DataFrame) -> DataFrame:
 
 def prefix_postings(docs: DataFrame) -> DataFrame:
     """Edge prefixes (1..15) of the property type's runs, as postings."""
-    df = docs.select("external_id", prefix_terms(F.col("property_type")).alias("_p"))
+    # A generator's column is computed once, however many later steps read it.
+    df = docs.select("external_id", F.explode(F.array(prefix_terms(F.col("property_type")))).alias("_p"))
     df = df.select("external_id", F.lit(NGRAM_FIELD).alias("field"), F.size("_p").alias("dl"),
                    F.explode("_p").alias("term"))
     return _term_counts(df)

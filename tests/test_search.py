@@ -233,3 +233,18 @@ def test_index_documents_fallbacks_and_null_omission(spark):
     assert "heating_system" not in doc and "description" not in doc
     assert doc["created_at"] == doc["updated_at"] == "2026-01-02T03:04:05.000000"
     assert len(index.INDEX_FIELDS) == 27
+
+
+def test_postings_analyse_each_text_once(spark):
+    rows = [("a", "x y x", None, "ab", "n", None), ("a", "x y x", None, "ab", "n", None), ("b", None, None, None, None, None),
+            (None, "x", "", "!", None, "d")]
+    docs = spark.createDataFrame(rows, "external_id string, title string, description string, property_type string, "
+                                       "neighborhood string, district string")
+    post = search.postings(docs)
+    assert sorted(map(tuple, post.collect()), key=str) == sorted([
+        ("title", "x", "a", 4, 3), ("title", "y", "a", 2, 3), ("property_type", "ab", "a", 2, 1), ("neighborhood", "n", "a", 2, 1),
+        ("property_type.ngram", "a", "a", 2, 2), ("property_type.ngram", "ab", "a", 2, 2),
+        ("title", "x", None, 1, 1), ("district", "d", None, 1, 1)], key=str)
+    # Three fields for words, and the property type once more for its prefixes.
+    live = search.postings(docs.repartition(2))._jdf.queryExecution().optimizedPlan().toString()
+    assert live.count("regexp_extract_all") == 4
